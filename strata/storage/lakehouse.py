@@ -1,0 +1,155 @@
+"""A namespace of Parquet tables whose readers never see a half-finished write.
+
+Spark's own overwrite deletes a table before it writes the new rows, and refuses when the table
+is also an input. Here every write goes to a new folder, and a small numbered pointer file then
+names the folders that make up the table. A job that stops before the pointer is written has
+changed nothing. No file is ever deleted, and a table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from strata.session import new_work_folder
+from strata.storage import catalog
+from strata.storage.catalog import Table
+from strata.storage.files import Files
+
+_PART = "_part"
+
+
+@dataclass(frozen=True)
+class Version:
+    """One published state of a table. ``notes`` are small facts saved in the same step."""
+
+    number: int
+    schema: StructType
+    folders: list[str]
+    notes: dict[str, Any]
+
+
+def part_of(folder: str) -> str:
+    """The part that a staged folder belongs to; empty for a table that is not split."""
+    return folder.partition(f"/{_PART}=")[2]
+
+
+class Lakehouse:
+    """The tables below ``root``, named in the catalog as ``namespace.table``."""
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str, comment: str = ""):
+        self.spark = spark
+        self.files = Files(spark, root)
+        self.root = self.files.root
+        self.namespace = namespace
+        catalog.create_namespace(spark, namespace, self.root, comment)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> Lakehouse:
+        """An empty lakehouse in the cluster's shared folder, for a single run."""
+        root = new_work_folder(spark, label)
+        return cls(spark, root, root.rpartition("/")[2], f"Tables of one {label} run")
+
+    def path(self, table: Table, folder: str) -> str:
+        return f"{self.root}/{table.name}/{folder}"
+
+    def qualified_name(self, table: Table) -> str:
+        return f"{self.namespace}.{table.name}"
+
+    def version(self, table: Table) -> Version | None:
+        """The table's current version, or None before its first write."""
+        number = self._last_number(table)
+        return self._load(table, number) if number else None
+
+    def versions(self, table: Table) -> list[Version]:
+        """All versions of the table, oldest first."""
+        return [self._load(table, number) for number in range(1, self._last_number(table) + 1)]
+
+    def notes(self, table: Table) -> dict[str, Any]:
+        """The notes of the current version; none before the first write."""
+        version = self.version(table)
+        return version.notes if version else {}
+
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's rows as they are now, or only those of some parts."""
+        version = self.version(table)
+        if version is None:
+            raise LookupError(f"table {self.qualified_name(table)} has not been written yet")
+        folders = [folder for folder in version.folders if parts is None or part_of(folder) in parts]
+        return self.read_folders(table, version.schema, folders)
+
+    def read_folders(self, table: Table, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """The rows of staged or published folders. Columns that older files lack are null."""
+        return self.spark.read.schema(schema).parquet(*(self.path(table, folder) for folder in folders))
+
+    def stage(self, table: Table, rows: DataFrame, part: Column | None = None) -> list[str]:
+        """Write rows that no reader sees yet: one new folder, or one per value of ``part``."""
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        path = self.path(table, folder)
+        if part is None:
+            rows.write.parquet(path)
+            return [folder]
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        return [f"{folder}/{name}" for name in self.files.names_in(path) if name.startswith(f"{_PART}=")]
+
+    def publish(self, table: Table, schema: StructType, folders: Sequence[str], **notes: Any) -> None:
+        """Make ``folders`` the whole content of the table, in one step."""
+        pointer = {"schema": schema.toNullable().jsonValue(), "folders": list(folders), "notes": notes}
+        self.files.create_text(self._pointer(table, self._last_number(table) + 1), json.dumps(pointer))
+        self._register(table, schema, folders)
+
+    def replace(self, table: Table, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Replace the table's rows and schema, and return it as stored. ``rows`` may read it."""
+        folders = self.stage(table, rows)
+        self.publish(table, rows.schema, folders, **notes)
+        return self.read_folders(table, rows.schema, folders)
+
+    def append(
+        self, table: Table, rows: DataFrame, part: Column | None = None, replacing: Collection[str] = (), **notes: Any
+    ) -> None:
+        """Add rows and leave the stored files alone, except for the parts named in ``replacing``."""
+        version = self.version(table)
+        kept = [folder for folder in version.folders if part_of(folder) not in replacing] if version else []
+        self.publish(table, rows.schema, kept + self.stage(table, rows, part), **notes)
+
+    def ensure(self, table: Table, schema: StructType) -> None:
+        """Create the table empty if it is missing; otherwise renew its catalog entry."""
+        version = self.version(table)
+        if version is None:
+            self.publish(table, schema, [])
+        else:
+            self._register(table, version.schema, version.folders)
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders of older versions and failed writes, for the storage's retention rules."""
+        version = self.version(table)
+        used = {folder.partition("/")[0] for folder in version.folders} if version else set()
+        names = self.files.names_in(f"{self.root}/{table.name}")
+        return [self.path(table, name) for name in names if name.startswith("rows-") and name not in used]
+
+    def _register(self, table: Table, schema: StructType, folders: Sequence[str]) -> None:
+        pattern = "{" + ",".join(folders) + "}" if len(folders) > 1 else next(iter(folders), "no-rows")
+        catalog.register(self.spark, self.namespace, table, schema, self.path(table, pattern))
+
+    def _pointer(self, table: Table, number: int) -> str:
+        return self.path(table, f"_versions/{number:08d}.json")
+
+    def _load(self, table: Table, number: int) -> Version:
+        pointer = json.loads(self.files.read_text(self._pointer(table, number)))
+        return Version(number, StructType.fromJson(pointer["schema"]), pointer["folders"], pointer["notes"])
+
+    def _last_number(self, table: Table) -> int:
+        """Numbers have no holes, so doubling steps find the last without listing the folder."""
+        number, step = 0, 1
+        while step:
+            if self.files.exists(self._pointer(table, number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
