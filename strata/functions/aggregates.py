@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.columns import ColumnOrName
+from strata.functions.columns import ColumnOrName, as_column
 from strata.functions.numbers import percent, round_half_away
 
 
@@ -19,6 +19,16 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """The sum of ``value`` over the rows that meet ``condition``, with 0 for every other row."""
+    return F.sum(F.when(condition, as_column(value)).otherwise(0))
+
+
+def rounded_sum(value: ColumnOrName, places: int) -> Column:
+    """The sum of the non-null values, rounded half away from zero."""
+    return round_half_away(F.sum(value), places)
+
+
 def rounded_mean(value: ColumnOrName, places: int) -> Column:
     """The mean of the non-null values, rounded half away from zero."""
     return round_half_away(F.avg(value), places)
@@ -29,9 +39,33 @@ def percent_of_rows(condition: ColumnOrName) -> Column:
     return percent(F.count_if(condition), row_count())
 
 
+def fraction_true(flag: ColumnOrName) -> Column:
+    """The fraction, from 0 to 1, of the non-null flags that are true."""
+    return F.avg(as_column(flag).cast("int"))
+
+
 def approximate_median(value: ColumnOrName, accuracy: int = 10_000) -> Column:
     """One of the group's n values, at most n / ``accuracy`` positions from the middle.
 
     It is read from a sketch of bounded size, so no task holds all values of a group.
     """
     return F.percentile_approx(value, 0.5, accuracy)
+
+
+def distinct_sketch(value: ColumnOrName, precision: int = 13) -> Column:
+    """A mergeable sketch of the distinct non-null values, with a standard error near 1%.
+
+    It takes four bytes per value while they are few, and never over 2 ** ``precision`` bytes.
+    Values go in as hashes because the sketch would skip empty text.
+    """
+    return F.hll_sketch_agg(F.when(as_column(value).isNotNull(), F.xxhash64(value)), precision)
+
+
+def distinct_estimate(sketches: ColumnOrName) -> Column:
+    """The number of distinct values in the group's sketches together.
+
+    A sketch that was never merged estimates from the order in which its values came. Merging it
+    with itself removes that, so the estimate depends on the set of values alone.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

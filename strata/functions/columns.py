@@ -21,3 +21,12 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The top-level column with exactly this name; for names that come from files."""
     return F.col(quoted(name))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that later filters use instead of computing it again.
+
+    Spark pushes a filter down by copying the expression into it, once per mention, which
+    multiplies the cost of a parser. It pushes no filter through a generator.
+    """
+    return F.explode(F.array(value))

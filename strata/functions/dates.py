@@ -11,6 +11,9 @@ from strata.functions.columns import ColumnOrName, as_column
 
 DAYS_PER_YEAR = 365.25
 
+# The day on which one-off queries measure ages, so that their results do not change overnight.
+REPORTING_DATE = date(2026, 1, 1)
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 _TO_THE_SECOND = rf"^{_DATE}T\d{{2}}:\d{{2}}:\d{{2}}(?:[.,]\d+)?{_OFFSET}\z"

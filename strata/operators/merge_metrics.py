@@ -1,0 +1,77 @@
+"""What each merge did to a Type 2 dimension, read from the history that it left behind."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from strata.operators.conform import union_all
+from strata.operators.history import END, START, Dimension, compare, deciding_lines, snapshot_dates
+from strata.sources.inline import inline_table
+
+_EVENTS = ["new", "changed", "reappeared", "discontinued", "touched_on_repeat"]
+
+
+def merge_metrics(history: DataFrame, lines: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per snapshot after the first: its entities by kind of change, and the sizes after it.
+
+    ``rows_touched_on_repeat`` counts the versions that merging the same snapshot once more would
+    close or open. Anything but 0 means that the merge is not safe to repeat.
+    """
+    merge_days = snapshot_dates(lines, dimension)[1:]
+    every_merge = inline_table(lines.sparkSession, [(day, "merge") for day in merge_days], "day date, event string")
+    events = union_all(
+        [every_merge, _changes(history, dimension), _touched_on_repeat(history, lines, dimension, merge_days)]
+    )
+    # From here on there is one row per snapshot day.
+    days = events.groupBy("day").agg(*(F.count_if(F.col("event") == name).alias(name) for name in ["merge", *_EVENTS]))
+    opened = F.col("new") + F.col("changed") + F.col("reappeared")
+    closed = F.col("changed") + F.col("discontinued")
+    so_far = Window.orderBy("day")
+    sized = days.withColumns(
+        {"total_rows": F.sum(opened).over(so_far), "current_rows": F.sum(opened - closed).over(so_far)}
+    )
+    return sized.where(F.col("merge") > 0).select(
+        F.col("day").alias(dimension.snapshot_date),
+        (F.col("current_rows") - opened).alias("unchanged_count"),
+        *(F.col(name).alias(f"{name}_count") for name in ("changed", "new", "reappeared", "discontinued")),
+        "total_rows",
+        "current_rows",
+        F.col("touched_on_repeat").alias("rows_touched_on_repeat"),
+    )
+
+
+def _changes(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """Why each version was opened, and which versions were closed without a successor."""
+    in_order = Window.partitionBy(dimension.key).orderBy(START, F.asc_nulls_last(END))
+    neighbours = history.select(
+        START, END, F.lag(END).over(in_order).alias("last_end"), F.lead(START).over(in_order).alias("next_start")
+    )
+    opened_as = (
+        F.when(F.col("last_end").isNull(), "new")
+        .when(F.col("last_end") == F.col(START), "changed")
+        .otherwise("reappeared")
+    )
+    closed_as = F.when(~F.col(END).eqNullSafe(F.col("next_start")), "discontinued")
+    events = neighbours.select(F.stack(F.lit(2), START, opened_as, END, closed_as).alias("day", "event"))
+    return events.dropna()
+
+
+def _touched_on_repeat(
+    history: DataFrame, lines: DataFrame, dimension: Dimension, merge_days: Sequence[date]
+) -> DataFrame:
+    """Hold every snapshot against the versions that were open just after its merge."""
+    day = dimension.snapshot_date
+    days_open = F.filter(
+        F.lit(list(merge_days)).cast("array<date>"),
+        lambda merge_day: (merge_day >= F.col(START)) & (F.col(END).isNull() | (merge_day < F.col(END))),
+    )
+    open_versions = history.withColumn(day, F.explode(days_open))
+    pairs = compare(open_versions, deciding_lines(lines, dimension), dimension, [dimension.key, day])
+    touched = F.col("closes").cast("int") + F.col("opens").cast("int")
+    return pairs.select(
+        F.col(day).alias("day"), F.explode(F.array_repeat(F.lit("touched_on_repeat"), touched)).alias("event")
+    )

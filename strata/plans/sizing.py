@@ -1,8 +1,16 @@
-"""Size checks that stand between a DataFrame and a broadcast."""
+"""Size checks that stand between a DataFrame and a broadcast or a single task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# No broadcast row takes less memory than this, which bounds the rows that a measurement must read.
+_SMALLEST_ROW_BYTES = 16
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,6 +22,28 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Rows that do not come from files have no useful estimate and are measured instead.
+    """
+    limit = _sql_settings(rows).autoBroadcastJoinThreshold()
+    if limit < 0:
+        return False
+    return estimated_bytes(rows) <= limit or (not rows.inputFiles() and _measures_at_most(rows, limit))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all of ``rows`` is no larger than the shuffle partitions that Spark aims for."""
+    advised = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    java_utils = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils")
+    return estimated_bytes(rows) <= java_utils.byteStringAsBytes(advised)
+
+
+def _measures_at_most(rows: DataFrame, limit: int) -> bool:
+    enough_to_exceed = rows.limit(limit // _SMALLEST_ROW_BYTES + 1)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _SMALLEST_ROW_BYTES
+    return (enough_to_exceed.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

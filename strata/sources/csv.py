@@ -1,26 +1,25 @@
-"""CSV files with a header line: reading, streaming, writing and finding out their types."""
+"""CSV files with a header line: reading, streaming, checking and writing them."""
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from strata.functions.aggregates import row_count
-from strata.functions.columns import ColumnOrName, as_column, named
+from strata.functions.columns import computed_once, named
 from strata.functions.dates import iso_date
-from strata.operators.profile import one_row_per_column
-from strata.sources.landing import EVERY_UNSEEN_FILE, with_lineage
+from strata.sources.landing import FILE_STREAM, is_data_line, with_lineage
+from strata.storage.files import Files
 
 # RFC 4180: a quote inside a quoted field is doubled, and spaces belong to the value.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-# Each type that inference can choose, narrowest first, with its bit in the set of types a value fits.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
-_WHOLE_NUMBER = r"^[+-]?\d+\z"
-_NUMBER = r"^(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN)\z"
+WRITE_OPTIONS = {**DIALECT, "header": "true", "emptyValue": ""}
 
 
 @dataclass(frozen=True)
@@ -28,8 +27,9 @@ class CsvFeed:
     """A set of files below a landing folder that share one layout.
 
     ``columns`` is a DDL list that is applied by position, whatever the header says. Without it
-    the header names the columns and all values stay text. ``multi_line`` allows line breaks in
-    quoted fields; turn it off for feeds without them, so that Spark can split large files.
+    the header names the columns and all values stay text. In ``file_pattern`` a star stands for
+    any text. ``multi_line`` allows line breaks in quoted fields; turn it off for feeds without
+    them, so that Spark can split large files.
     """
 
     folder: str
@@ -40,6 +40,10 @@ class CsvFeed:
     def path(self, landing: str) -> str:
         return f"{landing}/{self.folder}"
 
+    def names(self) -> list[str]:
+        """The names of the declared columns."""
+        return StructType.fromDDL(self.columns).names
+
     def schema(self, spark: SparkSession, landing: str) -> StructType:
         """The declared columns, or else those in the header of one of the files."""
         if self.columns:
@@ -54,9 +58,35 @@ class CsvFeed:
 
     def stream(self, spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
         """The rows of files as they arrive, with their source file and ingest time."""
-        reader = spark.readStream.schema(_dates_as_text(schema)).options(**self._options(), **EVERY_UNSEEN_FILE)
+        reader = spark.readStream.schema(_dates_as_text(schema)).options(**self._options(), **FILE_STREAM)
         return _parse_dates(with_lineage(reader.csv(self.path(landing))), schema)
 
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The feed's rows from numbered lines (``file_name``, ``line_no``, ``line_text``) of any files."""
+        return _parse_dates(self._split(lines).select("fields.*"), StructType.fromDDL(self.columns))
+
+    def malformed(self, lines: DataFrame, id_column: str) -> DataFrame:
+        """The feed's numbered lines that would not load as they were meant, with the first ``reason``."""
+        schema = StructType.fromDDL(self.columns)
+        fields = F.col("fields")
+        separators = F.regexp_count(F.regexp_replace("line_text", '"[^"]*"', ""), F.lit(","))
+        bad_dates = [fields[name].isNotNull() & iso_date(fields[name]).isNull() for name in _date_columns(schema)]
+        reason = (
+            F.when(F.btrim("line_text", F.lit(",")) == "", "all_empty")
+            .when(separators + 1 != len(schema), "field_count")
+            .when(fields[id_column].isNull(), "missing_id")
+            .when(reduce(or_, bad_dates, F.lit(False)), "bad_date")
+        )
+        judged = self._split(lines).select("file_name", "line_no", "line_text", reason.alias("reason"))
+        return judged.where(F.col("reason").isNotNull())
+
+    def _split(self, lines: DataFrame) -> DataFrame:
+        """The data lines of the feed's files, with their ``fields``."""
+        like_pattern = re.sub(r"[%_\\]", r"\\\g<0>", self.file_pattern).replace("*", "%")
+        own_lines = lines.where(F.col("file_name").like(like_pattern) & is_data_line())
+        layout = _dates_as_text(StructType.fromDDL(self.columns)).toDDL()
+        return own_lines.withColumn("fields", computed_once(F.from_csv("line_text", layout, DIALECT)))
+
     def _options(self) -> dict[str, object]:
         return {
             **DIALECT,
@@ -69,58 +99,21 @@ class CsvFeed:
         }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write headed files, one per task, into a new folder. Null and empty text are empty fields."""
-    rows.write.options(**DIALECT, header=True, emptyValue="").csv(folder)
-
-
-def parse_lines(lines: DataFrame, line: str, columns: str) -> DataFrame:
-    """Replace the text column ``line`` by its fields, read by position as a ``CsvFeed`` would."""
-    schema = StructType.fromDDL(columns)
-    fields = F.from_csv(line, _dates_as_text(schema).simpleString(), DIALECT)
-    others = [name for name in lines.columns if name != line]
-    return _parse_dates(lines.select(*others, fields.alias("_fields")).select(*others, "_fields.*"), schema)
-
+def replace_csv(rows: DataFrame, folder: str) -> None:
+    """Make ``folder`` hold exactly these rows, as headed files. Null and empty text are empty fields.
 
-def field_count(line: ColumnOrName) -> Column:
-    """The number of fields in a line; commas within quotes separate nothing."""
-    return F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1
-
-
-def infer_types(text: DataFrame) -> DataFrame:
-    """The narrowest type that fits every value of each text column, judged in one pass.
-
-    Gives ``column_name``, ``column_position``, ``inferred_type`` and ``row_count``. A column
-    without values is a string.
+    The files are complete before they take the folder's name. An earlier export is not deleted but
+    kept beside it, below ``_replaced``.
     """
-    cells = text.select(F.posexplode(F.array(*map(named, text.columns))).alias("position", "value"))
-    fitting = cells.groupBy("position").agg(F.bit_and(_fitting_types("value")).alias("fits"), row_count().alias("rows"))
-    choices = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    return one_row_per_column(text, fitting).select(
-        "column_name",
-        "column_position",
-        F.coalesce(*choices, F.lit("string")).alias("inferred_type"),
-        F.coalesce("rows", F.lit(0)).alias("row_count"),
-    )
+    files = Files(rows.sparkSession, folder)
+    draft = f"{files.root.rpartition('/')[0]}/_drafts/{uuid.uuid4().hex}"
+    rows.write.options(**WRITE_OPTIONS).csv(draft)
+    files.set_aside(files.root)
+    files.move(draft, files.root)
 
 
-def _fitting_types(text: ColumnOrName) -> Column:
-    text = as_column(text)
-    as_double = _TYPE_BITS["double"]
-    as_bigint = as_double | _TYPE_BITS["bigint"]
-    whole = text.try_cast("bigint")
-    whole_number_fits = (
-        F.when(whole.between(-(2**31), 2**31 - 1), as_bigint | _TYPE_BITS["int"])
-        .when(whole.isNotNull(), as_bigint)
-        .otherwise(as_double)
-    )
-    return (
-        F.when(text.isNull(), None)
-        .when(text.rlike(_WHOLE_NUMBER), whole_number_fits)
-        .when(text.rlike(_NUMBER), as_double)
-        .when(iso_date(text).isNotNull(), _TYPE_BITS["date"])
-        .otherwise(0)
-    )
+def _date_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType == DateType()]
 
 
 def _dates_as_text(schema: StructType) -> StructType:
@@ -131,5 +124,4 @@ def _dates_as_text(schema: StructType) -> StructType:
 
 
 def _parse_dates(rows: DataFrame, schema: StructType) -> DataFrame:
-    dates = [column.name for column in schema if column.dataType == DateType()]
-    return rows.withColumns({name: iso_date(named(name)) for name in dates})
+    return rows.withColumns({name: iso_date(named(name)) for name in _date_columns(schema)})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.landing import EVERY_UNSEEN_FILE
+from strata.sources.landing import FILE_STREAM
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,10 +12,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream, to which files that are added later also belong."""
-    reader = spark.readStream.schema(read_dataset(spark, data_dir, name).schema).options(**EVERY_UNSEEN_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(read_dataset(spark, data_dir, name).schema).options(**FILE_STREAM)
     # Spark streams a single file only when its path is a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

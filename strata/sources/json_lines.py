@@ -17,37 +17,46 @@ from pyspark.sql.types import (
 )
 
 from strata.functions.columns import named
-from strata.sources.landing import EVERY_UNSEEN_FILE, with_lineage
+from strata.sources.landing import FILE_STREAM, with_lineage
 
 LINE = "value"
 UNPARSED = "_unparsed"
+OBJECT_FOLDER = "object"
 
 # Nulls are written out, to keep them apart from empty text, and times keep their microseconds.
-LOSSLESS = {
+_LOSSLESS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
+def write_records(records: DataFrame, folder: str, object_column: str) -> None:
+    """Write the records into a new folder, with one ``object=<name>`` folder per object."""
+    by_object = records.withColumn(OBJECT_FOLDER, F.col(object_column)).write.partitionBy(OBJECT_FOLDER)
+    by_object.options(**_LOSSLESS).json(folder)
+
+
+def read_records(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
+    """The records of all files below ``folder``."""
+    return spark.read.schema(fields).options(recursiveFileLookup=True, **_LOSSLESS).json(folder)
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-blank lines of the files below ``folder`` as they arrive, with their lineage."""
-    lines = spark.readStream.options(recursiveFileLookup=True, **EVERY_UNSEEN_FILE).text(folder)
+    lines = spark.readStream.options(recursiveFileLookup=True, **FILE_STREAM).text(folder)
     return with_lineage(lines).where(F.trim(LINE) != "")
 
 
-def infer_fields(lines: DataFrame) -> StructType:
-    """The top-level fields of all lines, typed as boolean, bigint, double or string.
+def infer_fields(lines: DataFrame, kind: str) -> dict[str, StructType]:
+    """For each kind of record, the top-level fields of all its lines, in one pass.
 
-    A field that is null throughout has no type yet and is left out. Nested values and fields
-    of mixed kinds are kept as their JSON text.
+    Fields are typed as boolean, bigint, double or string. One that is null throughout has no type
+    yet and is left out. Nested values and fields of mixed kinds are kept as their JSON text.
     """
     objects = F.when(F.col(LINE).rlike(r"^\s*\{"), F.try_parse_json(LINE))
-    found = lines.agg(F.schema_of_variant_agg(objects)).first()[0]
-    if found in ("VOID", "OBJECT<>"):
-        return StructType()
-    columns = StructType.fromDDL(found.replace("OBJECT<", "STRUCT<"))
-    return StructType([StructField(c.name, _stored_type(c.dataType)) for c in columns if c.dataType != NullType()])
+    described = lines.groupBy(kind).agg(F.schema_of_variant_agg(objects))
+    return {name: _fields(description) for name, description in described.collect()}
 
 
 def widen(known: StructType, found: StructType) -> StructType:
@@ -66,6 +75,13 @@ def parse_lines(lines: DataFrame, fields: StructType) -> DataFrame:
     return lines.select(record.alias("_record"), *others).select("_record.*", *others)
 
 
+def _fields(description: str) -> StructType:
+    if description in ("VOID", "OBJECT<>"):
+        return StructType()
+    columns = StructType.fromDDL(description.replace("OBJECT<", "STRUCT<"))
+    return StructType([StructField(c.name, _stored_type(c.dataType)) for c in columns if c.dataType != NullType()])
+
+
 def _stored_type(found: DataType) -> DataType:
     if isinstance(found, DecimalType | DoubleType):
         return DoubleType()

@@ -11,8 +11,12 @@ from strata.functions.columns import ColumnOrName
 SOURCE_FILE = "_source_file"
 INGESTED_AT = "_ingested_at"
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-EVERY_UNSEEN_FILE = {"maxFileAge": "36500d"}
+FILE_STREAM = {
+    # By default a file stream skips files that are a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+    # A large backlog is taken a terabyte at a time, which bounds the work that a failure undoes.
+    "maxBytesPerTrigger": str(2**40),
+}
 
 
 def with_lineage(rows: DataFrame) -> DataFrame:
@@ -22,7 +26,15 @@ def with_lineage(rows: DataFrame) -> DataFrame:
 
 def file_name(uri: ColumnOrName) -> Column:
     """The last segment of a file URI, with its escapes undone."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return _unescaped(F.substring_index(uri, "/", -1))
+
+
+def folder_value(uri: ColumnOrName, name: str) -> Column:
+    """The value of the innermost ``name=value`` folder in a file URI; empty text if there is none.
+
+    Spark escapes the value to make the folder's name, and the URI escapes that name again.
+    """
+    return _unescaped(_unescaped(F.regexp_extract(uri, f"^.*/{name}=([^/]*)/", 1)))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +78,7 @@ def file_inventory(lines: DataFrame) -> DataFrame:
         "non_empty_rows",
         ((F.col("data_rows") > 0) & (F.col("non_empty_rows") == 0)).alias("is_empty_export"),
     )
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

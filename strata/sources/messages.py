@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import computed_once
+
 # The connector's columns and the names that the rest of the library knows them by.
 BROKER_COLUMNS = {
     "key": "kafka_key",
@@ -76,7 +78,7 @@ def parse_messages(messages: DataFrame, fields: str) -> DataFrame:
     text = F.try_validate_utf8(F.col("kafka_value").cast("string"))
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(envelope, f"body struct<{fields}>, complete boolean, rejected string", _STRICT_JSON)
-    return messages.withColumn("_parsed", parsed).select(
+    return messages.withColumn("_parsed", computed_once(parsed)).select(
         *messages.columns,
         F.when(F.col("_parsed.complete"), F.col("_parsed.body")).alias("body"),
         F.col("_parsed.rejected").isNotNull().alias("has_ill_typed_field"),

@@ -40,7 +40,10 @@ def register(spark: SparkSession, namespace: str, table: Table, schema: StructTy
     if spark.catalog.tableExists(files):
         spark.sql(f"ALTER TABLE {files} SET LOCATION {_text(location)}")
     else:
-        spark.sql(f"CREATE TABLE {files} ({columns}) USING parquet LOCATION {_text(location)}")
+        spark.sql(
+            f"CREATE TABLE {files} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"LOCATION {_text(location)}"
+        )
     documented = ", ".join(_documented(name, table.column_comments.get(name)) for name in schema.names)
     spark.sql(
         f"CREATE OR REPLACE VIEW {quoted(namespace)}.{quoted(table.name)} ({documented}) "

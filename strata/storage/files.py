@@ -37,6 +37,12 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def set_aside(self, folder: str) -> None:
+        """Free a folder's name, if it is taken. Spark's readers skip the ``_replaced`` folder it moves to."""
+        if self.exists(folder):
+            parent, _, name = folder.rpartition("/")
+            self.move(folder, f"{parent}/_replaced/{uuid.uuid4().hex}/{name}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
