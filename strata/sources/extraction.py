@@ -155,9 +155,9 @@ class Extractor:
             self.state, boundary, landings=landing.number, watermarks={**self.watermarks(), **advanced}
         )
 
-    def summary(self, landing: Landing) -> DataFrame:
+    def summary(self, landing: Landing, objects) -> DataFrame:
         """Per object, the counts of the run just committed and the state that it left."""
-        idle = {name: ObjectCounts(name, 0, 0, 0, mark) for name, mark in self.watermarks().items()}
+        idle = {name: ObjectCounts(name, 0, 0, 0, self.watermarks().get(name)) for name in objects}
         counts = inline_table(
             self.warehouse.spark,
             map(astuple, {**idle, **{counts.object_name: counts for counts in landing.objects}}.values()),

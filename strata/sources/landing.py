@@ -48,8 +48,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_per_file(bronze: DataFrame) -> DataFrame:
-    """How many rows of a bronze table each landed file contributed."""
-    return bronze.groupBy(SOURCE_FILE).agg(row_count().alias("row_count"))
+    """How many rows of a bronze table came from files of each name."""
+    paths = bronze.groupBy(SOURCE_FILE).agg(row_count().alias("rows"))
+    return paths.groupBy(file_name(SOURCE_FILE).alias("source_file")).agg(F.sum("rows").alias("row_count"))
 
 
 def is_data_line() -> Column:

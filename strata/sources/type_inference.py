@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import iso_date
+from strata.operators.conform import union_all
 from strata.operators.profile import measure_columns
+from strata.sources.csv import CsvFeed
 
 # Each type that can be chosen, narrowest first, with its bit in the set of types that a value fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
@@ -14,6 +18,13 @@ _WHOLE_NUMBER = r"^[+-]?\d+\z"
 _NUMBER = r"^(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN)\z"
 
 
+def infer_feed_types(spark: SparkSession, landing: str, feeds: Iterable[CsvFeed]) -> DataFrame:
+    """``infer_types`` of several feeds without declared columns; ``source_table`` is a feed's folder."""
+    return union_all(
+        infer_types(feed.read(spark, landing)).select(F.lit(feed.folder).alias("source_table"), "*") for feed in feeds
+    )
+
+
 def infer_types(text: DataFrame) -> DataFrame:
     """The narrowest type that fits every value of each text column, judged in one pass.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources.datasets import read_dataset, stream_dataset
 from strata.sources.landing import INGESTED_AT
+from strata.sources.messages import KafkaTopic
 from strata.storage.warehouse import Warehouse, store_result
 from strata.telematics import gold, streams, tables
 from strata.telematics.events import parse_events
@@ -18,6 +19,22 @@ def bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.ingest_events(_warehouse(spark), stream_dataset(spark, data_dir, _MESSAGES)).drop(INGESTED_AT)
 
 
+def live_feed(spark: SparkSession, data_dir: str, topic: KafkaTopic | None = None) -> DataFrame:
+    """The bronze events once the endless feed has caught up with ``topic``, or else the folder's messages.
+
+    The feed is stopped at that point, since a query has to return. The command ``telematics-feed``
+    leaves it running.
+    """
+    warehouse = _warehouse(spark)
+    messages = topic.stream(spark) if topic else stream_dataset(spark, data_dir, _MESSAGES)
+    feed = streams.start_live_feed(warehouse, messages, interval="0 seconds")
+    try:
+        feed.processAllAvailable()
+    finally:
+        feed.stop()
+    return warehouse.read(tables.BRONZE_EVENTS).drop(INGESTED_AT)
+
+
 def bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that parse to nulls, each with its reason, so that silent loss becomes visible."""
     quarantined = streams.quarantine_faulty(_warehouse(spark), stream_dataset(spark, data_dir, _MESSAGES))
