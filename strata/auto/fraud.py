@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.auto import tables
 from strata.functions.codes import decode
 from strata.functions.numbers import signed_log
-from strata.learning.classification import fit_scorer, with_features
+from strata.learning.classification import Classifier
 from strata.learning.evaluation import ranking_metrics
 from strata.storage.warehouse import Warehouse
 
@@ -34,9 +34,9 @@ def score_claims(claims: DataFrame, score_from: date) -> DataFrame:
     """
     numbers = {**{name: signed_log(name) for name in _HEAVY_TAILED}, **{name: F.col(name) for name in _COUNTS}}
     labelled = claims.withColumn("label", decode("fraud_reported", {"Y": 1, "N": 0}))
-    described = with_features(labelled, numbers, _CATEGORIES)
     is_earlier = F.col("incident_date") < score_from
-    scored = fit_scorer(described.where(is_earlier), penalty=0.01)(described.where(~is_earlier))
+    add_score = Classifier(numbers, _CATEGORIES).fit(labelled.where(is_earlier))
+    scored = add_score(labelled.where(~is_earlier))
     return scored.select("policy_number", "incident_date", "total_claim_amount", "label", "score")
 
 

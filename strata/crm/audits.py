@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.crm.silver import NEWEST_BY, RECORD, is_live, latest_versions, live_records
 from strata.crm.tables import OPPORTUNITY
-from strata.functions.aggregates import row_count
+from strata.functions.aggregates import row_count, sum_where
 from strata.functions.dates import iso_timestamp, month_start, utc_date
+from strata.operators.conform import union_all
 from strata.operators.joins import lookup_join
+from strata.sources.inline import inline_table
+from strata.streaming.ingest import LOAD_COLUMNS
 
 
 def orphans(versions: DataFrame) -> DataFrame:
@@ -44,20 +49,22 @@ def missing_fields(versions: DataFrame) -> DataFrame:
 def version_audit(versions: DataFrame) -> DataFrame:
     """Per object, where every raw row went: repeated, superseded, dropped as deleted, or live."""
     distinct_versions = versions.groupBy(*RECORD, *NEWEST_BY, "is_deleted").agg(row_count().alias("copies"))
-    records = distinct_versions.groupBy(*RECORD).agg(
-        F.sum("copies").alias("rows"),
-        F.sum(F.when(F.col("is_deleted"), F.col("copies")).otherwise(0)).alias("deletions"),
-        row_count().alias("versions"),
-        F.max_by(is_live(), F.struct(*NEWEST_BY)).alias("is_live"),
+    oldest_first = Window.partitionBy(*RECORD).orderBy(*NEWEST_BY)
+    in_sequence = distinct_versions.withColumns(
+        {
+            "is_latest": F.lead("copies").over(oldest_first).isNull(),
+            "was_deleted": F.max("is_deleted").over(oldest_first),
+        }
     )
-    return records.groupBy("object_name").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("deletions").alias("deleted_rows"),
-        F.sum(F.col("rows") - F.col("versions")).alias("repeated_rows"),
-        F.sum(F.col("versions") - 1).alias("superseded_rows"),
-        F.count_if(~F.col("is_live")).alias("dropped_records"),
-        F.count_if("is_live").alias("live_records"),
-        F.count_if(F.col("is_live") & (F.col("deletions") > 0)).alias("restored_records"),
+    is_latest = F.col("is_latest")
+    return in_sequence.groupBy("object_name").agg(
+        F.sum("copies").alias("row_count"),
+        sum_where(F.col("is_deleted"), "copies").alias("deleted_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        F.count_if(~is_latest).alias("superseded_rows"),
+        F.count_if(is_latest & ~is_live()).alias("dropped_records"),
+        F.count_if(is_latest & is_live()).alias("live_records"),
+        F.count_if(is_latest & is_live() & F.col("was_deleted")).alias("restored_records"),
     )
 
 
@@ -97,3 +104,28 @@ def missed_by_increments(landed: DataFrame, refresh_no: int) -> DataFrame:
         F.bool_or(landing == refresh_no).alias("is_refreshed"), (F.min(landing) == refresh_no).alias("was_missed")
     )
     return sightings.where("is_refreshed").select(*RECORD, "system_modstamp", "is_deleted", "was_missed")
+
+
+def bronze_growth(spark: SparkSession, loads: Mapping[tuple[str, int], DataFrame], field: str) -> DataFrame:
+    """How each load grew a bronze table: its rows, its fields, and the rows that have ``field``.
+
+    ``loads`` holds, by object and run, the table as it was read right after that run's load.
+    """
+    described = inline_table(
+        spark,
+        [(str(load), *load, len(set(table.columns) - set(LOAD_COLUMNS))) for load, table in loads.items()],
+        "load string, object_name string, run_no int, fields_known int",
+    )
+    no_rows = inline_table(spark, [], f"load string, {field} string")
+    stored = [table.select(F.lit(str(load)).alias("load"), *{field} & {*table.columns}) for load, table in loads.items()]
+    sizes = union_all([no_rows, *stored]).groupBy("load").agg(row_count().alias("rows"), F.count(field).alias("filled"))
+    before = F.lag("rows", default=0).over(Window.partitionBy("object_name").orderBy("run_no"))
+    return sizes.join(described, "load").select(
+        "object_name",
+        "run_no",
+        before.alias("rows_before"),
+        (F.col("rows") - before).alias("rows_added"),
+        F.col("rows").alias("rows_after"),
+        "fields_known",
+        F.col("filled").alias(f"{field}_rows"),
+    )

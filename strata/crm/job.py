@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,9 @@ class RunReport:
     orphaned_opportunities: int
 
 
-def run_job(warehouse: Warehouse, source: DataFrame, landing: str, run_id: str, full_refresh: bool = False) -> RunReport:
+def run_job(
+    warehouse: Warehouse, source: DataFrame, landing: str, run_id: str, full_refresh: bool = False
+) -> RunReport:
     """Extract, land, verify and ingest the source's changes, then replace silver and gold.
 
     A failed verification stops the job before any table or watermark changes. ``full_refresh``
@@ -56,9 +59,9 @@ def run_job(warehouse: Warehouse, source: DataFrame, landing: str, run_id: str,
     return RunReport(landed.objects, orphaned)
 
 
-def extractor(warehouse: Warehouse, landing: str) -> Extractor:
+def extractor(warehouse: Warehouse, landing: str, objects: Sequence[str] = tables.OBJECTS) -> Extractor:
     """The extraction of CRM changes into ``landing``, with its watermarks in the warehouse."""
-    return Extractor(warehouse, tables.WATERMARKS, landing, tables.SOURCE)
+    return Extractor(warehouse, tables.WATERMARKS, landing, tables.SOURCE, objects)
 
 
 def load_changes(
@@ -70,9 +73,9 @@ def load_changes(
     return landed
 
 
-def ingest_landings(warehouse: Warehouse, landing: str) -> None:
-    """Append unseen landed files to the bronze table of their object."""
-    ingest_json_objects(warehouse, "bronze_crm", landing, tables.bronze_table)
+def ingest_landings(warehouse: Warehouse, landing: str) -> list[str]:
+    """Append unseen landed files to the bronze table of their object; return the objects that had some."""
+    return ingest_json_objects(warehouse, "bronze_crm", landing, tables.bronze_table)
 
 
 def update_current_records(warehouse: Warehouse, versions: DataFrame, buckets: int = 8) -> DataFrame:

@@ -10,27 +10,28 @@ from strata.functions.codes import decode
 from strata.functions.numbers import round_half_away, signed_log
 from strata.health import tables
 from strata.health.providers import AMOUNT
-from strata.learning.classification import cross_fitted_scores, with_features
+from strata.learning.classification import Classifier
 from strata.learning.evaluation import precision_recall_curve, ranking_metrics
 from strata.storage.warehouse import Warehouse
 
-_HEAVY_TAILED = ("total_claims", "distinct_beneficiaries", "total_reimbursed_amt", "avg_claim_amount", "max_claim_amount")
+_VOLUMES = ("total_claims", "distinct_beneficiaries")
+_AMOUNTS = ("total_reimbursed_amt", "avg_claim_amount", "max_claim_amount")
 _FRACTIONS = ("pct_inpatient_claims", "pct_patients_diabetes", "pct_patients_heart_failure")
 _TYPICAL_AGE = 75
 
 
-def score_providers(features: DataFrame, folds: int = 5) -> DataFrame:
+def score_providers(features: DataFrame, folds: int = 3) -> DataFrame:
     """``label`` and ``score`` of every provider in the stored feature table.
 
     Every score is a held-out prediction, so the scores also measure the model fairly.
     """
     numbers = {
-        **{name: signed_log(name) for name in _HEAVY_TAILED},
+        **{name: signed_log(name) for name in (*_VOLUMES, *_AMOUNTS)},
         **{name: F.col(name) for name in _FRACTIONS},
         "age": F.col("avg_patient_age") - _TYPICAL_AGE,
     }
     providers = features.where(F.col("provider_id").isNotNull()).withColumn("label", _label("potential_fraud_label"))
-    scored = cross_fitted_scores(with_features(providers, numbers), "provider_id", folds, penalty=0.001)
+    scored = Classifier(numbers, penalty=0.001).cross_fitted_scores(providers, "provider_id", folds)
     return scored.select("provider_id", "label", "score")
 
 

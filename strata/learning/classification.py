@@ -1,8 +1,9 @@
-"""Logistic regression for rows with ``features`` and a ``label`` of 1, 0 or null."""
+"""Logistic regression for rows with a ``label`` of 1, 0 or null."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -15,51 +16,60 @@ from strata.plans.concurrency import map_together
 
 UNINFORMED_SCORE = 0.5
 
-_CATEGORY_SLOTS = 4096
+_HASHED_SLOTS = 4096
 
 
-def with_features(rows: DataFrame, numbers: Mapping[str, Column], categories: Sequence[str] = ()) -> DataFrame:
-    """Add the vector ``features``. It depends on the row alone, so nothing leaks between rows.
+@dataclass(frozen=True, eq=False)
+class Classifier:
+    """The inputs of a model, and the ``penalty`` that keeps its weights small.
 
-    A missing or non-finite number counts as 0 and sets a flag of its own. Categories are hashed:
-    no list of their values is gathered, and null or unseen values need no special care.
+    A row's features depend on that row alone, so nothing leaks between rows. A missing or
+    non-finite number counts as 0 and sets a flag of its own. Categories are hashed: no list of
+    their values is gathered, and null or unseen values need no special care.
     """
-    inputs = {}
-    for name, value in numbers.items():
-        is_finite = F.coalesce(F.abs(value.cast("double")) < float("inf"), F.lit(False))
-        inputs[f"_{name}"] = F.when(is_finite, value.cast("double")).otherwise(0.0)
-        inputs[f"_{name}_is_missing"] = (~is_finite).cast("double")
-    prepared, parts = rows.withColumns(inputs), list(inputs)
-    if categories:
-        texts = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in categories}
-        hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=list(texts), outputCol="_categories")
-        prepared, parts = hasher.transform(prepared.withColumns(texts)), [*parts, "_categories"]
-    assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(prepared)
-    return assembled.select(*rows.columns, F.col("features").alias("features", metadata={}))
-
-
-def fit_scorer(training: DataFrame, penalty: float) -> Callable[[DataFrame], DataFrame]:
-    """Learn from the labelled rows; return a function that adds ``score``, the chance of label 1.
-
-    With fewer than two classes there is nothing to learn, and every row gets the same score.
-    """
-    labelled = training.where(F.col("label").isNotNull()).select("label", "features")
-    lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return lambda rows: rows.withColumn("score", F.lit(UNINFORMED_SCORE))
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(labelled)
-    return lambda rows: model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
-
-
-def cross_fitted_scores(rows: DataFrame, key: str, folds: int, penalty: float) -> DataFrame:
-    """Score every row by a model that never saw its label.
-
-    Rows fall into folds by a hash of ``key``, and each fold is scored by the model of the others.
-    ``rows`` is read several times, so pass a stored table.
-    """
-    fold = F.pmod(F.xxhash64(key), F.lit(folds))
-
-    def score_fold(number: int) -> DataFrame:
-        return fit_scorer(rows.where(fold != number), penalty)(rows.where(fold == number))
 
-    return union_all(map_together(rows.sparkSession, score_fold, range(folds)))
+    numbers: Mapping[str, Column]
+    categories: Sequence[str] = ()
+    penalty: float = 0.01
+
+    def fit(self, training: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """Learn from the labelled rows; return a function that adds ``score``, the chance of label 1.
+
+        With fewer than two classes there is nothing to learn, and every row gets the same score.
+        """
+        labelled = training.where(F.col("label").isNotNull())
+        lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return lambda rows: rows.withColumn("score", F.lit(UNINFORMED_SCORE))
+        inputs = self._inputs()
+        encoder = FeatureHasher(numFeatures=_HASHED_SLOTS) if self.categories else VectorAssembler()
+        encoder.setParams(inputCols=list(inputs), outputCol="features")
+        model = LogisticRegression(regParam=self.penalty, tol=1e-4).fit(encoder.transform(labelled.withColumns(inputs)))
+
+        def add_score(rows: DataFrame) -> DataFrame:
+            predicted = model.transform(encoder.transform(rows.withColumns(inputs)))
+            return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+
+        return add_score
+
+    def cross_fitted_scores(self, rows: DataFrame, key: str, folds: int) -> DataFrame:
+        """Score every row by a model that never saw its label.
+
+        Rows fall into folds by a hash of ``key``, and each fold is scored by the model of the others.
+        ``rows`` is read several times, so pass a stored table.
+        """
+        fold = F.pmod(F.xxhash64(key), F.lit(folds))
+
+        def score_fold(number: int) -> DataFrame:
+            return self.fit(rows.where(fold != number))(rows.where(fold == number))
+
+        return union_all(map_together(rows.sparkSession, score_fold, range(folds)))
+
+    def _inputs(self) -> dict[str, Column]:
+        inputs = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.categories}
+        for name, value in self.numbers.items():
+            number = value.cast("double")
+            is_finite = F.abs(number) < float("inf")
+            inputs[f"_{name}"] = F.when(is_finite, number).otherwise(0.0)
+            inputs[f"_{name}_is_missing"] = F.when(is_finite, 0.0).otherwise(1.0)
+        return inputs

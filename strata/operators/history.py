@@ -15,8 +15,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.aggregates import row_count, sum_or_zero
-from strata.operators.joins import lookup_join
 from strata.operators.ranking import latest_per_key
 from strata.sources.inline import inline_table
 
@@ -61,9 +59,12 @@ class Dimension:
             end.isNull().alias(IS_CURRENT),
         )
 
-    def new_surrogate(self, start: Column, revision: int = 0) -> Column:
-        """A key for a new version, the same in every retry. ``revision`` tells one day's merges apart."""
-        identity = F.concat_ws("|", start.cast("string"), F.lit(str(revision)), F.col(self.key).cast("string"))
+    def new_surrogate(self, snapshot_day: Column, revision: int = 0) -> Column:
+        """A key for the version that a snapshot opens, the same in every retry.
+
+        ``revision`` tells several merges of one day apart.
+        """
+        identity = F.concat_ws("|", snapshot_day.cast("string"), F.lit(str(revision)), F.col(self.key).cast("string"))
         return F.substring(F.sha2(identity, 256), 1, 32)
 
 
@@ -84,10 +85,10 @@ def snapshot_on(lines: DataFrame, dimension: Dimension, day: date | None) -> Dat
     return latest_per_key(listed, [dimension.key], [dimension.line_order]).select(dimension.key, *dimension.attributes)
 
 
-def initial_versions(snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    """An open, backdated version for every entity of the first snapshot."""
-    start = F.lit(dimension.backdated_to)
-    version = dimension.version(F.struct(*dimension.attributes), start, F.lit(None), dimension.new_surrogate(start))
+def initial_versions(snapshot: DataFrame, dimension: Dimension, day: date | None) -> DataFrame:
+    """An open, backdated version for every entity of the first snapshot, which was taken on ``day``."""
+    values, surrogate = F.struct(*dimension.attributes), dimension.new_surrogate(F.lit(day))
+    version = dimension.version(values, F.lit(dimension.backdated_to), F.lit(None), surrogate)
     return snapshot.select(version.alias("version")).select("version.*")
 
 
@@ -120,9 +121,8 @@ def merge_snapshot(
 def rebuild_history(lines: DataFrame, dimension: Dimension, days: Sequence[date] | None = None) -> DataFrame:
     """The history that merging every snapshot in turn would give, without a pass per snapshot.
 
-    Each entity's lines, at most one per snapshot day, are folded in date order. Comparing
-    neighbours would not do: a line is compared with the open version, which may be older.
-    ``days`` are the ``snapshot_dates``, if they are known already.
+    ``days`` are the ``snapshot_dates``, if they are known already. Repeated lines are removed
+    first, so from there on no entity has more rows than there are snapshots.
     """
     days = snapshot_dates(lines, dimension) if days is None else days
     # One row per snapshot: the span that it speaks for.
@@ -132,89 +132,45 @@ def rebuild_history(lines: DataFrame, dimension: Dimension, days: Sequence[date]
         f"{dimension.snapshot_date} date, {START} date, {END} date",
     )
     listings = deciding_lines(lines, dimension).join(F.broadcast(spans), dimension.snapshot_date)
-    timelines = listings.groupBy(dimension.key).agg(
-        F.sort_array(F.collect_list(F.struct(START, END, *dimension.attributes))).alias("timeline")
-    )
-
-    def extend(versions: Column, listing: Column) -> Column:
-        last = F.try_element_at(versions, F.lit(-1))
-        goes_on = (last[END] == listing[START]) & ~dimension.differs(last, listing)
-        prolonged = F.concat(F.slice(versions, 1, F.size(versions) - 1), F.array(last.withField(END, listing[END])))
-        return F.when(goes_on, prolonged).otherwise(F.concat(versions, F.array(listing)))
-
-    folded = F.aggregate("timeline", F.slice("timeline", 1, 0), extend)
-    span = F.col("span")
-    version = dimension.version(span, span[START], span[END], dimension.new_surrogate(span[START]))
-    spans_per_key = timelines.select(dimension.key, F.explode(folded).alias("span"))
-    return spans_per_key.select(version.alias("version")).select("version.*")
-
-
-def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, day: str, how: str = "inner") -> DataFrame:
-    """Give each fact the version of its key that was valid on its ``day``."""
-    is_valid = (F.col(day) >= F.col(START)) & (F.col(END).isNull() | (F.col(day) < F.col(END)))
-    return lookup_join(facts, history, [key], how, is_valid)
-
-
-def current_only_join(facts: DataFrame, history: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Give each fact the open version of its key, as a dimension without history would."""
-    return lookup_join(facts, history.where(IS_CURRENT), [key], how)
-
-
-def uncovered_facts(facts: DataFrame, history: DataFrame, key: str, day: str, unknown_key: str) -> DataFrame:
-    """The facts for which ``point_in_time_join`` finds no version, each with a ``reason``.
-
-    The reason is ``no_date``, the text ``unknown_key``, ``before_first_version`` or ``not_listed``.
+    stretches = _unchanged_stretches(listings, dimension)
+    if not dimension.null_safe:
+        stretches = _bridge_null_changes(stretches, dimension)
+    surrogate = dimension.new_surrogate(F.col(dimension.snapshot_date))
+    version = dimension.version(F.struct(*dimension.attributes), F.col(START), F.col(END), surrogate)
+    return stretches.select(version.alias("version")).select("version.*")
+
+
+def _unchanged_stretches(listings: DataFrame, dimension: Dimension) -> DataFrame:
+    """The first of each series of consecutive listings with identical tracked values, with the end of the last."""
+    in_order = Window.partitionBy(dimension.key).orderBy(dimension.snapshot_date)
+    takes_over = F.struct(F.col(dimension.snapshot_date).alias("day"), *dimension.tracked)
+    hands_over = F.struct(F.col(END).alias("day"), *dimension.tracked)
+    edges = listings.withColumns(
+        {
+            "_is_first": ~F.lag(hands_over).over(in_order).eqNullSafe(takes_over),
+            "_is_last": ~F.lead(takes_over).over(in_order).eqNullSafe(hands_over),
+        }
+    ).where(F.col("_is_first") | F.col("_is_last"))
+    last_end = F.when(F.col("_is_last"), F.col(END)).otherwise(F.lead(END).over(in_order))
+    return edges.withColumn(END, last_end).where("_is_first")
+
+
+def _bridge_null_changes(stretches: DataFrame, dimension: Dimension) -> DataFrame:
+    """Join the stretches that differ from their version only by nulls.
+
+    Comparing neighbours would not do, because the version may have been opened much earlier. So
+    each entity's stretches, at most one per snapshot, are folded in date order.
     """
-    in_order = Window.partitionBy(key).orderBy(START, F.asc_nulls_last(END))
-    spans = history.select(
-        key,
-        START,
-        END,
-        F.lead(START).over(in_order).alias("_next_start"),
-        F.lag(START).over(in_order).isNull().alias("_is_first"),
-    )
-    # Stretched like this, the versions of a key cover every day exactly once.
-    is_nearest = (F.col("_is_first") | (F.col(day) >= F.col(START))) & (
-        F.col("_next_start").isNull() | (F.col(day) < F.col("_next_start"))
-    )
-    reason = (
-        F.when(F.col(day).isNull(), "no_date")
-        .when(F.col(START).isNull(), unknown_key)
-        .when(F.col(day) < F.col(START), "before_first_version")
-        .when(F.col(day) >= F.col(END), "not_listed")
-    )
-    judged = lookup_join(facts, spans, [key], "left", is_nearest).select(*facts.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
-
-
-def audit_history(history: DataFrame, latest_snapshot: DataFrame, key: str) -> DataFrame:
-    """Per entity: its versions, overlaps and gaps, and whether they agree with the latest snapshot.
+    stretch = F.struct(dimension.snapshot_date, START, END, *dimension.attributes)
+    timelines = stretches.groupBy(dimension.key).agg(F.sort_array(F.collect_list(stretch)).alias("timeline"))
 
-    A valid entity has no overlap, and one open version if the snapshot lists it, otherwise none.
-    """
-    in_order = Window.partitionBy(key).orderBy(START, F.asc_nulls_last(END))
-    previous = F.col("_previous")
-    days_between = F.datediff(START, previous[END])
-    entities = (
-        history.withColumn("_previous", F.lag(F.struct(END)).over(in_order))
-        .groupBy(key)
-        .agg(
-            row_count().alias("version_count"),
-            F.count_if(IS_CURRENT).alias("current_version_count"),
-            F.min(START).alias("first_start_date"),
-            F.count_if(previous.isNotNull() & (previous[END].isNull() | (days_between < 0))).alias("overlap_count"),
-            sum_or_zero(F.greatest(days_between, F.lit(0))).alias("gap_days"),
-        )
-    )
-    listed = latest_snapshot.select(key).distinct().withColumn("_is_listed", F.lit(True))
-    is_listed = F.col("_is_listed").isNotNull()
-    return entities.join(listed, key, "left").select(
-        key,
-        "version_count",
-        "current_version_count",
-        "first_start_date",
-        is_listed.alias("in_latest_extract"),
-        "overlap_count",
-        "gap_days",
-        ((F.col("overlap_count") == 0) & (F.col("current_version_count") == is_listed.cast("int"))).alias("is_valid"),
-    )
+    def extend(versions: Column, following: Column) -> Column:
+        last = F.try_element_at(versions, F.lit(-1))
+        goes_on = (last[END] == following[START]) & ~dimension.differs(last, following)
+        prolonged = F.array_append(F.slice(versions, 1, F.size(versions) - 1), last.withField(END, following[END]))
+        return F.when(goes_on, prolonged).otherwise(F.array_append(versions, following))
+
+    has_nulls = F.exists("timeline", lambda entry: reduce(or_, (entry[name].isNull() for name in dimension.tracked)))
+    nothing = F.array().cast(timelines.schema["timeline"].dataType.simpleString())
+    folded = F.when(has_nulls, F.aggregate("timeline", nothing, extend)).otherwise(F.col("timeline"))
+    return timelines.select(dimension.key, F.inline(folded))

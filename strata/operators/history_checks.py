@@ -1,4 +1,4 @@
-"""What each merge did to a Type 2 dimension, read from the history that it left behind."""
+"""Checks on a Type 2 dimension: whether its history is sound, and what each merge did to it."""
 
 from __future__ import annotations
 
@@ -8,13 +8,47 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.aggregates import row_count, sum_or_zero
 from strata.operators.conform import union_all
-from strata.operators.history import END, START, Dimension, compare, deciding_lines, snapshot_dates
+from strata.operators.history import END, IS_CURRENT, START, Dimension, compare, deciding_lines, snapshot_dates
 from strata.sources.inline import inline_table
 
 _EVENTS = ["new", "changed", "reappeared", "discontinued", "touched_on_repeat"]
 
 
+def audit_history(history: DataFrame, latest_snapshot: DataFrame, key: str) -> DataFrame:
+    """Per entity: its versions, overlaps and gaps, and whether they agree with the latest snapshot.
+
+    A valid entity has no overlap, and one open version if the snapshot lists it, otherwise none.
+    """
+    in_order = Window.partitionBy(key).orderBy(START, F.asc_nulls_last(END))
+    previous = F.col("_previous")
+    days_between = F.datediff(START, previous[END])
+    entities = (
+        history.withColumn("_previous", F.lag(F.struct(END)).over(in_order))
+        .groupBy(key)
+        .agg(
+            row_count().alias("version_count"),
+            F.count_if(IS_CURRENT).alias("current_version_count"),
+            F.min(START).alias("first_start_date"),
+            F.count_if(previous.isNotNull() & (previous[END].isNull() | (days_between < 0))).alias("overlap_count"),
+            sum_or_zero(F.greatest(days_between, F.lit(0))).alias("gap_days"),
+        )
+    )
+    listed = latest_snapshot.select(key).distinct().withColumn("_is_listed", F.lit(True))
+    is_listed = F.col("_is_listed").isNotNull()
+    return entities.join(listed, key, "left").select(
+        key,
+        "version_count",
+        "current_version_count",
+        "first_start_date",
+        is_listed.alias("in_latest_extract"),
+        "overlap_count",
+        "gap_days",
+        ((F.col("overlap_count") == 0) & (F.col("current_version_count") == is_listed.cast("int"))).alias("is_valid"),
+    )
+
+
 def merge_metrics(history: DataFrame, lines: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per snapshot after the first: its entities by kind of change, and the sizes after it.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.sizing import fits_broadcast, fits_one_task, shuffle_partitions
+from strata.plans.sizing import fits_broadcast, shuffle_partitions
 from strata.sources.inline import inline_table
 
 # Hot keys are looked for in a sample. It only decides where rows are joined, never whether.
@@ -29,7 +29,7 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
     broadcast limit is broadcast, and the facts are not shuffled. Beyond the limit both sides are
     shuffled, with the facts of each hot key spread over several tasks. A stream cannot be sampled
-    in advance, so its batches rely on Spark's adaptive skew handling.
+    in advance, so join its batches one by one.
 
     Finding the hot keys reads the facts once more. If they are costly to compute, pass the stored
     rows that they come from as ``key_source``.
@@ -39,7 +39,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
     sampled = facts if key_source is None else key_source
-    slices = {} if sampled.isStreaming or fits_one_task(sampled) else hot_key_slices(sampled, keys)
+    slices = {} if sampled.isStreaming else hot_key_slices(sampled, keys)
     if not slices:
         return _join(facts, lookup, keys, how, where)
 

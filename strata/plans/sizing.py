@@ -1,13 +1,19 @@
-"""Size checks that stand between a DataFrame and a broadcast or a single task."""
+"""Size checks: whether a DataFrame may be broadcast, and whether it is too small to keep all cores busy."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # No broadcast row takes less memory than this, which bounds the rows that a measurement must read.
 _SMALLEST_ROW_BYTES = 16
 
+# Below the first size a shuffle costs more than it saves. With the second, every core has a row group to read.
+_WORTH_SPREADING_BYTES = 2**20
+_ROW_GROUP_BYTES = 32 * 2**20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -26,24 +32,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Rows that do not come from files have no useful estimate and are measured instead.
     """
-    limit = _sql_settings(rows).autoBroadcastJoinThreshold()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
     return estimated_bytes(rows) <= limit or (not rows.inputFiles() and _measures_at_most(rows, limit))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all of ``rows`` is no larger than the shuffle partitions that Spark aims for."""
-    advised = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    java_utils = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils")
-    return estimated_bytes(rows) <= java_utils.byteStringAsBytes(advised)
+def spread_if_small(rows: DataFrame, keys: Sequence[str], size_bytes: int) -> DataFrame:
+    """Deal rows out to all cores, by a near-unique key, if their files would occupy only a few.
+
+    A Parquet row group is read by one task. That matters before costly work per row, such as
+    parsing. An input that is large for the cluster is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _WORTH_SPREADING_BYTES < size_bytes < cores * _ROW_GROUP_BYTES else rows
 
 
 def _measures_at_most(rows: DataFrame, limit: int) -> bool:
     enough_to_exceed = rows.limit(limit // _SMALLEST_ROW_BYTES + 1)
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _SMALLEST_ROW_BYTES
     return (enough_to_exceed.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -22,24 +22,24 @@ def _history(differs: str) -> str:
     return f"""
 WITH RECURSIVE snapshots AS (
     SELECT extract_date, row_number() OVER (ORDER BY extract_date) AS number,
-        CASE WHEN number = 1 THEN DATE '2000-01-01' ELSE extract_date END AS valid_from,
         lead(extract_date) OVER (ORDER BY extract_date) AS valid_until
     FROM (SELECT DISTINCT extract_date FROM product_extracts)
 ), lines AS (
-    SELECT product_id, number, valid_from, valid_until, struct_pack({_ATTRIBUTES}) AS product
+    SELECT product_id, number, extract_date AS opened, valid_until, struct_pack({_ATTRIBUTES}) AS product
     FROM product_extracts JOIN snapshots USING (extract_date) WHERE product_id IS NOT NULL
     QUALIFY line_id = max(line_id) OVER (PARTITION BY product_id, number)
 ), open_versions AS (
     SELECT * FROM lines l
     WHERE NOT EXISTS (SELECT 1 FROM lines WHERE product_id = l.product_id AND number = l.number - 1)
     UNION ALL
-    SELECT l.product_id, l.number, CASE WHEN {differs} THEN l.valid_from ELSE v.valid_from END, l.valid_until,
+    SELECT l.product_id, l.number, CASE WHEN {differs} THEN l.opened ELSE v.opened END, l.valid_until,
         CASE WHEN {differs} THEN l.product ELSE v.product END
     FROM open_versions v JOIN lines l ON l.product_id = v.product_id AND l.number = v.number + 1
 )
-SELECT sha256(valid_from || '|0|' || product_id)[:32] AS product_sk, product_id, product.*,
-    valid_from AS effective_start_date, valid_until AS effective_end_date, valid_until IS NULL AS is_current
-FROM open_versions QUALIFY number = max(number) OVER (PARTITION BY product_id, valid_from)"""
+SELECT sha256(opened || '|0|' || product_id)[:32] AS product_sk, product_id, product.*,
+    CASE WHEN min(number) OVER version = 1 THEN DATE '2000-01-01' ELSE opened END AS effective_start_date,
+    valid_until AS effective_end_date, valid_until IS NULL AS is_current
+FROM open_versions WINDOW version AS (PARTITION BY product_id, opened) QUALIFY number = max(number) OVER version"""
 
 
 LANDING_FILE_INVENTORY = f"""

@@ -10,9 +10,10 @@ from strata.operators.integrity import control_totals
 from strata.plans.concurrency import run_together
 from strata.retail import gold, master_data, pricing, tables
 from strata.retail.products import product_history
+from strata.storage.files import Files
 from strata.storage.warehouse import Warehouse
 from strata.streaming.ingest import ingest_csv, ingest_csv_feeds
-from strata.streaming.sinks import append_available
+from strata.streaming.sinks import append_each_batch
 
 # The tables that are reconciled, each with its column for all revenue, if it has one.
 _REVENUE_COLUMNS = {
@@ -57,10 +58,15 @@ def backfill_history(warehouse: Warehouse, landing: str) -> None:
     product_history(warehouse).backfill(initial_load)
 
 
-def price_arriving_sales(warehouse: Warehouse, raw_transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """Append a stream's new sales, priced as of their own day, and return the table."""
-    priced = pricing.price_arrivals(pricing.conform_transactions(raw_transactions), history)
-    return append_available(warehouse, tables.PRICED_ARRIVALS, priced)
+def price_arriving_sales(warehouse: Warehouse, raw_transactions: DataFrame) -> DataFrame:
+    """Append a stream's new sales, priced as of their own day, and return the table.
+
+    Every batch reads the stored product history anew, so it sees the latest merge.
+    """
+    history, sales = product_history(warehouse), pricing.conform_transactions(raw_transactions)
+    return append_each_batch(
+        warehouse, tables.PRICED_ARRIVALS, sales, lambda batch: pricing.price_arrivals(batch, history.read())
+    )
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
@@ -85,6 +91,8 @@ def _update_history(warehouse: Warehouse, landing: str) -> DataFrame:
     history = product_history(warehouse)
     if history.merged_through() is None:
         backfill_history(warehouse, landing)
-    changes = tables.BRONZE_PRODUCT_CHANGES
-    history.merge_new_snapshots(ingest_csv(warehouse, changes, tables.FEEDS[changes], landing))
+    feed = tables.FEEDS[tables.BRONZE_PRODUCT_CHANGES]
+    # Until the second snapshot is delivered, there may be no folder for it.
+    Files(warehouse.spark, landing).make_folder(feed.path(landing))
+    history.merge_new_snapshots(ingest_csv(warehouse, tables.BRONZE_PRODUCT_CHANGES, feed, landing))
     return history.read()

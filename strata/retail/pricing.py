@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.history import END, IS_CURRENT, START, point_in_time_join, uncovered_facts
+from strata.operators.history import END, IS_CURRENT, START
+from strata.operators.point_in_time import point_in_time_join, uncovered_facts
 
-# With these two, the product of a quantity, a discount and a price just fits 38 exact digits.
+# The product of these two just fits 38 exact digits.
 _EXACT_PRICE = "decimal(17,6)"
-_EXACT_DISCOUNT = "decimal(8,6)"
+_EXACT_UNITS = "decimal(20,8)"
 
 
 def conform_transactions(raw: DataFrame) -> DataFrame:
@@ -26,24 +27,33 @@ def conform_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_revenue(transactions: DataFrame, history: DataFrame, *attributes: str) -> DataFrame:
+    """Add ``unit_price``, ``revenue`` and other product attributes as of the day of sale.
+
+    Sales that no product version covers drop out.
+    """
+    versions = history.select("product_id", START, END, "unit_price", *attributes)
+    revenue = F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_pct"))
+    return _as_of_sale(transactions, versions).withColumn("revenue", revenue)
+
+
 def price_transactions(transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """Each sale with its product as of the day of sale. Sales without such a version drop out."""
-    return _as_of_sale(transactions, history.drop("product_sk", IS_CURRENT)).select(
+    """Each sale with its whole product as of the day of sale."""
+    return with_revenue(transactions, history, "product_name", "category", "subcategory", "cost_price").select(
         *transactions.columns,
         "product_name",
         "category",
         "subcategory",
         F.col("unit_price").alias("price_at_time_of_sale"),
         F.col("cost_price").alias("cost_at_time_of_sale"),
-        _revenue().alias("revenue"),
+        "revenue",
     )
 
 
 def price_arrivals(transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """Price a stream of sales. The join keeps no state, so a sale may come any time after its day."""
-    versions = history.select("product_id", START, END, "category", "unit_price")
-    return _as_of_sale(transactions, versions).select(
-        "transaction_id", "transaction_date", "product_id", START, "category", "unit_price", _revenue().alias("revenue")
+    """Each sale with the version that priced it. No state is kept, so a sale may come any time after its day."""
+    return with_revenue(transactions, history, "category").select(
+        "transaction_id", "transaction_date", "product_id", START, "category", "unit_price", "revenue"
     )
 
 
@@ -73,7 +83,7 @@ def price_history_impact(transactions: DataFrame, history: DataFrame) -> DataFra
     ).where(~F.col("never_changed"))
 
     sales = transactions.select("transaction_id", "transaction_date", "product_id", "quantity", "discount_pct")
-    paid_units = F.col("quantity") * (1 - F.col("discount_pct").cast(_EXACT_DISCOUNT))
+    paid_units = (F.col("quantity") * (1 - F.col("discount_pct").cast(_EXACT_UNITS))).cast(_EXACT_UNITS)
     correct, naive = F.sum(paid_units * F.col("price_then")), F.sum(paid_units * F.col("price_now"))
     products = _as_of_sale(sales, versions).groupBy("product_id", "product_name")
     return products.agg(
@@ -89,9 +99,5 @@ def _as_of_sale(transactions: DataFrame, versions: DataFrame) -> DataFrame:
     return point_in_time_join(transactions, versions, "product_id", "transaction_date")
 
 
-def _revenue() -> Column:
-    return F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_pct"))
-
-
 def _to_cents(amount: Column) -> Column:
     return F.round(amount, 2).cast("double")

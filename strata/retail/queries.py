@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.dates import REPORTING_DATE
-from strata.operators.history import audit_history, rebuild_history, snapshot_on
-from strata.operators.merge_metrics import merge_metrics
+from strata.operators.history import END, IS_CURRENT, START, rebuild_history, snapshot_on
+from strata.operators.history_checks import audit_history, merge_metrics
+from strata.plans.reuse import materialize
 from strata.retail import gold, job, master_data, pricing, products, reports, tables
 from strata.retail.products import PRODUCTS, PRODUCTS_WITH_EVERY_CHANGE
 from strata.session import new_work_folder
@@ -69,7 +70,8 @@ def product_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the product version that was valid on its day, and its revenue."""
-    return store_result(tables.PRICED_TRANSACTIONS, _priced(spark, data_dir))
+    history = _history(spark, data_dir, *PRODUCTS.attributes)
+    return store_result(tables.PRICED_TRANSACTIONS, pricing.price_transactions(_transactions(spark, data_dir), history))
 
 
 def transactions_unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def transactions_priced_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales priced as they arrive, so that a late one gets the price of its own day."""
     history = _rebuilt(_extracts(spark, data_dir))
     arrivals = stream_dataset(spark, data_dir, "retail_transactions")
-    return job.price_arriving_sales(history.warehouse, arrivals, history.read())
+    return job.price_arriving_sales(history.warehouse, arrivals)
 
 
 def price_history_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def price_impact_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, units and revenue per category, with category and price as of the sale."""
-    return store_result(tables.SALES_BY_CATEGORY, gold.by_category(_priced(spark, data_dir)))
+    return store_result(tables.SALES_BY_CATEGORY, gold.by_category(_priced(spark, data_dir, "category")))
 
 
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,13 +153,17 @@ def _rebuilt(extracts: DataFrame) -> StoredDimension:
     return history
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rebuilt(_extracts(spark, data_dir)).read()
+def _history(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """Some attributes of every version, written down so that the join that follows knows their size."""
+    versions = rebuild_history(_extracts(spark, data_dir), PRODUCTS)
+    return materialize(versions.select(PRODUCTS.key, START, END, IS_CURRENT, *attributes), "product_history")
 
 
-def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.price_transactions(_transactions(spark, data_dir), _history(spark, data_dir))
+def _priced(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    history = _history(spark, data_dir, "unit_price", *attributes)
+    return pricing.with_revenue(_transactions(spark, data_dir), history, *attributes)
 
 
 def _impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.price_history_impact(_transactions(spark, data_dir), _history(spark, data_dir))
+    history = _history(spark, data_dir, "product_name", "unit_price")
+    return pricing.price_history_impact(_transactions(spark, data_dir), history)

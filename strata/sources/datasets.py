@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans.sizing import estimated_bytes, spread_if_small
 from strata.sources.landing import FILE_STREAM
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The whole table. Before costly work per row, name a near-unique key in ``spread_by``."""
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread_if_small(rows, spread_by, estimated_bytes(rows)) if spread_by else rows
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """The table as a stream, to which files that are added later also belong."""
-    reader = spark.readStream.schema(read_dataset(spark, data_dir, name).schema).options(**FILE_STREAM)
+    present = read_dataset(spark, data_dir, name)
     # Spark streams a single file only when its path is a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = spark.readStream.schema(present.schema).options(**FILE_STREAM).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spread_if_small(rows, spread_by, estimated_bytes(present)) if spread_by else rows

@@ -14,24 +14,23 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StructType
 
-from strata.functions.aggregates import row_count, sum_or_zero, sum_where
-from strata.functions.columns import ColumnOrName, named
-from strata.plans.concurrency import run_together
-from strata.plans.reuse import materialize
+from strata.functions.aggregates import row_count, sum_or_zero
+from strata.functions.columns import ColumnOrName, quoted
 from strata.sources.inline import inline_table
 from strata.sources.json_lines import read_records, write_records
 from strata.sources.landing import folder_value
 from strata.storage.catalog import Table
 from strata.storage.files import Files
-from strata.storage.warehouse import Warehouse
+from strata.storage.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -54,15 +53,8 @@ class SourceLayout:
 
     def landed_fields(self, schema: StructType) -> StructType:
         """The fields worth landing: all but compound and binary ones and the API's metadata."""
-        fields = StructType(
-            [
-                column
-                for column in schema
-                if isinstance(column.dataType, AtomicType)
-                and column.dataType != BinaryType()
-                and column.name not in self.metadata
-            ]
-        )
+        plain = [c for c in schema if isinstance(c.dataType, AtomicType) and c.dataType != BinaryType()]
+        fields = StructType([column for column in plain if column.name not in self.metadata])
         missing = {self.object_name, self.record_id, self.stamp, self.is_deleted} - set(fields.names)
         if missing:
             raise ValueError(f"the source lacks the required columns {sorted(missing)}")
@@ -71,7 +63,7 @@ class SourceLayout:
 
 @dataclass(frozen=True)
 class ObjectCounts:
-    """What one run found for one object, and the watermark that follows from it."""
+    """What one run found for one object, and the object's watermark after it."""
 
     object_name: str
     fetched: int
@@ -82,25 +74,26 @@ class ObjectCounts:
 
 @dataclass(frozen=True)
 class Landing:
-    """A verified landing whose watermarks are not saved yet."""
+    """A verified landing, and the boundary ids to remember once it is committed."""
 
     number: int
-    fetched: DataFrame
     objects: list[ObjectCounts]
+    boundary: Draft
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """Lands changes below ``folder`` as ``landing=<number>/run=<id>/object=<name>/*.json``.
+    """Lands the changes of ``objects`` below ``folder`` as ``landing=<number>/run=<id>/object=<name>/*.json``.
 
-    ``source`` shows each record once, in its present state. All objects share a run's Spark jobs,
-    but each has its own watermark.
+    ``source`` shows each record once, in its present state. Each object has its own watermark, but
+    all share a run's two Spark jobs: one lands and counts the records, and one reads them back.
     """
 
     warehouse: Warehouse
     state: Table
     folder: str
     layout: SourceLayout
+    objects: Sequence[str]
 
     def run(self, source: DataFrame, run_id: str, full_refresh: bool = False) -> Landing:
         """Land what changed, or everything with ``full_refresh``, and save the new watermarks."""
@@ -114,59 +107,45 @@ class Extractor:
 
     def land(self, source: DataFrame, run_id: str, full_refresh: bool = False) -> Landing:
         """The first half of a run. It leaves the saved state as it is."""
-        fields = self.layout.landed_fields(source.schema)
-        columns = [named(name) for name in fields.names]
-        # A live source changes between reads, so it is read once and all else uses that copy.
-        fetched = materialize(self._fetch(source.select(*columns), full_refresh), "fetched")
-        files = Files(self.warehouse.spark, self.folder)
+        files, saved = Files(self.warehouse.spark, self.folder), self.watermarks()
         draft = f"{files.root}/_drafts/{uuid.uuid4().hex}"
+        run_folder = f"{draft}/run={re.sub(r'[^A-Za-z0-9_.-]', '_', run_id)}"
+        fields = self.layout.landed_fields(source.schema)
+        counted, sent, found = Observation(), Observation(), Observation()
 
-        def write_and_read_back() -> tuple[int, int]:
-            run_folder = f"{draft}/run={re.sub(r'[^A-Za-z0-9_.-]', '_', run_id)}"
-            write_records(fetched.where(_IS_NEW).drop(_IS_NEW), run_folder, self.layout.object_name)
-            found = read_records(self.warehouse.spark, run_folder, fields)
-            return tuple(found.agg(row_count(), sum_or_zero(F.hash(*columns))).first())
+        fetched = self._fetch(source.select(*map(quoted, fields.names)), {} if full_refresh else saved)
+        new = fetched.observe(counted, self._counters(saved)).where(_IS_NEW).drop(_IS_NEW)
+        write_records(_with_checksum(new, sent), run_folder, self.layout.object_name)
+        objects = [ObjectCounts(name, *counts) for name, counts in zip(self.objects, counted.get["objects"])]
 
-        (objects, expected), found = run_together(
-            self.warehouse.spark, lambda: self._count(fetched, F.hash(*columns)), write_and_read_back
-        )
-        if found != expected:
-            raise LandingError(f"{draft} should hold (records, checksum) {expected} but holds {found}")
+        landed = _with_checksum(read_records(self.warehouse.spark, run_folder, fields), found)
+        boundary = self.warehouse.draft(self.state, self._boundary(source, landed, _advanced(objects), full_refresh))
+        if found.get != sent.get:
+            raise LandingError(f"{run_folder} should hold {sent.get} but holds {found.get}")
 
         number = self.warehouse.notes(self.state).get("landings", 0) + 1
         target = f"{files.root}/landing={number}"
         files.set_aside(target)
-        if any(counts.landed for counts in objects):
+        if _advanced(objects):
             files.move(draft, target)
-        return Landing(number, fetched, objects)
+        return Landing(number, objects, boundary)
 
     def commit(self, landing: Landing) -> None:
         """The second half of a run: save watermark and boundary ids of each object that landed."""
-        advanced = {counts.object_name: counts.watermark for counts in landing.objects if counts.landed}
         log.info("landing %d: %s", landing.number, landing.objects)
-        if not advanced:
-            return
-        name, stamp = F.col(self.layout.object_name), F.col(self.layout.stamp)
-        at_watermark = reduce(or_, ((name == key) & (stamp == mark) for key, mark in advanced.items()))
-        boundary = landing.fetched.where(at_watermark).select(*self._boundary_columns()).distinct()
-        if self.warehouse.exists(self.state):
-            boundary = boundary.unionByName(self.warehouse.read(self.state).where(~name.isin(*advanced)))
-        self.warehouse.replace(
-            self.state, boundary, landings=landing.number, watermarks={**self.watermarks(), **advanced}
-        )
+        advanced = _advanced(landing.objects)
+        if advanced:
+            self.warehouse.publish(landing.boundary, landings=landing.number, watermarks=self.watermarks() | advanced)
 
-    def summary(self, landing: Landing, objects) -> DataFrame:
-        """Per object, the counts of the run just committed and the state that it left."""
-        idle = {name: ObjectCounts(name, 0, 0, 0, self.watermarks().get(name)) for name in objects}
+    def summary(self, landing: Landing) -> DataFrame:
+        """Per object, the counts of a run, its watermark and the number of ids remembered with it."""
         counts = inline_table(
             self.warehouse.spark,
-            map(astuple, {**idle, **{counts.object_name: counts for counts in landing.objects}}.values()),
+            map(astuple, landing.objects),
             "object_name string, fetched bigint, landed bigint, deleted_flagged bigint, watermark string",
         )
-        self.warehouse.ensure(self.state, landing.fetched.select(*self._boundary_columns()).schema)
-        remembered = self.warehouse.read(self.state).groupBy(F.col(self.layout.object_name).alias("object_name"))
-        sizes = remembered.agg(row_count().alias("boundary_ids"))
-        return counts.join(sizes, "object_name", "left").fillna({"boundary_ids": 0})
+        ids = self.warehouse.read_draft(landing.boundary).groupBy(F.col(self.layout.object_name).alias("object_name"))
+        return counts.join(ids.agg(row_count().alias("boundary_ids")), "object_name", "left").fillna(0)
 
     def landed_records(self, source_schema: StructType) -> DataFrame:
         """Every landed record, with the ``landing_no`` and ``run_id`` that landed it."""
@@ -174,30 +153,45 @@ class Extractor:
         path = F.col("_metadata.file_path")
         return records.withColumns({"landing_no": landing_number(path), "run_id": folder_value(path, "run")})
 
-    def _fetch(self, source: DataFrame, full_refresh: bool) -> DataFrame:
+    def _fetch(self, source: DataFrame, watermarks: Mapping[str, str]) -> DataFrame:
         """The records from the watermarks on, which reach the source as a plain filter."""
-        watermarks = {} if full_refresh else self.watermarks()
-        if not watermarks:
-            return source.withColumn(_IS_NEW, F.lit(True))
         name, stamp = F.col(self.layout.object_name), F.col(self.layout.stamp)
-        is_due = reduce(or_, ((name == key) & (stamp >= mark) for key, mark in watermarks.items()))
+        is_due = name.isin([key for key in self.objects if key not in watermarks])
+        for key in watermarks.keys() & self.objects:
+            is_due |= (name == key) & (stamp >= watermarks[key])
+        if not watermarks:
+            return source.where(is_due).withColumn(_IS_NEW, F.lit(True))
         remembered = self.warehouse.read(self.state).withColumn(_IS_NEW, F.lit(False))
-        fetched = source.where(is_due | ~name.isin(*watermarks))
-        return fetched.join(remembered, self._boundary_columns(), "left").fillna({_IS_NEW: True})
-
-    def _count(self, fetched: DataFrame, checksum: Column) -> tuple[list[ObjectCounts], tuple[int, int]]:
-        """The counts per object, and the number and checksum of all records to land."""
-        is_new = F.col(_IS_NEW)
-        per_object = fetched.groupBy(self.layout.object_name).agg(
-            row_count().alias("fetched"),
-            F.count_if(is_new).alias("landed"),
-            F.count_if(is_new & F.col(self.layout.is_deleted)).alias("deleted_flagged"),
-            F.max(self.layout.stamp).cast("string").alias("watermark"),
-            sum_where(is_new, checksum).alias("checksum"),
-        )
-        rows = per_object.collect()
-        totals = sum(row.landed for row in rows), sum(row.checksum for row in rows)
-        return [ObjectCounts(*row[:-1]) for row in rows], totals
+        return source.where(is_due).join(remembered, self._boundary_columns(), "left").fillna({_IS_NEW: True})
+
+    def _counters(self, saved: Mapping[str, str]) -> Column:
+        """An array with the fields of ``ObjectCounts`` for each object."""
+        is_new, is_deleted = F.col(_IS_NEW), F.col(self.layout.is_deleted)
+
+        def counts(name: str) -> Column:
+            is_own = F.col(self.layout.object_name) == name
+            newest = F.max(F.when(is_own, F.col(self.layout.stamp))).cast("string")
+            rows = [F.count_if(kind) for kind in (is_own, is_own & is_new, is_own & is_new & is_deleted)]
+            return F.struct(*rows, F.coalesce(newest, F.lit(saved.get(name))))
+
+        return F.array(*map(counts, self.objects)).alias("objects")
+
+    def _boundary(self, source: DataFrame, landed: DataFrame, advanced: dict[str, str], is_reset: bool) -> DataFrame:
+        """The ids to remember: those fetched at a new watermark, and the old ones of idle objects."""
+        columns = self._boundary_columns()
+        boundary = landed.where(self._is_at(advanced)).select(*columns)
+        if not self.warehouse.exists(self.state):
+            return boundary
+        remembered = self.warehouse.read(self.state)
+        unmoved = dict(advanced.items() & self.watermarks().items())
+        if unmoved and not is_reset:
+            fetched_again = remembered.join(source.where(self._is_at(unmoved)), columns, "left_semi")
+            boundary = boundary.unionByName(fetched_again)
+        return boundary.unionByName(remembered.where(~F.col(self.layout.object_name).isin(list(advanced))))
+
+    def _is_at(self, watermarks: Mapping[str, str]) -> Column:
+        name, stamp = F.col(self.layout.object_name), F.col(self.layout.stamp)
+        return reduce(or_, ((name == key) & (stamp == mark) for key, mark in watermarks.items()), name.isNull())
 
     def _boundary_columns(self) -> list[str]:
         return [self.layout.object_name, self.layout.stamp, self.layout.record_id]
@@ -206,3 +200,13 @@ class Extractor:
 def landing_number(file_uri: ColumnOrName) -> Column:
     """The number of the landing that a file belongs to. It rises from run to run."""
     return folder_value(file_uri, "landing").try_cast("int")
+
+
+def _advanced(objects: Sequence[ObjectCounts]) -> dict[str, str]:
+    """The new watermark of every object that landed a record."""
+    return {counts.object_name: counts.watermark for counts in objects if counts.landed}
+
+
+def _with_checksum(records: DataFrame, observation: Observation) -> DataFrame:
+    checksum = sum_or_zero(F.hash(*map(quoted, sorted(records.columns))))
+    return records.observe(observation, row_count().alias("records"), checksum.alias("checksum"))

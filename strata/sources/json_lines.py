@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,47 +19,52 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from strata.functions.columns import named
-from strata.sources.landing import FILE_STREAM, with_lineage
+from strata.sources.landing import with_lineage
 
-LINE = "value"
 UNPARSED = "_unparsed"
 OBJECT_FOLDER = "object"
 
-# Nulls are written out, to keep them apart from empty text, and times keep their microseconds.
-_LOSSLESS = {
-    "ignoreNullFields": "false",
+# By default JSON keeps only the milliseconds of a time.
+_TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
 def write_records(records: DataFrame, folder: str, object_column: str) -> None:
-    """Write the records into a new folder, with one ``object=<name>`` folder per object."""
+    """Write the records into a new folder, with one ``object=<name>`` folder per object.
+
+    A null field is left out of its line and empty text is written as such, so the two stay apart.
+    """
     by_object = records.withColumn(OBJECT_FOLDER, F.col(object_column)).write.partitionBy(OBJECT_FOLDER)
-    by_object.options(**_LOSSLESS).json(folder)
+    by_object.options(ignoreNullFields=True, **_TIME_FORMATS).json(folder)
 
 
 def read_records(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
     """The records of all files below ``folder``."""
-    return spark.read.schema(fields).options(recursiveFileLookup=True, **_LOSSLESS).json(folder)
+    return spark.read.schema(fields).options(recursiveFileLookup=True, **_TIME_FORMATS).json(folder)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of the files below ``folder`` as they arrive, with their lineage."""
-    lines = spark.readStream.options(recursiveFileLookup=True, **FILE_STREAM).text(folder)
-    return with_lineage(lines).where(F.trim(LINE) != "")
+def read_files(spark: SparkSession, paths: Sequence[str], fields: StructType) -> DataFrame:
+    """The records of some files, with their lineage. A line that is no JSON object is kept in ``_unparsed``."""
+    reader = spark.read.schema(StructType([*fields, StructField(UNPARSED, StringType())]))
+    return with_lineage(reader.json(_literal(paths), columnNameOfCorruptRecord=UNPARSED))
 
 
-def infer_fields(lines: DataFrame, kind: str) -> dict[str, StructType]:
-    """For each kind of record, the top-level fields of all its lines, in one pass.
+def infer_fields(spark: SparkSession, paths: Sequence[str]) -> StructType:
+    """The top-level fields in any line of the files, typed as boolean, bigint, double or string.
 
-    Fields are typed as boolean, bigint, double or string. One that is null throughout has no type
-    yet and is left out. Nested values and fields of mixed kinds are kept as their JSON text.
+    Nested values and fields of mixed kinds are kept as their JSON text. A field that is null
+    throughout has no type yet and is left out; the JSON reader's own inference cannot tell such a
+    field from one of empty texts.
     """
-    objects = F.when(F.col(LINE).rlike(r"^\s*\{"), F.try_parse_json(LINE))
-    described = lines.groupBy(kind).agg(F.schema_of_variant_agg(objects))
-    return {name: _fields(description) for name, description in described.collect()}
+    line = F.col("value")
+    record = F.when(F.ltrim(line).startswith("{"), F.try_parse_json(line))
+    description = spark.read.text(_literal(paths)).agg(F.schema_of_variant_agg(record)).first()[0]
+    if description in ("VOID", "OBJECT<>"):
+        return StructType()
+    columns = StructType.fromDDL(description.replace("OBJECT<", "STRUCT<"))
+    return StructType([StructField(c.name, _stored_type(c.dataType)) for c in columns if c.dataType != NullType()])
 
 
 def widen(known: StructType, found: StructType) -> StructType:
@@ -67,19 +75,9 @@ def widen(known: StructType, found: StructType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def parse_lines(lines: DataFrame, fields: StructType) -> DataFrame:
-    """Replace each line by its fields. A line that is no JSON object is kept in ``_unparsed``."""
-    schema = StructType([*fields, StructField(UNPARSED, StringType())])
-    record = F.from_json(LINE, schema, {"columnNameOfCorruptRecord": UNPARSED})
-    others = [named(name) for name in lines.columns if name != LINE]
-    return lines.select(record.alias("_record"), *others).select("_record.*", *others)
-
-
-def _fields(description: str) -> StructType:
-    if description in ("VOID", "OBJECT<>"):
-        return StructType()
-    columns = StructType.fromDDL(description.replace("OBJECT<", "STRUCT<"))
-    return StructType([StructField(c.name, _stored_type(c.dataType)) for c in columns if c.dataType != NullType()])
+def _literal(paths: Sequence[str]) -> list[str]:
+    """Readers take every path for a pattern, so the characters that patterns use are escaped."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
 def _stored_type(found: DataType) -> DataType:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count
-from strata.functions.columns import ColumnOrName
+from strata.functions.columns import ColumnOrName, as_column
 
 SOURCE_FILE = "_source_file"
 INGESTED_AT = "_ingested_at"
@@ -26,15 +26,20 @@ def with_lineage(rows: DataFrame) -> DataFrame:
 
 def file_name(uri: ColumnOrName) -> Column:
     """The last segment of a file URI, with its escapes undone."""
-    return _unescaped(F.substring_index(uri, "/", -1))
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def folder_value(uri: ColumnOrName, name: str) -> Column:
-    """The value of the innermost ``name=value`` folder in a file URI; empty text if there is none.
+def folder_value(path: ColumnOrName, name: str) -> Column:
+    """The value of the innermost ``name=value`` folder in a path; null if there is none."""
+    rest = F.substring_index(path, f"/{name}=", -1)
+    return F.when(rest != as_column(path), F.substring_index(rest, "/", 1))
 
-    Spark escapes the value to make the folder's name, and the URI escapes that name again.
-    """
-    return _unescaped(_unescaped(F.regexp_extract(uri, f"^.*/{name}=([^/]*)/", 1)))
+
+def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file below ``folder`` as it arrives; no content is read."""
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **FILE_STREAM)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    return files.select("path")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +84,3 @@ def file_inventory(lines: DataFrame) -> DataFrame:
         "non_empty_rows",
         ((F.col("data_rows") > 0) & (F.col("non_empty_rows") == 0)).alias("is_empty_export"),
     )
-
-
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

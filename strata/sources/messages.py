@@ -18,6 +18,7 @@ BROKER_COLUMNS = {
     "offset": "kafka_offset",
     "timestamp": "kafka_timestamp",
 }
+MESSAGE_POSITION = ("kafka_partition", "kafka_offset")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from strata.functions.columns import quoted
 
@@ -21,38 +21,68 @@ class Table:
     column_comments: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
-def create_namespace(spark: SparkSession, namespace: str, location: str, comment: str) -> None:
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} COMMENT {_text(comment)} LOCATION {_text(location)}"
-    )
-
-
-def register(spark: SparkSession, namespace: str, table: Table, schema: StructType, location: str) -> None:
-    """Point ``namespace.table`` at the Parquet files in ``location``.
-
-    The public name is a view over an external table, of which there is one per schema. New rows
-    move that table's location and a new schema swaps the view, so either change is one catalog
-    statement and the name never goes missing.
-    """
-    columns = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in schema)
-    fingerprint = hashlib.sha256(columns.encode()).hexdigest()[:8]
-    files = f"{quoted(namespace)}.{quoted(f'{table.name}__{fingerprint}')}"
-    if spark.catalog.tableExists(files):
-        spark.sql(f"ALTER TABLE {files} SET LOCATION {_text(location)}")
-    else:
-        spark.sql(
-            f"CREATE TABLE {files} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) "
-            f"LOCATION {_text(location)}"
+@dataclass(frozen=True)
+class Namespace:
+    """A database in the session's catalog. Its tables are external: dropping one deletes no file."""
+
+    spark: SparkSession
+    name: str
+
+    def create(self, location: str, comment: str) -> None:
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} COMMENT {_text(comment)} LOCATION {_text(location)}"
+        )
+
+    def show_folder(self, table: Table, schema: StructType, folder: str) -> None:
+        """Make the table's name show whatever one folder of Parquet files holds."""
+        name = self._qualified(table.name)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
+            return
+        columns = ", ".join(_typed(column) + _comment_on(table, column.name) for column in schema)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"COMMENT {_text(table.comment)} LOCATION {_text(folder)}"
+        )
+
+    def show_version(self, table: Table, schema: StructType, root: str, folders: Sequence[str]) -> None:
+        """Make the table's name show exactly these folders below ``root``, under this schema.
+
+        The folders become partitions of a helper table, and the name is a view that selects them.
+        Replacing a view is one statement, so rows and schema change together and the name never
+        goes missing.
+        """
+        columns = ", ".join(map(_typed, schema))
+        files = self._qualified(f"{table.name}__{_fingerprint(root + columns)}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, _folder string) USING parquet PARTITIONED BY (_folder) "
+            f"COMMENT 'All versions of one table; query its view instead' LOCATION {_text(root)}"
+        )
+        locations = {_text(_fingerprint(folder)): _text(f"{root}/{folder}") for folder in folders}
+        if locations:
+            partitions = " ".join(f"PARTITION (_folder = {key}) LOCATION {path}" for key, path in locations.items())
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        documented = ", ".join(quoted(name) + _comment_on(table, name) for name in schema.names)
+        is_shown = f"_folder IN ({', '.join(locations)})" if locations else "false"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self._qualified(table.name)} ({documented}) COMMENT {_text(table.comment)} "
+            f"AS SELECT {', '.join(map(quoted, schema.names))} FROM {files} WHERE {is_shown}"
         )
-    documented = ", ".join(_documented(name, table.column_comments.get(name)) for name in schema.names)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {quoted(namespace)}.{quoted(table.name)} ({documented}) "
-        f"COMMENT {_text(table.comment)} AS SELECT * FROM {files}"
-    )
+
+    def _qualified(self, name: str) -> str:
+        return f"{quoted(self.name)}.{quoted(name)}"
+
+
+def _typed(column: StructField) -> str:
+    return f"{quoted(column.name)} {column.dataType.simpleString()}"
+
+
+def _comment_on(table: Table, column: str) -> str:
+    return f" COMMENT {_text(table.column_comments[column])}" if column in table.column_comments else ""
 
 
-def _documented(column: str, comment: str | None) -> str:
-    return f"{quoted(column)} COMMENT {_text(comment)}" if comment else quoted(column)
+def _fingerprint(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
 def _text(value: str) -> str:

@@ -54,7 +54,7 @@ class StoredDimension:
     def backfill(self, lines: DataFrame) -> None:
         """Start over from the earliest snapshot in ``lines``. All stored history is replaced."""
         day = lines.agg(F.min(self.dimension.snapshot_date)).first()[0]
-        self._replace(initial_versions(snapshot_on(lines, self.dimension, day), self.dimension), day)
+        self._replace(initial_versions(snapshot_on(lines, self.dimension, day), self.dimension, day), day)
 
     def rebuild(self, lines: DataFrame) -> None:
         """Start over from all snapshots at once, with the result of a backfill and every merge."""
@@ -68,9 +68,9 @@ class StoredDimension:
             raise HistoryError(f"the snapshot of {day} is older than that of {last_day}, which is already merged")
         revision = self.warehouse.notes(self.table)["revision"] + 1 if day == last_day else 0
         versions = merge_snapshot(self.current(), snapshot, self.dimension, day, revision)
-        with self.warehouse.appending(self.table, versions, _part(), replacing=[_OPEN]) as pending:
-            self._check_one_open_version(pending.read())
-            pending.notes.update(merged_through=day.isoformat(), revision=revision)
+        draft = self.warehouse.draft(self.table, versions, _part())
+        self._check_one_open_version(self.warehouse.read_draft(draft))
+        self.warehouse.append(draft, replacing=[_OPEN], merged_through=day.isoformat(), revision=revision)
         log.info("%s: merged the snapshot of %s", self.table.name, day)
 
     def merge_new_snapshots(self, lines: DataFrame) -> list[date]:

@@ -1,17 +1,16 @@
 """A namespace of Parquet tables whose readers never see a half-finished write.
 
 Spark's own overwrite deletes a table before it writes the new rows, and refuses when the table
-is also an input. So Spark writes to a new folder, and only then does a small manifest name that
-folder as part of the table. A job that stops earlier has changed nothing. No file is ever
-deleted, and a table has one writer at a time.
+is also an input. So Spark writes to a new folder, and only then do a small pointer file and the
+catalog name that folder as part of the table. A job that stops earlier has changed nothing. No
+file is ever deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -20,28 +19,11 @@ from pyspark.sql.types import StructType
 
 from strata.plans.concurrency import map_together
 from strata.session import new_work_folder
-from strata.storage import catalog
-from strata.storage.catalog import Table
+from strata.storage.catalog import Namespace, Table
 from strata.storage.files import Files
 
 _PART = "_part"
-_OPEN_FOLDER = "rows"
-
-
-@dataclass(frozen=True)
-class PendingRows:
-    """Rows that are written but not yet part of their table, and the notes to save with them."""
-
-    read: Callable[[], DataFrame]
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    folders: Sequence[str] = ()
-    notes: dict[str, Any] = field(default_factory=dict)
+_GROWING = "rows"
 
 
 class Warehouse:
@@ -53,10 +35,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str, comment: str = ""):
         self.spark = spark
-        self.namespace = namespace
         self._files = Files(spark, root)
         self.root = self._files.root
-        catalog.create_namespace(spark, namespace, self.root, comment)
+        self._namespace = Namespace(spark, namespace)
+        self._namespace.create(self.root, comment)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -65,127 +47,144 @@ class Warehouse:
         return cls(spark, root, root.rpartition("/")[2], f"Tables of one {label} run")
 
     def qualified_name(self, table: Table) -> str:
-        return f"{self.namespace}.{table.name}"
+        """The table's name in SQL."""
+        return f"{self._namespace.name}.{table.name}"
 
     def checkpoint_folder(self, name: str) -> str:
         """Where the stream of this name keeps its progress."""
         return f"{self.root}/_checkpoints/{name}"
 
     def exists(self, table: Table) -> bool:
-        return self._files.exists(self._manifest_path(table, 1))
+        return self._files.exists(self._pointer(table, 1))
 
     def notes(self, table: Table) -> dict[str, Any]:
         """The latest value of every note saved with the table."""
-        return self._manifest(table).notes
+        return self._version(table).notes
 
     def schema(self, table: Table) -> StructType:
         """The table's columns; none before its first write."""
-        return self._manifest(table).schema
+        return self._version(table).schema
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows as they are now, or only those of some parts."""
-        manifest = self._manifest(table)
-        if not manifest.number:
+        version = self._version(table)
+        if not version.number:
             raise LookupError(f"table {self.qualified_name(table)} has not been written yet")
-        folders = [folder for folder in manifest.folders if parts is None or _part_of(folder) in parts]
-        return self._read_folders(table, manifest.schema, folders)
+        folders = [folder for folder in version.folders if parts is None or _part_of(folder) in parts]
+        return self._read_folders(table, version.schema, folders)
 
     def replace(self, table: Table, rows: DataFrame, part: Column | None = None, **notes: Any) -> DataFrame:
-        """Replace the table's rows and schema, and return it as stored. ``rows`` may read it.
-
-        With ``part``, rows are filed by that short label, and ``append`` can later exchange
-        single parts.
-        """
-        folders = self._write(table, rows, part)
-        self._publish(table, self._manifest(table), rows.schema, folders, notes)
-        return self._read_folders(table, rows.schema, folders)
+        """Replace the table's rows and schema, and return it as stored. ``rows`` may read it."""
+        draft = self.draft(table, rows, part)
+        self.publish(draft, **notes)
+        return self.read_draft(draft)
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """Replace tables that do not depend on each other side by side; return them in order."""
         return map_together(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
-    def append(
-        self, table: Table, rows: DataFrame, part: Column | None = None, replacing: Collection[str] = (), **notes: Any
-    ) -> None:
-        """Add rows in place of the parts named in ``replacing``; other files are left alone."""
-        with self.appending(table, rows, part, replacing) as pending:
-            pending.notes.update(notes)
-
-    @contextmanager
-    def appending(
-        self, table: Table, rows: DataFrame, part: Column | None = None, replacing: Collection[str] = ()
-    ) -> Iterator[PendingRows]:
-        """``append`` with a look at the written rows before any reader gets one. Raising rejects them."""
-        manifest = self._manifest(table)
-        added = self._write(table, rows, part)
-        pending = PendingRows(lambda: self._read_folders(table, rows.schema, added))
-        yield pending
-        kept = [folder for folder in manifest.folders if _part_of(folder) not in replacing]
-        self._publish(table, manifest, rows.schema, kept + added, pending.notes)
+    def draft(self, table: Table, rows: DataFrame, part: Column | None = None) -> Draft:
+        """Write rows that no reader gets yet, so that they can be checked first.
+
+        With ``part``, rows are filed by that short label, and single parts can later be read or
+        exchanged.
+        """
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        path = self._path(table, folder)
+        if part is None:
+            rows.write.parquet(path)
+            return Draft(table, rows.schema, [folder])
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        parts = [name for name in self._files.names_in(path) if name.startswith(f"{_PART}=")]
+        return Draft(table, rows.schema, [f"{folder}/{name}" for name in parts])
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return self._read_folders(draft.table, draft.schema, draft.folders)
+
+    def publish(self, draft: Draft, **notes: Any) -> None:
+        """Make the draft the whole table."""
+        self._save(draft, self._version(draft.table), draft.folders, notes)
+
+    def append(self, draft: Draft, replacing: Collection[str] = (), **notes: Any) -> None:
+        """Add the draft to its table, in place of the parts named in ``replacing``."""
+        last = self._version(draft.table)
+        kept = [folder for folder in last.folders if _part_of(folder) not in replacing]
+        self._save(draft, last, [*kept, *draft.folders], notes)
 
     def ensure(self, table: Table, schema: StructType) -> None:
         """Create the table empty if it is missing; otherwise renew its catalog entry."""
-        manifest = self._manifest(table)
-        if manifest.number:
-            self._register(table, manifest.schema, manifest.folders)
-        else:
-            self._publish(table, manifest, schema, [], {})
+        self._ensure(Draft(table, schema, []))
 
-    def open_folder(self, table: Table) -> str:
-        """The folder of a table made by ``ensure``, for writers that add files to it by themselves."""
-        return self._path(table, _OPEN_FOLDER)
+    def growing_folder(self, table: Table, schema: StructType) -> str:
+        """``ensure`` for a table to which a writer adds files by itself; returns the folder for them."""
+        folder = self._path(table, _GROWING)
+        self._files.make_folder(folder)
+        self._ensure(Draft(table, schema, [_GROWING]))
+        return folder
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced rows and failed writes, for the storage's retention rules."""
-        used = {folder.partition("/")[0] for folder in self._manifest(table).folders}
-        names = self._files.names_in(f"{self.root}/{table.name}")
+        used = {folder.partition("/")[0] for folder in self._version(table).folders}
+        names = self._files.names_in(self._path(table))
         return [self._path(table, name) for name in names if name.startswith("rows-") and name not in used]
 
-    def _write(self, table: Table, rows: DataFrame, part: Column | None) -> list[str]:
-        folder = f"rows-{uuid.uuid4().hex[:12]}"
-        path = self._path(table, folder)
-        if part is None:
-            rows.write.parquet(path)
-            return [folder]
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
-        return [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(f"{_PART}=")]
-
     def _read_folders(self, table: Table, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(self._path(table, folder) for folder in folders))
 
-    def _publish(
-        self, table: Table, last: _Manifest, schema: StructType, folders: Sequence[str], notes: dict[str, Any]
-    ) -> None:
-        if not folders:
-            self._files.make_folder(self.open_folder(table))
-            folders = [_OPEN_FOLDER]
-        content = {"schema": schema.toNullable().jsonValue(), "folders": folders, "notes": {**last.notes, **notes}}
-        self._files.create_text(self._manifest_path(table, last.number + 1), json.dumps(content))
-        self._register(table, schema, folders)
-
-    def _register(self, table: Table, schema: StructType, folders: Sequence[str]) -> None:
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        catalog.register(self.spark, self.namespace, table, schema, self._path(table, pattern))
-
-    def _manifest(self, table: Table) -> _Manifest:
-        """The newest manifest. Numbers have no holes, so doubling steps find it without a listing."""
+    def _ensure(self, empty: Draft) -> None:
+        last = self._version(empty.table)
+        if last.number:
+            self._show(empty.table, last.schema, last.folders)
+        else:
+            self._save(empty, last, empty.folders, {})
+
+    def _save(self, draft: Draft, last: _Version, folders: list[str], notes: dict[str, Any]) -> None:
+        content = {"schema": draft.schema.toNullable().jsonValue(), "folders": folders, "notes": last.notes | notes}
+        self._files.create_text(self._pointer(draft.table, last.number + 1), json.dumps(content))
+        self._show(draft.table, draft.schema, folders)
+
+    def _show(self, table: Table, schema: StructType, folders: list[str]) -> None:
+        if folders == [_GROWING]:
+            self._namespace.show_folder(table, schema, self._path(table, _GROWING))
+        else:
+            self._namespace.show_version(table, schema, self._path(table), folders)
+
+    def _version(self, table: Table) -> _Version:
+        """The newest version. Numbers have no holes, so doubling steps find it without a listing."""
         number, step = 0, 1
         while step:
-            if self._files.exists(self._manifest_path(table, number + step)):
+            if self._files.exists(self._pointer(table, number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
         if not number:
-            return _Manifest()
-        content = json.loads(self._files.read_text(self._manifest_path(table, number)))
-        return _Manifest(number, StructType.fromJson(content["schema"]), content["folders"], content["notes"])
+            return _Version()
+        content = json.loads(self._files.read_text(self._pointer(table, number)))
+        return _Version(number, StructType.fromJson(content["schema"]), content["folders"], content["notes"])
+
+    def _pointer(self, table: Table, number: int) -> str:
+        return self._path(table, f"_version-{number:08d}.json")
+
+    def _path(self, table: Table, *names: str) -> str:
+        return "/".join([self.root, table.name, *names])
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet part of their table."""
 
-    def _manifest_path(self, table: Table, number: int) -> str:
-        return self._path(table, f"_manifest-{number:08d}.json")
+    table: Table
+    schema: StructType
+    folders: list[str]
 
-    def _path(self, table: Table, name: str) -> str:
-        return f"{self.root}/{table.name}/{name}"
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    schema: StructType = field(default_factory=StructType)
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 def store_result(table: Table, rows: DataFrame) -> DataFrame:

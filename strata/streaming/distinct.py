@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from strata.operators.joins import null_safe_join
-from strata.plans.reuse import materialize
+from strata.plans.reuse import cached
+from strata.plans.sizing import fits_broadcast
 from strata.storage.catalog import Table
 from strata.storage.files import Files
 from strata.storage.warehouse import Warehouse
 from strata.streaming.sinks import for_each_available_batch
+from strata.streaming.upsert import part_labels
 
 _PART = "part"
 
@@ -22,23 +24,28 @@ def append_distinct(warehouse: Warehouse, table: Table, rows: DataFrame, part: C
     that follows from a row's values, such as its day, so a repeat can only be in the same part
     and a batch reads only the parts that it has rows for.
     """
-    folder = warehouse.open_folder(table)
+    folder = warehouse.growing_folder(table, rows.schema)
     for_each_available_batch(warehouse, table.name, rows, lambda batch, _: add_missing_rows(batch, folder, part))
-    warehouse.ensure(table, rows.schema)
+    warehouse.spark.catalog.refreshTable(warehouse.qualified_name(table))
     return warehouse.read(table)
 
 
 def add_missing_rows(rows: DataFrame, folder: str, part: Column) -> None:
     """Add the distinct rows that ``folder`` lacks. After a partial write, a repeat adds the rest."""
     spark = rows.sparkSession
-    missing = rows.distinct()
+
+    def add(missing: DataFrame) -> None:
+        missing.withColumn(_PART, part).write.mode("append").partitionBy(_PART).parquet(folder)
+
     stored_parts = {name for name in Files(spark, folder).names_in(folder) if name.startswith(f"{_PART}=")}
-    if stored_parts:
-        arrived = materialize(missing, "arrived")
-        touched = {f"{_PART}={label}" for (label,) in arrived.select(part.cast("string")).distinct().collect()}
+    if not stored_parts:
+        add(rows.distinct())
+        return
+    with cached(rows.distinct()) as arrived:
+        touched = stored_parts & {f"{_PART}={label}" for label in part_labels(arrived, part)}
         reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
-        stored = reader.parquet(*(f"{folder}/{name}" for name in touched & stored_parts))
-        # Picking the repeats out of the stored rows first lets Spark broadcast a small batch to them.
-        repeats = null_safe_join(stored, arrived, rows.columns, "left_semi")
-        missing = null_safe_join(arrived, repeats, rows.columns, "left_anti")
-    missing.withColumn(_PART, part).write.mode("append").partitionBy(_PART).parquet(folder)
+        stored = reader.parquet(*(f"{folder}/{name}" for name in touched))
+        if fits_broadcast(arrived):
+            # A small batch goes to the stored rows and picks out its repeats, so they are not shuffled.
+            stored = null_safe_join(stored, arrived, rows.columns, "left_semi")
+        add(null_safe_join(arrived, stored, rows.columns, "left_anti"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +13,15 @@ from pyspark.sql.types import StructType
 
 from strata.operators.conform import to_schema
 from strata.plans.concurrency import map_together
-from strata.plans.reuse import cached
 from strata.sources import json_lines
 from strata.sources.csv import CsvFeed
-from strata.sources.landing import INGESTED_AT, SOURCE_FILE, folder_value
+from strata.sources.landing import INGESTED_AT, SOURCE_FILE, folder_value, stream_paths
 from strata.storage.catalog import Table
 from strata.storage.warehouse import Warehouse
 from strata.streaming.sinks import append_available, for_each_available_batch, is_applied
 
+log = logging.getLogger(__name__)
+
 SOURCE_OBJECT = "_source_object"
 
 # What a load adds to the fields of the source.
@@ -45,36 +49,41 @@ def ingest_csv_feeds(warehouse: Warehouse, feeds: Mapping[Table, CsvFeed], landi
     return dict(zip(feeds, loaded))
 
 
-def ingest_json_objects(warehouse: Warehouse, name: str, landing: str, table_for: Callable[[str], Table]) -> None:
+def ingest_json_objects(warehouse: Warehouse, name: str, landing: str, table_for: Callable[[str], Table]) -> list[str]:
     """Append unseen JSON Lines files to the table of the object named by their ``object=`` folder.
 
     Field types are inferred from every line of the new files and remembered with the table. A
-    new field becomes a new column, which is null in the rows stored earlier.
+    new field becomes a new column, which is null in the rows stored earlier. A stream's schema is
+    fixed when it starts, so the stream only tells which files are new, and each batch of them is
+    read under a schema of its own. Returns the objects that had new files.
     """
+    loaded = set()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            found = json_lines.infer_fields(lines, SOURCE_OBJECT)
+        paths = defaultdict(list)
+        for path, folder in batch.collect():
+            paths[unquote(folder)].append(path)
 
-            def load_object(source_object: str) -> None:
-                own_lines = lines.where(F.col(SOURCE_OBJECT) == source_object)
-                _append_lines(warehouse, table_for(source_object), own_lines, found[source_object], batch_id)
+        def load_object(source_object: str) -> None:
+            _append_json(warehouse, table_for(source_object), source_object, paths[source_object], batch_id)
 
-            map_together(warehouse.spark, load_object, found)
+        map_together(warehouse.spark, load_object, paths)
+        loaded.update(paths)
 
-    arriving = json_lines.stream_lines(warehouse.spark, landing)
-    labelled = arriving.withColumn(SOURCE_OBJECT, folder_value(SOURCE_FILE, json_lines.OBJECT_FOLDER))
-    for_each_available_batch(warehouse, name, labelled, load)
+    files = stream_paths(warehouse.spark, landing).withColumn("folder", folder_value("path", json_lines.OBJECT_FOLDER))
+    for_each_available_batch(warehouse, name, files.dropna(), load)
+    return sorted(loaded)
 
 
-def _append_lines(warehouse: Warehouse, table: Table, lines: DataFrame, found: StructType, batch_id: int) -> None:
+def _append_json(warehouse: Warehouse, table: Table, source_object: str, paths: Sequence[str], batch_id: int) -> None:
     if is_applied(warehouse, table, batch_id):
         return
     known = source_fields(warehouse, table)
-    fields = json_lines.widen(known, found)
-    rows = json_lines.parse_lines(lines, fields)
+    fields = json_lines.widen(known, json_lines.infer_fields(warehouse.spark, paths))
+    rows = json_lines.read_files(warehouse.spark, paths, fields).withColumn(SOURCE_OBJECT, F.lit(source_object))
     if fields.fields[: len(known)] == known.fields:
-        warehouse.append(table, rows, batch_id=batch_id)
+        warehouse.append(warehouse.draft(table, rows), batch_id=batch_id)
     else:
         # A field outgrew its type. Parquet files cannot be read under the wider one, so they are converted once.
         warehouse.replace(table, rows.unionByName(to_schema(warehouse.read(table), rows.schema)), batch_id=batch_id)
+    log.info("%s: loaded %d files, new fields %s", table.name, len(paths), fields.names[len(known) :])

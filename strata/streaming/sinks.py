@@ -15,7 +15,7 @@ from strata.storage.warehouse import Warehouse
 def append_available(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Append the rows that the stream has not delivered before, stop, and return the table."""
     _run_to_end(_file_sink(warehouse, table, rows))
-    warehouse.ensure(table, rows.schema)
+    warehouse.spark.catalog.refreshTable(warehouse.qualified_name(table))
     return warehouse.read(table)
 
 
@@ -24,14 +24,29 @@ def append_continuously(warehouse: Warehouse, table: Table, rows: DataFrame, int
 
     It shares its checkpoint with ``append_available``, so either takes up where the other stopped.
     """
-    warehouse.ensure(table, rows.schema)
     return _file_sink(warehouse, table, rows).trigger(processingTime=interval).start()
 
 
 def stream_table(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows of a table that one of the two functions above fills, as a stream of their own."""
-    reader = warehouse.spark.readStream.schema(warehouse.schema(table)).options(**FILE_STREAM)
-    return reader.parquet(warehouse.open_folder(table))
+    return warehouse.spark.readStream.options(**FILE_STREAM).table(warehouse.qualified_name(table))
+
+
+def append_each_batch(
+    warehouse: Warehouse, table: Table, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append ``transform`` of every new batch once, stop, and return the table.
+
+    A batch is an ordinary DataFrame, so ``transform`` can size it up and read other tables anew.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not is_applied(warehouse, table, batch_id):
+            warehouse.append(warehouse.draft(table, transform(batch)), batch_id=batch_id)
+
+    for_each_available_batch(warehouse, table.name, rows, append)
+    warehouse.ensure(table, warehouse.schema(table) or transform(rows).schema)
+    return warehouse.read(table)
 
 
 def for_each_available_batch(
@@ -56,7 +71,7 @@ def is_applied(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
 
 def _file_sink(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(
-        path=warehouse.open_folder(table), checkpointLocation=warehouse.checkpoint_folder(table.name)
+        path=warehouse.growing_folder(table, rows.schema), checkpointLocation=warehouse.checkpoint_folder(table.name)
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import null_safe_join
 from strata.operators.ranking import latest_per_key
-from strata.plans.reuse import materialize
+from strata.plans.reuse import cached
+from strata.plans.sizing import fits_broadcast
 from strata.storage.catalog import Table
 from strata.storage.warehouse import Warehouse
 from strata.streaming.sinks import for_each_available_batch
@@ -21,6 +22,11 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
+def part_labels(rows: DataFrame, part: Column) -> set[str]:
+    """The parts that hold some of the rows."""
+    return {label for (label,) in rows.select(part.cast("string")).distinct().collect()}
+
+
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A stored table with one row per key.
@@ -38,25 +44,15 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert and update rows in one step. Merging the same changes again alters nothing.
-
-        The changes are written down first. That tells Spark their true size, and while they fit
-        a broadcast the stored rows are not shuffled.
-        """
-        if self.newest_by:
-            changes = latest_per_key(changes, self.keys, self.newest_by)
+        """Insert and update rows in one step. Merging the same changes again alters nothing."""
         if not self.warehouse.exists(self.table):
-            self.warehouse.append(self.table, self._by_part(changes), self.part)
+            self.warehouse.publish(self.warehouse.draft(self.table, self._winners(changes), self.part))
             return
-        changes = materialize(changes, "changes")
-        touched = {label for (label,) in changes.select(self.part.cast("string")).distinct().collect()}
-        stored = self.warehouse.read(self.table, touched)
-        changed_keys = changes.select(*self.keys)
-        if self.newest_by:
-            rivals = null_safe_join(stored, changed_keys, self.keys, "left_semi")
-            changes = latest_per_key(rivals.unionByName(changes), self.keys, self.newest_by)
-        unchanged = null_safe_join(stored, changed_keys, self.keys, "left_anti")
-        self.warehouse.append(self.table, unchanged.unionByName(self._by_part(changes)), self.part, replacing=touched)
+        with cached(changes):
+            touched = part_labels(changes, self.part)
+            if touched:
+                merged = self._merged(self.warehouse.read(self.table, touched), changes)
+                self.warehouse.append(self.warehouse.draft(self.table, merged, self.part), replacing=touched)
 
     def merge_available(self, changes: DataFrame) -> DataFrame:
         """Merge a stream's new rows, or the groups that a streaming aggregate updates; return the table."""
@@ -64,6 +60,17 @@ class KeyedTable:
         self.warehouse.ensure(self.table, changes.schema)
         return self.warehouse.read(self.table)
 
-    def _by_part(self, rows: DataFrame) -> DataFrame:
-        """Gather each part's rows into few files. Spark splits a part that is too large for one task."""
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys fit a broadcast, the other stored rows pass through without a shuffle."""
+        changed_keys = changes.select(*self.keys)
+        if self.newest_by:
+            if not fits_broadcast(changed_keys):
+                return self._winners(stored.unionByName(changes))
+            changes = null_safe_join(stored, changed_keys, self.keys, "left_semi").unionByName(changes)
+        return null_safe_join(stored, changed_keys, self.keys, "left_anti").unionByName(self._winners(changes))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """One row per key, gathered into few files per part. Spark splits a part too large for one task."""
+        if self.newest_by:
+            rows = latest_per_key(rows, self.keys, self.newest_by)
         return rows.withColumn("_label", self.part).hint("rebalance", "_label").drop("_label")

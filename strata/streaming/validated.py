@@ -25,20 +25,19 @@ def append_validated(
     The rules are counted while a batch is written, in the same pass, and the counts are saved in
     the same step as its rows. So a restart can neither lose nor double them.
     """
+    counters = rule_counters(rules)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if is_applied(warehouse, table, batch_id):
             return
         observation = Observation()
         counts = warehouse.notes(table).get("rule_counts", {})
-        valid = conform(keep_valid(batch.observe(observation, *rule_counters(rules)), rules))
-        with warehouse.appending(table, valid) as pending:
-            totals = {name: counts.get(name, 0) + count for name, count in observation.get.items()}
-            pending.notes.update(batch_id=batch_id, rule_counts=totals)
+        draft = warehouse.draft(table, conform(keep_valid(batch.observe(observation, *counters), rules)))
+        totals = {name: counts.get(name, 0) + count for name, count in observation.get.items()}
+        warehouse.append(draft, batch_id=batch_id, rule_counts=totals)
 
     for_each_available_batch(warehouse, table.name, rows, append)
-    warehouse.ensure(table, conform(rows).schema)
-    counts = warehouse.notes(table).get("rule_counts", {})
-    counters = rows.agg(*rule_counters(rules)).schema
-    totals = inline_table(warehouse.spark, [[counts.get(name, 0) for name in counters.names]], counters)
+    warehouse.ensure(table, warehouse.schema(table) or conform(rows).schema)
+    counts, layout = warehouse.notes(table).get("rule_counts", {}), rows.agg(*counters).schema
+    totals = inline_table(warehouse.spark, [[counts.get(name, 0) for name in layout.names]], layout)
     return report_from_counters(totals, rules)

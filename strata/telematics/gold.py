@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.aggregates import rounded_mean, row_count
+from strata.functions.columns import computed_once
 from strata.functions.dates import iso_timestamp, utc_hour
 from strata.operators.ranking import with_share_of_total
 from strata.operators.sequences import sequence_gaps
@@ -24,7 +25,7 @@ def event_summary(events: DataFrame) -> DataFrame:
 
 def hourly_events(events: DataFrame) -> DataFrame:
     """Count and speeds per UTC hour and event type, of the events with a readable time. Works on streams."""
-    timed = events.withColumn("hour_start", utc_hour(iso_timestamp("event_timestamp")))
+    timed = events.withColumn("hour_start", computed_once(utc_hour(iso_timestamp("event_timestamp"))))
     hours = timed.where(F.col("hour_start").isNotNull()).groupBy("hour_start", "event_type")
     return hours.agg(
         row_count().alias("event_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources.datasets import read_dataset, stream_dataset
 from strata.sources.landing import INGESTED_AT
-from strata.sources.messages import KafkaTopic
+from strata.sources.messages import MESSAGE_POSITION, KafkaTopic
 from strata.storage.warehouse import Warehouse, store_result
 from strata.telematics import gold, streams, tables
 from strata.telematics.events import parse_events
@@ -16,7 +16,7 @@ _MESSAGES = "telematics_messages"
 
 def bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message streamed into the bronze event table, with its broker coordinates."""
-    return streams.ingest_events(_warehouse(spark), stream_dataset(spark, data_dir, _MESSAGES)).drop(INGESTED_AT)
+    return streams.ingest_events(_warehouse(spark), _arriving(spark, data_dir)).drop(INGESTED_AT)
 
 
 def live_feed(spark: SparkSession, data_dir: str, topic: KafkaTopic | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def live_feed(spark: SparkSession, data_dir: str, topic: KafkaTopic | None = Non
     leaves it running.
     """
     warehouse = _warehouse(spark)
-    messages = topic.stream(spark) if topic else stream_dataset(spark, data_dir, _MESSAGES)
+    messages = topic.stream(spark) if topic else _arriving(spark, data_dir)
     feed = streams.start_live_feed(warehouse, messages, interval="0 seconds")
     try:
         feed.processAllAvailable()
@@ -37,18 +37,18 @@ def live_feed(spark: SparkSession, data_dir: str, topic: KafkaTopic | None = Non
 
 def bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that parse to nulls, each with its reason, so that silent loss becomes visible."""
-    quarantined = streams.quarantine_faulty(_warehouse(spark), stream_dataset(spark, data_dir, _MESSAGES))
+    quarantined = streams.quarantine_faulty(_warehouse(spark), _arriving(spark, data_dir))
     return quarantined.select("kafka_partition", "kafka_offset", "reason", "value_bytes")
 
 
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A silver event table in which an event that was delivered several times appears once."""
-    return streams.update_distinct_events(_warehouse(spark), stream_dataset(spark, data_dir, _MESSAGES))
+    return streams.update_distinct_events(_warehouse(spark), _arriving(spark, data_dir))
 
 
 def hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts and speeds per event type, by event time and with late uploads."""
-    return streams.update_hourly_events(_warehouse(spark), stream_dataset(spark, data_dir, _MESSAGES))
+    return streams.update_hourly_events(_warehouse(spark), _arriving(spark, data_dir))
 
 
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,11 @@ def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_events(read_dataset(spark, data_dir, _MESSAGES))
+    return parse_events(read_dataset(spark, data_dir, _MESSAGES, spread_by=MESSAGE_POSITION))
+
+
+def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_dataset(spark, data_dir, _MESSAGES, spread_by=MESSAGE_POSITION)
 
 
 def _warehouse(spark: SparkSession) -> Warehouse:

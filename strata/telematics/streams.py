@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.dates import iso_date, utc_date
+from strata.functions.dates import iso_date, month_start, utc_date
 from strata.sources.landing import INGESTED_AT
 from strata.storage.warehouse import Warehouse
 from strata.streaming.distinct import append_distinct
@@ -46,12 +46,13 @@ def update_distinct_events(warehouse: Warehouse, messages: DataFrame) -> DataFra
 
 
 def update_hourly_events(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Bring the hourly table up to date, rewriting only the days that got new events.
+    """Bring the hourly table up to date, rewriting only the months that got new events.
 
     Trips may be uploaded at any later time, so there is no watermark. The state is one small row
     per hour and event type, whatever the number of messages.
     """
-    hours = KeyedTable(warehouse, tables.HOURLY_EVENTS, ["hour_start", "event_type"], utc_date("hour_start"))
+    month = month_start(utc_date("hour_start"))
+    hours = KeyedTable(warehouse, tables.HOURLY_EVENTS, ["hour_start", "event_type"], month)
     return hours.merge_available(gold.hourly_events(parse_events(messages)))
 
 
