@@ -40,7 +40,7 @@ def score_claims(claims: DataFrame, score_from: date) -> DataFrame:
     return scored.select("policy_number", "incident_date", "total_claim_amount", "label", "score")
 
 
-def refresh_fraud_scores(warehouse: Warehouse, claims: DataFrame, score_from: date, cutoff: float = 0.5) -> None:
-    """Replace the scores and their quality report."""
+def refresh_fraud_scores(warehouse: Warehouse, claims: DataFrame, score_from: date, cutoff: float = 0.5) -> DataFrame:
+    """Replace the scores and their quality report; return the report."""
     scores = warehouse.replace(tables.FRAUD_SCORES, score_claims(claims, score_from))
-    warehouse.replace(tables.FRAUD_MODEL_METRICS, ranking_metrics(scores, cutoff))
+    return warehouse.replace(tables.FRAUD_MODEL_METRICS, ranking_metrics(scores, cutoff))

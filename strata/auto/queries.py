@@ -27,8 +27,8 @@ def silver_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     The description is read through the catalog, so it is what an SQL user would find.
     """
     warehouse = Warehouse.scratch(spark, "auto")
-    uncleaned = warehouse.replace(Table(tables.SILVER_CLAIMS.name, "Auto claims, not cleaned yet"), _raw(spark, data_dir))
-    warehouse.replace(tables.SILVER_CLAIMS, claims.clean_claims(uncleaned))
+    raw = warehouse.replace(Table(tables.SILVER_CLAIMS.name, "Auto claims, not cleaned yet"), _raw(spark, data_dir))
+    warehouse.replace(tables.SILVER_CLAIMS, claims.clean_claims(raw))
     stored = spark.table(warehouse.qualified_name(tables.SILVER_CLAIMS))
     commented = [column.name for column in stored.schema if column.metadata.get("comment")]
     return profile.column_fill(stored).select(

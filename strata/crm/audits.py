@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.crm.silver import NEWEST_BY, RECORD, is_live, latest_versions, live_records
 from strata.crm.tables import OPPORTUNITY
 from strata.functions.aggregates import row_count, sum_where
 from strata.functions.dates import iso_timestamp, month_start, utc_date
-from strata.operators.conform import union_all
+from strata.operators.conform import to_schema, union_all
 from strata.operators.joins import lookup_join
 from strata.sources.inline import inline_table
 from strata.streaming.ingest import LOAD_COLUMNS
@@ -92,18 +93,19 @@ def load_recap(versions: DataFrame) -> DataFrame:
     )
 
 
-def missed_by_increments(landed: DataFrame, refresh_no: int) -> DataFrame:
+def missed_by_increments(landed: DataFrame, refresh_no: int, version: Sequence[str]) -> DataFrame:
     """The records of a full refresh, marking the versions that no earlier landing held.
 
     A watermark misses a version that shows up with an older stamp, and a second change within
-    the boundary second. ``landed`` is ``Extractor.landed_records``.
+    the boundary second. ``landed`` is ``Extractor.landed_records``, and ``version`` names the
+    columns that tell two versions with the same stamp apart.
     """
-    version = [*RECORD, "run_no", "system_modstamp", "is_deleted"]
+    shown = [*RECORD, "system_modstamp", "is_deleted"]
     landing = F.col("landing_no")
-    sightings = landed.groupBy(*version).agg(
+    sightings = landed.groupBy(*shown, *version).agg(
         F.bool_or(landing == refresh_no).alias("is_refreshed"), (F.min(landing) == refresh_no).alias("was_missed")
     )
-    return sightings.where("is_refreshed").select(*RECORD, "system_modstamp", "is_deleted", "was_missed")
+    return sightings.where("is_refreshed").select(*shown, "was_missed")
 
 
 def bronze_growth(spark: SparkSession, loads: Mapping[tuple[str, int], DataFrame], field: str) -> DataFrame:
@@ -116,8 +118,9 @@ def bronze_growth(spark: SparkSession, loads: Mapping[tuple[str, int], DataFrame
         [(str(load), *load, len(set(table.columns) - set(LOAD_COLUMNS))) for load, table in loads.items()],
         "load string, object_name string, run_no int, fields_known int",
     )
-    no_rows = inline_table(spark, [], f"load string, {field} string")
-    stored = [table.select(F.lit(str(load)).alias("load"), *{field} & {*table.columns}) for load, table in loads.items()]
+    layout = StructType.fromDDL(f"load string, {field} string")
+    stored = [to_schema(table.withColumn("load", F.lit(str(load))), layout) for load, table in loads.items()]
+    no_rows = inline_table(spark, [], layout)
     sizes = union_all([no_rows, *stored]).groupBy("load").agg(row_count().alias("rows"), F.count(field).alias("filled"))
     before = F.lag("rows", default=0).over(Window.partitionBy("object_name").orderBy("run_no"))
     return sizes.join(described, "load").select(

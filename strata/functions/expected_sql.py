@@ -56,3 +56,16 @@ def table_totals(total_name: str, total_type: str, **tables: tuple[str, str | No
         f"FROM ({query})"
         for name, (query, total) in tables.items()
     )
+
+
+def as_landed(**text_columns: str) -> str:
+    """A WITH clause under which the named columns of each table have null for empty text, as after CSV."""
+    tables = [
+        f"{table} AS (SELECT * REPLACE ({', '.join(map(_empty_as_null, names.split()))}) FROM {table})"
+        for table, names in text_columns.items()
+    ]
+    return f"WITH {', '.join(tables)} "
+
+
+def _empty_as_null(column: str) -> str:
+    return f"nullif({column}, '') AS {column}"

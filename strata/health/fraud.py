@@ -35,10 +35,10 @@ def score_providers(features: DataFrame, folds: int = 3) -> DataFrame:
     return scored.select("provider_id", "label", "score")
 
 
-def refresh_fraud_scores(warehouse: Warehouse, cutoff: float = 0.5) -> None:
-    """Replace the scores and their quality report from the stored feature table."""
+def refresh_fraud_scores(warehouse: Warehouse, cutoff: float = 0.5) -> DataFrame:
+    """Replace the scores and their quality report from the stored feature table; return the report."""
     scores = warehouse.replace(tables.FRAUD_SCORES, score_providers(warehouse.read(tables.PROVIDER_FEATURES)))
-    warehouse.replace(tables.FRAUD_MODEL_METRICS, ranking_metrics(scores, cutoff))
+    return warehouse.replace(tables.FRAUD_MODEL_METRICS, ranking_metrics(scores, cutoff))
 
 
 def reimbursement_baseline(claims: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -7,13 +7,29 @@ from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count
 from strata.functions.codes import decode
+from strata.health import tables
 from strata.health.gold import REPORTED_CONDITIONS
 from strata.health.silver import INPATIENT
 from strata.operators.ranking import top_rows
+from strata.storage.warehouse import Warehouse
 
 _STATE_COLUMNS = ["ssa_state_code", "state_name", "total_beneficiaries"]
 
 
+def dashboard(warehouse: Warehouse, condition: str = "diabetes") -> dict[str, DataFrame]:
+    """The health charts by title, each in display order. ``condition`` picks what the state charts show."""
+    costs, prevalence = warehouse.read(tables.COST_TRENDS), warehouse.read(tables.CHRONIC_PREVALENCE)
+    claim_types = claim_type_overview(warehouse.read(tables.PROVIDER_UTILIZATION), costs)
+    burdened = top_state_conditions(prevalence).where(F.col("condition_name") == REPORTED_CONDITIONS[condition])
+    return {
+        "Monthly cost": costs.orderBy("claim_month", "claim_type"),
+        "Providers by fraud verdict": warehouse.read(tables.FRAUD_SUMMARY).orderBy(F.desc("provider_count")),
+        "Claim types": claim_types.orderBy("display_order"),
+        "States with the highest prevalence": top_states(prevalence, condition),
+        "States with the most chronic illness": burdened.orderBy(F.desc("prevalence_pct")),
+    }
+
+
 def claim_type_overview(utilization: DataFrame, cost_trends: DataFrame) -> DataFrame:
     """Volume, cost and months covered per claim type.
 

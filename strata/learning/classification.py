@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.conform import union_all
 from strata.plans.concurrency import map_together
+from strata.session import new_work_folder
 
 UNINFORMED_SCORE = 0.5
 
@@ -44,7 +45,7 @@ class Classifier:
         inputs = self._inputs()
         encoder = FeatureHasher(numFeatures=_HASHED_SLOTS) if self.categories else VectorAssembler()
         encoder.setParams(inputCols=list(inputs), outputCol="features")
-        model = LogisticRegression(regParam=self.penalty, tol=1e-4).fit(encoder.transform(labelled.withColumns(inputs)))
+        model = self._trained(encoder.transform(labelled.withColumns(inputs)))
 
         def add_score(rows: DataFrame) -> DataFrame:
             predicted = model.transform(encoder.transform(rows.withColumns(inputs)))
@@ -65,6 +66,16 @@ class Classifier:
 
         return union_all(map_together(rows.sparkSession, score_fold, range(folds)))
 
+    def _trained(self, examples: DataFrame) -> LogisticRegressionModel:
+        """The fitted model, saved and loaded again.
+
+        A fresh model's training summary holds the session, and a session that has observed
+        metrics cannot be sent to executors. A loaded model has no summary.
+        """
+        folder = new_work_folder(examples.sparkSession, "model")
+        LogisticRegression(regParam=self.penalty, tol=1e-4).fit(examples).save(folder)
+        return LogisticRegressionModel.load(folder)
+
     def _inputs(self) -> dict[str, Column]:
         inputs = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.categories}
         for name, value in self.numbers.items():

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 
-from strata.functions.aggregates import row_count
+from strata.functions.aggregates import row_count, sum_where
 from strata.functions.columns import named
 from strata.operators.conform import text_columns
 from strata.sources.inline import inline_table
@@ -57,13 +57,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
     cells = rows.select(F.posexplode(F.array(*map(_comparable_text, rows.schema))).alias("index", "value"))
     frequencies = cells.groupBy("index", "value").agg(row_count().alias("rows"))
-    every_column = inline_table(
-        rows.sparkSession, [(index, None, 0) for index in range(len(rows.columns))], "index int, value string, rows long"
-    )
+    no_cells = [(index, None, 0) for index in range(len(rows.columns))]
+    every_column = inline_table(rows.sparkSession, no_cells, "index int, value string, rows long")
     columns = frequencies.unionByName(every_column).groupBy("index")
     return columns.agg(
         F.sum("rows").alias("row_count"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)).alias("non_null_count"),
+        sum_where(F.col("value").isNotNull(), "rows").alias("non_null_count"),
         F.count("value").alias("distinct_count"),
     ).select(
         F.get(F.lit(rows.columns), "index").alias("column_name"),

@@ -152,7 +152,7 @@ WITH changed AS (
     SELECT product_id, bool_or(is_current) AS is_listed, max(unit_price) FILTER (is_current) AS price_now
     FROM ({PRODUCT_HISTORY}) GROUP BY product_id HAVING bool_or(NOT is_current)
 ), sales AS (
-    SELECT *, quantity::DECIMAL(20, 0) * (1 - discount::DECIMAL(8, 6)) AS units,
+    SELECT *, quantity::DECIMAL(20, 0) * (1 - discount::DECIMAL(18, 8)) AS units,
         units * unit_price::DECIMAL(18, 6) AS correct, units * price_now::DECIMAL(18, 6) AS naive
     FROM ({_PRICED}) JOIN changed USING (product_id)
 )

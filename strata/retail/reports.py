@@ -6,6 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import top_rows
+from strata.retail import tables
+from strata.storage.warehouse import Warehouse
+
+
+def dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The retail charts by title, each in display order."""
+    impact = impact_chart_rows(warehouse.read(tables.PRICE_HISTORY_IMPACT))
+    return {
+        "Revenue by category": warehouse.read(tables.SALES_BY_CATEGORY).orderBy(F.desc("total_revenue")),
+        "Revenue by store": warehouse.read(tables.SALES_BY_STORE).orderBy(F.desc("total_revenue")),
+        "Revenue with and without price history": impact.orderBy("product_id", "product_name", "metric_type"),
+        "Top customers": top_customers(warehouse.read(tables.CUSTOMER_SUMMARY)),
+    }
 
 
 def top_customers(customer_summary: DataFrame, count: int = 20) -> DataFrame:

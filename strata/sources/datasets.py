@@ -18,7 +18,13 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: Seque
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """The table as a stream, to which files that are added later also belong."""
-    present = read_dataset(spark, data_dir, name)
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", spread_by)
+
+
+def stream_parquet(spark: SparkSession, path: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """A Parquet file or folder as a stream, with the schema of what it holds now."""
+    present = spark.read.parquet(path)
+    parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark streams a single file only when its path is a pattern.
-    rows = spark.readStream.schema(present.schema).options(**FILE_STREAM).parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = spark.readStream.schema(present.schema).options(**FILE_STREAM).parquet(f"{parent}{slash}{{{name}}}")
     return spread_if_small(rows, spread_by, estimated_bytes(present)) if spread_by else rows
