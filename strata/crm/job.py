@@ -18,7 +18,7 @@ from strata.sources.extraction import Extractor, Landing, ObjectCounts, landing_
 from strata.sources.landing import SOURCE_FILE
 from strata.storage.warehouse import Warehouse
 from strata.streaming.ingest import ingest_json_objects
-from strata.streaming.upsert import KeyedTable, hash_bucket
+from strata.streaming.upsert import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -78,13 +78,9 @@ def ingest_landings(warehouse: Warehouse, landing: str) -> list[str]:
     return ingest_json_objects(warehouse, "bronze_crm", landing, tables.bronze_table)
 
 
-def update_current_records(warehouse: Warehouse, versions: DataFrame, buckets: int = 8) -> DataFrame:
-    """Merge a stream of versions and soft deletes into the current-state table; return its live rows.
-
-    A batch rewrites the buckets that it has records for. Their number must not change later.
-    """
-    part = hash_bucket(silver.RECORD, buckets)
-    current = KeyedTable(warehouse, tables.CURRENT_RECORDS, silver.RECORD, part, silver.NEWEST_BY)
+def update_current_records(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
+    """Merge a stream of versions and soft deletes into the current-state table; return its live rows."""
+    current = KeyedTable(warehouse, tables.CURRENT_RECORDS, silver.RECORD, silver.NEWEST_BY)
     return current.merge_available(versions).where(silver.is_live())
 
 
@@ -96,7 +92,6 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 
 def _versions(warehouse: Warehouse, object_name: str) -> DataFrame:
     """An object's bronze rows as silver reads them. Between equal stamps the later landing wins."""
-    table = tables.bronze_table(object_name)
-    warehouse.ensure(table, StructType.fromDDL(f"{SOURCE_FILE} string"))
-    numbered = warehouse.read(table).withColumn("run_no", landing_number(SOURCE_FILE))
+    bronze = warehouse.ensure(tables.bronze_table(object_name), StructType.fromDDL(f"{SOURCE_FILE} string"))
+    numbered = bronze.withColumn("run_no", landing_number(SOURCE_FILE))
     return to_schema(numbered, StructType.fromDDL(silver.VERSION_COLUMNS))

@@ -43,12 +43,26 @@ def chronic_prevalence(beneficiaries: DataFrame, states: DataFrame) -> DataFrame
 
 
 def cost_trends(claims: DataFrame) -> DataFrame:
-    """Volume and cost per month and claim type, of the claims with a start date. Works on streams."""
-    dated = claims.where(F.col("claim_start_dt").isNotNull())
-    return dated.groupBy(month_start("claim_start_dt").alias("claim_month"), "claim_type").agg(
-        F.count("claim_id").alias("claim_count"),
-        F.sum(AMOUNT).alias("total_reimbursed"),
-        rounded_mean(AMOUNT, 2).alias("avg_claim_amount"),
+    """Volume and cost per month and claim type, of the claims with a start date."""
+    return add_up_costs(monthly_costs(claims)).drop("amount_count")
+
+
+def monthly_costs(claims: DataFrame) -> DataFrame:
+    """What each claim with a start date adds to its month. Works on streams."""
+    return claims.where(F.col("claim_start_dt").isNotNull()).select(
+        month_start("claim_start_dt").alias("claim_month"),
+        "claim_type",
+        F.col("claim_id").isNotNull().cast("int").alias("claim_count"),
+        F.col(AMOUNT).alias("total_reimbursed"),
+        F.col(AMOUNT).isNotNull().cast("int").alias("amount_count"),
+    )
+
+
+def add_up_costs(costs: DataFrame) -> DataFrame:
+    """Totals per month and claim type, of ``monthly_costs`` or of earlier totals."""
+    return costs.groupBy("claim_month", "claim_type").agg(
+        *(F.sum(name).alias(name) for name in ("claim_count", "total_reimbursed", "amount_count")),
+        ratio(F.sum("total_reimbursed"), F.sum("amount_count"), 2).alias("avg_claim_amount"),
     )
 
 

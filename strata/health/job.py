@@ -12,7 +12,7 @@ from strata.health.states import state_lookup
 from strata.operators.integrity import control_totals
 from strata.storage.warehouse import Warehouse
 from strata.streaming.ingest import ingest_csv, ingest_csv_feeds
-from strata.streaming.upsert import KeyedTable
+from strata.streaming.totals import add_up_available
 
 # Each table of the job with its column for the reimbursed amount, if it has one.
 _AMOUNT_COLUMNS = {
@@ -67,9 +67,7 @@ def ingest_beneficiaries_as_text(warehouse: Warehouse, landing: str) -> DataFram
 
 
 def update_cost_trends(warehouse: Warehouse, inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
-    """Bring the running monthly costs up to date from two streams of raw claims; return them.
-
-    No claim is too late, so there is no watermark. The state is two rows per calendar month.
-    """
-    months = KeyedTable(warehouse, tables.RUNNING_COST_TRENDS, ["claim_month", "claim_type"], F.year("claim_month"))
-    return months.merge_available(gold.cost_trends(silver.unite_claims(inpatient, outpatient)))
+    """Add two streams' new claims to the running monthly costs, however late they are; return the costs."""
+    arriving = gold.monthly_costs(silver.unite_claims(inpatient, outpatient))
+    costs = add_up_available(warehouse, tables.RUNNING_COST_TRENDS, arriving, gold.add_up_costs, F.year("claim_month"))
+    return costs.drop("amount_count")

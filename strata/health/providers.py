@@ -11,6 +11,7 @@ from strata.functions.aggregates import (
     distinct_sketch,
     fraction_true,
     row_count,
+    sum_or_zero,
 )
 from strata.health.silver import INPATIENT
 from strata.operators.joins import lookup_join
@@ -20,27 +21,44 @@ AMOUNT = "claim_amount_reimbursed"
 
 
 def risk_features(claims: DataFrame, beneficiaries: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The fraud model's inputs and label per provider. Patient figures are weighted by claims."""
-    providers = _with_patient(claims, beneficiaries, "claim_id", "claim_type", AMOUNT).groupBy("provider_id")
-    features = providers.agg(
-        F.count("claim_id").alias("total_claims"),
-        F.count_distinct("bene_id").alias("distinct_beneficiaries"),
-        F.sum(AMOUNT).alias("total_reimbursed_amt"),
-        F.avg(AMOUNT).alias("avg_claim_amount"),
-        F.max(AMOUNT).alias("max_claim_amount"),
-        fraction_true(F.col("claim_type") == INPATIENT).alias("pct_inpatient_claims"),
-        fraction_true("has_diabetes").alias("pct_patients_diabetes"),
-        fraction_true("has_heart_failure").alias("pct_patients_heart_failure"),
-        F.avg("age").alias("avg_patient_age"),
+    """The fraud model's inputs and label per provider. Patient figures are weighted by claims.
+
+    Claims are first summed up per provider and patient. That spreads a busy provider over all
+    tasks, shrinks the join, and leaves the distinct patients to a plain count.
+    """
+    relationships = claims.groupBy("provider_id", "bene_id").agg(
+        row_count().alias("rows"),
+        F.count("claim_id").alias("claims"),
+        F.count_if(F.col("claim_type") == INPATIENT).alias("stays"),
+        F.count(AMOUNT).alias("amounts"),
+        F.sum(AMOUNT).alias("paid"),
+        F.max(AMOUNT).alias("largest"),
+    )
+
+    def mean_over_claims(name: str) -> Column:
+        value = F.col(name).cast("int")
+        return F.sum(value * F.col("rows")) / F.sum(F.when(value.isNotNull(), F.col("rows")))
+
+    providers = lookup_join(relationships, _patients(beneficiaries), ["bene_id"], key_source=claims)
+    features = providers.groupBy("provider_id").agg(
+        F.sum("claims").alias("total_claims"),
+        F.count("bene_id").alias("distinct_beneficiaries"),
+        F.sum("paid").alias("total_reimbursed_amt"),
+        F.try_divide(F.sum("paid"), F.sum("amounts")).alias("avg_claim_amount"),
+        F.max("largest").alias("max_claim_amount"),
+        (F.sum("stays") / F.sum("rows")).alias("pct_inpatient_claims"),
+        mean_over_claims("has_diabetes").alias("pct_patients_diabetes"),
+        mean_over_claims("has_heart_failure").alias("pct_patients_heart_failure"),
+        mean_over_claims("age").alias("avg_patient_age"),
     )
     return features.join(verdicts.withColumnRenamed("verdict", "potential_fraud_label"), "provider_id", "left")
 
 
 def patient_mix(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """Condition rates of each provider's panel, with every patient counted once."""
-    visits = _with_patient(claims.dropna(subset=["provider_id", "bene_id"]), beneficiaries)
-    panels = visits.drop("age").distinct().groupBy("provider_id")
-    return panels.agg(
+    visits = claims.select("provider_id", "bene_id").where("provider_id IS NOT NULL AND bene_id IS NOT NULL")
+    panels = lookup_join(visits.distinct(), _patients(beneficiaries).drop("age"), ["bene_id"], key_source=visits)
+    return panels.groupBy("provider_id").agg(
         row_count().alias("patient_count"),
         F.count("has_diabetes").alias("known_patients"),
         fraction_true("has_diabetes").alias("share_diabetes"),
@@ -65,7 +83,7 @@ def approximate_patients(claims: DataFrame) -> DataFrame:
     return groups.agg(
         member_of("provider").alias("provider_id"),
         member_of("claim_type").alias("claim_type"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("claim_rows"),
+        sum_or_zero("rows").alias("claim_rows"),
         distinct_estimate("patients").alias("approx_patients"),
     ).drop("member")
 
@@ -80,11 +98,7 @@ def amount_medians(claims: DataFrame) -> DataFrame:
     )
 
 
-def _with_patient(claims: DataFrame, beneficiaries: DataFrame, *claim_columns: str) -> DataFrame:
-    """Add conditions and age. A patient's rows are merged first, so that they multiply no claim."""
-    patients = (
-        beneficiaries.where(F.col("bene_id").isNotNull())
-        .groupBy("bene_id")
-        .agg(*(F.max(name).alias(name) for name in ("has_diabetes", "has_heart_failure", "age")))
-    )
-    return lookup_join(claims.select("provider_id", "bene_id", *claim_columns), patients, ["bene_id"])
+def _patients(beneficiaries: DataFrame) -> DataFrame:
+    """Conditions and age per patient. Repeated rows are merged, so that they multiply no claim."""
+    known = beneficiaries.where(F.col("bene_id").isNotNull()).groupBy("bene_id")
+    return known.agg(*(F.max(name).alias(name) for name in ("has_diabetes", "has_heart_failure", "age")))

@@ -52,7 +52,11 @@ COST_TRENDS = Table(
     "Monthly claim volume and cost per claim type",
     {"claim_month": "First day of the month in which the claim started"},
 )
-RUNNING_COST_TRENDS = Table("gold_claims_cost_trends_running", "Monthly volume and cost, updated as claims arrive")
+RUNNING_COST_TRENDS = Table(
+    "gold_claims_cost_trends_running",
+    "Monthly claim volume and cost, updated as claims arrive",
+    {"amount_count": "Claims with an amount, kept so that later claims can correct the mean"},
+)
 FRAUD_SUMMARY = Table(
     "gold_fraud_risk_summary",
     "Providers, claims and cost per fraud verdict",

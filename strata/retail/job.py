@@ -34,17 +34,13 @@ def run_job(warehouse: Warehouse, landing: str, as_of: date) -> None:
     (customers, stores, transactions), history = run_together(
         warehouse.spark, lambda: _update_silver(warehouse, landing, as_of), lambda: _update_history(warehouse, landing)
     )
-    priced, _ = warehouse.replace_all(
-        {
-            tables.PRICED_TRANSACTIONS: pricing.price_transactions(transactions, history),
-            tables.PRICE_HISTORY_IMPACT: pricing.price_history_impact(transactions, history),
-        }
-    )
+    priced = warehouse.replace(tables.PRICED_TRANSACTIONS, pricing.price_transactions(transactions, history))
     warehouse.replace_all(
         {
             tables.SALES_BY_CATEGORY: gold.by_category(priced),
             tables.SALES_BY_STORE: gold.by_store(priced, stores),
             tables.CUSTOMER_SUMMARY: gold.by_customer(priced, customers),
+            tables.PRICE_HISTORY_IMPACT: pricing.price_history_impact(priced, history),
         }
     )
 

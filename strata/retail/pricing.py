@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.history import END, IS_CURRENT, START
 from strata.operators.point_in_time import point_in_time_join, uncovered_facts
 
-# The product of these two just fits 38 exact digits.
+# A price times the units of one sale just fits 38 exact digits.
 _EXACT_PRICE = "decimal(17,6)"
 _EXACT_UNITS = "decimal(20,8)"
+_EXACT_TOTAL_UNITS = "decimal(24,8)"
 
 
 def conform_transactions(raw: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def with_revenue(transactions: DataFrame, history: DataFrame, *attributes: str)
     """
     versions = history.select("product_id", START, END, "unit_price", *attributes)
     revenue = F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_pct"))
-    return _as_of_sale(transactions, versions).withColumn("revenue", revenue)
+    return point_in_time_join(transactions, versions, "product_id", "transaction_date").withColumn("revenue", revenue)
 
 
 def price_transactions(transactions: DataFrame, history: DataFrame) -> DataFrame:
@@ -63,41 +64,35 @@ def unpriced_transactions(transactions: DataFrame, history: DataFrame) -> DataFr
     return uncovered_facts(sales, history, "product_id", "transaction_date", unknown_key="unknown_product")
 
 
-def price_history_impact(transactions: DataFrame, history: DataFrame) -> DataFrame:
+def price_history_impact(priced: DataFrame, history: DataFrame) -> DataFrame:
     """For products with a closed version: revenue at the price of the sale and at today's price.
 
-    Today's price is put on every version first, so that the sales are read and joined only once.
-    Sums are exact decimals, because the difference of two large totals is what matters.
+    Today's price is the same for all sales of a product, so it is applied to their total and no
+    sale is joined a second time. Sums are exact decimals, because the difference of two large
+    totals is what matters.
     """
-    product = Window.partitionBy("product_id")
-    price = F.col("unit_price").cast(_EXACT_PRICE)
-    versions = history.select(
+    paid_units = (F.col("quantity") * (1 - F.col("discount_pct").cast(_EXACT_UNITS))).cast(_EXACT_UNITS)
+    sold = priced.groupBy("product_id", "product_name").agg(
+        F.count("transaction_id").alias("sales"),
+        F.sum(paid_units).cast(_EXACT_TOTAL_UNITS).alias("units"),
+        F.sum(paid_units * F.col("price_at_time_of_sale").cast(_EXACT_PRICE)).alias("correct"),
+    )
+    products = history.groupBy("product_id").agg(
+        F.max(F.when(F.col(IS_CURRENT), F.col("unit_price"))).cast(_EXACT_PRICE).alias("price_now"),
+        F.bool_or(IS_CURRENT).alias("is_listed"),
+        F.bool_or(~F.col(IS_CURRENT)).alias("has_past"),
+    )
+    correct, naive = F.col("correct"), F.col("units") * F.col("price_now")
+    return sold.join(products.where("has_past"), "product_id").select(
         "product_id",
         "product_name",
-        START,
-        END,
-        price.alias("price_then"),
-        F.max(F.when(F.col(IS_CURRENT), price)).over(product).alias("price_now"),
-        F.bool_or(IS_CURRENT).over(product).alias("is_listed"),
-        F.bool_and(IS_CURRENT).over(product).alias("never_changed"),
-    ).where(~F.col("never_changed"))
-
-    sales = transactions.select("transaction_id", "transaction_date", "product_id", "quantity", "discount_pct")
-    paid_units = (F.col("quantity") * (1 - F.col("discount_pct").cast(_EXACT_UNITS))).cast(_EXACT_UNITS)
-    correct, naive = F.sum(paid_units * F.col("price_then")), F.sum(paid_units * F.col("price_now"))
-    products = _as_of_sale(sales, versions).groupBy("product_id", "product_name")
-    return products.agg(
-        F.count("transaction_id").alias("correct_transaction_count"),
+        F.col("sales").alias("correct_transaction_count"),
         _to_cents(correct).alias("correct_point_in_time_revenue"),
-        F.count(F.when(F.col("is_listed"), F.col("transaction_id"))).alias("naive_transaction_count"),
+        F.when(F.col("is_listed"), F.col("sales")).otherwise(0).alias("naive_transaction_count"),
         _to_cents(naive).alias("naive_current_price_revenue"),
         _to_cents(correct - F.coalesce(naive, F.lit(0))).alias("revenue_discrepancy"),
     )
 
 
-def _as_of_sale(transactions: DataFrame, versions: DataFrame) -> DataFrame:
-    return point_in_time_join(transactions, versions, "product_id", "transaction_date")
-
-
 def _to_cents(amount: Column) -> Column:
     return F.round(amount, 2).cast("double")

@@ -166,4 +166,5 @@ def _priced(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
 
 def _impact(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _history(spark, data_dir, "product_name", "unit_price")
-    return pricing.price_history_impact(_transactions(spark, data_dir), history)
+    priced = pricing.with_revenue(_transactions(spark, data_dir), history, "product_name")
+    return pricing.price_history_impact(priced.withColumnRenamed("unit_price", "price_at_time_of_sale"), history)

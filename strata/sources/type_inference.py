@@ -7,10 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.aggregates import row_count
+from strata.functions.columns import named
 from strata.functions.dates import iso_date
 from strata.operators.conform import union_all
-from strata.operators.profile import measure_columns
 from strata.sources.csv import CsvFeed
+from strata.sources.inline import inline_table
 
 # Each type that can be chosen, narrowest first, with its bit in the set of types that a value fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
@@ -32,19 +34,25 @@ def infer_types(text: DataFrame) -> DataFrame:
     without values is a string. Spark's own inference is more lenient than the loads are: it takes
     ``1d`` for a number and ``2025-03`` for a time.
     """
-    fitting = measure_columns(text, text.columns, lambda value: F.bit_and(_fitting_types(value)), "fits")
+    cells = text.select(F.posexplode(F.array(*map(named, text.columns))).alias("index", "value"))
+    fits_all = F.bit_and(_fitting_types(F.col("value")))
+    judged = cells.groupBy("index").agg(fits_all.alias("fits"), row_count().alias("rows"))
+    columns = inline_table(text.sparkSession, enumerate(text.columns), "index int, column_name string")
     choices = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    narrowest = F.coalesce(*choices, F.lit("string"))
-    return fitting.select("column_name", "column_position", narrowest.alias("inferred_type"), "row_count")
+    return columns.join(judged, "index", "left").select(
+        "column_name",
+        (F.col("index") + 1).alias("column_position"),
+        F.coalesce(*choices, F.lit("string")).alias("inferred_type"),
+        F.coalesce("rows", F.lit(0)).alias("row_count"),
+    )
 
 
 def _fitting_types(text: Column) -> Column:
     as_double = _TYPE_BITS["double"]
     as_bigint = as_double | _TYPE_BITS["bigint"]
-    whole = text.try_cast("bigint")
     whole_number_fits = (
-        F.when(whole.between(-(2**31), 2**31 - 1), as_bigint | _TYPE_BITS["int"])
-        .when(whole.isNotNull(), as_bigint)
+        F.when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), as_bigint | _TYPE_BITS["int"])
+        .when(text.try_cast("bigint").isNotNull(), as_bigint)
         .otherwise(as_double)
     )
     return (

@@ -86,8 +86,8 @@ class Warehouse:
     def draft(self, table: Table, rows: DataFrame, part: Column | None = None) -> Draft:
         """Write rows that no reader gets yet, so that they can be checked first.
 
-        With ``part``, rows are filed by that short label, and single parts can later be read or
-        exchanged.
+        With ``part``, a non-null number, date or word that takes few values, rows are filed by that
+        label, and single parts can later be read or exchanged.
         """
         folder = f"rows-{uuid.uuid4().hex[:12]}"
         path = self._path(table, folder)
@@ -111,9 +111,10 @@ class Warehouse:
         kept = [folder for folder in last.folders if _part_of(folder) not in replacing]
         self._save(draft, last, [*kept, *draft.folders], notes)
 
-    def ensure(self, table: Table, schema: StructType) -> None:
-        """Create the table empty if it is missing; otherwise renew its catalog entry."""
+    def ensure(self, table: Table, schema: StructType) -> DataFrame:
+        """Create the table empty if it is missing, or else renew its catalog entry; return its rows."""
         self._ensure(Draft(table, schema, []))
+        return self.read(table)
 
     def growing_folder(self, table: Table, schema: StructType) -> str:
         """``ensure`` for a table to which a writer adds files by itself; returns the folder for them."""
@@ -192,5 +193,10 @@ def store_result(table: Table, rows: DataFrame) -> DataFrame:
     return Warehouse.scratch(rows.sparkSession, table.name).replace(table, rows)
 
 
+def part_labels(rows: DataFrame, part: Column) -> set[str]:
+    """The labels of the parts that hold some of the rows."""
+    return {label for (label,) in rows.select(part.cast("string")).distinct().collect()}
+
+
 def _part_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]

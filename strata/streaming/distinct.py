@@ -9,9 +9,8 @@ from strata.plans.reuse import cached
 from strata.plans.sizing import fits_broadcast
 from strata.storage.catalog import Table
 from strata.storage.files import Files
-from strata.storage.warehouse import Warehouse
+from strata.storage.warehouse import Warehouse, part_labels
 from strata.streaming.sinks import for_each_available_batch
-from strata.streaming.upsert import part_labels
 
 _PART = "part"
 

@@ -45,20 +45,18 @@ def append_each_batch(
             warehouse.append(warehouse.draft(table, transform(batch)), batch_id=batch_id)
 
     for_each_available_batch(warehouse, table.name, rows, append)
-    warehouse.ensure(table, warehouse.schema(table) or transform(rows).schema)
-    return warehouse.read(table)
+    return warehouse.ensure(table, warehouse.schema(table) or transform(rows).schema)
 
 
 def for_each_available_batch(
-    warehouse: Warehouse, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    warehouse: Warehouse, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> None:
     """Call ``apply(batch, batch_id)`` until the stream has caught up.
 
     After a stop the last batch may come again, with the same id and rows, and must then change
     nothing.
     """
-    writer = rows.writeStream.outputMode(mode).foreachBatch(apply)
-    _run_to_end(writer.option("checkpointLocation", warehouse.checkpoint_folder(name)))
+    _run_to_end(rows.writeStream.foreachBatch(apply).option("checkpointLocation", warehouse.checkpoint_folder(name)))
 
 
 def is_applied(warehouse: Warehouse, table: Table, batch_id: int) -> bool:

@@ -1,4 +1,4 @@
-"""Keeping a keyed table current from a stream of changes, rewriting only the parts they touch."""
+"""Keeping the newest row per key from a stream of changes, rewriting only the buckets that they touch."""
 
 from __future__ import annotations
 
@@ -11,66 +11,69 @@ from pyspark.sql import functions as F
 from strata.operators.joins import null_safe_join
 from strata.operators.ranking import latest_per_key
 from strata.plans.reuse import cached
-from strata.plans.sizing import fits_broadcast
+from strata.plans.sizing import estimated_bytes, fits_broadcast
 from strata.storage.catalog import Table
-from strata.storage.warehouse import Warehouse
+from strata.storage.warehouse import Warehouse, part_labels
 from strata.streaming.sinks import for_each_available_batch
 
+MAX_BUCKETS = 4096
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A part label for tables whose keys have no natural grouping."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
-
-def part_labels(rows: DataFrame, part: Column) -> set[str]:
-    """The parts that hold some of the rows."""
-    return {label for (label,) in rows.select(part.cast("string")).distinct().collect()}
-
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key.
+    """A stored table with one row per key, filed in buckets by the hash of the key.
 
-    ``part`` files the rows: a non-null number or date that follows from the keys and takes few
-    values, such as a month or a ``hash_bucket``. With ``newest_by``, a change replaces the stored
-    row only if it is newer by these columns, so the order of arrival does not matter. Without it
-    a change always wins, and a batch must hold each key once.
+    A change replaces the stored row only if it is greater by ``newest_by``, so the order of arrival
+    does not matter. The buckets double in number whenever they outgrow ``bucket_bytes``, so the
+    rows rewritten for one change do not grow with the table.
     """
 
     warehouse: Warehouse
     table: Table
     keys: Sequence[str]
-    part: Column
-    newest_by: Sequence[str] = ()
+    newest_by: Sequence[str]
+    bucket_bytes: int = 2**30
 
     def merge(self, changes: DataFrame) -> None:
         """Insert and update rows in one step. Merging the same changes again alters nothing."""
         if not self.warehouse.exists(self.table):
-            self.warehouse.publish(self.warehouse.draft(self.table, self._winners(changes), self.part))
+            self.warehouse.publish(self.warehouse.draft(self.table, self._newest(changes), self._bucket(1)))
             return
+        bucket = self._bucket(self._split_if_outgrown())
         with cached(changes):
-            touched = part_labels(changes, self.part)
+            touched = part_labels(changes, bucket)
             if touched:
                 merged = self._merged(self.warehouse.read(self.table, touched), changes)
-                self.warehouse.append(self.warehouse.draft(self.table, merged, self.part), replacing=touched)
+                self.warehouse.append(self.warehouse.draft(self.table, merged, bucket), replacing=touched)
 
     def merge_available(self, changes: DataFrame) -> DataFrame:
-        """Merge a stream's new rows, or the groups that a streaming aggregate updates; return the table."""
-        for_each_available_batch(self.warehouse, self.table.name, changes, lambda batch, _: self.merge(batch), "update")
-        self.warehouse.ensure(self.table, changes.schema)
-        return self.warehouse.read(self.table)
+        """Merge a stream's new rows, stop, and return the table."""
+        for_each_available_batch(self.warehouse, self.table.name, changes, lambda batch, _: self.merge(batch))
+        return self.warehouse.ensure(self.table, changes.schema)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """While the changed keys fit a broadcast, the other stored rows pass through without a shuffle."""
         changed_keys = changes.select(*self.keys)
-        if self.newest_by:
-            if not fits_broadcast(changed_keys):
-                return self._winners(stored.unionByName(changes))
-            changes = null_safe_join(stored, changed_keys, self.keys, "left_semi").unionByName(changes)
-        return null_safe_join(stored, changed_keys, self.keys, "left_anti").unionByName(self._winners(changes))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        """One row per key, gathered into few files per part. Spark splits a part too large for one task."""
-        if self.newest_by:
-            rows = latest_per_key(rows, self.keys, self.newest_by)
-        return rows.withColumn("_label", self.part).hint("rebalance", "_label").drop("_label")
+        if not fits_broadcast(changed_keys):
+            return self._newest(stored.unionByName(changes))
+        rivals = null_safe_join(stored, changed_keys, self.keys, "left_semi")
+        unchanged = null_safe_join(stored, changed_keys, self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(rivals.unionByName(changes)))
+
+    def _split_if_outgrown(self) -> int:
+        """The number of buckets, after filing the table anew if it needs more of them."""
+        stored = self.warehouse.read(self.table)
+        present = needed = self.warehouse.notes(self.table).get("buckets", 1)
+        while needed < min(estimated_bytes(stored) / self.bucket_bytes, MAX_BUCKETS):
+            needed *= 2
+        if needed > present:
+            draft = self.warehouse.draft(self.table, stored.repartition(needed, *self.keys), self._bucket(needed))
+            self.warehouse.publish(draft, buckets=needed)
+        return needed
+
+    def _bucket(self, count: int) -> Column:
+        # The hash by which Spark shuffles, so that a task holds rows of few buckets and writes few files.
+        return F.pmod(F.hash(*self.keys), F.lit(count))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.newest_by)

@@ -24,13 +24,26 @@ def event_summary(events: DataFrame) -> DataFrame:
 
 
 def hourly_events(events: DataFrame) -> DataFrame:
-    """Count and speeds per UTC hour and event type, of the events with a readable time. Works on streams."""
+    """What each event with a readable time adds to its UTC hour. Works on streams."""
+    speed = F.col("speed_mph")
     timed = events.withColumn("hour_start", computed_once(utc_hour(iso_timestamp("event_timestamp"))))
-    hours = timed.where(F.col("hour_start").isNotNull()).groupBy("hour_start", "event_type")
-    return hours.agg(
-        row_count().alias("event_count"),
-        F.avg("speed_mph").alias("avg_speed_mph"),
-        F.max("speed_mph").alias("max_speed_mph"),
+    return timed.where(F.col("hour_start").isNotNull()).select(
+        "hour_start",
+        "event_type",
+        F.lit(1).alias("event_count"),
+        speed.alias("max_speed_mph"),
+        speed.alias("speed_sum"),
+        speed.isNotNull().cast("int").alias("speed_count"),
+    )
+
+
+def add_up_hours(hours: DataFrame) -> DataFrame:
+    """Count and speeds per hour and event type, of ``hourly_events`` or of earlier totals."""
+    return hours.groupBy("hour_start", "event_type").agg(
+        F.sum("event_count").alias("event_count"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("avg_speed_mph"),
+        F.max("max_speed_mph").alias("max_speed_mph"),
+        *(F.sum(name).alias(name) for name in ("speed_sum", "speed_count")),
     )
 
 

@@ -16,7 +16,7 @@ from strata.sources.landing import INGESTED_AT
 from strata.storage.warehouse import Warehouse
 from strata.streaming.distinct import append_distinct
 from strata.streaming.sinks import append_available, append_continuously
-from strata.streaming.upsert import KeyedTable
+from strata.streaming.totals import add_up_available
 from strata.telematics import gold, tables
 from strata.telematics.events import EVENT_FIELDS, faulty_messages, parse_events
 
@@ -46,14 +46,10 @@ def update_distinct_events(warehouse: Warehouse, messages: DataFrame) -> DataFra
 
 
 def update_hourly_events(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Bring the hourly table up to date, rewriting only the months that got new events.
-
-    Trips may be uploaded at any later time, so there is no watermark. The state is one small row
-    per hour and event type, whatever the number of messages.
-    """
-    month = month_start(utc_date("hour_start"))
-    hours = KeyedTable(warehouse, tables.HOURLY_EVENTS, ["hour_start", "event_type"], month)
-    return hours.merge_available(gold.hourly_events(parse_events(messages)))
+    """Add new events to the hour in which they happened, however late a trip is uploaded; return the hours."""
+    arriving, month = gold.hourly_events(parse_events(messages)), month_start(utc_date("hour_start"))
+    hours = add_up_available(warehouse, tables.HOURLY_EVENTS, arriving, gold.add_up_hours, month)
+    return hours.drop("speed_sum", "speed_count")
 
 
 def _bronze_rows(messages: DataFrame) -> DataFrame:

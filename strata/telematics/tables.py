@@ -21,5 +21,8 @@ EVENT_SUMMARY = Table("gold_driving_event_summary", "Share and mean speed of eac
 HOURLY_EVENTS = Table(
     "gold_driving_hourly",
     "Event count and speeds per hour and event type, updated as messages arrive",
-    {"hour_start": "The UTC hour in which the event happened, not that in which it arrived"},
+    {
+        "hour_start": "The UTC hour in which the event happened, not that in which it arrived",
+        "speed_sum": "Kept with speed_count, so that later events can correct the mean",
+    },
 )

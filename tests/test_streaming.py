@@ -9,6 +9,7 @@ from strata.operators.rules import Rule
 from strata.storage.catalog import Table
 from strata.streaming.distinct import append_distinct
 from strata.streaming.sinks import is_applied
+from strata.streaming.totals import add_up_available
 from strata.streaming.upsert import KeyedTable
 from strata.streaming.validated import append_validated
 from tests.support import Feed, assert_rows, forget_last_commit, local_path
@@ -27,23 +28,47 @@ def any_batch_size(request, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", request.param)
 
 
-def test_an_upsert_keeps_the_newest_row_and_rewrites_only_touched_parts(warehouse, table, any_batch_size):
-    readings = KeyedTable(warehouse, READINGS, ["day", "key"], F.col("day"), ["stamp"])
+def test_an_upsert_keeps_the_newest_row_however_often_it_is_applied(warehouse, table, any_batch_size):
+    readings = KeyedTable(warehouse, READINGS, ["day", "key"], ["stamp"])
     readings.merge(table([(1, "a", 5), (2, "a", 5), (2, None, 5), (2, "idle", 5), (2, "a", 4)], COLUMNS))
-    untouched = warehouse.read(READINGS, ["1"]).inputFiles()
     changes = table([(2, "a", 3), (2, None, 6), (2, None, 6), (3, "a", 1)], COLUMNS)
     readings.merge(changes)
     readings.merge(changes)
     assert_rows(warehouse.read(READINGS), [(1, "a", 5), (2, "a", 5), (2, None, 6), (2, "idle", 5), (3, "a", 1)])
-    assert warehouse.read(READINGS, ["1"]).inputFiles() == untouched
+
+
+def test_a_grown_table_is_split_so_that_a_change_rewrites_little_of_it(spark, warehouse):
+    readings = KeyedTable(warehouse, READINGS, ["id"], ["stamp"], bucket_bytes=6000)
+    readings.merge(spark.range(5000).withColumn("stamp", F.lit(1)))
+    readings.merge(spark.range(1).withColumn("stamp", F.lit(2)))
+    files = set(warehouse.read(READINGS).inputFiles())
+    readings.merge(spark.range(1).withColumn("stamp", F.lit(3)))
+    rewritten = spark.read.parquet(*files - set(warehouse.read(READINGS).inputFiles()))
+    assert rewritten.count() < 5000 / 3
+    assert_rows(warehouse.read(READINGS).groupBy("stamp").count(), [(1, 4999), (3, 1)])
 
 
 def test_a_stream_without_rows_gives_an_empty_table(warehouse, feed):
-    readings = KeyedTable(warehouse, READINGS, ["day", "key"], F.col("day"))
+    readings = KeyedTable(warehouse, READINGS, ["day", "key"], ["stamp"])
     assert readings.merge_available(feed.stream()).count() == 0
     assert_rows(readings.merge_available(feed.deliver([(1, "a", 1)])), [(1, "a", 1)])
 
 
+def test_late_rows_are_added_once_and_only_their_period_is_rewritten(warehouse, restarted, feed):
+    def add_up(rows):
+        return rows.groupBy("day", "key").agg(F.sum("stamp").alias("stamp"))
+
+    def run(process, rows):
+        return add_up_available(process, READINGS, feed.deliver(rows), add_up, F.col("day"))
+
+    run(warehouse, [(1, None, 1), (1, None, 2), (2, "a", 4)])
+    untouched = warehouse.read(READINGS, ["2"]).inputFiles()
+    run(warehouse, [(1, None, 8), (3, "a", 16)])
+    forget_last_commit(warehouse, READINGS.name)
+    assert_rows(run(restarted, []), [(1, None, 11), (2, "a", 4), (3, "a", 16)])
+    assert restarted.read(READINGS, ["2"]).inputFiles() == untouched
+
+
 def test_repeats_are_removed_without_reading_other_parts(warehouse, restarted, feed, any_batch_size):
     append_distinct(warehouse, READINGS, feed.deliver([(1, "a", 1), (2, None, 1), (2, None, 1)]), F.col("day"))
     (other_part,) = local_path(warehouse.root).rglob("part=1/*.parquet")
