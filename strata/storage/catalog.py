@@ -11,6 +11,9 @@ from pyspark.sql.types import StructField, StructType
 
 from strata.functions.columns import quoted
 
+# A Hive metastore cannot filter on a partition column whose name starts with an underscore.
+_FOLDER = "strata_folder"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -55,15 +58,15 @@ class Namespace:
         columns = ", ".join(map(_typed, schema))
         files = self._qualified(f"{table.name}__{_fingerprint(root + columns)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, _folder string) USING parquet PARTITIONED BY (_folder) "
-            f"COMMENT 'All versions of one table; query its view instead' LOCATION {_text(root)}"
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, {_FOLDER} string) USING parquet "
+            f"PARTITIONED BY ({_FOLDER}) COMMENT 'All versions; query the view instead' LOCATION {_text(root)}"
         )
         locations = {_text(_fingerprint(folder)): _text(f"{root}/{folder}") for folder in folders}
         if locations:
-            partitions = " ".join(f"PARTITION (_folder = {key}) LOCATION {path}" for key, path in locations.items())
+            partitions = " ".join(f"PARTITION ({_FOLDER} = {key}) LOCATION {path}" for key, path in locations.items())
             self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
         documented = ", ".join(quoted(name) + _comment_on(table, name) for name in schema.names)
-        is_shown = f"_folder IN ({', '.join(locations)})" if locations else "false"
+        is_shown = f"{_FOLDER} IN ({', '.join(locations)})" if locations else "false"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._qualified(table.name)} ({documented}) COMMENT {_text(table.comment)} "
             f"AS SELECT {', '.join(map(quoted, schema.names))} FROM {files} WHERE {is_shown}"
