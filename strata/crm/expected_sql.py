@@ -82,6 +82,20 @@ SELECT stage,
     {count_where("amount IS NULL")} AS opportunities_missing_amount
 FROM ({SILVER_OPPORTUNITIES}) GROUP BY stage"""
 
+DEAL_STAGE_MOVES = f"""
+WITH entries AS (
+    SELECT *, {utc_time("system_modstamp")}::DATE AS day FROM crm_records
+    WHERE object_name = 'Opportunity' AND NOT is_deleted
+    WINDOW deal AS (PARTITION BY record_id ORDER BY system_modstamp, run_no)
+    QUALIFY row_number() OVER deal = 1 OR lag(stage_name) OVER deal IS DISTINCT FROM stage_name
+), moves AS (
+    SELECT lag(stage_name) OVER deal AS from_stage, stage_name AS to_stage, day - lag(day) OVER deal AS days
+    FROM entries WINDOW deal AS (PARTITION BY record_id ORDER BY system_modstamp, run_no)
+    QUALIFY row_number() OVER deal > 1
+)
+SELECT from_stage, to_stage, count(*) AS move_count, median(days)::DOUBLE AS median_days_in_stage
+FROM moves GROUP BY from_stage, to_stage"""
+
 _OUTCOMES = f"""count(*) AS closed_count, {count_where("is_won")} AS won_count,
     {percent_where("is_won")} AS win_rate_pct, sum(CASE WHEN is_won THEN amount ELSE 0 END) AS won_amount"""
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.crm.silver import LOST, WON
+from strata.crm.silver import LOST, NEWEST_BY, WON, is_live
+from strata.crm.tables import OPPORTUNITY
 from strata.functions.aggregates import percent_of_rows, rounded_mean, row_count, sum_where
 from strata.functions.codes import decode
-from strata.functions.dates import month_start, utc_date
+from strata.functions.dates import iso_timestamp, month_start, utc_date
 from strata.functions.numbers import round_half_away
 from strata.operators.distributions import summarize_histogram
 from strata.operators.rollups import Grain, at_each_grain
@@ -42,6 +43,27 @@ def funnel(opportunities: DataFrame) -> DataFrame:
     )
 
 
+def stage_moves(versions: DataFrame) -> DataFrame:
+    """How often deals went from one stage to another, and after how many days; from all record versions.
+
+    A deal counts as having entered a stage on the UTC day of its first live version in that stage.
+    """
+    deals = versions.where((F.col("object_name") == OPPORTUNITY) & is_live())
+    steps = deals.select("record_id", *NEWEST_BY, "stage_name").distinct()
+    oldest_first = Window.partitionBy("record_id").orderBy(*NEWEST_BY)
+    stage, day = F.struct("stage_name"), utc_date(iso_timestamp("system_modstamp"))
+    entries = steps.withColumn("is_entry", ~F.lag(stage).over(oldest_first).eqNullSafe(stage)).where("is_entry")
+    moves = entries.withColumn("day", day).select(
+        F.lag(stage).over(oldest_first).alias("left"),
+        F.col("stage_name").alias("to_stage"),
+        F.datediff("day", F.lag("day").over(oldest_first)).alias("days"),
+    )
+    lengths = moves.dropna(subset="left").groupBy(F.col("left.stage_name").alias("from_stage"), "to_stage", "days")
+    return summarize_histogram(lengths.count(), ["from_stage", "to_stage"], "days", "count").select(
+        "from_stage", "to_stage", F.col("row_count").alias("move_count"), F.col("median").alias("median_days_in_stage")
+    )
+
+
 def win_rate_by_lead_source(opportunities: DataFrame) -> DataFrame:
     """The outcome of closed deals per lead source."""
     return opportunities.where("is_closed").groupBy(_lead_source()).agg(*_outcomes())

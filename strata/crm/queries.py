@@ -51,6 +51,11 @@ def deal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_result(tables.FUNNEL, gold.funnel(_opportunities(spark, data_dir)))
 
 
+def deal_stage_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves of deals between stages, which show where the funnel stalls and where deals are lost."""
+    return gold.stage_moves(_versions(spark, data_dir))
+
+
 def win_rate_by_lead_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate and won amount per lead source, with the number of closed deals behind the rate."""
     return store_result(tables.WIN_RATE_BY_SOURCE, gold.win_rate_by_lead_source(_opportunities(spark, data_dir)))

@@ -94,6 +94,12 @@ SELECT * FROM (
     FROM ({SILVER_CLAIMS}) GROUP BY claim_type
 ) USING (claim_type)"""
 
+REPEATED_CLAIMS = f"""
+SELECT claim_type, claim_id, count(*) AS deliveries, min(claim_amount_reimbursed) AS lowest_amount,
+    max(claim_amount_reimbursed) AS highest_amount,
+    {rounded("sum(claim_amount_reimbursed) - highest_amount", 2)} AS counted_in_excess
+FROM ({SILVER_CLAIMS}) GROUP BY claim_type, claim_id HAVING count(claim_id) > 1"""
+
 TOP_STATES_BY_DIABETES = f"""
 SELECT (row_number() OVER (ORDER BY pct_diabetes DESC, ssa_state_code NULLS LAST))::INT AS state_rank,
     ssa_state_code, state_name, total_beneficiaries, pct_diabetes

@@ -69,6 +69,11 @@ def claim_type_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.claim_type_overview(gold.utilization(claims), gold.cost_trends(claims))
 
 
+def repeated_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims that were delivered more than once, and by how much they inflate the cost totals."""
+    return reports.repeated_claims(_claims(spark, data_dir))
+
+
 def top_states_by_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 states with the highest diabetes prevalence."""
     return reports.top_states(_prevalence(spark, data_dir), "diabetes")

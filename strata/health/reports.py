@@ -1,4 +1,4 @@
-"""Chart-ready results, computed from the gold tables."""
+"""Chart-ready results, computed from the silver and gold tables."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count
 from strata.functions.codes import decode
+from strata.functions.numbers import round_half_away
 from strata.health import tables
 from strata.health.gold import REPORTED_CONDITIONS
+from strata.health.providers import AMOUNT
 from strata.health.silver import INPATIENT
 from strata.operators.ranking import top_rows
 from strata.storage.warehouse import Warehouse
@@ -49,6 +51,20 @@ def claim_type_overview(utilization: DataFrame, cost_trends: DataFrame) -> DataF
     return volume.join(months, "claim_type", "left").fillna({"month_count": 0})
 
 
+def repeated_claims(claims: DataFrame) -> DataFrame:
+    """The claims that were delivered more than once. Silver keeps every delivery, so all enter the totals.
+
+    ``counted_in_excess`` is what the totals hold beyond the claim's highest amount.
+    """
+    deliveries = claims.where(F.col("claim_id").isNotNull()).groupBy("claim_type", "claim_id")
+    return deliveries.agg(
+        row_count().alias("deliveries"),
+        F.min(AMOUNT).alias("lowest_amount"),
+        F.max(AMOUNT).alias("highest_amount"),
+        round_half_away(F.sum(AMOUNT) - F.max(AMOUNT), 2).alias("counted_in_excess"),
+    ).where(F.col("deliveries") > 1)
+
+
 def top_states(prevalence: DataFrame, condition: str, count: int = 15) -> DataFrame:
     """The states in which one condition is most common, ranked from 1."""
     rate = f"pct_{condition}"

@@ -32,7 +32,7 @@ PROVIDER_FEATURES = Table(
     {
         "pct_patients_diabetes": "Fraction of the claims, not of the patients",
         "pct_patients_heart_failure": "Fraction of the claims, not of the patients",
-        "potential_fraud_label": "Training label; positives are rare, so judge by precision and recall",
+        "potential_fraud_label": "Training label; positives are rare, so go by precision and recall",
     },
 )
 STATE_LOOKUP = Table("ref_state_codes", "Names of the state codes in beneficiary files")

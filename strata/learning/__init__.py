@@ -1 +1 @@
-"""Models that are fitted on Spark, and the measures that judge them."""
+"""Models that are fitted on Spark, and measures of their quality."""

@@ -41,7 +41,8 @@ def lookup_join(
     sampled = facts if key_source is None else key_source
     slices = {} if sampled.isStreaming else hot_key_slices(sampled, keys)
     if not slices:
-        return _join(facts, lookup, keys, how, where)
+        # Without the hint, Spark might trust its estimate and broadcast after all.
+        return _join(facts, lookup.hint("merge"), keys, how, where)
 
     hot_keys = inline_table(facts.sparkSession, slices.items(), "_key_hash bigint, _slices int")
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

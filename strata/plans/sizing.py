@@ -6,9 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-# No broadcast row takes less memory than this, which bounds the rows that a measurement must read.
-_SMALLEST_ROW_BYTES = 16
+from strata.functions.columns import named
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+# The most that rows from files may take once unpacked, and an estimate too far below that to be worth checking.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_SURELY_SMALL_BYTES = 256 * 2**10
 
 # Below the first size a shuffle costs more than it saves. With the second, every core has a row group to read.
 _WORTH_SPREADING_BYTES = 2**20
@@ -30,12 +36,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Rows that do not come from files have no useful estimate and are measured instead.
+    Spark goes by the compressed size of files, which can hide millions of rows, so these are
+    also measured unpacked. Rows from elsewhere have no useful estimate and are only measured.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    return estimated_bytes(rows) <= limit or (not rows.inputFiles() and _measures_at_most(rows, limit))
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = estimated_bytes(rows)
+    if estimate <= threshold:
+        return estimate <= _SURELY_SMALL_BYTES or _measures_at_most(rows, max(threshold, MAX_BROADCAST_BYTES))
+    return threshold > 0 and not rows.inputFiles() and _measures_at_most(rows, threshold)
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str], size_bytes: int) -> DataFrame:
@@ -49,6 +57,9 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str], size_bytes: int) -> Da
 
 
 def _measures_at_most(rows: DataFrame, limit: int) -> bool:
-    enough_to_exceed = rows.limit(limit // _SMALLEST_ROW_BYTES + 1)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _SMALLEST_ROW_BYTES
-    return (enough_to_exceed.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    """Add up the sizes of the rows in memory, reading no more of them than it takes to exceed ``limit``."""
+    fixed_bytes = 8 * (len(rows.columns) + 1)
+    varying = [named(column.name) for column in rows.schema if not isinstance(column.dataType, _FIXED_WIDTH)]
+    row_bytes = sum((F.zeroifnull(F.octet_length(value.cast("string"))) for value in varying), F.lit(fixed_bytes))
+    sizes = rows.select(row_bytes.alias("bytes")).limit(limit // fixed_bytes + 1)
+    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit

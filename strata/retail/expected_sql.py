@@ -178,6 +178,14 @@ SELECT category, count(*) AS transaction_count, sum(quantity)::BIGINT AS units_s
     {rounded("fsum(revenue)", 2)} AS total_revenue, {rounded("favg(revenue)", 2)} AS avg_transaction_revenue
 FROM ({_PRICED}) GROUP BY category"""
 
+CATEGORY_RESTATEMENT = f"""
+SELECT sold.category, today.category AS current_category,
+    CASE WHEN today.product_id IS NULL THEN 'discontinued'
+        WHEN sold.category IS DISTINCT FROM today.category THEN 'reclassified' ELSE 'unchanged' END AS effect,
+    count(*) AS transaction_count, {rounded("fsum(revenue)", 2)} AS total_revenue
+FROM ({_PRICED}) sold LEFT JOIN ({PRODUCT_HISTORY}) today ON today.product_id = sold.product_id AND today.is_current
+GROUP BY 1, 2, 3"""
+
 REVENUE_BY_STORE = f"""
 SELECT store_name, region, count(*) AS transaction_count, {rounded("fsum(revenue)", 2)} AS total_revenue
 FROM ({_PRICED}) JOIN (SELECT DISTINCT store_id, store_name, region FROM ({BRONZE_STORES})) USING (store_id)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.aggregates import rounded_mean, rounded_sum, row_count
+from strata.operators.history import IS_CURRENT
+from strata.operators.point_in_time import current_only_join
+from strata.plans.reuse import materialize
 
 
 def by_category(priced: DataFrame) -> DataFrame:
@@ -36,3 +39,21 @@ def by_customer(priced: DataFrame, customers: DataFrame) -> DataFrame:
     )
     people = customers.select("customer_id", "city", "age").distinct()
     return people.join(spending, "customer_id", "left").fillna({"total_transactions": 0})
+
+
+def category_restatement(priced: DataFrame, history: DataFrame) -> DataFrame:
+    """Where a report by today's categories would put the revenue of each category at the time of sale.
+
+    The revenue of reclassified products would move, and that of discontinued ones would vanish.
+    """
+    sold = priced.groupBy("product_id", "category").agg(row_count().alias("sales"), F.sum("revenue").alias("revenue"))
+    today = history.select("product_id", F.col("category").alias("current_category"), IS_CURRENT)
+    effect = (
+        F.when(F.col(IS_CURRENT).isNull(), "discontinued")
+        .when(F.col("category").eqNullSafe(F.col("current_category")), "unchanged")
+        .otherwise("reclassified")
+    )
+    products = current_only_join(materialize(sold, "product_sales"), today, "product_id", "left")
+    return products.groupBy("category", "current_category", effect.alias("effect")).agg(
+        F.sum("sales").alias("transaction_count"), rounded_sum("revenue", 2).alias("total_revenue")
+    )

@@ -101,6 +101,12 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_result(tables.SALES_BY_CATEGORY, gold.by_category(_priced(spark, data_dir, "category")))
 
 
+def category_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that would move to another category, or vanish, in a report without product history."""
+    history = _history(spark, data_dir, "category", "unit_price")
+    return gold.category_restatement(pricing.with_revenue(_transactions(spark, data_dir), history, "category"), history)
+
+
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and revenue per store name and region."""
     stores = master_data.stores_from_lines(_lines(spark, data_dir))

@@ -59,7 +59,7 @@ def infer_fields(spark: SparkSession, paths: Sequence[str]) -> StructType:
     field from one of empty texts.
     """
     line = F.col("value")
-    record = F.when(F.ltrim(line).startswith("{"), F.try_parse_json(line))
+    record = F.when(line.startswith("{") | line.rlike(r"^\s+\{"), F.try_parse_json(line))
     description = spark.read.text(_literal(paths)).agg(F.schema_of_variant_agg(record)).first()[0]
     if description in ("VOID", "OBJECT<>"):
         return StructType()

@@ -35,6 +35,11 @@ SELECT date_trunc('hour', {utc_time("event_timestamp")}) AS hour_start, event_ty
     avg(speed_mph) AS avg_speed_mph, max(speed_mph) AS max_speed_mph
 FROM ({BRONZE_EVENTS}) WHERE hour_start IS NOT NULL GROUP BY hour_start, event_type"""
 
+UPLOAD_DELAYS = f"""
+SELECT floor(date_diff('second', {utc_time("event_timestamp")}, kafka_timestamp) / 3600)::BIGINT AS hours_late,
+    count(*) AS event_count, {rounded("100.0 * count(*) / sum(count(*)) OVER ()", 1)} AS pct_of_total
+FROM ({BRONZE_EVENTS}) GROUP BY hours_late"""
+
 PARTITION_AUDIT = """
 SELECT kafka_partition, count(*) AS row_count, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
     coalesce(sum(gap), 0)::BIGINT AS missing_offsets, coalesce(max(gap), 0) AS largest_gap,

@@ -47,6 +47,16 @@ def add_up_hours(hours: DataFrame) -> DataFrame:
     )
 
 
+def upload_delays(events: DataFrame) -> DataFrame:
+    """Events by the whole hours between their own time and their arrival; null without a readable time.
+
+    It tells for how long an hour's totals keep changing. A negative delay is a device's clock running fast.
+    """
+    seconds = F.unix_seconds("kafka_timestamp") - F.unix_seconds(iso_timestamp("event_timestamp"))
+    delays = events.groupBy(F.floor(seconds / 3600).alias("hours_late")).agg(row_count().alias("event_count"))
+    return with_share_of_total(delays, "event_count", "pct_of_total")
+
+
 def partition_audit(messages: DataFrame) -> DataFrame:
     """Messages, offset range and gaps per broker partition. Uneven counts show skew, gaps lost data."""
     return sequence_gaps(messages, "kafka_partition", "kafka_offset", "kafka_timestamp").withColumnsRenamed(

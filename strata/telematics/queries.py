@@ -56,6 +56,11 @@ def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.partition_audit(read_dataset(spark, data_dir, _MESSAGES))
 
 
+def upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after they happened events reach the broker."""
+    return gold.upload_delays(_events(spark, data_dir))
+
+
 def behavior_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event count and mean speed per vehicle and event type."""
     return store_result(tables.BEHAVIOR_BY_VEHICLE, gold.behavior_by_vehicle(_events(spark, data_dir)))

@@ -42,6 +42,7 @@ def source(table):
     (queries.version_audit, expected.VERSION_AUDIT),
     (queries.load_recap, expected.LOAD_RECAP),
     (queries.deal_funnel, expected.DEAL_FUNNEL),
+    (queries.deal_stage_moves, expected.DEAL_STAGE_MOVES),
     (queries.win_rate_by_lead_source, expected.WIN_RATE_BY_LEAD_SOURCE),
     (queries.rep_performance, expected.REP_PERFORMANCE),
     (queries.deal_velocity, expected.DEAL_VELOCITY),

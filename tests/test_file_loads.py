@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import date
 
 import pytest
@@ -14,8 +15,9 @@ from strata.sources.landing import INGESTED_AT, list_files, rows_per_file
 from strata.sources.type_inference import infer_feed_types
 from strata.storage.catalog import Table
 from strata.streaming.ingest import LOAD_COLUMNS, SOURCE_OBJECT, ingest_csv, ingest_json_objects
+from strata.streaming.sinks import append_each_batch, stream_table
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import assert_rows, forget_last_commit, write_text
+from tests.support import assert_rows, forget_last_commit, local_path, write_text
 
 PEOPLE = Table("people", "People as delivered")
 FEED = CsvFeed("in", "id string, born date, height int", "People*.csv")
@@ -64,6 +66,14 @@ def test_each_matching_file_is_loaded_once(spark, warehouse, restarted, landing)
     assert spark.table(warehouse.qualified_name(PEOPLE)).dropna(subset=INGESTED_AT).count() == 4
 
 
+def test_files_that_a_lost_task_left_behind_are_never_read(spark, warehouse, landing):
+    write_text(landing / "in" / "People.csv", "id\n007\n")
+    (written,) = map(local_path, ingest_csv(warehouse, PEOPLE, FEED, str(landing)).inputFiles())
+    shutil.copy(written, written.with_name("part-of-a-lost-task.parquet"))
+    copy = append_each_batch(warehouse, Table("copy", "A copy"), stream_table(warehouse, PEOPLE), lambda batch: batch)
+    assert warehouse.read(PEOPLE).count() == spark.table(warehouse.qualified_name(PEOPLE)).count() == copy.count() == 1
+
+
 def test_an_untyped_load_keeps_text_and_refuses_another_header(warehouse, landing):
     write_text(landing / "in" / "1.csv", "id,height\n007,1.80\n")
     people = ingest_csv(warehouse, PEOPLE, CsvFeed("in"), str(landing))

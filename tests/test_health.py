@@ -30,6 +30,7 @@ from tests.support import (
     (queries.claims_cost_trends_stream, expected.CLAIMS_COST_TRENDS),
     (queries.provider_fraud_summary, expected.PROVIDER_FRAUD_SUMMARY),
     (queries.claim_type_overview, expected.CLAIM_TYPE_OVERVIEW),
+    (queries.repeated_claims, expected.REPEATED_CLAIMS),
     (queries.top_states_by_diabetes, expected.TOP_STATES_BY_DIABETES),
     (queries.top_state_conditions, expected.TOP_STATE_CONDITIONS),
     (queries.provider_ranking_precision_recall, expected.PROVIDER_RANKING_PRECISION_RECALL),

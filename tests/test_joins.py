@@ -57,6 +57,15 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(lookup, set_conf):
     assert fits_broadcast(lookup.where("key < 3"))
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path):
+    padded = spark.range(300_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 500).alias("text"))
+    padded.write.parquet(str(tmp_path / "lookup"))
+    lookup = spark.read.parquet(str(tmp_path / "lookup"))
+    evenly_spread = spark.range(3_000_000).toDF("key")
+    assert "Broadcast" in plan(evenly_spread.join(lookup, "key", "left"))
+    assert "Broadcast" not in plan(lookup_join(evenly_spread, lookup, ["key"]))
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(facts, lookup, ["key"], "full")

@@ -26,6 +26,7 @@ from tests.support import Feed, assert_matches_sql, forget_last_commit, raw_rows
     (queries.price_history_impact, expected.PRICE_HISTORY_IMPACT),
     (queries.price_impact_long, expected.PRICE_IMPACT_LONG),
     (queries.revenue_by_category, expected.REVENUE_BY_CATEGORY),
+    (queries.category_restatement, expected.CATEGORY_RESTATEMENT),
     (queries.revenue_by_store, expected.REVENUE_BY_STORE),
     (queries.customer_spend_summary, expected.CUSTOMER_SPEND_SUMMARY),
     (queries.top_customers, expected.TOP_CUSTOMERS),

@@ -40,6 +40,7 @@ def topic(spark, landing, data_dir):
     (queries.dedup_stream, expected.DISTINCT_EVENTS),
     (queries.hourly_stream, expected.HOURLY_EVENTS),
     (queries.partition_audit, expected.PARTITION_AUDIT),
+    (queries.upload_delays, expected.UPLOAD_DELAYS),
     (queries.behavior_by_vehicle, expected.BEHAVIOR_BY_VEHICLE),
     (queries.event_summary, expected.EVENT_SUMMARY),
 )
