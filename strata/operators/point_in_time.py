@@ -1,22 +1,40 @@
-"""Joining facts to a Type 2 dimension as of their own day.
-
-These are joins on the key with the day as a further condition, so a fact meets only the versions
-of its own entity.
-"""
+"""Joining facts to a Type 2 dimension as of their own day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.aggregates import row_count
 from strata.operators.history import END, IS_CURRENT, START
 from strata.operators.joins import lookup_join
 
+# About how many versions one fact is compared with at most. A period of as many days holds no more.
+MAX_COMPARISONS = 32
+
+
+def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+    """Give each fact the version of its key that was valid on its ``day``; facts without one drop out.
+
+    A join on the key compares a fact with every version of its entity. Entities with many
+    versions, such as a product repriced daily, are therefore joined on key and period.
+    """
+    is_valid = (F.col(day) >= F.col(START)) & _is_before(F.col(day), F.col(END))
+    counted = history.withColumn("_is_volatile", row_count().over(Window.partitionBy(key)) > MAX_COMPARISONS)
+    volatile, steady = counted.where("_is_volatile"), counted.where("NOT _is_volatile")
+    first_change, last_change = volatile.agg(F.min(END), F.max(START)).first()
+    if first_change is None:
+        return lookup_join(facts, history, [key], "inner", is_valid)
 
-def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, day: str, how: str = "inner") -> DataFrame:
-    """Give each fact the version of its key that was valid on its ``day``."""
-    is_valid = (F.col(day) >= F.col(START)) & (F.col(END).isNull() | (F.col(day) < F.col(END)))
-    return lookup_join(facts, history, [key], how, is_valid)
+    def period(of_day: Column) -> Column:
+        # All time before the first change is one period, and so is all time after the last.
+        clamped = F.least(F.greatest(of_day, F.lit(first_change)), F.lit(last_change))
+        return F.floor(F.unix_date(clamped) / MAX_COMPARISONS)
+
+    covered = F.sequence(period(F.col(START)), period(F.coalesce(END, F.lit(last_change))))
+    dated, pieces = facts.withColumn("_period", period(F.col(day))), volatile.withColumn("_period", F.explode(covered))
+    by_period = lookup_join(dated, pieces, [key, "_period"], "inner", is_valid).drop("_period")
+    return lookup_join(facts, steady, [key], "inner", is_valid).unionByName(by_period).drop("_is_volatile")
 
 
 def current_only_join(facts: DataFrame, history: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -28,24 +46,27 @@ def uncovered_facts(facts: DataFrame, history: DataFrame, key: str, day: str, un
     """The facts for which ``point_in_time_join`` finds no version, each with a ``reason``.
 
     The reason is ``no_date``, the text ``unknown_key``, ``before_first_version`` or ``not_listed``.
+    Only an entity's first version and those followed by a gap take part in the join.
     """
-    in_order = Window.partitionBy(key).orderBy(START, F.asc_nulls_last(END))
-    spans = history.select(
-        key,
-        START,
-        END,
-        F.lead(START).over(in_order).alias("_next_start"),
-        F.lag(START).over(in_order).isNull().alias("_is_first"),
-    )
-    # Stretched like this, the versions of a key cover every day exactly once.
-    is_nearest = (F.col("_is_first") | (F.col(day) >= F.col(START))) & (
-        F.col("_next_start").isNull() | (F.col(day) < F.col("_next_start"))
+    fact_day, in_order = F.col(day), Window.partitionBy(key).orderBy(START, F.asc_nulls_last(END))
+    edges = (
+        history.select(key, START, END)
+        .withColumns({"_is_first": F.lag(START).over(in_order).isNull(), "_resumes": F.lead(START).over(in_order)})
+        .where(F.col("_is_first") | ~F.col(END).eqNullSafe(F.col("_resumes")))
+        .withColumn("_next_edge", F.lead(START).over(in_order))
     )
+    # Stretched like this, the edges of a key cover every day exactly once.
+    is_nearest = (F.col("_is_first") | (fact_day >= F.col(START))) & _is_before(fact_day, F.col("_next_edge"))
     reason = (
-        F.when(F.col(day).isNull(), "no_date")
+        F.when(fact_day.isNull(), "no_date")
         .when(F.col(START).isNull(), unknown_key)
-        .when(F.col(day) < F.col(START), "before_first_version")
-        .when(F.col(day) >= F.col(END), "not_listed")
+        .when(fact_day < F.col(START), "before_first_version")
+        .when((fact_day >= F.col(END)) & _is_before(fact_day, F.col("_resumes")), "not_listed")
     )
-    judged = lookup_join(facts, spans, [key], "left", is_nearest).select(*facts.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    explained = lookup_join(facts, edges, [key], "left", is_nearest).select(*facts.columns, reason.alias("reason"))
+    return explained.where(F.col("reason").isNotNull())
+
+
+def _is_before(day: Column, end: Column) -> Column:
+    """Whether ``day`` comes before an end that is null if there is none."""
+    return end.isNull() | (day < end)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -13,7 +14,7 @@ from strata.operators.history_checks import audit_history, merge_metrics
 from strata.operators.point_in_time import current_only_join, point_in_time_join, uncovered_facts
 from strata.storage.catalog import Table
 from strata.storage.dimension import HistoryError, StoredDimension
-from tests.support import assert_rows
+from tests.support import assert_rows, plan
 
 ITEMS = Dimension("item", "item_sk", ("name", "color", "price"), ("color", "price"), "day", "line")
 LINES = "line int, day date, item string, name string, color string, price int"
@@ -145,3 +146,27 @@ def test_every_fact_is_either_joined_as_of_its_day_or_explained(table):
         [("a", JAN, "before_first_version"), ("a", APR, "not_listed"), ("a", None, "no_date"), (None, FEB, "unknown")],
     )
     assert_rows(current_only_join(facts, history, "item").select("price"), [(3,)] * 6)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10mb", "-1"])
+def test_an_entity_that_changes_almost_daily_is_joined_like_any_other(table, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    generator = random.Random(6)
+    changes = sorted(JAN + timedelta(days) for days in generator.sample(range(300), 200))
+    spans = [span for span in pairwise(changes) if generator.random() < 0.9]
+    spans = [(BEGINNING, changes[0]), *spans, (changes[-1], None)]
+    versions = [("busy", price, start, end, end is None) for price, (start, end) in enumerate(spans)]
+    versions += [("steady", 1, FEB, MAR, False), ("steady", 2, MAR, None, True)]
+    sales = [(item, JAN + timedelta(days)) for item in ("busy", "steady") for days in [-9999, *range(-70, 400), 9999]]
+    priced = {
+        (item, sold): price
+        for item, sold in sales
+        for owner, price, start, end, _ in versions
+        if item == owner and start <= sold < (end or date.max)
+    }
+
+    facts, history = table(sales, "item string, sold date"), table(versions, VERSIONS)
+    joined = point_in_time_join(facts, history, "item", "sold")
+    assert "_period" in plan(joined)
+    assert_rows(joined.select("item", "sold", "price"), [(*sale, price) for sale, price in priced.items()])
+    assert_rows(uncovered_facts(facts, history, "item", "sold", "unknown").drop("reason"), set(sales) - set(priced))
