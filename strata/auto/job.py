@@ -31,15 +31,16 @@ _COUNT_COLUMNS = {
 }
 
 
-def run_job(warehouse: Warehouse, landing: str, messages: DataFrame, vehicle_table: DataFrame) -> None:
+def run_job(warehouse: Warehouse, landing: str, messages: DataFrame | None, vehicle_table: DataFrame) -> None:
     """Append unseen claim files and messages to bronze, then replace silver and gold.
 
-    ``messages`` is a stream of broker messages and ``vehicle_table`` the external vehicle table.
+    ``messages`` is a stream of broker messages, or None while the live feed keeps the bronze events
+    current. ``vehicle_table`` is the external vehicle table.
     """
     raw_claims, raw_events = run_together(
         warehouse.spark,
         lambda: ingest_csv(warehouse, tables.BRONZE_CLAIMS, tables.CLAIM_FEED, landing),
-        lambda: ingest_events(warehouse, messages),
+        lambda: warehouse.read(event_tables.BRONZE_EVENTS) if messages is None else ingest_events(warehouse, messages),
     )
     cleaned, events = warehouse.replace_all(
         {

@@ -22,13 +22,14 @@ from strata.crm import job as crm
 from strata.health import fraud as provider_fraud
 from strata.health import job as health
 from strata.retail import job as retail
+from strata.retail.products import export_current_products, product_history
 from strata.session import build_session
 from strata.sources.database import DatabaseTable
 from strata.sources.datasets import stream_parquet
 from strata.sources.landing import list_files
 from strata.sources.messages import KafkaTopic
 from strata.storage.warehouse import Warehouse
-from strata.telematics.streams import start_live_feed
+from strata.telematics import streams as telematics
 from strata.underwriting import job as underwriting
 
 DOMAINS = ("health", "underwriting", "auto", "retail", "crm")
@@ -37,11 +38,14 @@ _OPTIONS = {
     "domain": {"choices": DOMAINS},
     "name": {"help": "such as retail.top_customers; the command 'queries' lists them"},
     "--warehouse": {"required": True, "help": "the folder that holds the tables, one subfolder per domain"},
+    "--namespace": {"help": "the catalog database for the tables (default: the domain); one per warehouse"},
+    "--outbox": {"required": True, "help": "the folder that receives the export"},
+    "--versions": {"required": True, "help": "a Parquet folder in which record versions arrive"},
     "--landing": {"required": True, "help": "the folder in which files arrive"},
     "--data": {"required": True, "help": "a folder of raw tables, each named <table>.parquet"},
     "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are measured (default: today)"},
     "--score-from": {"type": date.fromisoformat, "required": True, "help": "score from this day, learn before it"},
-    "--messages": {"required": True, "help": "a Kafka topic with --brokers, else a Parquet copy of one"},
+    "--messages": {"help": "a Kafka topic with --brokers, else a Parquet copy of one"},
     "--brokers": {"help": "Kafka bootstrap servers; logs in with STRATA_KAFKA_USER and STRATA_KAFKA_PASSWORD"},
     "--interval": {"default": "30 seconds", "help": "the time between batches (default: %(default)s)"},
     "--vehicles": {"required": True, "help": "a database table with --jdbc-url, else a Parquet path"},
@@ -73,19 +77,24 @@ def _parser() -> ArgumentParser:
         for option in options:
             own.add_argument(option, **_OPTIONS[option])
 
-    files = ["--warehouse", "--landing"]
+    stored = ["--warehouse", "--namespace"]
     broker = ["--messages", "--brokers"]
     database = ["--jdbc-url", "--split-column"]
-    command("health", _health, *files, "--as-of")
-    command("health-scores", _health_scores, "--warehouse")
-    command("underwriting", _underwriting, *files)
-    command("auto", _auto, *files, *broker, "--vehicles", *database)
-    command("auto-scores", _auto_scores, "--warehouse", "--score-from")
-    command("telematics-feed", _telematics_feed, "--warehouse", *broker, "--interval")
-    command("retail", _retail, *files, "--as-of")
-    command("retail-backfill", _retail_backfill, *files)
-    command("crm", _crm, *files, "--source", *database, "--run-id", "--full-refresh")
-    command("report", _report, "domain", "--warehouse", "--rows")
+    command("health", _health, *stored, "--landing", "--as-of")
+    command("health-costs", _health_costs, *stored, "--landing")
+    command("health-scores", _health_scores, *stored)
+    command("underwriting", _underwriting, *stored, "--landing")
+    command("auto", _auto, *stored, "--landing", *broker, "--vehicles", *database)
+    command("auto-scores", _auto_scores, *stored, "--score-from")
+    command("telematics", _telematics, *stored, *broker)
+    command("telematics-feed", _telematics_feed, *stored, *broker, "--interval")
+    command("retail", _retail, *stored, "--landing", "--as-of")
+    command("retail-sales", _retail_sales, *stored, "--landing")
+    command("retail-export", _retail_export, *stored, "--outbox")
+    command("retail-backfill", _retail_backfill, *stored, "--landing")
+    command("crm", _crm, *stored, "--landing", "--source", *database, "--run-id", "--full-refresh")
+    command("crm-current", _crm_current, *stored, "--versions")
+    command("report", _report, "domain", *stored, "--rows")
     command("files", _files, "--landing", "--rows")
     command("query", _query, "name", "--data", "--output", "--rows")
     command("queries", _queries)
@@ -99,6 +108,11 @@ def _health(options: Namespace) -> None:
     health.reconcile(warehouse).show(truncate=False)
 
 
+def _health_costs(options: Namespace) -> None:
+    """Add new claims to the running monthly costs."""
+    health.run_cost_update(_warehouse(options, "health"), options.landing)
+
+
 def _health_scores(options: Namespace) -> None:
     """Score every provider for fraud, from the stored feature table."""
     provider_fraud.refresh_fraud_scores(_warehouse(options, "health")).show()
@@ -112,10 +126,10 @@ def _underwriting(options: Namespace) -> None:
 
 
 def _auto(options: Namespace) -> None:
-    """Load new claim files and messages and rebuild silver and gold."""
+    """Load new claim files and messages and rebuild silver and gold. Omit --messages while the feed runs."""
     warehouse = _warehouse(options, "auto")
-    vehicles = _table(warehouse.spark, options.vehicles, options)
-    auto.run_job(warehouse, options.landing, _messages(warehouse.spark, options), vehicles)
+    messages = _messages(warehouse.spark, options) if options.messages else None
+    auto.run_job(warehouse, options.landing, messages, _table(warehouse.spark, options.vehicles, options))
     auto.reconcile(warehouse).show(truncate=False)
 
 
@@ -125,10 +139,17 @@ def _auto_scores(options: Namespace) -> None:
     claim_fraud.refresh_fraud_scores(warehouse, warehouse.read(SILVER_CLAIMS), options.score_from).show()
 
 
+def _telematics(options: Namespace) -> None:
+    """Bring the quarantine, the distinct events and the hourly totals up to date."""
+    warehouse = _warehouse(options, "auto")
+    for update in (telematics.quarantine_faulty, telematics.update_distinct_events, telematics.update_hourly_events):
+        update(warehouse, _messages(warehouse.spark, options))
+
+
 def _telematics_feed(options: Namespace) -> None:
-    """Keep a bronze event table current until the process is stopped."""
-    warehouse = _warehouse(options, "telematics")
-    start_live_feed(warehouse, _messages(warehouse.spark, options), options.interval).awaitTermination()
+    """Keep the bronze event table current until the process is stopped."""
+    warehouse = _warehouse(options, "auto")
+    telematics.start_live_feed(warehouse, _messages(warehouse.spark, options), options.interval).awaitTermination()
 
 
 def _retail(options: Namespace) -> None:
@@ -138,6 +159,17 @@ def _retail(options: Namespace) -> None:
     retail.reconcile(warehouse).show(truncate=False)
 
 
+def _retail_sales(options: Namespace) -> None:
+    """Price new sales against the stored product history."""
+    retail.run_sales_update(_warehouse(options, "retail"), options.landing)
+
+
+def _retail_export(options: Namespace) -> None:
+    """Export the current products as CSV."""
+    warehouse = _warehouse(options, "retail")
+    export_current_products(warehouse, product_history(warehouse).current(), options.outbox)
+
+
 def _retail_backfill(options: Namespace) -> None:
     """Start product history over from the initial load. Never schedule this."""
     retail.backfill_history(_warehouse(options, "retail"), options.landing)
@@ -151,6 +183,12 @@ def _crm(options: Namespace) -> None:
     crm.reconcile(warehouse).show(truncate=False)
 
 
+def _crm_current(options: Namespace) -> None:
+    """Merge arriving record versions into the current-state table."""
+    warehouse = _warehouse(options, "crm")
+    crm.update_current_records(warehouse, stream_parquet(warehouse.spark, options.versions))
+
+
 def _report(options: Namespace) -> None:
     """Print the data of a domain's dashboard."""
     reports = importlib.import_module(f"strata.{options.domain}.reports")
@@ -194,10 +232,13 @@ def _all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _warehouse(options: Namespace, domain: str) -> Warehouse:
-    return Warehouse(build_session(), f"{options.warehouse}/{domain}", domain, f"The {domain} tables")
+    namespace = options.namespace or domain
+    return Warehouse(build_session(), f"{options.warehouse}/{domain}", namespace, f"The {domain} tables")
 
 
 def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
+    if not options.messages:
+        raise SystemExit("this command needs --messages")
     if not options.brokers:
         return stream_parquet(spark, options.messages)
     user, password = os.environ.get("STRATA_KAFKA_USER"), os.environ.get("STRATA_KAFKA_PASSWORD", "")

@@ -12,6 +12,7 @@ from strata.health.states import state_lookup
 from strata.operators.integrity import control_totals
 from strata.storage.warehouse import Warehouse
 from strata.streaming.ingest import ingest_csv, ingest_csv_feeds
+from strata.streaming.sinks import stream_table
 from strata.streaming.totals import add_up_available
 
 # Each table of the job with its column for the reimbursed amount, if it has one.
@@ -66,6 +67,13 @@ def ingest_beneficiaries_as_text(warehouse: Warehouse, landing: str) -> DataFram
     return ingest_csv(warehouse, tables.BRONZE_BENEFICIARY_TEXT, tables.UNTYPED_BENEFICIARY_FEED, landing)
 
 
+def run_cost_update(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Load unseen claim files and add only the new claims to the running costs; for use between daily runs."""
+    claims = (tables.BRONZE_INPATIENT, tables.BRONZE_OUTPATIENT)
+    ingest_csv_feeds(warehouse, {table: tables.FEEDS[table] for table in claims}, landing)
+    return update_cost_trends(warehouse, *(stream_table(warehouse, table) for table in claims))
+
+
 def update_cost_trends(warehouse: Warehouse, inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
     """Add two streams' new claims to the running monthly costs, however late they are; return the costs."""
     arriving = gold.monthly_costs(silver.unite_claims(inpatient, outpatient))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.conform import union_all
 from strata.plans.concurrency import map_together
-from strata.session import new_work_folder
+from strata.storage.files import Files
 
 UNINFORMED_SCORE = 0.5
 
@@ -72,9 +72,9 @@ class Classifier:
         A fresh model's training summary holds the session, and a session that has observed
         metrics cannot be sent to executors. A loaded model has no summary.
         """
-        folder = new_work_folder(examples.sparkSession, "model")
-        LogisticRegression(regParam=self.penalty, tol=1e-4).fit(examples).save(folder)
-        return LogisticRegressionModel.load(folder)
+        with Files.temporary_folder(examples.sparkSession, "model") as folder:
+            LogisticRegression(regParam=self.penalty, tol=1e-4).fit(examples).save(f"{folder}/model")
+            return LogisticRegressionModel.load(f"{folder}/model")
 
     def _inputs(self) -> dict[str, Column]:
         inputs = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.categories}

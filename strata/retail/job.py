@@ -13,7 +13,7 @@ from strata.retail.products import product_history
 from strata.storage.files import Files
 from strata.storage.warehouse import Warehouse
 from strata.streaming.ingest import ingest_csv, ingest_csv_feeds
-from strata.streaming.sinks import append_each_batch
+from strata.streaming.sinks import append_each_batch, stream_table
 
 # The tables that are reconciled, each with its column for all revenue, if it has one.
 _REVENUE_COLUMNS = {
@@ -54,6 +54,12 @@ def backfill_history(warehouse: Warehouse, landing: str) -> None:
     product_history(warehouse).backfill(initial_load)
 
 
+def run_sales_update(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Load unseen sales files and price only the new sales; for use between daily runs."""
+    ingest_csv(warehouse, tables.BRONZE_TRANSACTIONS, tables.FEEDS[tables.BRONZE_TRANSACTIONS], landing)
+    return price_arriving_sales(warehouse, stream_table(warehouse, tables.BRONZE_TRANSACTIONS))
+
+
 def price_arriving_sales(warehouse: Warehouse, raw_transactions: DataFrame) -> DataFrame:
     """Append a stream's new sales, priced as of their own day, and return the table.
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from strata.session import new_work_folder
+
 
 class Files:
     """The Hadoop file system that holds ``root``: local disk, HDFS or an object store."""
@@ -16,6 +20,17 @@ class Files:
         self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root = self._system.makeQualified(location).toString()
 
+    @classmethod
+    @contextmanager
+    def temporary_folder(cls, spark: SparkSession, label: str) -> Iterator[str]:
+        """Make a new folder that all executors can reach, and remove that folder after the block."""
+        files = cls(spark, new_work_folder(spark, label))
+        files.make_folder(files.root)
+        try:
+            yield files.root
+        finally:
+            files._system.delete(files._path(files.root), True)
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -3,7 +3,7 @@
 Spark's own overwrite deletes a table before it writes the new rows, and refuses when the table
 is also an input. So Spark writes to a new folder, and only then do a small pointer file and the
 catalog name that folder as part of the table. A job that stops earlier has changed nothing. No
-file is ever deleted, and a table has one writer at a time.
+file of a table is ever deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations

@@ -29,7 +29,9 @@ def append_continuously(warehouse: Warehouse, table: Table, rows: DataFrame, int
 
 def stream_table(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows of a table that one of the two functions above fills, as a stream of their own."""
-    return warehouse.spark.readStream.options(**FILE_STREAM).table(warehouse.qualified_name(table))
+    schema = warehouse.read(table).schema
+    reader = warehouse.spark.readStream.schema(schema).options(**FILE_STREAM)
+    return reader.parquet(warehouse.growing_folder(table, schema))
 
 
 def append_each_batch(

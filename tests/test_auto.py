@@ -56,6 +56,7 @@ def test_job_accounts_for_every_claim_and_message_also_when_repeated(spark, ware
     job.run_job(warehouse, str(landing), *sources)
     totals = job.reconcile(warehouse).collect()
     job.run_job(restarted, str(landing), *sources)
+    job.run_job(restarted, str(landing), None, sources[1])
 
     assert_rows(job.reconcile(restarted), totals)
     assert {row.rows_covered for row in totals if "enriched" not in row.table_name} == {len(claims), len(messages)}

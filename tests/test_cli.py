@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from strata.cli import main
+from strata.health.expected_sql import CLAIMS_COST_TRENDS
+from strata.telematics.expected_sql import DISTINCT_EVENTS
 from strata.underwriting.expected_sql import LOSS_RATIO_BY_ENTITY
-from tests.support import assert_matches_sql, raw_rows, write_csv
+from tests.support import assert_matches_sql, raw_rows, write_csv, write_text
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command on the test's own warehouse and returns the namespace of its tables."""
+    namespace = f"test_{uuid.uuid4().hex}"
+
+    def command(*arguments):
+        main([*map(str, arguments), "--warehouse", str(tmp_path / "warehouse"), "--namespace", namespace])
+        return namespace
+
+    return command
 
 
 def test_a_job_is_run_and_then_reported(spark, tmp_path, landing, data_dir, capsys):
@@ -29,3 +45,30 @@ def test_queries_are_listed_with_their_purpose_and_others_are_refused(capsys):
     assert "retail.top_customers: The 20 customers who spent the most." in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no query"):
         main(["query", "retail.read_dataset", "--data", "anywhere"])
+
+
+def test_running_costs_follow_the_claim_files(spark, run, landing, data_dir):
+    for name in ("inpatient_claims", "outpatient_claims"):
+        write_csv(landing / name / "all.csv", raw_rows(data_dir, name))
+    namespace = run("health-costs", "--landing", landing)
+    costs = spark.table(f"{namespace}.gold_claims_cost_trends_running")
+    assert_matches_sql(costs.drop("amount_count"), data_dir, CLAIMS_COST_TRENDS)
+
+
+def test_sales_are_priced_and_products_exported_after_a_backfill(spark, run, landing, tmp_path):
+    write_text(landing / "products" / "first.csv", "header\n1,2025-01-01,p1,Kettle,Home,Kitchen,20.0,8.0\n")
+    write_text(landing / "transactions" / "sales.csv", "header\nt1,2024-06-01,c1,p1,s1,2,0.25,Card\n")
+    run("retail-backfill", "--landing", landing)
+    run("retail-export", "--outbox", tmp_path / "outbox")
+    namespace = run("retail-sales", "--landing", landing)
+    assert spark.table(f"{namespace}.silver_transactions_priced").first().revenue == 30.0
+    (export,) = (tmp_path / "outbox" / "product_export").glob("*.csv")
+    assert export.read_text().splitlines()[1] == "p1,Kettle,Home,Kitchen,20.0,8.0"
+
+
+def test_message_tables_and_current_records_are_filled_from_parquet(spark, run, data_dir):
+    run("telematics", "--messages", f"{data_dir}/telematics_messages.parquet")
+    namespace = run("crm-current", "--versions", f"{data_dir}/crm_records.parquet")
+    for name in ("quarantine_telematics_messages", "gold_driving_hourly", "silver_current_records"):
+        assert not spark.table(f"{namespace}.{name}").isEmpty()
+    assert_matches_sql(spark.table(f"{namespace}.silver_telematics_distinct_events"), data_dir, DISTINCT_EVENTS)
