@@ -24,9 +24,17 @@ def sum_where(condition: Column, value: ColumnOrName) -> Column:
     return F.sum(F.when(condition, as_column(value)).otherwise(0))
 
 
-def rounded_sum(value: ColumnOrName, places: int) -> Column:
-    """The sum of the non-null values, rounded half away from zero."""
-    return round_half_away(F.sum(value), places)
+def money_sum(amount: ColumnOrName) -> Column:
+    """The sum of the non-null amounts, whatever the order of addition.
+
+    Amounts are added as whole millionths, which doubles hold exactly up to a total of nine billion.
+    """
+    return F.sum(F.rint(as_column(amount) * 1e6)) / 1e6
+
+
+def rounded_money_sum(amount: ColumnOrName) -> Column:
+    """``money_sum`` rounded half away from zero to two decimals."""
+    return F.round(money_sum(amount), 2)
 
 
 def rounded_mean(value: ColumnOrName, places: int) -> Column:

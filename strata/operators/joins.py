@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.sizing import fits_broadcast, shuffle_partitions
+from strata.plans.sizing import MAX_BROADCAST_BYTES, fits_broadcast, measures_at_most, shuffle_partitions
 from strata.sources.inline import inline_table
 
 # Hot keys are looked for in a sample. It only decides where rows are joined, never whether.
 _SAMPLE_FRACTION = 0.01
-_SLICES_PER_PARTITION = 4
+
+# A key is hot if it alone would fill more than this share of an average shuffle partition.
+_HOT_SHARE = 0.25
 
 
 def lookup_join(
@@ -27,50 +28,43 @@ def lookup_join(
     """Join on equal, non-null ``keys`` and the optional condition ``where``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
-    broadcast limit is broadcast, and the facts are not shuffled. Beyond the limit both sides are
-    shuffled, with the facts of each hot key spread over several tasks. A stream cannot be sampled
-    in advance, so join its batches one by one.
+    broadcast limit is broadcast, and the facts are not shuffled. Of a larger one, only the rows of
+    the facts' hot keys are broadcast: those facts stay in the tasks that read them, and the others
+    are shuffled evenly. If even these rows are too many, Spark's adaptive skew join takes over.
 
     Finding the hot keys reads the facts once more. If they are costly to compute, pass the stored
-    rows that they come from as ``key_source``.
+    rows that they come from as ``key_source``. A stream cannot be sampled, so join its batches.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
-    sampled = facts if key_source is None else key_source
-    slices = {} if sampled.isStreaming else hot_key_slices(sampled, keys)
-    if not slices:
-        # Without the hint, Spark might trust its estimate and broadcast after all.
-        return _join(facts, lookup.hint("merge"), keys, how, where)
 
-    hot_keys = inline_table(facts.sparkSession, slices.items(), "_key_hash bigint, _slices int")
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    slice_count = F.coalesce("_slices", F.lit(1))
-
-    def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return marked.select(*rows.columns, slice_no.alias("_slice"))
+    # Without the hint, Spark might trust its estimate and broadcast after all.
+    shuffled_lookup = lookup.hint("merge")
+    sampled = facts if key_source is None else key_source
+    hashes = [] if sampled.isStreaming else hot_key_hashes(sampled, keys)
+    hot_keys = F.broadcast(inline_table(facts.sparkSession, zip(hashes), "_key_hash bigint"))
+    is_hot = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys)) == F.col("_key_hash")
+    hot_lookup = lookup.join(hot_keys, is_hot, "left_semi")
+    if not hashes or not measures_at_most(hot_lookup, MAX_BROADCAST_BYTES):
+        return _join(facts, shuffled_lookup, keys, how, where)
 
-    # Slicing by input partition separates even identical rows, and a retried task slices alike.
-    spread = sliced(facts, F.spark_partition_id() % slice_count)
-    copied = sliced(lookup, F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return _join(spread, copied, [*keys, "_slice"], how, where).drop("_slice")
+    hot = _join(facts.join(hot_keys, is_hot, "left_semi"), F.broadcast(hot_lookup), keys, how, where)
+    return hot.unionByName(_join(facts.join(hot_keys, is_hot, "left_anti"), shuffled_lookup, keys, how, where))
 
 
-def hot_key_slices(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key that would overload a task, the number of slices that it needs.
+def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys, null included, that would overload a task.
 
-    A slice is a fixed share of all rows, so the number of such keys is bounded by the number of
-    shuffle partitions, whatever the size of the data.
+    Each holds a fixed share of all rows, so their number is bounded by the number of shuffle
+    partitions, whatever the size of the data.
     """
-    all_slices = _SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    most = int(shuffle_partitions(facts.sparkSession) / _HOT_SHARE)
     sample = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    counts = sample.rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(all_slices + 1).collect())
+    largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(most + 1).collect())
     total = largest.pop(None, 0)
-    needed = {key_hash: math.ceil(count * all_slices / total) for key_hash, count in largest.items()}
-    return {key_hash: slices for key_hash, slices in needed.items() if slices > 1}
+    return [key_hash for key_hash, count in largest.items() if count * most > total]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -42,8 +42,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = estimated_bytes(rows)
     if estimate <= threshold:
-        return estimate <= _SURELY_SMALL_BYTES or _measures_at_most(rows, max(threshold, MAX_BROADCAST_BYTES))
-    return threshold > 0 and not rows.inputFiles() and _measures_at_most(rows, threshold)
+        return estimate <= _SURELY_SMALL_BYTES or measures_at_most(rows, max(threshold, MAX_BROADCAST_BYTES))
+    return threshold > 0 and not rows.inputFiles() and measures_at_most(rows, threshold)
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str], size_bytes: int) -> DataFrame:
@@ -56,7 +56,7 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str], size_bytes: int) -> Da
     return rows.repartition(cores, *keys) if _WORTH_SPREADING_BYTES < size_bytes < cores * _ROW_GROUP_BYTES else rows
 
 
-def _measures_at_most(rows: DataFrame, limit: int) -> bool:
+def measures_at_most(rows: DataFrame, limit: int) -> bool:
     """Add up the sizes of the rows in memory, reading no more of them than it takes to exceed ``limit``."""
     fixed_bytes = 8 * (len(rows.columns) + 1)
     varying = [named(column.name) for column in rows.schema if not isinstance(column.dataType, _FIXED_WIDTH)]

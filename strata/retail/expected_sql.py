@@ -5,6 +5,7 @@ from __future__ import annotations
 from strata.functions.expected_sql import AS_OF, age, count_where, real_date, rounded
 
 _ATTRIBUTES = "product_name, category, subcategory, unit_price, cost_price"
+_TOTAL_REVENUE = rounded("sum(revenue::DECIMAL(38, 8))", 2)
 
 
 def _data_lines(prefix: str) -> str:
@@ -175,25 +176,25 @@ FROM impact"""
 
 REVENUE_BY_CATEGORY = f"""
 SELECT category, count(*) AS transaction_count, sum(quantity)::BIGINT AS units_sold,
-    {rounded("fsum(revenue)", 2)} AS total_revenue, {rounded("favg(revenue)", 2)} AS avg_transaction_revenue
+    {_TOTAL_REVENUE} AS total_revenue, {rounded("favg(revenue)", 2)} AS avg_transaction_revenue
 FROM ({_PRICED}) GROUP BY category"""
 
 CATEGORY_RESTATEMENT = f"""
 SELECT sold.category, today.category AS current_category,
     CASE WHEN today.product_id IS NULL THEN 'discontinued'
         WHEN sold.category IS DISTINCT FROM today.category THEN 'reclassified' ELSE 'unchanged' END AS effect,
-    count(*) AS transaction_count, {rounded("fsum(revenue)", 2)} AS total_revenue
+    count(*) AS transaction_count, {_TOTAL_REVENUE} AS total_revenue
 FROM ({_PRICED}) sold LEFT JOIN ({PRODUCT_HISTORY}) today ON today.product_id = sold.product_id AND today.is_current
 GROUP BY 1, 2, 3"""
 
 REVENUE_BY_STORE = f"""
-SELECT store_name, region, count(*) AS transaction_count, {rounded("fsum(revenue)", 2)} AS total_revenue
+SELECT store_name, region, count(*) AS transaction_count, {_TOTAL_REVENUE} AS total_revenue
 FROM ({_PRICED}) JOIN (SELECT DISTINCT store_id, store_name, region FROM ({BRONZE_STORES})) USING (store_id)
 GROUP BY store_name, region"""
 
 CUSTOMER_SPEND_SUMMARY = f"""
 SELECT customer_id, city, age, count(transaction_id) AS total_transactions,
-    {rounded("fsum(revenue)", 2)} AS total_spent, {rounded("favg(revenue)", 2)} AS avg_transaction_value
+    {_TOTAL_REVENUE} AS total_spent, {rounded("favg(revenue)", 2)} AS avg_transaction_value
 FROM (SELECT DISTINCT customer_id, city, age FROM ({SILVER_CUSTOMERS})) LEFT JOIN ({_PRICED}) USING (customer_id)
 GROUP BY customer_id, city, age"""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.aggregates import rounded_mean, rounded_sum, row_count
+from strata.functions.aggregates import money_sum, rounded_mean, rounded_money_sum, row_count
 from strata.operators.history import IS_CURRENT
 from strata.operators.point_in_time import current_only_join
 from strata.plans.reuse import materialize
@@ -16,17 +16,17 @@ def by_category(priced: DataFrame) -> DataFrame:
     return priced.groupBy("category").agg(
         row_count().alias("transaction_count"),
         F.sum("quantity").alias("units_sold"),
-        rounded_sum("revenue", 2).alias("total_revenue"),
+        rounded_money_sum("revenue").alias("total_revenue"),
         rounded_mean("revenue", 2).alias("avg_transaction_revenue"),
     )
 
 
 def by_store(priced: DataFrame, stores: DataFrame) -> DataFrame:
     """Transactions and revenue per store name and region. A store delivered twice counts once."""
-    takings = priced.groupBy("store_id").agg(row_count().alias("sales"), F.sum("revenue").alias("revenue"))
-    located = takings.join(stores.select("store_id", "store_name", "region").distinct(), "store_id")
+    places = stores.select("store_id", "store_name", "region").distinct()
+    located = _takings(priced, "store_id").join(places, "store_id")
     return located.groupBy("store_name", "region").agg(
-        F.sum("sales").alias("transaction_count"), rounded_sum("revenue", 2).alias("total_revenue")
+        F.sum("sales").alias("transaction_count"), rounded_money_sum("revenue").alias("total_revenue")
     )
 
 
@@ -34,7 +34,7 @@ def by_customer(priced: DataFrame, customers: DataFrame) -> DataFrame:
     """Purchases and spend per customer. Customers who bought nothing are kept."""
     spending = priced.groupBy("customer_id").agg(
         F.count("transaction_id").alias("total_transactions"),
-        rounded_sum("revenue", 2).alias("total_spent"),
+        rounded_money_sum("revenue").alias("total_spent"),
         rounded_mean("revenue", 2).alias("avg_transaction_value"),
     )
     people = customers.select("customer_id", "city", "age").distinct()
@@ -46,14 +46,18 @@ def category_restatement(priced: DataFrame, history: DataFrame) -> DataFrame:
 
     The revenue of reclassified products would move, and that of discontinued ones would vanish.
     """
-    sold = priced.groupBy("product_id", "category").agg(row_count().alias("sales"), F.sum("revenue").alias("revenue"))
+    sold = materialize(_takings(priced, "product_id", "category"), "product_sales")
     today = history.select("product_id", F.col("category").alias("current_category"), IS_CURRENT)
     effect = (
         F.when(F.col(IS_CURRENT).isNull(), "discontinued")
         .when(F.col("category").eqNullSafe(F.col("current_category")), "unchanged")
         .otherwise("reclassified")
     )
-    products = current_only_join(materialize(sold, "product_sales"), today, "product_id", "left")
+    products = current_only_join(sold, today, "product_id", "left")
     return products.groupBy("category", "current_category", effect.alias("effect")).agg(
-        F.sum("sales").alias("transaction_count"), rounded_sum("revenue", 2).alias("total_revenue")
+        F.sum("sales").alias("transaction_count"), rounded_money_sum("revenue").alias("total_revenue")
     )
+
+
+def _takings(priced: DataFrame, *keys: str) -> DataFrame:
+    return priced.groupBy(*keys).agg(row_count().alias("sales"), money_sum("revenue").alias("revenue"))

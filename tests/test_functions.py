@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.aggregates import distinct_estimate, distinct_sketch, rounded_mean
+from strata.functions.aggregates import distinct_estimate, distinct_sketch, money_sum, rounded_mean
 from strata.functions.codes import decode, is_code
 from strata.functions.dates import age_in_years, iso_date, iso_timestamp, utc_date, utc_hour
 from strata.functions.numbers import percent, percent_label
@@ -68,6 +68,12 @@ def test_a_mean_on_a_tie_rounds_away_from_zero_despite_binary_noise(table):
     assert tuple(amounts.agg(F.round(F.avg("x"), 2), rounded_mean("x", 2)).first()) == (0.03, 0.04)
 
 
+def test_a_long_sum_of_money_collects_no_error(spark):
+    amounts = spark.range(0, 100_001, numPartitions=1).select(F.lit(1234.565).alias("x"))
+    plain, exact = amounts.agg(F.sum("x"), money_sum("x")).first()
+    assert plain != exact == 123_457_734.565
+
+
 def test_distinct_estimate_depends_only_on_the_set_of_values(spark):
     def estimate(values):
         return values.agg(distinct_sketch("id").alias("sketch")).agg(distinct_estimate("sketch")).first()[0]
