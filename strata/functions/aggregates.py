@@ -52,10 +52,11 @@ def fraction_true(flag: ColumnOrName) -> Column:
     return F.avg(as_column(flag).cast("int"))
 
 
-def approximate_median(value: ColumnOrName, accuracy: int = 10_000) -> Column:
+def approximate_median(value: ColumnOrName, accuracy: int = 2500) -> Column:
     """One of the group's n values, at most n / ``accuracy`` positions from the middle.
 
-    It is read from a sketch of bounded size, so no task holds all values of a group.
+    It is read from a sketch of bounded size, so no task holds all values of a group. The sketch
+    grows with ``accuracy``, and a hot group sends one from every task.
     """
     return F.percentile_approx(value, 0.5, accuracy)
 

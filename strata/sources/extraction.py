@@ -25,6 +25,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StructType
 
 from strata.functions.aggregates import row_count, sum_or_zero
 from strata.functions.columns import ColumnOrName, quoted
+from strata.plans.sizing import fits_broadcast
 from strata.sources.inline import inline_table
 from strata.sources.json_lines import read_records, write_records
 from strata.sources.landing import folder_value
@@ -162,6 +163,7 @@ class Extractor:
         if not watermarks:
             return source.where(is_due).withColumn(_IS_NEW, F.lit(True))
         remembered = self.warehouse.read(self.state).withColumn(_IS_NEW, F.lit(False))
+        remembered = remembered.hint("broadcast" if fits_broadcast(remembered) else "merge")
         return source.where(is_due).join(remembered, self._boundary_columns(), "left").fillna({_IS_NEW: True})
 
     def _counters(self, saved: Mapping[str, str]) -> Column:
@@ -191,6 +193,7 @@ class Extractor:
 
     def _is_at(self, watermarks: Mapping[str, str]) -> Column:
         name, stamp = F.col(self.layout.object_name), F.col(self.layout.stamp)
+        # No record lacks a name. A literal false would let Spark skip the read, and the checksum with it.
         return reduce(or_, ((name == key) & (stamp == mark) for key, mark in watermarks.items()), name.isNull())
 
     def _boundary_columns(self) -> list[str]:

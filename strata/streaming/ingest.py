@@ -55,7 +55,8 @@ def ingest_json_objects(warehouse: Warehouse, name: str, landing: str, table_for
     Field types are inferred from every line of the new files and remembered with the table. A
     new field becomes a new column, which is null in the rows stored earlier. A stream's schema is
     fixed when it starts, so the stream only tells which files are new, and each batch of them is
-    read under a schema of its own. Returns the objects that had new files.
+    read under a schema of its own. Files outside an object's folder are ignored. Returns the
+    objects that had new files.
     """
     loaded = set()
 

@@ -65,3 +65,11 @@ SELECT {_SEGMENT},
     total_claims / sum(total_claims) OVER (PARTITION BY {_SEGMENT}) AS share_of_claims
 FROM (SELECT {_SEGMENT}, policy_num, {_CLAIMS} FROM ({SILVER_POLICY_YEARS}) WHERE claim_count > 0 GROUP BY ALL)
 QUALIFY policy_rank <= 2"""
+
+# The cells of the frequency fit. The fitted rates themselves come from an iteration.
+RATING_CELLS = f"""
+SELECT entity_type, {_SEGMENT}, count(*) AS policy_year_count, sum(claim_count)::BIGINT AS total_claims
+FROM ({SILVER_POLICY_YEARS})
+WHERE claim_count >= 0 AND is_low_fire_class IS NOT NULL AND has_no_claim_credit IS NOT NULL
+    AND alarm_credit_pct IS NOT NULL
+GROUP BY ALL"""

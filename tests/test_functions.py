@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.aggregates import distinct_estimate, distinct_sketch, money_sum, rounded_mean
+from strata.functions.aggregates import approximate_median, distinct_estimate, distinct_sketch, money_sum, rounded_mean
 from strata.functions.codes import decode, is_code
 from strata.functions.dates import age_in_years, iso_date, iso_timestamp, utc_date, utc_hour
 from strata.functions.numbers import percent, percent_label
@@ -74,6 +74,13 @@ def test_a_long_sum_of_money_collects_no_error(spark):
     assert plain != exact == 123_457_734.565
 
 
+def test_approximate_median_is_within_a_thousandth_of_the_middle(spark):
+    sizes = spark.range(1).select(F.explode(F.lit([1, 2, 999, *range(1000, 6000, 125), 60_000, 300_001])).alias("n"))
+    positions = sizes.select("n", F.explode(F.sequence(F.lit(1), "n")).alias("position")).repartition(7)
+    medians = positions.groupBy("n").agg(approximate_median("position")).collect()
+    assert all(abs(position - (n + 1) / 2) <= 0.5 + n / 1000 for n, position in medians)
+
+
 def test_distinct_estimate_depends_only_on_the_set_of_values(spark):
     def estimate(values):
         return values.agg(distinct_sketch("id").alias("sketch")).agg(distinct_estimate("sketch")).first()[0]

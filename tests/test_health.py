@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+from strata.functions.expected_sql import as_landed
 from strata.health import expected_sql as expected
-from strata.health import job, queries, reports, tables
+from strata.health import job, providers, queries, reports, tables
 from strata.sources.datasets import read_dataset
 from tests.support import (
     Feed,
@@ -61,6 +62,21 @@ def test_patient_estimates_are_close_to_exact_counts(spark, sample_data):
     assert all(abs(estimated[group] - patients) <= 0.04 * patients for group, patients in exact.items())
 
 
+def test_patient_estimates_skip_null_but_count_empty_text(table):
+    visits = [("a", "Inpatient", ""), ("a", "Inpatient", ""), ("a", "Outpatient", " "), (None, "Outpatient", None)]
+    estimates = providers.approximate_patients(table(visits, "provider_id string, claim_type string, bene_id string"))
+    assert_rows(
+        estimates,
+        [
+            ("provider", "a", None, 3, 2),
+            ("provider", None, None, 1, 0),
+            ("claim_type", None, "Inpatient", 2, 1),
+            ("claim_type", None, "Outpatient", 2, 1),
+            ("all", None, None, 4, 2),
+        ],
+    )
+
+
 def test_approximate_median_is_a_middle_amount(spark, data_dir):
     _, groups = sql_rows(
         data_dir,
@@ -99,6 +115,9 @@ def test_job_builds_the_same_tables_from_two_deliveries(warehouse, restarted, la
         assert totals[bronze.name].row_count == len(raw_rows(data_dir, feed.folder))
     accounted = (tables.SILVER_CLAIMS, tables.PROVIDER_FEATURES, tables.PROVIDER_UTILIZATION, tables.FRAUD_SUMMARY)
     assert len({round(totals[stored.name].total_reimbursed, 2) for stored in accounted}) == 1
+    ids = "provider_id bene_id"
+    landed = as_landed(beneficiaries="bene_id", inpatient_claims=ids, outpatient_claims=ids)
+    assert_matches_sql(restarted.read(tables.PROVIDER_FEATURES), data_dir, landed + expected.PROVIDER_RISK_FEATURES)
     charts = reports.dashboard(restarted, "cancer")
     assert_matches_sql(charts["Monthly cost"], data_dir, expected.CLAIMS_COST_TRENDS)
     assert [row.claim_type for row in charts["Claim types"].collect()] == ["Inpatient", "Outpatient"]
