@@ -22,8 +22,10 @@ from strata.crm import job as crm
 from strata.health import fraud as provider_fraud
 from strata.health import job as health
 from strata.retail import job as retail
-from strata.retail.products import export_current_products, product_history
+from strata.retail import products
+from strata.retail.tables import PRODUCT_COLUMNS
 from strata.session import build_session
+from strata.sources.csv import CsvFeed
 from strata.sources.database import DatabaseTable
 from strata.sources.datasets import stream_parquet
 from strata.sources.landing import list_files
@@ -40,10 +42,11 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder that holds the tables, one subfolder per domain"},
     "--namespace": {"help": "the catalog database for the tables (default: the domain); one per warehouse"},
     "--outbox": {"required": True, "help": "the folder that receives the export"},
+    "--snapshot": {"required": True, "help": "a folder of CSV files that together list all products"},
     "--versions": {"required": True, "help": "a Parquet folder in which record versions arrive"},
     "--landing": {"required": True, "help": "the folder in which files arrive"},
     "--data": {"required": True, "help": "a folder of raw tables, each named <table>.parquet"},
-    "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are measured (default: today)"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day of the run, for ages and snapshots (default: today)"},
     "--score-from": {"type": date.fromisoformat, "required": True, "help": "score from this day, learn before it"},
     "--messages": {"help": "a Kafka topic with --brokers, else a Parquet copy of one"},
     "--brokers": {"help": "Kafka bootstrap servers; logs in with STRATA_KAFKA_USER and STRATA_KAFKA_PASSWORD"},
@@ -91,10 +94,12 @@ def _parser() -> ArgumentParser:
     command("retail", _retail, *stored, "--landing", "--as-of")
     command("retail-sales", _retail_sales, *stored, "--landing")
     command("retail-export", _retail_export, *stored, "--outbox")
+    command("retail-merge", _retail_merge, *stored, "--snapshot", "--as-of")
     command("retail-backfill", _retail_backfill, *stored, "--landing")
     command("crm", _crm, *stored, "--landing", "--source", *database, "--run-id", "--full-refresh")
     command("crm-current", _crm_current, *stored, "--versions")
     command("report", _report, "domain", *stored, "--rows")
+    command("unused", _unused, "domain", *stored)
     command("files", _files, "--landing", "--rows")
     command("query", _query, "name", "--data", "--output", "--rows")
     command("queries", _queries)
@@ -167,7 +172,14 @@ def _retail_sales(options: Namespace) -> None:
 def _retail_export(options: Namespace) -> None:
     """Export the current products as CSV."""
     warehouse = _warehouse(options, "retail")
-    export_current_products(warehouse, product_history(warehouse).current(), options.outbox)
+    products.export_current_products(warehouse, products.product_history(warehouse).current(), options.outbox)
+
+
+def _retail_merge(options: Namespace) -> None:
+    """Merge a product list that carries no date into the history."""
+    warehouse = _warehouse(options, "retail")
+    snapshot = CsvFeed(".", PRODUCT_COLUMNS).read(warehouse.spark, options.snapshot)
+    products.merge_undated_snapshot(warehouse, snapshot, options.as_of or date.today())
 
 
 def _retail_backfill(options: Namespace) -> None:
@@ -197,6 +209,12 @@ def _report(options: Namespace) -> None:
         chart.show(options.rows, truncate=False)
 
 
+def _unused(options: Namespace) -> None:
+    """Print the folders that no table of a domain uses. A running job's drafts are among them."""
+    for folder in _warehouse(options, options.domain).unused_folders():
+        print(folder)
+
+
 def _files(options: Namespace) -> None:
     """Print the newest files of a landing folder."""
     newest_first = list_files(build_session(), options.landing).orderBy("modified_at", ascending=False)

@@ -1,15 +1,17 @@
-"""The product dimension: what starts a new version, and exports of the current products."""
+"""The product dimension: what starts a new version, and plain product lists in and out."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strata.operators.history import IS_CURRENT, Dimension
+from strata.operators.history import IS_CURRENT, Dimension, snapshot_on
 from strata.retail import tables
 from strata.sources.csv import CsvFeed, replace_csv
-from strata.storage.dimension import StoredDimension
+from strata.storage.dimension import HistoryError, StoredDimension
 from strata.storage.warehouse import Warehouse
 
 # A new name alone starts no version, and neither does a value that a snapshot merely lacks.
@@ -32,6 +34,21 @@ def product_history(warehouse: Warehouse) -> StoredDimension:
     return StoredDimension(warehouse, tables.PRODUCT_HISTORY, PRODUCTS)
 
 
+def merge_undated_snapshot(warehouse: Warehouse, snapshot: DataFrame, day: date) -> None:
+    """Take a plain list of all products as the snapshot of ``day``. The first one starts the history.
+
+    Such a list has no line order, so of several lines for one product the greatest values count.
+    """
+    if snapshot.dropna(subset=PRODUCTS.key).isEmpty():
+        raise HistoryError("the snapshot lists no product, so merging it would discontinue them all")
+    lines = snapshot.withColumns({"extract_date": F.lit(day), "line_id": F.struct(*PRODUCTS.attributes)})
+    history = product_history(warehouse)
+    if history.merged_through() is None:
+        history.backfill(lines)
+    else:
+        history.merge(snapshot_on(lines, PRODUCTS, day), day)
+
+
 def export_current_products(warehouse: Warehouse, history: DataFrame, outbox: str) -> DataFrame:
     """Replace the CSV extract of current products below ``outbox`` and load it into its own table.
 

@@ -9,6 +9,7 @@ file of a table is ever deleted, and a table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -22,6 +23,8 @@ from strata.session import new_work_folder
 from strata.storage.catalog import Namespace, Table
 from strata.storage.files import Files
 
+log = logging.getLogger(__name__)
+
 _PART = "_part"
 _GROWING = "rows"
 
@@ -95,8 +98,7 @@ class Warehouse:
             rows.write.parquet(path)
             return Draft(table, rows.schema, [folder])
         rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
-        parts = [name for name in self._files.names_in(path) if name.startswith(f"{_PART}=")]
-        return Draft(table, rows.schema, [f"{folder}/{name}" for name in parts])
+        return Draft(table, rows.schema, self._parts_in(table, folder))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._read_folders(draft.table, draft.schema, draft.folders)
@@ -123,11 +125,19 @@ class Warehouse:
         self._ensure(Draft(table, schema, [_GROWING]))
         return folder
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders of replaced rows and failed writes, for the storage's retention rules."""
-        used = {folder.partition("/")[0] for folder in self._version(table).folders}
-        names = self._files.names_in(self._path(table))
-        return [self._path(table, name) for name in names if name.startswith("rows-") and name not in used]
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced rows and unfinished writes in all tables, for the storage's retention rules."""
+        tables = [Table(name, "") for name in self._files.names_in(self.root)]
+        return [self._path(table, folder) for table in tables for folder in self._unused(table)]
+
+    def _unused(self, table: Table) -> list[str]:
+        writes = [name for name in self._files.names_in(self._path(table)) if name.startswith("rows-")]
+        written = {folder for write in writes for folder in self._parts_in(table, write) or [write]}
+        return sorted(written - set(self._version(table).folders))
+
+    def _parts_in(self, table: Table, folder: str) -> list[str]:
+        names = self._files.names_in(self._path(table, folder))
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
 
     def _read_folders(self, table: Table, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
@@ -144,6 +154,7 @@ class Warehouse:
         content = {"schema": draft.schema.toNullable().jsonValue(), "folders": folders, "notes": last.notes | notes}
         self._files.create_text(self._pointer(draft.table, last.number + 1), json.dumps(content))
         self._show(draft.table, draft.schema, folders)
+        log.info("%s: published version %d", self.qualified_name(draft.table), last.number + 1)
 
     def _show(self, table: Table, schema: StructType, folders: list[str]) -> None:
         if folders == [_GROWING]:

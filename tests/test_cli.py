@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 import pytest
 
 from strata.cli import main
 from strata.health.expected_sql import CLAIMS_COST_TRENDS
+from strata.storage.dimension import HistoryError
 from strata.telematics.expected_sql import DISTINCT_EVENTS
 from strata.underwriting.expected_sql import LOSS_RATIO_BY_ENTITY
-from tests.support import assert_matches_sql, raw_rows, write_csv, write_text
+from tests.support import assert_matches_sql, assert_rows, raw_rows, write_csv, write_text
 
 
 @pytest.fixture
@@ -66,6 +68,19 @@ def test_sales_are_priced_and_products_exported_after_a_backfill(spark, run, lan
     assert export.read_text().splitlines()[1] == "p1,Kettle,Home,Kitchen,20.0,8.0"
 
 
+def test_undated_product_lists_become_history_unless_they_are_empty(spark, run, landing):
+    def merge(day, *lines):
+        write_text(landing / day / "Products.csv", "\n".join(["header", *lines]))
+        return run("retail-merge", "--snapshot", landing / day, "--as-of", day)
+
+    merge("2025-01-01", "p1,Kettle,Home,Kitchen,20,8", "p2,Mug,Home,Kitchen,5,1")
+    namespace = merge("2025-02-01", "p1,Kettle,Home,Kitchen,22,8", "p1,Kettle,Home,Kitchen,21,8")
+    with pytest.raises(HistoryError, match="no product"):
+        merge("2025-03-01", ",,,,,")
+    versions = spark.table(f"{namespace}.silver_dim_products").select("product_id", "unit_price", "effective_end_date")
+    assert_rows(versions, [("p1", 20.0, date(2025, 2, 1)), ("p1", 22.0, None), ("p2", 5.0, date(2025, 2, 1))])
+
+
 def test_message_tables_and_current_records_are_filled_from_parquet(spark, run, data_dir):
     run("telematics", "--messages", f"{data_dir}/telematics_messages.parquet")
     namespace = run("crm-current", "--versions", f"{data_dir}/crm_records.parquet")

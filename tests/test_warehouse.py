@@ -12,7 +12,7 @@ from strata.plans.concurrency import run_together
 from strata.session import shared_folder
 from strata.storage.catalog import Table
 from strata.storage.warehouse import Warehouse
-from tests.support import assert_rows
+from tests.support import assert_rows, local_path
 
 SHOPS = Table("shops", "The chain's shops \\ outlets", {"town": "Where it's found"})
 
@@ -56,6 +56,7 @@ def test_single_parts_are_read_and_exchanged(warehouse, table):
     warehouse.append(warehouse.draft(SHOPS, table([(2, "new")], "id int, town string"), F.col("id")), replacing=["2"])
     assert_rows(by_name(warehouse), [(1, "old"), (2, "new")])
     assert_rows(warehouse.read(SHOPS, ["1"]), [(1, "old")])
+    assert_rows(warehouse.spark.read.parquet(*warehouse.unused_folders()), [(2, "old")])
 
 
 def test_a_new_process_finds_the_latest_of_many_versions(spark, warehouse, restarted):
@@ -63,7 +64,8 @@ def test_a_new_process_finds_the_latest_of_many_versions(spark, warehouse, resta
         warehouse.replace(SHOPS, spark.range(0, count, numPartitions=1))
     restarted.ensure(SHOPS, StructType.fromDDL("ignored int"))
     assert by_name(restarted).count() == restarted.read(SHOPS).count() == 6
-    assert len(restarted.unused_folders(SHOPS)) == 5
+    unused = set(map(local_path, restarted.unused_folders()))
+    assert len(unused) == 5 and local_path(restarted.read(SHOPS).inputFiles()[0]).parent not in unused
 
 
 def test_a_missing_table_is_an_error_until_it_is_ensured(warehouse):
