@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 from strata.functions.columns import named
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+_FIELD_BYTES = 8
 
 # The most that rows from files may take once unpacked, and an estimate too far below that to be worth checking.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -43,7 +44,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     estimate = estimated_bytes(rows)
     if estimate <= threshold:
         return estimate <= _SURELY_SMALL_BYTES or measures_at_most(rows, max(threshold, MAX_BROADCAST_BYTES))
-    return threshold > 0 and not rows.inputFiles() and measures_at_most(rows, threshold)
+    if threshold < 0 or len(rows._jdf.inputFiles()):
+        return False
+    enough_to_exceed = rows.limit(threshold // _FIELD_BYTES + 1)
+    return measures_at_most(enough_to_exceed, threshold)
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str], size_bytes: int) -> DataFrame:
@@ -56,10 +60,9 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str], size_bytes: int) -> Da
     return rows.repartition(cores, *keys) if _WORTH_SPREADING_BYTES < size_bytes < cores * _ROW_GROUP_BYTES else rows
 
 
-def measures_at_most(rows: DataFrame, limit: int) -> bool:
-    """Add up the sizes of the rows in memory, reading no more of them than it takes to exceed ``limit``."""
-    fixed_bytes = 8 * (len(rows.columns) + 1)
+def measures_at_most(rows: DataFrame, size_bytes: int) -> bool:
+    """Whether the rows take no more than ``size_bytes`` of memory, found by reading them."""
+    fixed_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 1))
     varying = [named(column.name) for column in rows.schema if not isinstance(column.dataType, _FIXED_WIDTH)]
-    row_bytes = sum((F.zeroifnull(F.octet_length(value.cast("string"))) for value in varying), F.lit(fixed_bytes))
-    sizes = rows.select(row_bytes.alias("bytes")).limit(limit // fixed_bytes + 1)
-    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
+    row_bytes = sum((F.zeroifnull(F.octet_length(value.cast("string"))) for value in varying), fixed_bytes)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= size_bytes

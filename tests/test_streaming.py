@@ -73,7 +73,8 @@ def test_repeats_are_removed_without_reading_other_parts(warehouse, restarted, f
     append_distinct(warehouse, READINGS, feed.deliver([(1, "a", 1), (2, None, 1), (2, None, 1)]), F.col("day"))
     (other_part,) = local_path(warehouse.root).rglob("part=1/*.parquet")
     content = other_part.read_bytes()
-    other_part.write_bytes(b"unreadable while the next batch is added")
+    # Damaged on purpose, so that the test fails if the next batch reads this file.
+    other_part.write_bytes(b"not Parquet")
     append_distinct(restarted, READINGS, feed.deliver([(2, None, 1), (2, None, 2), (3, "a", 1)]), F.col("day"))
     other_part.write_bytes(content)
     assert_rows(restarted.read(READINGS), [(1, "a", 1), (2, None, 1), (2, None, 2), (3, "a", 1)])
