@@ -24,9 +24,9 @@ def named(name: str) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """``value`` as a new column that later filters use instead of computing it again.
+    """``value`` as a new column that later steps use instead of computing it again.
 
-    Spark pushes a filter down by copying the expression into it, once per mention, which
-    multiplies the cost of a parser. It pushes no filter through a generator.
+    Spark copies an expression into the filters and aggregates that use it, once per mention, which
+    multiplies the cost of a parser. It copies nothing out of a generator.
     """
     return F.explode(F.array(value))

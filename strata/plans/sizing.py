@@ -19,7 +19,7 @@ _SURELY_SMALL_BYTES = 256 * 2**10
 
 # Below the first size a shuffle costs more than it saves. With the second, every core has a row group to read.
 _WORTH_SPREADING_BYTES = 2**20
-_ROW_GROUP_BYTES = 32 * 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -50,14 +50,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measures_at_most(enough_to_exceed, threshold)
 
 
-def spread_if_small(rows: DataFrame, keys: Sequence[str], size_bytes: int) -> DataFrame:
-    """Deal rows out to all cores, by a near-unique key, if their files would occupy only a few.
+def spread_over_cores(rows: DataFrame, keys: Sequence[str] = (), files: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores, by a near-unique key if there is one, when their files would leave most idle.
 
     A Parquet row group is read by one task. That matters before costly work per row, such as
-    parsing. An input that is large for the cluster is left as it is.
+    parsing. For a stream, pass a plain read of its ``files``.
     """
+    files = rows if files is None else files
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _WORTH_SPREADING_BYTES < size_bytes < cores * _ROW_GROUP_BYTES else rows
+    if not _WORTH_SPREADING_BYTES < estimated_bytes(files) < cores * _ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = files.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores, *keys) if busy_tasks * 2 < cores else rows
 
 
 def measures_at_most(rows: DataFrame, size_bytes: int) -> bool:

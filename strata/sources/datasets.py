@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.sizing import estimated_bytes, spread_if_small
+from strata.plans.sizing import spread_over_cores
 from strata.sources.landing import FILE_STREAM
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """The whole table. Before costly work per row, name a near-unique key in ``spread_by``."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return spread_if_small(rows, spread_by, estimated_bytes(rows)) if spread_by else rows
+    return spread_over_cores(rows, spread_by) if spread_by else rows
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
@@ -27,4 +27,4 @@ def stream_parquet(spark: SparkSession, path: str, spread_by: Sequence[str] = ()
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark streams a single file only when its path is a pattern.
     rows = spark.readStream.schema(present.schema).options(**FILE_STREAM).parquet(f"{parent}{slash}{{{name}}}")
-    return spread_if_small(rows, spread_by, estimated_bytes(present)) if spread_by else rows
+    return spread_over_cores(rows, spread_by, present) if spread_by else rows

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count
-from strata.functions.columns import named
+from strata.functions.columns import computed_once, named
 from strata.functions.dates import iso_date
 from strata.operators.conform import union_all
 from strata.sources.csv import CsvFeed
@@ -35,11 +35,11 @@ def infer_types(text: DataFrame) -> DataFrame:
     ``1d`` for a number and ``2025-03`` for a time.
     """
     cells = text.select(F.posexplode(F.array(*map(named, text.columns))).alias("index", "value"))
-    fits_all = F.bit_and(_fitting_types(F.col("value")))
-    judged = cells.groupBy("index").agg(fits_all.alias("fits"), row_count().alias("rows"))
+    fitting = cells.withColumn("fits", computed_once(_fitting_types(F.col("value"))))
+    common = fitting.groupBy("index").agg(F.bit_and("fits").alias("fits"), row_count().alias("rows"))
     columns = inline_table(text.sparkSession, enumerate(text.columns), "index int, column_name string")
     choices = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    return columns.join(judged, "index", "left").select(
+    return columns.join(common, "index", "left").select(
         "column_name",
         (F.col("index") + 1).alias("column_position"),
         F.coalesce(*choices, F.lit("string")).alias("inferred_type"),

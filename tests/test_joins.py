@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.joins import hot_key_hashes, lookup_join, null_safe_join
-from strata.plans.sizing import fits_broadcast, spread_if_small
+from strata.plans.sizing import fits_broadcast, spread_over_cores
 from tests.support import assert_rows, plan
 
 FACT_ROWS = 120_000
@@ -83,6 +83,14 @@ def test_null_safe_join_matches_null_keys(table):
     assert_rows(null_safe_join(left, right, ["key"]), [(None, 1, 3)])
 
 
-@pytest.mark.parametrize(("size_bytes", "is_shuffled"), [(10**3, False), (10**7, True), (10**14, False)])
-def test_only_inputs_too_small_for_all_cores_are_spread(facts, size_bytes, is_shuffled):
-    assert ("Exchange" in plan(spread_if_small(facts, ["key"], size_bytes))) == is_shuffled
+def test_only_files_that_would_leave_cores_idle_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def is_spread(row_count, file_count):
+        folder = str(tmp_path / f"{row_count} in {file_count}")
+        spark.range(0, row_count, numPartitions=file_count).write.parquet(folder, mode="ignore")
+        return "Exchange" in plan(spread_over_cores(spark.read.parquet(folder), ["id"]))
+
+    assert is_spread(1_000_000, 1) == (cores > 2)
+    assert not is_spread(1_000_000, cores)
+    assert not is_spread(100, 1)
