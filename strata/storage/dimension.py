@@ -46,48 +46,55 @@ class StoredDimension:
         """The open versions."""
         return self.warehouse.read(self.table, [_OPEN])
 
+    def merged_days(self) -> list[date]:
+        """The day of every snapshot taken in, in order; a day is repeated if it was merged again."""
+        return [date.fromisoformat(day) for day in self.warehouse.notes(self.table).get("merged_days", [])]
+
     def merged_through(self) -> date | None:
         """The day of the last snapshot taken in; None before the first."""
-        day = self.warehouse.notes(self.table).get("merged_through")
-        return date.fromisoformat(day) if day else None
+        return max(self.merged_days(), default=None)
 
     def backfill(self, lines: DataFrame) -> None:
         """Start over from the earliest snapshot in ``lines``. All stored history is replaced."""
         day = lines.agg(F.min(self.dimension.snapshot_date)).first()[0]
-        self._replace(initial_versions(snapshot_on(lines, self.dimension, day), self.dimension, day), day)
+        versions = initial_versions(snapshot_on(lines, self.dimension, day), self.dimension, day)
+        self.warehouse.replace(self.table, versions, _part(), merged_days=_as_text([day] if day else []))
 
     def rebuild(self, lines: DataFrame) -> None:
         """Start over from all snapshots at once, with the result of a backfill and every merge."""
         days = snapshot_dates(lines, self.dimension)
-        self._replace(rebuild_history(lines, self.dimension, days), max(days, default=None))
+        versions = rebuild_history(lines, self.dimension, days)
+        self.warehouse.replace(self.table, versions, _part(), merged_days=_as_text(days))
 
     def merge(self, snapshot: DataFrame, day: date) -> None:
         """Merge one snapshot, entirely or not at all. Merging it again changes no row."""
-        last_day = self.merged_through()
-        if last_day and day < last_day:
-            raise HistoryError(f"the snapshot of {day} is older than that of {last_day}, which is already merged")
-        revision = self.warehouse.notes(self.table)["revision"] + 1 if day == last_day else 0
-        versions = merge_snapshot(self.current(), snapshot, self.dimension, day, revision)
+        merged = self.merged_days()
+        if not merged:
+            raise HistoryError(f"{self.table.name} needs its initial load before changes can be merged")
+        if day < merged[-1]:
+            raise HistoryError(f"the snapshot of {day} is older than that of {merged[-1]}, which is already merged")
+        versions = merge_snapshot(self.current(), snapshot, self.dimension, day, revision=merged.count(day))
         draft = self.warehouse.draft(self.table, versions, _part())
         self._check_one_open_version(self.warehouse.read_draft(draft))
-        self.warehouse.append(draft, replacing=[_OPEN], merged_through=day.isoformat(), revision=revision)
+        self.warehouse.append(draft, replacing=[_OPEN], merged_days=_as_text([*merged, day]))
         log.info("%s: merged the snapshot of %s", self.table.name, day)
 
     def merge_new_snapshots(self, lines: DataFrame) -> list[date]:
-        """Merge, oldest first, every snapshot after the last one merged, and return their days."""
-        last_day = self.merged_through()
-        newer = lines.where(F.col(self.dimension.snapshot_date) > last_day) if last_day else lines
-        days = snapshot_dates(newer, self.dimension)
-        if days and last_day is None:
-            raise HistoryError(f"{self.table.name} needs its initial load before changes can be merged")
-        for day in days:
-            self.merge(snapshot_on(lines, self.dimension, day), day)
-        if not days:
+        """Merge, oldest first, every snapshot after the last one merged, and return their days.
+
+        A snapshot that came too late would have to change closed versions. It is only reported.
+        """
+        merged = self.merged_days()
+        waiting = sorted(set(snapshot_dates(lines, self.dimension)) - set(merged))
+        due = [day for day in waiting if not merged or day > merged[-1]]
+        for day in waiting:
+            if day in due:
+                self.merge(snapshot_on(lines, self.dimension, day), day)
+            else:
+                log.warning("%s: the snapshot of %s came after a later one and needs a backfill", self.table.name, day)
+        if not due:
             self.warehouse.ensure(self.table, self.read().schema)
-        return days
-
-    def _replace(self, versions: DataFrame, day: date | None) -> None:
-        self.warehouse.replace(self.table, versions, _part(), merged_through=day and day.isoformat(), revision=0)
+        return due
 
     def _check_one_open_version(self, versions: DataFrame) -> None:
         counts = versions.where(IS_CURRENT).groupBy(self.dimension.key).count()
@@ -98,3 +105,7 @@ class StoredDimension:
 
 def _part() -> Column:
     return F.when(F.col(IS_CURRENT), _OPEN).otherwise(_CLOSED)
+
+
+def _as_text(days: list[date]) -> list[str]:
+    return [day.isoformat() for day in days]

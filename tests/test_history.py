@@ -104,6 +104,13 @@ def test_a_merge_that_would_damage_history_changes_nothing(stored, table):
     assert stored.merged_through() == JAN
 
 
+def test_a_snapshot_that_comes_after_a_later_one_is_reported(stored, table, caplog):
+    stored.merge(table([("a", "A", "red", 3)], SNAPSHOT), MAR)
+    assert stored.merge_new_snapshots(table([(3, FEB, "a", "A", "red", 2), (4, MAR, "a", "A", "red", 3)], LINES)) == []
+    assert "the snapshot of 2025-02-01 came after a later one" in caplog.text
+    assert stored.merged_days() == [JAN, MAR]
+
+
 def test_changes_cannot_be_merged_before_the_initial_load(warehouse, table):
     items = StoredDimension(warehouse, Table("items", "Items"), ITEMS)
     with pytest.raises(HistoryError, match="initial load"):
