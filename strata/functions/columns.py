@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def computed_once(value: Column) -> Column:
     multiplies the cost of a parser. It copies nothing out of a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, not once for each element that the body loops over."""
+    return F.transform(F.array(value), body)[0]

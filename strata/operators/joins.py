@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.sizing import MAX_BROADCAST_BYTES, fits_broadcast, measures_at_most, shuffle_partitions
-from strata.sources.inline import inline_table
+from strata.functions.columns import named
+from strata.plans.sizing import fits_broadcast, shuffle_partitions
 
 # Hot keys are looked for in a sample. It only decides where rows are joined, never whether.
 _SAMPLE_FRACTION = 0.01
@@ -16,6 +17,9 @@ _SAMPLE_FRACTION = 0.01
 # A key is hot if it alone would fill more than this share of an average shuffle partition.
 _HOT_SHARE = 0.25
 
+# A key that the sample holds no more often than this may be there by chance.
+_FEWEST_SAMPLED = 2
+
 
 def lookup_join(
     facts: DataFrame,
@@ -24,47 +28,47 @@ def lookup_join(
     how: str = "left",
     where: Column | None = None,
     key_source: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on equal, non-null ``keys`` and the optional condition ``where``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
-    broadcast limit is broadcast, and the facts are not shuffled. Of a larger one, only the rows of
-    the facts' hot keys are broadcast: those facts stay in the tasks that read them, and the others
-    are shuffled evenly. If even these rows are too many, Spark's adaptive skew join takes over.
+    broadcast limit is broadcast, and the facts are not shuffled. With a larger one, the facts of
+    each hot key are dealt into as many lanes as their share calls for, and the key's lookup rows
+    are copied to every lane. A fact's lane follows from its ``spread_by`` columns, by default all
+    of them, so a task that is run again deals alike.
 
-    Finding the hot keys reads the facts once more. If they are costly to compute, pass the stored
-    rows that they come from as ``key_source``. A stream cannot be sampled, so join its batches.
+    Finding the hot keys reads the facts' keys once more. If they are costly to compute, pass the
+    stored rows that they come from as ``key_source``. A stream cannot be sampled, so join its batches.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
 
-    # Without the hint, Spark might trust its estimate and broadcast after all.
-    shuffled_lookup = lookup.hint("merge")
     sampled = facts if key_source is None else key_source
-    hashes = [] if sampled.isStreaming else hot_key_hashes(sampled, keys)
-    hot_keys = F.broadcast(inline_table(facts.sparkSession, zip(hashes), "_key_hash bigint"))
-    is_hot = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys)) == F.col("_key_hash")
-    hot_lookup = lookup.join(hot_keys, is_hot, "left_semi")
-    if not hashes or not measures_at_most(hot_lookup, MAX_BROADCAST_BYTES):
-        return _join(facts, shuffled_lookup, keys, how, where)
-
-    hot = _join(facts.join(hot_keys, is_hot, "left_semi"), F.broadcast(hot_lookup), keys, how, where)
-    return hot.unionByName(_join(facts.join(hot_keys, is_hot, "left_anti"), shuffled_lookup, keys, how, where))
+    hot = {} if sampled.isStreaming else hot_key_lanes(sampled, keys)
+    if hot:
+        values = spread_by or [name for name, kind in facts.dtypes if "map<" not in kind]
+        fact_lane = F.pmod(F.hash(*map(named, values)), _lane_count(hot, facts, sampled, keys))
+        lookup_lanes = F.sequence(F.lit(0), _lane_count(hot, lookup, sampled, keys) - 1)
+        facts, lookup = facts.withColumn("_lane", fact_lane), lookup.withColumn("_lane", F.explode(lookup_lanes))
+        return _join(facts, lookup.hint("merge"), [*keys, "_lane"], how, where).drop("_lane")
+    # Without the hint, Spark might trust its estimate and broadcast after all.
+    return _join(facts, lookup.hint("merge"), keys, how, where)
 
 
-def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys, null included, that would overload a task.
+def hot_key_lanes(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys, null included, that would overload a task, and the lanes that each needs.
 
-    Each holds a fixed share of all rows, so their number is bounded by the number of shuffle
+    Each lane holds a fixed share of all rows, so their number is bounded by the number of shuffle
     partitions, whatever the size of the data.
     """
     most = int(shuffle_partitions(facts.sparkSession) / _HOT_SHARE)
     sample = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(most + 1).collect())
-    total = largest.pop(None, 0)
-    return [key_hash for key_hash, count in largest.items() if count * most > total]
+    lane_rows = max(largest.pop(None, 0) / most, _FEWEST_SAMPLED)
+    return {key_hash: math.ceil(count / lane_rows) for key_hash, count in largest.items() if count > lane_rows}
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -74,6 +78,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _lane_count(hot: dict[int, int], rows: DataFrame, sampled: DataFrame, keys: Sequence[str]) -> Column:
+    """The number of lanes of each row's key, which is hashed in the types that it was sampled in."""
+    own, wanted = dict(rows.dtypes), dict(sampled.dtypes)
+    key_hash = F.xxhash64(*(key if own[key] == wanted[key] else F.col(key).try_cast(wanted[key]) for key in keys))
+    lanes = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), lanes[key_hash]).otherwise(1)
+
+
 def _join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]

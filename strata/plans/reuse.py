@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import new_work_folder
+from strata.storage.files import Files
+
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts their lineage."""
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Gives a function like ``materialize`` for the steps of a long computation.
+
+    Its tables are removed after the block, so the block's own result has to be materialized. A
+    written table needs its shuffle files no more, and within the block Spark frees them at once.
+    """
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        with Files.temporary_folder(spark, label) as folder:
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
 
 
 @contextmanager
@@ -26,3 +45,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

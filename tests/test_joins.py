@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.joins import hot_key_hashes, lookup_join, null_safe_join
+from strata.operators.joins import hot_key_lanes, lookup_join, null_safe_join
 from strata.plans.sizing import fits_broadcast, spread_over_cores
 from tests.support import assert_rows, plan
 
@@ -29,7 +29,7 @@ def lookup(spark):
 def test_split_join_gives_the_rows_of_a_plain_join(facts, lookup, no_broadcast, how):
     joined = lookup_join(facts, lookup, ["key"], how, F.col("day") > F.col("since"))
     plain = facts.join(lookup, (facts.key == lookup.key) & (facts.day > lookup.since), how).drop(lookup.key)
-    assert "Union" in plan(joined)
+    assert "_lane" in plan(joined) and plan(joined).count(f"Range (0, {FACT_ROWS}") == 1
     assert_rows(joined.groupBy(joined.columns).count(), plain.groupBy(plain.columns).count().collect())
 
 
@@ -41,16 +41,16 @@ def test_hot_and_null_keys_are_spread_over_tasks(facts, lookup, no_broadcast, se
     assert max(task.rows for task in tasks) < FACT_ROWS / 8
 
 
-def test_hot_rows_are_not_broadcast_beyond_the_bound(facts, lookup, no_broadcast, monkeypatch):
-    monkeypatch.setattr("strata.operators.joins.MAX_BROADCAST_BYTES", 30)
+def test_no_part_of_a_large_lookup_is_broadcast(facts, lookup, no_broadcast):
     joined = lookup_join(facts, lookup, ["key"], "left_semi")
     assert "Broadcast" not in plan(joined)
     assert joined.count() == facts.where("key < 1000").count()
 
 
 def test_the_frequent_key_and_null_are_the_only_hot_ones(facts):
-    assert len(hot_key_hashes(facts, ["key"])) == 2
-    assert hot_key_hashes(facts.limit(0), ["key"]) == []
+    for_null, for_zero = sorted(hot_key_lanes(facts, ["key"]).values())
+    assert 1 < for_null < for_zero
+    assert hot_key_lanes(facts.limit(0), ["key"]) == {}
 
 
 def test_a_small_lookup_is_broadcast_and_the_facts_stay_in_place(facts, lookup):
