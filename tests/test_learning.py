@@ -67,14 +67,21 @@ def test_recall_is_null_without_positives(table):
     assert_rows(curve, [(2, 2, 0, 0.0, None), (1, 3, 0, 0.0, None)])
 
 
-@pytest.mark.parametrize("max_local_cells", [100, 0], ids=["in memory", "on Spark"])
-def test_multiplicative_rates_are_recovered(table, max_local_cells):
+def test_multiplicative_rates_are_recovered(table):
     sizes, regions = {"small": 1, "large": 3, "unclaimed": 0}, {1: 1, None: 2}
     rates = {(size, region): sizes[size] * regions[region] for size, region in product(sizes, regions)}
     cells = table([(*cell, years, years * rates[cell]) for years, cell in enumerate(rates, start=10)], CELLS)
-    fitted = fit_rates(cells, ["size", "region"], "years", "claims", "rate", max_local_cells=max_local_cells)
+    fitted = fit_rates(cells, ["size", "region"], "years", "claims", "rate")
     assert {(row.size, row.region): row.rate for row in fitted.collect()} == pytest.approx(rates, rel=1e-5)
 
 
+def test_totals_are_met_where_a_rate_can_only_tend_to_zero(table):
+    cells = table([("small", 1, 10, 0), ("small", 2, 1, 5000), ("large", 1, 10**6, 3)], CELLS)
+    fitted = fit_rates(cells, ["size", "region"], "years", "claims", "rate", max_passes=60)
+    for factor in ("size", "region"):
+        for _, expected, observed in fitted.groupBy(factor).agg(F.expr("sum(years * rate)"), F.sum("claims")).collect():
+            assert expected == pytest.approx(observed, rel=1e-6)
+
+
 def test_no_cells_give_no_rates(table):
     assert fit_rates(table([], CELLS), ["size", "region"], "years", "claims", "rate").count() == 0
