@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -30,8 +32,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset and gets a temporary folder. On a cluster such a
-    folder would vanish with its machine, so the missing setting is an error.
+    Only a local session may leave it unset and gets the system's temporary folder. On a cluster such
+    a folder would vanish with its machine, so the missing setting is an error.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -39,10 +41,20 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder."""
-    return f"{shared_folder(spark)}/strata/{label}_{uuid.uuid4().hex[:12]}"
+    """An unused path below the shared folder. What is written there lasts as long as the application."""
+    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{label}_{uuid.uuid4().hex[:12]}"
+
+
+@cache
+def _application_folder(context: SparkContext, parent: str) -> str:
+    """Make a folder with a new name, which is removed when the application ends."""
+    folder = f"{parent}/strata-{uuid.uuid4().hex}"
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+    system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder

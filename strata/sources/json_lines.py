@@ -1,25 +1,19 @@
-"""JSON Lines files whose fields are not declared in advance and may grow over time."""
+"""JSON Lines files whose fields are not declared in advance, and may grow in number and widen in type."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    LongType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from strata.sources.landing import with_lineage
+from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, StringType, StructType
+
+from strata.functions.columns import computed_once
+from strata.functions.json_text import literal_text, parse_object
+from strata.sources.landing import FILE_STREAM, with_lineage
 
 UNPARSED = "_unparsed"
 OBJECT_FOLDER = "object"
@@ -30,13 +24,42 @@ _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_LONG_DIGITS, _DECIMAL_DIGITS = 18, 38
+
+
+@dataclass(frozen=True)
+class Field:
+    """A top-level field: the ``kinds`` of its values, their most digits before and after the point, and its column."""
+
+    name: str
+    kinds: list[str]
+    digits: int
+    places: int
+    column: str
+
+    def kind(self) -> str:
+        """The narrowest of ``whole``, ``decimal``, ``boolean`` and ``text`` that takes in all values."""
+        if len(self.kinds) == 1:
+            return self.kinds[0]
+        return "decimal" if set(self.kinds) == {"whole", "decimal"} else "text"
+
+    def data_type(self) -> DataType:
+        """A type that holds every value exactly. Numbers too long for any other stay text."""
+        if self.kind() == "boolean":
+            return BooleanType()
+        if self.kind() == "text" or self.digits + self.places > _DECIMAL_DIGITS:
+            return StringType()
+        is_long = self.kind() == "whole" and self.digits <= _LONG_DIGITS
+        return LongType() if is_long else DecimalType(_DECIMAL_DIGITS, self.places)
+
 
 def write_records(records: DataFrame, folder: str, object_column: str) -> None:
-    """Write the records into a new folder, with one ``object=<name>`` folder per object.
+    """Write the records into a new folder, each object into ``table=<name in lower case>/object=<name>``.
 
     A null field is left out of its line and empty text is written as such, so the two stay apart.
     """
-    by_object = records.withColumn(OBJECT_FOLDER, F.col(object_column)).write.partitionBy(OBJECT_FOLDER)
+    folders = {"table": F.lower(object_column), OBJECT_FOLDER: F.col(object_column)}
+    by_object = records.withColumns(folders).write.partitionBy(*folders)
     by_object.options(ignoreNullFields=True, **_TIME_FORMATS).json(folder)
 
 
@@ -45,48 +68,52 @@ def read_records(spark: SparkSession, folder: str, fields: StructType) -> DataFr
     return spark.read.schema(fields).options(recursiveFileLookup=True, **_TIME_FORMATS).json(folder)
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], fields: StructType) -> DataFrame:
-    """The records of some files, with their lineage. A line that is no JSON object is kept in ``_unparsed``."""
-    reader = spark.read.schema(StructType([*fields, StructField(UNPARSED, StringType())]))
-    return with_lineage(reader.json(_literal(paths), columnNameOfCorruptRecord=UNPARSED))
-
-
-def infer_fields(spark: SparkSession, paths: Sequence[str]) -> StructType:
-    """The top-level fields in any line of the files, typed as boolean, bigint, double or string.
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that is not blank, as it arrives below ``folder``: its ``fields`` as a map, and its lineage.
 
-    Nested values and fields of mixed kinds are kept as their JSON text. A field that is null
-    throughout has no type yet and is left out; the JSON reader's own inference cannot tell such a
-    field from one of empty texts.
+    A line that is no complete JSON object has no fields and is kept in ``_unparsed``.
     """
-    line = F.col("value")
-    record = F.when(line.startswith("{") | line.rlike(r"^\s+\{"), F.try_parse_json(line))
-    description = spark.read.text(_literal(paths)).agg(F.schema_of_variant_agg(record)).first()[0]
-    if description in ("VOID", "OBJECT<>"):
-        return StructType()
-    columns = StructType.fromDDL(description.replace("OBJECT<", "STRUCT<"))
-    return StructType([StructField(c.name, _stored_type(c.dataType)) for c in columns if c.dataType != NullType()])
-
-
-def widen(known: StructType, found: StructType) -> StructType:
-    """A schema that holds both: known fields keep their place and new ones come last."""
-    types = {column.name: column.dataType for column in known}
-    for column in found:
-        types[column.name] = _common_type(types.get(column.name, column.dataType), column.dataType)
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
-
-
-def _literal(paths: Sequence[str]) -> list[str]:
-    """Readers take every path for a pattern, so the characters that patterns use are escaped."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-
-
-def _stored_type(found: DataType) -> DataType:
-    if isinstance(found, DecimalType | DoubleType):
-        return DoubleType()
-    return found if isinstance(found, BooleanType | LongType) else StringType()
-
-
-def _common_type(known: DataType, found: DataType) -> DataType:
-    if known == found:
-        return known
-    return DoubleType() if {known, found} == {LongType(), DoubleType()} else StringType()
+    lines = with_lineage(spark.readStream.options(recursiveFileLookup=True, lineSep="\n", **FILE_STREAM).text(folder))
+    parsed = lines.where(F.col("value").rlike(r"\S")).withColumn("fields", computed_once(parse_object(F.col("value"))))
+    return parsed.withColumn(UNPARSED, F.when(F.col("fields").isNull(), F.col("value"))).drop("value")
+
+
+def infer_fields(lines: DataFrame, group: str) -> dict[str, list[Field]]:
+    """For each ``group`` of lines, the fields that are not null throughout; one pass serves all groups."""
+    values = lines.select(group, F.explode_outer("fields")).withColumn("literal", literal_text(F.col("value")))
+    literal = F.lower("literal")
+    mantissa = F.ltrim(F.substring_index(literal, "e", 1), F.lit("-"))
+    whole_digits = F.length(F.substring_index(mantissa, ".", 1))
+    exponent = F.zeroifnull(F.split_part(literal, F.lit("e"), F.lit(2)).try_cast("double"))
+    kind = (
+        F.when(literal.isNull(), "text")
+        .when(literal.isin("true", "false"), "boolean")
+        .when(literal.contains(".") | literal.contains("e"), "decimal")
+        .otherwise("whole")
+    )
+    lengths = [whole_digits + exponent, F.length(F.split_part(mantissa, F.lit("."), F.lit(2))) - exponent]
+    found = values.groupBy(group, F.when(F.col("value").isNotNull(), F.col("key"))).agg(
+        F.sort_array(F.collect_set(kind)),
+        *(F.least(F.greatest(F.max(length), F.lit(0)), F.lit(_DECIMAL_DIGITS + 1)).cast("int") for length in lengths),
+    )
+    fields = defaultdict(list)
+    for owner, name, *description in found.collect():
+        fields[owner] += [] if name is None else [Field(name, *description, column=name)]
+    return {owner: sorted(own, key=lambda field: field.name) for owner, own in fields.items()}
+
+
+def widen(known: Sequence[Field], found: Sequence[Field], reserved: Collection[str]) -> list[Field]:
+    """Fields that hold both. Known ones keep their place and column, and new ones come last.
+
+    Column names ignore case, so a field whose name is taken or ``reserved`` gets a number behind it.
+    """
+    fields = {field.name: field for field in known}
+    for new in found:
+        old = fields.get(new.name)
+        if old is None:
+            taken = {"", *reserved, *(field.column.lower() for field in fields.values())}
+            names = chain([new.name], (f"{new.name}_{number}" for number in count(2)))
+            old = replace(new, column=next(name for name in names if name.lower() not in taken))
+        kinds = sorted({*old.kinds, *new.kinds})
+        fields[new.name] = Field(new.name, kinds, max(old.digits, new.digits), max(old.places, new.places), old.column)
+    return list(fields.values())

@@ -24,9 +24,14 @@ def with_lineage(rows: DataFrame) -> DataFrame:
     return rows.withColumns({SOURCE_FILE: F.col("_metadata.file_path"), INGESTED_AT: F.current_timestamp()})
 
 
+def file_path(uri: ColumnOrName) -> Column:
+    """A file URI with its escapes undone."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def file_name(uri: ColumnOrName) -> Column:
     """The last segment of a file URI, with its escapes undone."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return file_path(F.substring_index(uri, "/", -1))
 
 
 def folder_value(path: ColumnOrName, name: str) -> Column:
@@ -35,13 +40,6 @@ def folder_value(path: ColumnOrName, name: str) -> Column:
     return F.when(rest != as_column(path), F.substring_index(rest, "/", 1))
 
 
-def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file below ``folder`` as it arrives; no content is read."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **FILE_STREAM)
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    return files.select("path")
-
-
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Path, size and modification time of every file below ``folder``; no content is read."""
     return (
@@ -52,6 +50,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def folder_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """The ``lines`` and ``bytes`` of the text files in each ``folder`` below ``root``."""
+    lines = spark.read.option("recursiveFileLookup", True).text(root)
+    files = lines.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path", "file_size").count()
+    folders = files.groupBy(file_path(F.regexp_replace("file_path", "/[^/]*$", "")).alias("folder"))
+    return folders.agg(F.sum("count").alias("lines"), F.sum("file_size").alias("bytes"))
+
+
 def rows_per_file(bronze: DataFrame) -> DataFrame:
     """How many rows of a bronze table came from files of each name."""
     paths = bronze.groupBy(SOURCE_FILE).agg(row_count().alias("rows"))

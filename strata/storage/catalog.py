@@ -13,6 +13,7 @@ from strata.functions.columns import quoted
 
 # A Hive metastore cannot filter on a partition column whose name starts with an underscore.
 _FOLDER = "strata_folder"
+BATCH = "strata_batch"
 
 
 @dataclass(frozen=True)
@@ -55,27 +56,61 @@ class Namespace:
         Replacing a view is one statement, so rows and schema change together and the name never
         goes missing.
         """
-        columns = ", ".join(map(_typed, schema))
-        files = self._qualified(f"{table.name}__{_fingerprint(root + columns)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, {_FOLDER} string) USING parquet "
-            f"PARTITIONED BY ({_FOLDER}) COMMENT 'All versions; query the view instead' LOCATION {_text(root)}"
-        )
-        locations = {_text(_fingerprint(folder)): _text(f"{root}/{folder}") for folder in folders}
-        if locations:
-            partitions = " ".join(f"PARTITION ({_FOLDER} = {key}) LOCATION {path}" for key, path in locations.items())
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
-        documented = ", ".join(quoted(name) + _comment_on(table, name) for name in schema.names)
+        files = self._files_table(table, schema, root)
+        self._create_partitioned(files, schema, f"{_FOLDER} string", root)
+        locations = {_text(_fingerprint(folder)): f"{root}/{folder}" for folder in folders}
+        self._add_partitions(files, _FOLDER, locations)
         is_shown = f"{_FOLDER} IN ({', '.join(locations)})" if locations else "false"
+        columns = ", ".join(map(quoted, schema.names))
+        self.show_query(table, schema.names, f"SELECT {columns} FROM {files} WHERE {is_shown}")
+
+    def show_batches(self, table: Table, schema: StructType, stored: StructType, root: str, batches: range) -> None:
+        """Make the table's name show these ``batch`` folders, whose columns are cast from ``stored`` to ``schema``.
+
+        Only the newest batch is registered, and the one before in case a stop came in between, so the
+        work does not grow with the table.
+        """
+        files = self._files_table(table, stored, root)
+        unregistered = batches[-2:] if self.spark.catalog.tableExists(files) else batches
+        self._create_partitioned(files, stored, f"{BATCH} int", root)
+        self._add_partitions(files, BATCH, {str(batch): f"{root}/{BATCH}={batch}" for batch in unregistered})
+        columns = ", ".join(cast_columns(schema))
+        self.show_query(table, schema.names, f"SELECT {columns} FROM {files} WHERE {is_among(batches)}")
+
+    def show_query(self, table: Table, columns: Sequence[str], query: str) -> None:
+        """Make the table's name a view of an SQL query."""
+        documented = ", ".join(quoted(name) + _comment_on(table, name) for name in columns)
+        name = self._qualified(table.name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({documented}) COMMENT {_text(table.comment)} AS {query}")
+
+    def _files_table(self, table: Table, schema: StructType, root: str) -> str:
+        return self._qualified(f"{table.name}__{_fingerprint(root + schema.simpleString())}")
+
+    def _create_partitioned(self, name: str, schema: StructType, partition: str, root: str) -> None:
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._qualified(table.name)} ({documented}) COMMENT {_text(table.comment)} "
-            f"AS SELECT {', '.join(map(quoted, schema.names))} FROM {files} WHERE {is_shown}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_typed, schema))}) USING parquet "
+            f"PARTITIONED BY ({partition}) COMMENT 'All versions; query the view instead' LOCATION {_text(root)}"
         )
 
+    def _add_partitions(self, name: str, column: str, locations: Mapping[str, str]) -> None:
+        if locations:
+            partitions = (f"PARTITION ({column} = {key}) LOCATION {_text(path)}" for key, path in locations.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.name)}.{quoted(name)}"
 
 
+def cast_columns(schema: StructType) -> list[str]:
+    """SQL expressions that give the columns of these names the types of ``schema``."""
+    return [f"CAST({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema]
+
+
+def is_among(batches: range) -> str:
+    """The SQL condition that a row belongs to one of these batches."""
+    return f"{BATCH} >= {batches.start} AND {BATCH} < {batches.stop}"
+
+
 def _typed(column: StructField) -> str:
     return f"{quoted(column.name)} {column.dataType.simpleString()}"
 

@@ -40,6 +40,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def size_of(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         if not self.exists(folder):
             self._system.mkdirs(self._path(folder))

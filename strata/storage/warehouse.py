@@ -16,17 +16,18 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from strata.plans.concurrency import map_together
 from strata.session import new_work_folder
-from strata.storage.catalog import Namespace, Table
+from strata.storage.catalog import BATCH, Namespace, Table, cast_columns, is_among
 from strata.storage.files import Files
 
 log = logging.getLogger(__name__)
 
 _PART = "_part"
 _GROWING = "rows"
+_BATCHES = "batches"
 
 
 class Warehouse:
@@ -40,8 +41,8 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.root
-        self._namespace = Namespace(spark, namespace)
-        self._namespace.create(self.root, comment)
+        self.namespace = Namespace(spark, namespace)
+        self.namespace.create(self.root, comment)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -51,7 +52,7 @@ class Warehouse:
 
     def qualified_name(self, table: Table) -> str:
         """The table's name in SQL."""
-        return f"{self._namespace.name}.{table.name}"
+        return f"{self.namespace.name}.{table.name}"
 
     def checkpoint_folder(self, name: str) -> str:
         """Where the stream of this name keeps its progress."""
@@ -73,9 +74,15 @@ class Warehouse:
         version = self._version(table)
         if not version.number:
             raise LookupError(f"table {self.qualified_name(table)} has not been written yet")
+        if version.batches:
+            return self._read_batches(table, version).selectExpr(*cast_columns(version.schema))
         folders = [folder for folder in version.folders if parts is None or _part_of(folder) in parts]
         return self._read_folders(table, version.schema, folders)
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """The rows of a table of batches in the types that they were written in."""
+        return self._read_batches(table, self._version(table))
+
     def replace(self, table: Table, rows: DataFrame, part: Column | None = None, **notes: Any) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored. ``rows`` may read it."""
         draft = self.draft(table, rows, part)
@@ -100,18 +107,32 @@ class Warehouse:
         rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
         return Draft(table, rows.schema, self._parts_in(table, folder))
 
+    def draft_batch(self, table: Table, rows: DataFrame, read_as: Mapping[str, DataType] | None = None) -> Draft:
+        """``draft`` for a table that grows by many appends, each a numbered partition. It takes no other drafts.
+
+        Readers get the columns in ``read_as`` cast to these types, also those of earlier batches.
+        """
+        folder = f"{_BATCHES}/{BATCH}={self._version(table).number + 1}"
+        self._files.set_aside(self._path(table, folder))
+        rows.write.parquet(self._path(table, folder))
+        schema = StructType([StructField(c.name, (read_as or {}).get(c.name, c.dataType)) for c in rows.schema])
+        return Draft(table, schema, [folder], stored=rows.schema)
+
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._read_folders(draft.table, draft.schema, draft.folders)
 
     def publish(self, draft: Draft, **notes: Any) -> None:
         """Make the draft the whole table."""
-        self._save(draft, self._version(draft.table), draft.folders, notes)
+        last = self._version(draft.table)
+        self._save(draft, last, notes, [], last.number + 1)
 
     def append(self, draft: Draft, replacing: Collection[str] = (), **notes: Any) -> None:
         """Add the draft to its table, in place of the parts named in ``replacing``."""
         last = self._version(draft.table)
+        if last.batches if draft.stored is None else last.folders:
+            raise ValueError(f"{draft.table.name} cannot hold both batches and other drafts")
         kept = [folder for folder in last.folders if _part_of(folder) not in replacing]
-        self._save(draft, last, [*kept, *draft.folders], notes)
+        self._save(draft, last, notes, kept, last.batches.start or last.number + 1)
 
     def ensure(self, table: Table, schema: StructType) -> DataFrame:
         """Create the table empty if it is missing, or else renew its catalog entry; return its rows."""
@@ -133,7 +154,9 @@ class Warehouse:
     def _unused(self, table: Table) -> list[str]:
         writes = [name for name in self._files.names_in(self._path(table)) if name.startswith("rows-")]
         written = {folder for write in writes for folder in self._parts_in(table, write) or [write]}
-        return sorted(written - set(self._version(table).folders))
+        batches = {f"{_BATCHES}/{name}" for name in self._files.names_in(self._path(table, _BATCHES))}
+        version = self._version(table)
+        return sorted((written | batches) - {*version.folders, *(f"{_BATCHES}/{BATCH}={n}" for n in version.batches)})
 
     def _parts_in(self, table: Table, folder: str) -> list[str]:
         names = self._files.names_in(self._path(table, folder))
@@ -143,24 +166,34 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(self._path(table, folder) for folder in folders))
 
+    def _read_batches(self, table: Table, version: _Version) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*version.stored]).add(BATCH, "integer"))
+        return reader.parquet(self._path(table, _BATCHES)).where(is_among(version.batches)).drop(BATCH)
+
     def _ensure(self, empty: Draft) -> None:
-        last = self._version(empty.table)
-        if last.number:
-            self._show(empty.table, last.schema, last.folders)
+        if self.exists(empty.table):
+            self._show(empty.table, self._version(empty.table))
         else:
-            self._save(empty, last, empty.folders, {})
+            self.publish(empty)
 
-    def _save(self, draft: Draft, last: _Version, folders: list[str], notes: dict[str, Any]) -> None:
-        content = {"schema": draft.schema.toNullable().jsonValue(), "folders": folders, "notes": last.notes | notes}
+    def _save(self, draft: Draft, last: _Version, notes: dict[str, Any], kept: list[str], first_batch: int) -> None:
+        content = {"schema": draft.schema.toNullable().jsonValue(), "notes": last.notes | notes}
+        if draft.stored is None:
+            content |= {"folders": [*kept, *draft.folders]}
+        else:
+            content |= {"first_batch": first_batch, "stored": draft.stored.toNullable().jsonValue()}
         self._files.create_text(self._pointer(draft.table, last.number + 1), json.dumps(content))
-        self._show(draft.table, draft.schema, folders)
+        self._show(draft.table, _Version.from_json(last.number + 1, content))
         log.info("%s: published version %d", self.qualified_name(draft.table), last.number + 1)
 
-    def _show(self, table: Table, schema: StructType, folders: list[str]) -> None:
-        if folders == [_GROWING]:
-            self._namespace.show_folder(table, schema, self._path(table, _GROWING))
+    def _show(self, table: Table, version: _Version) -> None:
+        if version.batches:
+            root = self._path(table, _BATCHES)
+            self.namespace.show_batches(table, version.schema, version.stored, root, version.batches)
+        elif version.folders == [_GROWING]:
+            self.namespace.show_folder(table, version.schema, self._path(table, _GROWING))
         else:
-            self._namespace.show_version(table, schema, self._path(table), folders)
+            self.namespace.show_version(table, version.schema, self._path(table), version.folders)
 
     def _version(self, table: Table) -> _Version:
         """The newest version. Numbers have no holes, so doubling steps find it without a listing."""
@@ -173,7 +206,7 @@ class Warehouse:
         if not number:
             return _Version()
         content = json.loads(self._files.read_text(self._pointer(table, number)))
-        return _Version(number, StructType.fromJson(content["schema"]), content["folders"], content["notes"])
+        return _Version.from_json(number, content)
 
     def _pointer(self, table: Table, number: int) -> str:
         return self._path(table, f"_version-{number:08d}.json")
@@ -189,6 +222,7 @@ class Draft:
     table: Table
     schema: StructType
     folders: list[str]
+    stored: StructType | None = None
 
 
 @dataclass(frozen=True)
@@ -197,6 +231,16 @@ class _Version:
     schema: StructType = field(default_factory=StructType)
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    batches: range = range(0)
+    stored: StructType | None = None
+
+    @classmethod
+    def from_json(cls, number: int, content: dict[str, Any]) -> _Version:
+        schema, notes = StructType.fromJson(content["schema"]), content["notes"]
+        if "folders" in content:
+            return cls(number, schema, content["folders"], notes)
+        batches = range(content["first_batch"], number + 1)
+        return cls(number, schema, [], notes, batches, StructType.fromJson(content["stored"]))
 
 
 def store_result(table: Table, rows: DataFrame) -> DataFrame:

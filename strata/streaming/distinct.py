@@ -34,7 +34,8 @@ def add_missing_rows(rows: DataFrame, folder: str, part: Column) -> None:
     spark = rows.sparkSession
 
     def add(missing: DataFrame) -> None:
-        missing.withColumn(_PART, part).write.mode("append").partitionBy(_PART).parquet(folder)
+        # Without the hint every task would write a file to every part. With it, only large parts get several.
+        missing.withColumn(_PART, part).hint("rebalance", _PART).write.mode("append").partitionBy(_PART).parquet(folder)
 
     stored_parts = {name for name in Files(spark, folder).names_in(folder) if name.startswith(f"{_PART}=")}
     if not stored_parts:

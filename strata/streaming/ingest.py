@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import astuple, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.operators.conform import to_schema
+from strata.functions.json_text import value_text
 from strata.plans.concurrency import map_together
+from strata.plans.reuse import cached
 from strata.sources import json_lines
 from strata.sources.csv import CsvFeed
-from strata.sources.landing import INGESTED_AT, SOURCE_FILE, folder_value, stream_paths
-from strata.storage.catalog import Table
+from strata.sources.json_lines import Field
+from strata.sources.landing import INGESTED_AT, SOURCE_FILE, folder_value
+from strata.storage.catalog import BATCH, Table
 from strata.storage.warehouse import Warehouse
 from strata.streaming.sinks import append_available, for_each_available_batch, is_applied
 
@@ -43,48 +45,61 @@ def ingest_csv(warehouse: Warehouse, table: Table, feed: CsvFeed, landing: str)
     return append_available(warehouse, table, feed.stream(warehouse.spark, landing, schema))
 
 
-def ingest_csv_feeds(warehouse: Warehouse, feeds: Mapping[Table, CsvFeed], landing: str) -> dict[Table, DataFrame]:
-    """Load several feeds side by side, each into its own table, and return the tables."""
-    loaded = map_together(warehouse.spark, lambda table: ingest_csv(warehouse, table, feeds[table], landing), feeds)
-    return dict(zip(feeds, loaded))
+def ingest_csv_feeds(
+    warehouse: Warehouse, feeds: Mapping[Table, CsvFeed], landing: str, splittable: Collection[str] = ()
+) -> dict[Table, DataFrame]:
+    """Load several feeds side by side, each into its own table, and return the tables.
+
+    ``splittable`` names the folders of the feeds without line breaks in their fields. Several tasks
+    then share a large file, which otherwise one has to read alone.
+    """
+
+    def load(table: Table) -> DataFrame:
+        feed = replace(feeds[table], multi_line=False) if feeds[table].folder in splittable else feeds[table]
+        return ingest_csv(warehouse, table, feed, landing)
+
+    return dict(zip(feeds, map_together(warehouse.spark, load, feeds)))
 
 
 def ingest_json_objects(warehouse: Warehouse, name: str, landing: str, table_for: Callable[[str], Table]) -> list[str]:
     """Append unseen JSON Lines files to the table of the object named by their ``object=`` folder.
 
-    Field types are inferred from every line of the new files and remembered with the table. A
-    new field becomes a new column, which is null in the rows stored earlier. A stream's schema is
-    fixed when it starts, so the stream only tells which files are new, and each batch of them is
-    read under a schema of its own. Files outside an object's folder are ignored. Returns the
-    objects that had new files.
+    Values are stored as the text that was delivered. Their types are inferred from every line,
+    remembered with the table and applied when it is read, so a type can widen without a stored row
+    being rewritten or a digit lost. A new field becomes a new column, which is null in the rows stored
+    earlier. Files outside an object's folder are ignored. Returns the objects that had new lines.
     """
     loaded = set()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        paths = defaultdict(list)
-        for path, folder in batch.collect():
-            paths[unquote(folder)].append(path)
-
-        def load_object(source_object: str) -> None:
-            _append_json(warehouse, table_for(source_object), source_object, paths[source_object], batch_id)
+        def load_object(folder: str) -> None:
+            # The name was escaped for the folder, and once more for the file's URI.
+            source_object = unquote(unquote(folder))
+            lines = batch.where(F.col("folder") == folder).withColumn(SOURCE_OBJECT, F.lit(source_object))
+            _append_json(warehouse, table_for(source_object), lines, found[folder], batch_id)
+            loaded.add(source_object)
+
+        with cached(batch):
+            found = json_lines.infer_fields(batch, "folder")
+            map_together(warehouse.spark, load_object, found)
+
+    folder = folder_value(SOURCE_FILE, json_lines.OBJECT_FOLDER)
+    arriving = json_lines.stream_lines(warehouse.spark, landing).withColumn("folder", folder)
+    for_each_available_batch(warehouse, name, arriving.dropna(subset="folder"), load)
+    return sorted(loaded)
 
-        map_together(warehouse.spark, load_object, paths)
-        loaded.update(paths)
 
-    files = stream_paths(warehouse.spark, landing).withColumn("folder", folder_value("path", json_lines.OBJECT_FOLDER))
-    for_each_available_batch(warehouse, name, files.dropna(), load)
-    return sorted(loaded)
+def json_fields(warehouse: Warehouse, table: Table) -> list[Field]:
+    """What the lines loaded so far tell about the fields of an object."""
+    return [Field(*description) for description in warehouse.notes(table).get("fields", [])]
 
 
-def _append_json(warehouse: Warehouse, table: Table, source_object: str, paths: Sequence[str], batch_id: int) -> None:
+def _append_json(warehouse: Warehouse, table: Table, lines: DataFrame, found: list[Field], batch_id: int) -> None:
     if is_applied(warehouse, table, batch_id):
         return
-    known = source_fields(warehouse, table)
-    fields = json_lines.widen(known, json_lines.infer_fields(warehouse.spark, paths))
-    rows = json_lines.read_files(warehouse.spark, paths, fields).withColumn(SOURCE_OBJECT, F.lit(source_object))
-    if fields.fields[: len(known)] == known.fields:
-        warehouse.append(warehouse.draft(table, rows), batch_id=batch_id)
-    else:
-        # A field outgrew its type. Parquet files cannot be read under the wider one, so they are converted once.
-        warehouse.replace(table, rows.unionByName(to_schema(warehouse.read(table), rows.schema)), batch_id=batch_id)
-    log.info("%s: loaded %d files, new fields %s", table.name, len(paths), fields.names[len(known) :])
+    fields = json_lines.widen(json_fields(warehouse, table), found, reserved=[*LOAD_COLUMNS, BATCH])
+    texts = [value_text(F.col("fields")[field.name]).alias(field.column) for field in fields]
+    types = {field.column: field.data_type() for field in fields}
+    draft = warehouse.draft_batch(table, lines.select(*texts, *LOAD_COLUMNS), types)
+    warehouse.append(draft, batch_id=batch_id, fields=list(map(astuple, fields)))
+    log.info("%s: loaded batch %d and now has %d fields", table.name, batch_id, len(fields))

@@ -43,13 +43,18 @@ def append_each_batch(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(warehouse, table, batch_id):
-            warehouse.append(warehouse.draft(table, transform(batch)), batch_id=batch_id)
+        append_once(warehouse, table, transform(batch), batch_id)
 
     for_each_available_batch(warehouse, table.name, rows, append)
     return warehouse.ensure(table, warehouse.schema(table) or transform(rows).schema)
 
 
+def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append the rows of a stream's batch, unless the table has them from before a stop."""
+    if not is_applied(warehouse, table, batch_id):
+        warehouse.append(warehouse.draft_batch(table, rows), batch_id=batch_id)
+
+
 def for_each_available_batch(
     warehouse: Warehouse, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> None:

@@ -1,79 +1,78 @@
-"""Keeping the newest row per key from a stream of changes, rewriting only the buckets that they touch."""
+"""Keeping the newest row per key from a stream of changes, without rewriting the rows that stay."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from strata.functions.columns import quoted
 from strata.operators.joins import null_safe_join
 from strata.operators.ranking import latest_per_key
 from strata.plans.reuse import cached
-from strata.plans.sizing import estimated_bytes, fits_broadcast
 from strata.storage.catalog import Table
-from strata.storage.warehouse import Warehouse, part_labels
+from strata.storage.warehouse import Warehouse
 from strata.streaming.sinks import for_each_available_batch
 
-MAX_BUCKETS = 4096
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, filed in buckets by the hash of the key.
+    """One row per key: a view of a large base table, overlaid by a small table of the rows changed since.
 
-    A change replaces the stored row only if it is greater by ``newest_by``, so the order of arrival
-    does not matter. The buckets double in number whenever they outgrow ``bucket_bytes``, so the
-    rows rewritten for one change do not grow with the table.
+    A change replaces a row only if it is greater by ``newest_by``, so the order of arrival does not
+    matter. A merge rewrites only the small table. Schedule ``fold`` to keep it small.
     """
 
     warehouse: Warehouse
     table: Table
     keys: Sequence[str]
     newest_by: Sequence[str]
-    bucket_bytes: int = 2**30
+
+    @property
+    def base(self) -> Table:
+        return Table(f"{self.table.name}_base", f"The rows of {self.table.name} as of its last fold")
+
+    @property
+    def changed(self) -> Table:
+        return Table(f"{self.table.name}_changed", f"The rows of {self.table.name} that take the place of base rows")
+
+    def read(self) -> DataFrame:
+        changed = self.warehouse.read(self.changed)
+        return self._base_rows(changed, "left_anti").unionByName(changed)
 
     def merge(self, changes: DataFrame) -> None:
         """Insert and update rows in one step. Merging the same changes again alters nothing."""
-        if not self.warehouse.exists(self.table):
-            self.warehouse.publish(self.warehouse.draft(self.table, self._newest(changes), self._bucket(1)))
+        if not self.warehouse.exists(self.changed):
+            self.warehouse.replace(self.base, self._newest(changes))
+            self._ensure(changes.schema)
             return
-        bucket = self._bucket(self._split_if_outgrown())
         with cached(changes):
-            touched = part_labels(changes, bucket)
-            if touched:
-                merged = self._merged(self.warehouse.read(self.table, touched), changes)
-                self.warehouse.append(self.warehouse.draft(self.table, merged, bucket), replacing=touched)
+            rivals = self.warehouse.read(self.changed).unionByName(self._base_rows(changes, "left_semi"))
+            self.warehouse.replace(self.changed, self._newest(rivals.unionByName(changes)))
 
     def merge_available(self, changes: DataFrame) -> DataFrame:
         """Merge a stream's new rows, stop, and return the table."""
         for_each_available_batch(self.warehouse, self.table.name, changes, lambda batch, _: self.merge(batch))
-        return self.warehouse.ensure(self.table, changes.schema)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """While the changed keys fit a broadcast, the other stored rows pass through without a shuffle."""
-        changed_keys = changes.select(*self.keys)
-        if not fits_broadcast(changed_keys):
-            return self._newest(stored.unionByName(changes))
-        rivals = null_safe_join(stored, changed_keys, self.keys, "left_semi")
-        unchanged = null_safe_join(stored, changed_keys, self.keys, "left_anti")
-        return unchanged.unionByName(self._newest(rivals.unionByName(changes)))
-
-    def _split_if_outgrown(self) -> int:
-        """The number of buckets, after filing the table anew if it needs more of them."""
-        stored = self.warehouse.read(self.table)
-        present = needed = self.warehouse.notes(self.table).get("buckets", 1)
-        while needed < min(estimated_bytes(stored) / self.bucket_bytes, MAX_BUCKETS):
-            needed *= 2
-        if needed > present:
-            draft = self.warehouse.draft(self.table, stored.repartition(needed, *self.keys), self._bucket(needed))
-            self.warehouse.publish(draft, buckets=needed)
-        return needed
-
-    def _bucket(self, count: int) -> Column:
-        # The hash by which Spark shuffles, so that a task holds rows of few buckets and writes few files.
-        return F.pmod(F.hash(*self.keys), F.lit(count))
+        self._ensure(changes.schema)
+        return self.read()
+
+    def fold(self) -> None:
+        """Write the changed rows into the base. Readers get the same rows before, between and after the two steps."""
+        base = self.warehouse.replace(self.base, self.read())
+        self.warehouse.replace(self.changed, base.limit(0))
+
+    def _base_rows(self, others: DataFrame, how: str) -> DataFrame:
+        return null_safe_join(self.warehouse.read(self.base), others.select(*self.keys).distinct(), self.keys, how)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.newest_by)
+
+    def _ensure(self, schema: StructType) -> None:
+        for part in (self.base, self.changed):
+            self.warehouse.ensure(part, schema)
+        base, changed = map(self.warehouse.qualified_name, (self.base, self.changed))
+        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, self.keys))
+        overlay = f"SELECT * FROM {base} old ANTI JOIN {changed} new ON {same_key} UNION ALL SELECT * FROM {changed}"
+        self.warehouse.namespace.show_query(self.table, schema.names, overlay)

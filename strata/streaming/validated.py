@@ -32,7 +32,7 @@ def append_validated(
             return
         observation = Observation()
         counts = warehouse.notes(table).get("rule_counts", {})
-        draft = warehouse.draft(table, conform(keep_valid(batch.observe(observation, *counters), rules)))
+        draft = warehouse.draft_batch(table, conform(keep_valid(batch.observe(observation, *counters), rules)))
         totals = {name: counts.get(name, 0) + count for name, count in observation.get.items()}
         warehouse.append(draft, batch_id=batch_id, rule_counts=totals)
 

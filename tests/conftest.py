@@ -73,6 +73,8 @@ def no_broadcast(set_conf):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

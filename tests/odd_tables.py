@@ -215,6 +215,32 @@ def _crm_versions(row):
     ]
 
 
+def _repairs(row):
+    handed_in = [(2, 0, event(event_id="later")), (1, 0, event()[:-1]), (1, 0, event()), (1, 0, event(event_id="e2"))]
+    handed_in += [(1, 1, event() + b" x"), (1, None, event())]
+    return [
+        {"repair_id": 10**9 + number, "replay_no": replay, "kafka_partition": 99}
+        | {"kafka_offset": offset, "repaired_value": value}
+        for number, (replay, offset, value) in enumerate(handed_in)
+    ]
+
+
+def _corrected_lines(row):
+    day_without_snapshot = row | {"extract_date": date(2025, 12, 20), "product_id": "corrected back and forth"}
+    return [
+        day_without_snapshot | {"line_id": 10**9 + number, "delivery_no": 2 + number, "unit_price": price}
+        for number, price in enumerate([1.0, 2.0, 1.0])
+    ]
+
+
+def _json_lines(row):
+    lines = [(1, '{"n": -0, "N": true}'), (1, "[1]"), (1, '{"n": "x"} y'), (2, '{"n": 1e2, "N": 1}'), (3, "{}")]
+    return [
+        {"line_id": 10**9 + number, "object_name": "Odd: 100%", "run_no": run, "line_text": text}
+        for number, (run, text) in enumerate(lines)
+    ]
+
+
 _ODD_ROWS = {
     "beneficiaries": _beneficiaries,
     "inpatient_claims": _claims,
@@ -228,4 +254,7 @@ _ODD_ROWS = {
     "retail_transactions": _transactions,
     "retail_files": _file_lines,
     "crm_records": _crm_versions,
+    "telematics_repairs": _repairs,
+    "product_corrections": _corrected_lines,
+    "crm_json_lines": _json_lines,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from strata.sources.json_lines import UNPARSED
 from strata.sources.landing import INGESTED_AT, list_files, rows_per_file
 from strata.sources.type_inference import infer_feed_types
 from strata.storage.catalog import Table
-from strata.streaming.ingest import LOAD_COLUMNS, SOURCE_OBJECT, ingest_csv, ingest_json_objects
+from strata.streaming.ingest import LOAD_COLUMNS, SOURCE_OBJECT, ingest_csv, ingest_csv_feeds, ingest_json_objects
 from strata.streaming.sinks import append_each_batch, stream_table
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import assert_rows, forget_last_commit, local_path, write_text
@@ -66,6 +67,14 @@ def test_each_matching_file_is_loaded_once(spark, warehouse, restarted, landing)
     assert spark.table(warehouse.qualified_name(PEOPLE)).dropna(subset=INGESTED_AT).count() == 4
 
 
+@pytest.mark.parametrize("splittable", [[], ["in"]])
+def test_several_tasks_share_a_large_file_if_the_caller_allows_it(warehouse, landing, set_conf, splittable):
+    set_conf("spark.sql.files.maxPartitionBytes", "50kb")
+    write_text(landing / "in" / "People.csv", "header\n" + "007,2000-01-31,180\n" * 10_000)
+    people = ingest_csv_feeds(warehouse, {PEOPLE: FEED}, str(landing), splittable)[PEOPLE]
+    assert people.count() == 10_000 and (len(people.inputFiles()) > 1) == bool(splittable)
+
+
 def test_files_that_a_lost_task_left_behind_are_never_read(spark, warehouse, landing):
     write_text(landing / "in" / "People.csv", "id\n007\n")
     (written,) = map(local_path, ingest_csv(warehouse, PEOPLE, FEED, str(landing)).inputFiles())
@@ -102,14 +111,27 @@ def test_a_new_json_field_becomes_a_column_without_reloading(load_json):
     first = load_json('{"id": "a", "note": "", "amount": null}')
     assert_rows(first.drop(*LOAD_COLUMNS), [("a", "")])
     both = load_json('{"id": "b", "amount": 2.5, "open": true, "tags": {"x": [1]}}')
-    assert_rows(both.drop(*LOAD_COLUMNS), [("a", "", None, None, None), ("b", None, 2.5, True, '{"x": [1]}')])
+    second = ("b", None, Decimal("2.5"), True, '{"x":[1]}')
+    assert_rows(both.drop(*LOAD_COLUMNS), [("a", "", None, None, None), second])
     assert set(first.inputFiles()) < set(both.inputFiles())
 
 
-def test_a_json_field_that_outgrows_its_type_keeps_all_values(load_json):
-    load_json('{"amount": 1}')
-    assert_rows(load_json('{"amount": 2.5}').select("amount"), [(1.0,), (2.5,)])
-    assert_rows(load_json('{"amount": "n/a"}').select("amount"), [("1.0",), ("2.5",), ("n/a",)])
+def test_a_json_field_that_outgrows_its_type_loses_no_digit_and_no_file(spark, warehouse, load_json):
+    first = load_json('{"amount": 1}', '{"amount": 9007199254740993}')
+    assert_rows(first.select("amount"), [(1,), (9007199254740993,)])
+    load_json('{"amount": 2.5}', '{"amount": -1.25E-7}')
+    by_name = spark.table(warehouse.qualified_name(object_table("Lead")))
+    assert_rows(by_name.select("amount"), zip(map(Decimal, ["-1.25E-7", "1", "2.5", "9007199254740993"])))
+    last = load_json('{"amount": "n/a"}')
+    assert_rows(last.select("amount"), zip(["1", "9007199254740993", "2.5", "-1.25E-7", "n/a"]))
+    assert set(first.inputFiles()) < set(last.inputFiles())
+
+
+def test_json_fields_whose_names_clash_get_columns_of_their_own(load_json):
+    load_json('{"email": "a"}')
+    leads = load_json('{"Email": "b", "email": "c", "_source_file": 1e99, "a.b`": "1"}').drop(*LOAD_COLUMNS)
+    assert leads.columns == ["email", "Email_2", "_source_file_2", "a.b`"]
+    assert_rows(leads, [("a", None, None, None), ("c", "b", "1e99", "1")])
 
 
 def test_a_broken_json_line_is_kept_and_a_repeated_batch_adds_nothing(warehouse, load_json):

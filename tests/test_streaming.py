@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.rules import Rule
 from strata.storage.catalog import Table
-from strata.streaming.distinct import append_distinct
+from strata.streaming.distinct import add_missing_rows, append_distinct
 from strata.streaming.sinks import is_applied
 from strata.streaming.totals import add_up_available
 from strata.streaming.upsert import KeyedTable
@@ -34,18 +34,20 @@ def test_an_upsert_keeps_the_newest_row_however_often_it_is_applied(warehouse, t
     changes = table([(2, "a", 3), (2, None, 6), (2, None, 6), (3, "a", 1)], COLUMNS)
     readings.merge(changes)
     readings.merge(changes)
-    assert_rows(warehouse.read(READINGS), [(1, "a", 5), (2, "a", 5), (2, None, 6), (2, "idle", 5), (3, "a", 1)])
+    assert_rows(readings.read(), [(1, "a", 5), (2, "a", 5), (2, None, 6), (2, "idle", 5), (3, "a", 1)])
 
 
-def test_a_grown_table_is_split_so_that_a_change_rewrites_little_of_it(spark, warehouse):
-    readings = KeyedTable(warehouse, READINGS, ["id"], ["stamp"], bucket_bytes=6000)
-    readings.merge(spark.range(5000).withColumn("stamp", F.lit(1)))
-    readings.merge(spark.range(1).withColumn("stamp", F.lit(2)))
-    files = set(warehouse.read(READINGS).inputFiles())
-    readings.merge(spark.range(1).withColumn("stamp", F.lit(3)))
-    rewritten = spark.read.parquet(*files - set(warehouse.read(READINGS).inputFiles()))
-    assert rewritten.count() < 5000 / 3
-    assert_rows(warehouse.read(READINGS).groupBy("stamp").count(), [(1, 4999), (3, 1)])
+def test_changes_rewrite_no_base_file_until_they_are_folded_in(spark, warehouse):
+    readings = KeyedTable(warehouse, READINGS, ["id"], ["stamp"])
+    readings.merge(spark.range(200_000).withColumn("stamp", F.lit(1)))
+    files = warehouse.read(readings.base).inputFiles()
+    readings.merge(spark.range(0, 200_000, 1000).withColumn("stamp", F.lit(2)))
+    assert warehouse.read(readings.base).inputFiles() == files and warehouse.read(readings.changed).count() == 200
+    by_name = f"SELECT stamp, count(*) FROM {warehouse.qualified_name(READINGS)} GROUP BY stamp"
+    assert_rows(spark.sql(by_name), [(1, 199_800), (2, 200)])
+    readings.fold()
+    assert warehouse.read(readings.changed).isEmpty()
+    assert_rows(spark.sql(by_name), [(1, 199_800), (2, 200)])
 
 
 def test_a_stream_without_rows_gives_an_empty_table(warehouse, feed):
@@ -80,6 +82,13 @@ def test_repeats_are_removed_without_reading_other_parts(warehouse, restarted, f
     assert_rows(restarted.read(READINGS), [(1, "a", 1), (2, None, 1), (2, None, 2), (3, "a", 1)])
 
 
+def test_many_tasks_write_one_file_to_each_small_part(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "32")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    add_missing_rows(spark.range(9000), str(tmp_path / "rows"), F.col("id") % 15)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 15
+
+
 def test_rule_counts_add_up_over_runs_and_survive_a_repeated_batch(warehouse, restarted, feed):
     def run(process, rows):
         rules = [Rule("has_key", "key IS NOT NULL", drops=True), Rule("stamped", "stamp > 0")]

@@ -51,6 +51,26 @@ def test_a_draft_is_invisible_until_it_is_appended(spark, warehouse):
     assert warehouse.notes(SHOPS) == {"first": True, "second": True}
 
 
+def test_a_batch_registers_only_itself_and_an_unfinished_one_stays_hidden(spark, warehouse, restarted, monkeypatch):
+    for number in range(5):
+        warehouse.append(warehouse.draft_batch(SHOPS, spark.range(number, number + 1, numPartitions=1)))
+    warehouse.draft_batch(SHOPS, spark.range(90, 99))
+    assert warehouse.read(SHOPS).count() == by_name(warehouse).count() == 5
+
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    warehouse.append(warehouse.draft_batch(SHOPS, spark.range(5, 6)))
+    assert " ".join(statements).count(" PARTITION (") == 2
+    restarted.ensure(SHOPS, StructType())
+    for rows in (warehouse.read(SHOPS), by_name(warehouse), by_name(restarted)):
+        assert_rows(rows, zip(range(6)))
+    warehouse.publish(warehouse.draft_batch(SHOPS, warehouse.read(SHOPS).where("id = 2")))
+    assert_rows(by_name(warehouse), [(2,)])
+    assert len(warehouse.unused_folders()) == 7
+    with pytest.raises(ValueError, match="both batches and other"):
+        warehouse.append(warehouse.draft(SHOPS, spark.range(1)))
+
+
 def test_single_parts_are_read_and_exchanged(warehouse, table):
     warehouse.replace(SHOPS, table([(1, "old"), (2, "old")], "id int, town string"), F.col("id"))
     warehouse.append(warehouse.draft(SHOPS, table([(2, "new")], "id int, town string"), F.col("id")), replacing=["2"])
