@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import computed_once
+from strata.functions.json_text import parse_object
 
 # The connector's columns and the names that the rest of the library knows them by.
 BROKER_COLUMNS = {
@@ -20,12 +21,6 @@ BROKER_COLUMNS = {
 }
 MESSAGE_POSITION = ("kafka_partition", "kafka_offset")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -68,22 +63,13 @@ class KafkaTopic:
         return spark.readStream.format("kafka").options(**self.options()).load().withColumnsRenamed(BROKER_COLUMNS)
 
 
-def parse_messages(messages: DataFrame, fields: str) -> DataFrame:
-    """Add ``body`` and ``has_ill_typed_field`` to every message, parsing its value once.
+def parse_messages(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``body`` to every message, as ``parse_object`` gives it for the value, which is parsed once.
 
-    ``body`` is a struct of ``fields`` (DDL), and null unless the value is one complete UTF-8 JSON
-    object. A missing or ill-typed field is null and spoils no other.
+    It is null unless the value is one complete UTF-8 JSON object.
     """
-    # Spark stops reading after the first JSON value and accepts whatever follows. Inside an
-    # envelope, text that trails the object is a syntax error like any other.
     text = F.try_validate_utf8(F.col("kafka_value").cast("string"))
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body struct<{fields}>, complete boolean, rejected string", _STRICT_JSON)
-    return messages.withColumn("_parsed", computed_once(parsed)).select(
-        *messages.columns,
-        F.when(F.col("_parsed.complete"), F.col("_parsed.body")).alias("body"),
-        F.col("_parsed.rejected").isNotNull().alias("has_ill_typed_field"),
-    )
+    return messages.withColumn("body", computed_once(parse_object(text, names)))
 
 
 def _login_text(value: str) -> str:

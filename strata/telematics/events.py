@@ -5,47 +5,48 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.messages import parse_messages
+from strata.functions.json_text import literal_text, value_text
+from strata.sources.messages import MESSAGE_POSITION, parse_messages
 
-EVENT_SCHEMA = "event_id string, vehicle_id string, event_type string, speed_mph double, event_timestamp string"
-EVENT_FIELDS = [field.split()[0] for field in EVENT_SCHEMA.split(", ")]
+EVENT_FIELDS = ["event_id", "vehicle_id", "event_type", "speed_mph", "event_timestamp"]
+
+
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Add the event's fields, null where unreadable, and the first ``reason`` for which the message is faulty."""
+    body = F.col("body")
+    # Any JSON value can be kept as text, so only the speed can have the wrong type.
+    speed = literal_text(body["speed_mph"]).try_cast("double")
+    reason = (
+        F.when(F.zeroifnull(F.octet_length("kafka_value")) == 0, "no_value")
+        .when(body.isNull(), "not_json_object")
+        .when(reduce(or_, (body[name].isNull() for name in EVENT_FIELDS)), "missing_field")
+        .when(speed.isNull(), "bad_speed")
+    )
+    fields = {name: value_text(body[name]) for name in EVENT_FIELDS} | {"speed_mph": speed, "reason": reason}
+    return parse_messages(messages, EVENT_FIELDS).withColumns(fields).drop("body")
+
+
+def as_events(judged: DataFrame, *more: Column) -> DataFrame:
+    """The event of each judged message, with its broker coordinates."""
+    key = F.make_valid_utf8(F.col("kafka_key").cast("string")).alias("kafka_key")
+    return judged.select(*EVENT_FIELDS, key, *MESSAGE_POSITION, "kafka_timestamp", *more)
+
+
+def as_quarantined(judged: DataFrame) -> DataFrame:
+    """The faulty ones of the judged messages, unchanged, with their reason and size."""
+    size = F.octet_length("kafka_value").alias("value_bytes")
+    faulty = judged.where(F.col("reason").isNotNull())
+    return faulty.select(*MESSAGE_POSITION, "reason", size, "kafka_timestamp", "kafka_key", "kafka_value")
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
     """One event per message, with its broker coordinates. What cannot be read is null."""
-    return parse_messages(messages, EVENT_SCHEMA).select(
-        "body.*",
-        F.make_valid_utf8(F.col("kafka_key").cast("string")).alias("kafka_key"),
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_timestamp",
-    )
+    return as_events(judge_messages(messages))
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that would parse to nulls, unchanged, each with the first ``reason`` that applies."""
-    body = F.col("body")
-    # Any JSON value can be kept as text, so only the speed can have the wrong type.
-    has_bad_speed = F.col("has_ill_typed_field")
-    lacks_text = reduce(or_, (body[name].isNull() for name in EVENT_FIELDS if name != "speed_mph"))
-    lacks_speed = body["speed_mph"].isNull() & ~has_bad_speed
-    size = F.octet_length("kafka_value")
-    reason = (
-        F.when(size.isNull() | (size == 0), "no_value")
-        .when(body.isNull(), "not_json_object")
-        .when(lacks_text | lacks_speed, "missing_field")
-        .when(has_bad_speed, "bad_speed")
-    )
-    judged = parse_messages(messages, EVENT_SCHEMA).select(
-        "kafka_partition",
-        "kafka_offset",
-        reason.alias("reason"),
-        size.alias("value_bytes"),
-        "kafka_timestamp",
-        "kafka_key",
-        "kafka_value",
-    )
-    return judged.where(F.col("reason").isNotNull())
+    return as_quarantined(judge_messages(messages))

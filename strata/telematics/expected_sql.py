@@ -58,3 +58,44 @@ EVENT_SUMMARY = f"""
 SELECT event_type, count(*) AS event_count, {rounded("100.0 * count(*) / sum(count(*)) OVER ()", 1)} AS pct_of_total,
     {rounded("avg(speed_mph)", 1)} AS avg_speed_mph
 FROM ({BRONZE_EVENTS}) GROUP BY event_type"""
+
+TRIPS = f"""
+WITH timed AS (
+    SELECT *, {utc_time("event_timestamp")} AS time FROM ({DISTINCT_EVENTS})
+    WHERE vehicle_id IS NOT NULL AND time IS NOT NULL
+), marked AS (
+    SELECT *, time > lag(time) OVER (PARTITION BY vehicle_id ORDER BY time) + INTERVAL 30 MINUTE AS follows_pause
+    FROM timed
+), numbered AS (
+    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY vehicle_id ORDER BY time) AS trip FROM marked
+)
+SELECT vehicle_id, min(time) AS trip_start, max(time) AS trip_end, count(*) AS event_count,
+    count(*) FILTER (event_type IN ('hard_brake', 'rapid_acceleration', 'speeding', 'harsh_cornering'))
+        AS harsh_event_count,
+    avg(speed_mph) AS avg_speed_mph, max(speed_mph) AS max_speed_mph
+FROM numbered GROUP BY vehicle_id, trip"""
+
+# The repairs as messages, each with its id in place of an offset.
+_SOUND_REPAIRS = f"""
+WITH telematics_messages AS (
+    SELECT NULL::BLOB AS kafka_key, repaired_value AS kafka_value, 0 AS kafka_partition, repair_id AS kafka_offset,
+        NULL::TIMESTAMP AS kafka_timestamp
+    FROM telematics_repairs
+)
+SELECT kafka_offset AS repair_id, event_id, vehicle_id, event_type, speed_mph, event_timestamp
+FROM ({BRONZE_EVENTS}) ANTI JOIN ({BAD_MESSAGES}) USING (kafka_offset)"""
+
+MESSAGES_AFTER_REPAIRS = f"""
+WITH events AS ({BRONZE_EVENTS}), faulty AS ({BAD_MESSAGES}), applied AS (
+    SELECT * EXCLUDE (replay_no, repaired_value) FROM telematics_repairs JOIN ({_SOUND_REPAIRS}) USING (repair_id)
+    QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY replay_no, repair_id) = 1
+)
+SELECT kafka_partition, kafka_offset, stored_in, repair_id, event_id, vehicle_id, event_type, speed_mph,
+    event_timestamp, kafka_key, kafka_timestamp
+FROM (
+    SELECT *, 'bronze' AS stored_in FROM events ANTI JOIN faulty USING (kafka_partition, kafka_offset)
+    UNION ALL BY NAME
+    SELECT *, CASE WHEN repair_id IS NULL THEN 'quarantine' ELSE 'bronze' END AS stored_in
+    FROM (SELECT COLUMNS('kafka_') FROM events) JOIN faulty USING (kafka_partition, kafka_offset)
+    LEFT JOIN applied USING (kafka_partition, kafka_offset)
+)"""

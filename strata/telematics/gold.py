@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.aggregates import rounded_mean, row_count
@@ -11,6 +11,8 @@ from strata.functions.dates import iso_timestamp, utc_hour
 from strata.operators.ranking import with_share_of_total
 from strata.operators.sequences import sequence_gaps
 
+HARSH_EVENTS = ("hard_brake", "rapid_acceleration", "speeding", "harsh_cornering")
+
 
 def behavior_by_vehicle(events: DataFrame) -> DataFrame:
     """Event count and mean speed per vehicle and event type."""
@@ -47,6 +49,38 @@ def add_up_hours(hours: DataFrame) -> DataFrame:
     )
 
 
+def trips(events: DataFrame, max_pause_minutes: int = 30) -> DataFrame:
+    """Each vehicle's runs of events without a longer pause, with their speeds and harsh events.
+
+    Events within one slot of the pause's length always share a trip, so slots are summed up before the
+    shuffle. However many events a vehicle has, only its slots are put in order.
+    """
+    pause, speed = max_pause_minutes * 60 * 10**6, F.col("speed_mph")
+    timed = events.withColumn("time", computed_once(F.unix_micros(iso_timestamp("event_timestamp"))))
+    slots = timed.dropna(subset=["vehicle_id", "time"]).groupBy("vehicle_id", F.col("time") - F.pmod("time", pause))
+    slots = slots.agg(
+        F.min("time").alias("first"),
+        F.max("time").alias("last"),
+        row_count().alias("events"),
+        F.count_if(F.col("event_type").isin(*HARSH_EVENTS)).alias("harsh"),
+        F.sum(speed).alias("speed_sum"),
+        F.count(speed).alias("speeds"),
+        F.max(speed).alias("fastest"),
+    )
+    in_order = Window.partitionBy("vehicle_id").orderBy("first")
+    marked = slots.withColumn("follows_pause", F.col("first") - F.lag("last").over(in_order) > pause)
+    numbered = marked.withColumn("trip", F.count_if("follows_pause").over(in_order))
+    whole = numbered.groupBy("vehicle_id", "trip").agg(
+        F.timestamp_micros(F.min("first")).alias("trip_start"),
+        F.timestamp_micros(F.max("last")).alias("trip_end"),
+        F.sum("events").alias("event_count"),
+        F.sum("harsh").alias("harsh_event_count"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed_mph"),
+        F.max("fastest").alias("max_speed_mph"),
+    )
+    return whole.drop("trip")
+
+
 def upload_delays(events: DataFrame) -> DataFrame:
     """Events by the whole hours between their own time and their arrival; null without a readable time.
 

@@ -8,8 +8,8 @@ from strata.sources.datasets import read_dataset, stream_dataset
 from strata.sources.landing import INGESTED_AT
 from strata.sources.messages import MESSAGE_POSITION, KafkaTopic
 from strata.storage.warehouse import Warehouse, store_result
-from strata.telematics import gold, streams, tables
-from strata.telematics.events import parse_events
+from strata.telematics import gold, repairs, streams, tables
+from strata.telematics.events import EVENT_FIELDS, parse_events
 
 _MESSAGES = "telematics_messages"
 
@@ -41,6 +41,14 @@ def bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("kafka_partition", "kafka_offset", "reason", "value_bytes")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each message is stored once the handed-in repairs have been replayed, one replay after the other."""
+    warehouse, handed_in = _warehouse(spark), read_dataset(spark, data_dir, "telematics_repairs")
+    repairs.sort_messages(warehouse, _arriving(spark, data_dir))
+    repairs.replay_in_order(warehouse, handed_in)
+    return repairs.whereabouts(warehouse)
+
+
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A silver event table in which an event that was delivered several times appears once."""
     return streams.update_distinct_events(_warehouse(spark), _arriving(spark, data_dir))
@@ -51,6 +59,11 @@ def hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.update_hourly_events(_warehouse(spark), _arriving(spark, data_dir))
 
 
+def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's trips, with their speeds and harsh events. A resent event counts once."""
+    return gold.trips(_events(spark, data_dir).select(*EVENT_FIELDS).dropna(subset="event_id").distinct())
+
+
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, offset range and gaps per broker partition."""
     return gold.partition_audit(read_dataset(spark, data_dir, _MESSAGES))

@@ -5,8 +5,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +18,9 @@ from strata.streaming.totals import add_up_available
 from strata.telematics import gold, tables
 from strata.telematics.events import EVENT_FIELDS, faulty_messages, parse_events
 
-_DAY_OF_UNDATED_EVENTS = date(1970, 1, 1)
+# Events that state no day in these years are filed by their id, so that the parts stay few and even.
+_PLAUSIBLE_YEARS = (2000, 2099)
+_UNDATED_PARTS = 64
 
 
 def ingest_events(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
@@ -41,8 +41,10 @@ def quarantine_faulty(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 def update_distinct_events(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Append each event with an id once, however often and however late the broker delivers it."""
     events = parse_events(messages).where(F.col("event_id").isNotNull()).select(*EVENT_FIELDS)
-    stated_day = F.coalesce(iso_date(F.substring_index("event_timestamp", "T", 1)), F.lit(_DAY_OF_UNDATED_EVENTS))
-    return append_distinct(warehouse, tables.DISTINCT_EVENTS, events, stated_day)
+    stated_day = iso_date(F.substring_index("event_timestamp", "T", 1))
+    undated = F.concat(F.lit("undated-"), F.pmod(F.hash("event_id"), _UNDATED_PARTS))
+    part = F.when(F.year(stated_day).between(*_PLAUSIBLE_YEARS), stated_day.cast("string")).otherwise(undated)
+    return append_distinct(warehouse, tables.DISTINCT_EVENTS, events, part)
 
 
 def update_hourly_events(warehouse: Warehouse, messages: DataFrame) -> DataFrame:

@@ -14,6 +14,12 @@ QUARANTINE = Table(
     "Messages that do not parse to a complete event, with their raw bytes",
     {"reason": "no_value, not_json_object, missing_field or bad_speed"},
 )
+SOUND_EVENTS = Table(
+    "bronze_telematics_sound_events",
+    "One row per message that was sound or has been repaired",
+    {"repair_id": "The repair that the event was read from; null if the message was sound"},
+)
+UNREPAIRED_MESSAGES = Table("quarantine_telematics_unrepaired", "Faulty messages that wait for a repair")
 SILVER_EVENTS = Table("silver_telematics_events", "Driving events without broker columns, one row per message")
 DISTINCT_EVENTS = Table("silver_telematics_distinct_events", "Driving events with an id, each once")
 BEHAVIOR_BY_VEHICLE = Table("gold_driving_behavior_by_vehicle", "Event count and mean speed per vehicle and event type")

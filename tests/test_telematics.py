@@ -10,7 +10,7 @@ from strata.sources.datasets import read_dataset
 from strata.sources.landing import INGESTED_AT
 from strata.sources.messages import KafkaTopic
 from strata.telematics import expected_sql as expected
-from strata.telematics import queries, streams, tables
+from strata.telematics import queries, repairs, streams, tables
 from strata.telematics.events import EVENT_FIELDS, faulty_messages, parse_events
 from tests.odd_tables import event
 from tests.support import Feed, assert_matches_sql, assert_rows, forget_last_commit, plan, raw_rows, with_sql
@@ -39,6 +39,8 @@ def topic(spark, landing, data_dir):
     (queries.bad_messages, expected.BAD_MESSAGES),
     (queries.dedup_stream, expected.DISTINCT_EVENTS),
     (queries.hourly_stream, expected.HOURLY_EVENTS),
+    (queries.quarantine_replay, expected.MESSAGES_AFTER_REPAIRS),
+    (queries.trips, expected.TRIPS),
     (queries.partition_audit, expected.PARTITION_AUDIT),
     (queries.upload_delays, expected.UPLOAD_DELAYS),
     (queries.behavior_by_vehicle, expected.BEHAVIOR_BY_VEHICLE),
@@ -67,6 +69,36 @@ def test_faulty_messages_get_their_first_reason_and_keep_their_bytes(messages):
     assert {bytes(row.kafka_value): row.reason for row in faulty} == reasons
 
 
+def test_no_text_after_the_object_passes_for_a_message(messages):
+    # Corrupted on purpose for the test.
+    tails = [',"x":1', ',"complete":true} cut off {', ',"body":{"event_id":"other"}', ",{}", "]}", ',{}],"x":[1', ","]
+    broken = messages(*(event() + tail.encode() for tail in tails), b"{1:2}", b'{"a":01}', rb'{"event_id":"\q,"a":1}')
+    assert_rows(parse_events(broken).select(*EVENT_FIELDS), [[None] * 5] * 10)
+    assert_rows(faulty_messages(broken).select("reason"), [["not_json_object"]] * 10)
+
+
+def test_ids_that_are_no_strings_keep_their_text(messages):
+    ids = ["12345678901234567890.123456789", "1e3", "-0", "false", '[1.10,{"a":"1"}]']
+    quoted = r'"a \" 1, true} \\"'
+    events = parse_events(messages(*(f'{{"x": -1, "event_id": {text} }}'.encode() for text in [*ids, quoted])))
+    assert_rows(events.select("event_id"), zip([*ids, 'a " 1, true} \\']))
+
+
+def test_a_replay_that_stopped_half_way_loses_and_repeats_nothing(spark, warehouse, topic, data_dir, monkeypatch):
+    rows, handed_in = raw_rows(data_dir, "telematics_messages"), read_dataset(spark, data_dir, "telematics_repairs")
+    repairs.sort_messages(warehouse, topic.deliver(rows[::2]))
+    earlier_files = warehouse.read(tables.SOUND_EVENTS).inputFiles()
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(warehouse, "publish", lambda *_, **__: 1 / 0)
+        repairs.replay_in_order(warehouse, handed_in)
+    forget_last_commit(warehouse, tables.SOUND_EVENTS.name)
+    repairs.sort_messages(warehouse, topic.deliver(rows[1::2]))
+    for _ in range(2):
+        repairs.replay_in_order(warehouse, handed_in)
+        assert_matches_sql(repairs.whereabouts(warehouse), data_dir, expected.MESSAGES_AFTER_REPAIRS)
+    assert set(earlier_files) < set(warehouse.read(tables.SOUND_EVENTS).inputFiles())
+
+
 def test_each_message_is_parsed_once(spark, data_dir):
     assert plan(faulty_messages(read_dataset(spark, data_dir, "telematics_messages"))).count("from_json") == 1
 
