@@ -21,6 +21,7 @@ from strata.sources.inline import inline_table
 START = "effective_start_date"
 END = "effective_end_date"
 IS_CURRENT = "is_current"
+DELIVERY = "delivery_no"
 
 
 @dataclass(frozen=True)
@@ -93,13 +94,16 @@ def initial_versions(snapshot: DataFrame, dimension: Dimension, day: date | None
 
 
 def compare(current: DataFrame, snapshot: DataFrame, dimension: Dimension, on: Sequence[str]) -> DataFrame:
-    """Pair open versions (``old``) with snapshot lines (``new``); tell which ``closes`` or ``opens`` one."""
+    """Every open version (``old``) with whether it ``closes``, and every line (``new``) with whether it ``opens`` one.
+
+    Unlike that of a full join, the result is still partitioned by ``on``, so checks per key need no shuffle.
+    """
     versions = current.select(*on, F.struct(dimension.surrogate_key, START, *dimension.attributes).alias("old"))
     lines = snapshot.select(*on, F.struct(*dimension.attributes).alias("new"))
-    old, new = F.col("old"), F.col("new")
+    old, new = (F.max(side).over(Window.partitionBy(*on)) for side in ("old", "new"))
     is_touched = old.isNull() | new.isNull() | dimension.differs(old, new)
-    return versions.join(lines, list(on), "full").withColumns(
-        {"closes": is_touched & old.isNotNull(), "opens": is_touched & new.isNotNull()}
+    return versions.unionByName(lines, allowMissingColumns=True).withColumns(
+        {"closes": is_touched & F.col("old").isNotNull(), "opens": is_touched & F.col("new").isNotNull()}
     )
 
 
@@ -108,14 +112,23 @@ def merge_snapshot(
 ) -> DataFrame:
     """What becomes of the open versions on ``day``: each stays or is closed, and new ones open.
 
-    One join decides all cases. Both sides have one row per key, and closed versions take no part.
+    One shuffle decides all cases. Both sides have one row per key, and closed versions take no part.
     """
     old, new, today = F.col("old"), F.col("new"), F.lit(day)
     carried = dimension.version(old, old[START], F.when(F.col("closes"), today), old[dimension.surrogate_key])
     opened = dimension.version(new, today, F.lit(None), dimension.new_surrogate(today, revision))
-    outcomes = F.array(F.when(old.isNotNull(), carried), F.when(F.col("opens"), opened))
-    versions = compare(current, snapshot, dimension, [dimension.key]).select(F.explode(outcomes).alias("version"))
-    return versions.where(F.col("version").isNotNull()).select("version.*")
+    staying = compare(current, snapshot, dimension, [dimension.key]).where(old.isNotNull() | F.col("opens"))
+    versions = staying.select(dimension.key, F.when(old.isNotNull(), carried).otherwise(opened).alias("version"))
+    return versions.select(*(name if name == dimension.key else f"version.{name}" for name in current.columns))
+
+
+def latest_deliveries(lines: DataFrame, corrections: DataFrame, dimension: Dimension) -> DataFrame:
+    """The snapshots' lines, with each corrected day replaced in full by its greatest ``delivery_no``."""
+    day = dimension.snapshot_date
+    # One row per corrected day.
+    latest = F.broadcast(corrections.groupBy(day).agg(F.max(DELIVERY).alias(DELIVERY)))
+    replacements = corrections.join(latest, [day, DELIVERY], "left_semi")
+    return lines.join(latest, day, "left_anti").unionByName(replacements, allowMissingColumns=True)
 
 
 def rebuild_history(lines: DataFrame, dimension: Dimension, days: Sequence[date] | None = None) -> DataFrame:

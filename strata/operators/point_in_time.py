@@ -2,39 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count
 from strata.operators.history import END, IS_CURRENT, START
 from strata.operators.joins import lookup_join
+from strata.plans.reuse import materialize
 
 # About how many versions one fact is compared with at most. A period of as many days holds no more.
 MAX_COMPARISONS = 32
 
 
-def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+def point_in_time_join(
+    facts: DataFrame,
+    history: DataFrame,
+    key: str,
+    day: str,
+    spread_by: Sequence[str] = (),
+    volatile: DataFrame | None = None,
+) -> DataFrame:
     """Give each fact the version of its key that was valid on its ``day``; facts without one drop out.
 
-    A join on the key compares a fact with every version of its entity. Entities with many
-    versions, such as a product repriced daily, are therefore joined on key and period.
+    A join on the key compares a fact with every version of its entity. So the facts are joined, once, on
+    key and period, where all time is one period except for the ``volatile`` entities. A caller that joins
+    many batches can find these once; the choice affects only speed. ``spread_by`` is as in ``lookup_join``.
     """
     is_valid = (F.col(day) >= F.col(START)) & _is_before(F.col(day), F.col(END))
-    counted = history.withColumn("_is_volatile", row_count().over(Window.partitionBy(key)) > MAX_COMPARISONS)
-    volatile, steady = counted.where("_is_volatile"), counted.where("NOT _is_volatile")
-    first_change, last_change = volatile.agg(F.min(END), F.max(START)).first()
-    if first_change is None:
-        return lookup_join(facts, history, [key], "inner", is_valid)
+    volatile = volatile_entities(history, key) if volatile is None else volatile
+    if volatile.isEmpty():
+        return lookup_join(facts, history, [key], "inner", is_valid, spread_by=spread_by)
 
     def period(of_day: Column) -> Column:
         # All time before the first change is one period, and so is all time after the last.
-        clamped = F.least(F.greatest(of_day, F.lit(first_change)), F.lit(last_change))
-        return F.floor(F.unix_date(clamped) / MAX_COMPARISONS)
+        clamped = F.least(F.greatest(of_day, "_first_change"), "_last_change")
+        return F.when(F.col("_last_change").isNull(), 0).otherwise(F.floor(F.unix_date(clamped) / MAX_COMPARISONS))
+
+    def with_period(rows: DataFrame, value: Column, spread: Sequence[str]) -> DataFrame:
+        marked = lookup_join(rows, volatile, [key], spread_by=spread)
+        return marked.withColumn("_period", value).drop("_first_change", "_last_change")
+
+    covered = F.sequence(period(F.col(START)), period(F.coalesce(END, "_last_change")))
+    dated, pieces = with_period(facts, period(F.col(day)), spread_by), with_period(history, F.explode(covered), [START])
+    return lookup_join(dated, pieces, [key, "_period"], "inner", is_valid, spread_by=spread_by).drop("_period")
+
+
+def volatile_entities(history: DataFrame, key: str) -> DataFrame:
+    """The entities with many versions, such as a product repriced daily, with their first and last change."""
+    entities = history.groupBy(key).agg(
+        row_count().alias("versions"), F.min(END).alias("_first_change"), F.max(START).alias("_last_change")
+    )
+    return materialize(entities.where(F.col("versions") > MAX_COMPARISONS).drop("versions"), "volatile")
+
+
+def differences(before: DataFrame, after: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The stretches in which two histories disagree, as a history with the structs ``before`` and ``after``.
+
+    A struct holds the ``attributes``, and is null while its history has no version.
+    """
 
-    covered = F.sequence(period(F.col(START)), period(F.coalesce(END, F.lit(last_change))))
-    dated, pieces = facts.withColumn("_period", period(F.col(day))), volatile.withColumn("_period", F.explode(covered))
-    by_period = lookup_join(dated, pieces, [key, "_period"], "inner", is_valid).drop("_period")
-    return lookup_join(facts, steady, [key], "inner", is_valid).unionByName(by_period).drop("_is_volatile")
+    def edges(history: DataFrame, side: str) -> DataFrame:
+        lasting = history.where(_is_before(F.col(START), F.col(END)))
+        days = lasting.withColumn("day", F.explode(F.array_compact(F.array(START, END))))
+        state = F.when(F.col("day") == F.col(START), F.struct(*attributes))
+        return days.select(key, F.col("day").alias(START), F.struct(state.alias("state")).alias(side))
+
+    sides, in_order = ("before", "after"), Window.partitionBy(key).orderBy(START)
+    both = edges(before, "before").unionByName(edges(after, "after"), allowMissingColumns=True)
+    # Where one version ends and the next starts, the start is the greater.
+    days = both.repartition(key).groupBy(key, START).agg(*(F.max(side).alias(side) for side in sides))
+    states = [F.last(side, ignorenulls=True).over(in_order)["state"].alias(side) for side in sides]
+    stretches = days.select(key, START, F.lead(START).over(in_order).alias(END), *states)
+    return materialize(stretches.where(~F.col("before").eqNullSafe(F.col("after"))), "differences")
 
 
 def current_only_join(facts: DataFrame, history: DataFrame, key: str, how: str = "inner") -> DataFrame:

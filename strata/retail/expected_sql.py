@@ -153,8 +153,8 @@ WITH changed AS (
     SELECT product_id, bool_or(is_current) AS is_listed, max(unit_price) FILTER (is_current) AS price_now
     FROM ({PRODUCT_HISTORY}) GROUP BY product_id HAVING bool_or(NOT is_current)
 ), sales AS (
-    SELECT *, quantity::DECIMAL(20, 0) * (1 - discount::DECIMAL(18, 8)) AS units,
-        units * unit_price::DECIMAL(18, 6) AS correct, units * price_now::DECIMAL(18, 6) AS naive
+    SELECT *, quantity::DECIMAL(20, 0) * (1 - discount::VARCHAR::DECIMAL(38, 10)) AS units,
+        units * unit_price::VARCHAR::DECIMAL(38, 10) AS correct, units * price_now::VARCHAR::DECIMAL(38, 10) AS naive
     FROM ({_PRICED}) JOIN changed USING (product_id)
 )
 SELECT product_id, product_name, count(transaction_id) AS correct_transaction_count,
@@ -203,3 +203,44 @@ SELECT (row_number() OVER by_spend)::INT AS spend_rank, customer_id, city, total
 FROM ({CUSTOMER_SPEND_SUMMARY})
 WINDOW by_spend AS (ORDER BY total_spent DESC NULLS LAST, customer_id NULLS LAST, city NULLS LAST, age NULLS LAST)
 QUALIFY spend_rank <= 20"""
+
+# Every delivery is merged as a snapshot of its own, on a stand-in day that is mapped back afterwards.
+CORRECTED_PRODUCT_HISTORY = f"""
+WITH delivered AS (FROM product_extracts UNION ALL BY NAME FROM product_corrections), staggered AS (
+    SELECT *, DATE '2100-01-01' + (dense_rank() OVER (ORDER BY extract_date, delivery_no NULLS FIRST))::INT AS stand_in,
+        dense_rank() OVER (PARTITION BY extract_date ORDER BY delivery_no NULLS FIRST) - 1 AS revision
+    FROM delivered
+), days AS (SELECT DISTINCT stand_in, extract_date, revision FROM staggered), history AS (
+    WITH product_extracts AS (SELECT * REPLACE (stand_in AS extract_date) FROM staggered) FROM ({PRODUCT_HISTORY})
+)
+SELECT sha256(concat_ws('|', coalesce(opened.extract_date, (SELECT min(extract_date) FROM days)),
+        coalesce(opened.revision, 0), product_id))[:32] AS product_sk,
+    product_id, (row_number() OVER (PARTITION BY product_id ORDER BY history.effective_start_date))::INT AS version_no,
+    {_ATTRIBUTES}, coalesce(opened.extract_date, history.effective_start_date) AS effective_start_date,
+    closed.extract_date AS effective_end_date, is_current,
+    coalesce(opened.extract_date = closed.extract_date, false) AS is_zero_length
+FROM history LEFT JOIN days opened ON opened.stand_in = history.effective_start_date
+LEFT JOIN days closed ON closed.stand_in = history.effective_end_date"""
+
+_CORRECTED_SNAPSHOTS = """
+FROM product_extracts ANTI JOIN product_corrections USING (extract_date)
+UNION ALL BY NAME
+(FROM product_corrections QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY extract_date))"""
+
+RESTATED_SALES = f"""
+WITH corrected AS ({_CORRECTED_SNAPSHOTS}), was AS ({PRODUCT_HISTORY}),
+became AS (WITH product_extracts AS (FROM corrected) FROM ({PRODUCT_HISTORY}))
+SELECT transaction_id, transaction_date, t.product_id,
+    CASE WHEN was.product_id IS NULL THEN 'added' WHEN became.product_id IS NULL THEN 'removed' ELSE 'changed' END
+        AS change_type,
+    was.category AS category_before, became.category AS category_after,
+    was.unit_price AS unit_price_before, became.unit_price AS unit_price_after,
+    quantity * was.unit_price * (1 - discount) AS revenue_before,
+    quantity * became.unit_price * (1 - discount) AS revenue_after
+FROM retail_transactions t
+LEFT JOIN was ON was.product_id = t.product_id AND transaction_date >= was.effective_start_date
+    AND transaction_date < coalesce(was.effective_end_date, DATE 'infinity')
+LEFT JOIN became ON became.product_id = t.product_id AND transaction_date >= became.effective_start_date
+    AND transaction_date < coalesce(became.effective_end_date, DATE 'infinity')
+WHERE (was.product_id, was.category, was.unit_price)
+    IS DISTINCT FROM (became.product_id, became.category, became.unit_price)"""

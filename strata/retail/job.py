@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from strata.operators.integrity import control_totals
-from strata.plans.concurrency import run_together
+from strata.operators.point_in_time import volatile_entities
+from strata.plans.concurrency import map_together, run_together
 from strata.retail import gold, master_data, pricing, tables
 from strata.retail.products import product_history
+from strata.retail.restatement import restate
+from strata.storage.catalog import Table
 from strata.storage.files import Files
 from strata.storage.warehouse import Warehouse
 from strata.streaming.ingest import ingest_csv, ingest_csv_feeds
@@ -29,20 +33,27 @@ _REVENUE_COLUMNS = {
 }
 
 
-def run_job(warehouse: Warehouse, landing: str, as_of: date) -> None:
+def run_job(warehouse: Warehouse, landing: str, as_of: date, splittable: Collection[str] = ()) -> None:
     """Bring silver and the product history up to date, side by side, then price sales and replace gold."""
-    (customers, stores, transactions), history = run_together(
-        warehouse.spark, lambda: _update_silver(warehouse, landing, as_of), lambda: _update_history(warehouse, landing)
+    transactions, history = run_together(
+        warehouse.spark,
+        lambda: _update_silver(warehouse, landing, as_of, splittable)[-1],
+        lambda: _update_history(warehouse, landing),
     )
     priced = warehouse.replace(tables.PRICED_TRANSACTIONS, pricing.price_transactions(transactions, history))
-    warehouse.replace_all(
-        {
-            tables.SALES_BY_CATEGORY: gold.by_category(priced),
-            tables.SALES_BY_STORE: gold.by_store(priced, stores),
-            tables.CUSTOMER_SUMMARY: gold.by_customer(priced, customers),
-            tables.PRICE_HISTORY_IMPACT: pricing.price_history_impact(priced, history),
-        }
-    )
+    warehouse.replace_all({tables.SALES_BY_CATEGORY: gold.by_category(priced), **_other_gold(warehouse)})
+
+
+def run_restatement(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Take in corrected and late snapshots of past days and restate all that depends on them.
+
+    Returns the sales whose price or category changed.
+    """
+    snapshots = _delivered_snapshots(warehouse, landing)
+    corrections = _ingest_snapshots(warehouse, tables.BRONZE_PRODUCT_CORRECTIONS, landing)
+    affected = restate(warehouse, snapshots, corrections, warehouse.read(tables.SILVER_TRANSACTIONS))
+    warehouse.replace_all(_other_gold(warehouse))
+    return affected
 
 
 def backfill_history(warehouse: Warehouse, landing: str) -> None:
@@ -54,10 +65,11 @@ def backfill_history(warehouse: Warehouse, landing: str) -> None:
     product_history(warehouse).backfill(initial_load)
 
 
-def run_sales_update(warehouse: Warehouse, landing: str) -> DataFrame:
+def run_sales_update(warehouse: Warehouse, landing: str, splittable: Collection[str] = ()) -> DataFrame:
     """Load unseen sales files and price only the new sales; for use between daily runs."""
-    ingest_csv(warehouse, tables.BRONZE_TRANSACTIONS, tables.FEEDS[tables.BRONZE_TRANSACTIONS], landing)
-    return price_arriving_sales(warehouse, stream_table(warehouse, tables.BRONZE_TRANSACTIONS))
+    sales = tables.BRONZE_TRANSACTIONS
+    ingest_csv_feeds(warehouse, {sales: tables.FEEDS[sales]}, landing, splittable)
+    return price_arriving_sales(warehouse, stream_table(warehouse, sales))
 
 
 def price_arriving_sales(warehouse: Warehouse, raw_transactions: DataFrame) -> DataFrame:
@@ -66,8 +78,9 @@ def price_arriving_sales(warehouse: Warehouse, raw_transactions: DataFrame) -> D
     Every batch reads the stored product history anew, so it sees the latest merge.
     """
     history, sales = product_history(warehouse), pricing.conform_transactions(raw_transactions)
+    volatile = volatile_entities(history.read(), history.dimension.key)
     return append_each_batch(
-        warehouse, tables.PRICED_ARRIVALS, sales, lambda batch: pricing.price_arrivals(batch, history.read())
+        warehouse, tables.PRICED_ARRIVALS, sales, lambda batch: pricing.price_arrivals(batch, history.read(), volatile)
     )
 
 
@@ -77,9 +90,9 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return control_totals(revenues, "total_revenue")
 
 
-def _update_silver(warehouse: Warehouse, landing: str, as_of: date) -> list[DataFrame]:
+def _update_silver(warehouse: Warehouse, landing: str, as_of: date, splittable: Collection[str]) -> list[DataFrame]:
     sources = (tables.BRONZE_CUSTOMERS, tables.BRONZE_STORES, tables.BRONZE_TRANSACTIONS)
-    bronze = ingest_csv_feeds(warehouse, {table: tables.FEEDS[table] for table in sources}, landing)
+    bronze = ingest_csv_feeds(warehouse, {table: tables.FEEDS[table] for table in sources}, landing, splittable)
     return warehouse.replace_all(
         {
             tables.SILVER_CUSTOMERS: master_data.conform_customers(bronze[tables.BRONZE_CUSTOMERS], as_of),
@@ -90,11 +103,30 @@ def _update_silver(warehouse: Warehouse, landing: str, as_of: date) -> list[Data
 
 
 def _update_history(warehouse: Warehouse, landing: str) -> DataFrame:
-    history = product_history(warehouse)
+    history, snapshots = product_history(warehouse), _delivered_snapshots(warehouse, landing)
     if history.merged_through() is None:
-        backfill_history(warehouse, landing)
-    feed = tables.FEEDS[tables.BRONZE_PRODUCT_CHANGES]
-    # Until the second snapshot is delivered, there may be no folder for it.
-    Files(warehouse.spark, landing).make_folder(feed.path(landing))
-    history.merge_new_snapshots(ingest_csv(warehouse, tables.BRONZE_PRODUCT_CHANGES, feed, landing))
+        history.backfill(warehouse.read(tables.BRONZE_PRODUCTS))
+    history.merge_new_snapshots(snapshots)
     return history.read()
+
+
+def _delivered_snapshots(warehouse: Warehouse, landing: str) -> DataFrame:
+    """The lines of the initial load, whose files may still be arriving too, and of all later snapshots."""
+    sources = (tables.BRONZE_PRODUCTS, tables.BRONZE_PRODUCT_CHANGES)
+    initial, later = map_together(warehouse.spark, lambda table: _ingest_snapshots(warehouse, table, landing), sources)
+    return initial.unionByName(later)
+
+
+def _ingest_snapshots(warehouse: Warehouse, table: Table, landing: str) -> DataFrame:
+    # Until the first such snapshot is delivered, there may be no folder for it.
+    Files(warehouse.spark, landing).make_folder(tables.FEEDS[table].path(landing))
+    return ingest_csv(warehouse, table, tables.FEEDS[table], landing)
+
+
+def _other_gold(warehouse: Warehouse) -> dict[Table, DataFrame]:
+    priced = warehouse.read(tables.PRICED_TRANSACTIONS)
+    return {
+        tables.SALES_BY_STORE: gold.by_store(priced, warehouse.read(tables.SILVER_STORES)),
+        tables.CUSTOMER_SUMMARY: gold.by_customer(priced, warehouse.read(tables.SILVER_CUSTOMERS)),
+        tables.PRICE_HISTORY_IMPACT: pricing.price_history_impact(priced, warehouse.read(tables.PRODUCT_HISTORY)),
+    }

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.exact import exact, exact_product, exact_sum
 from strata.operators.history import END, IS_CURRENT, START
 from strata.operators.point_in_time import point_in_time_join, uncovered_facts
 
-# A price times the units of one sale just fits 38 exact digits.
-_EXACT_PRICE = "decimal(17,6)"
-_EXACT_UNITS = "decimal(20,8)"
-_EXACT_TOTAL_UNITS = "decimal(24,8)"
-
 
 def conform_transactions(raw: DataFrame) -> DataFrame:
     """Sales without load columns. Works on streams."""
@@ -28,14 +24,21 @@ def conform_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_revenue(transactions: DataFrame, history: DataFrame, *attributes: str) -> DataFrame:
+def revenue_at(price: Column) -> Column:
+    """The revenue of a sale at this price."""
+    return F.col("quantity") * price * (1 - F.col("discount_pct"))
+
+
+def with_revenue(
+    transactions: DataFrame, history: DataFrame, *attributes: str, volatile: DataFrame | None = None
+) -> DataFrame:
     """Add ``unit_price``, ``revenue`` and other product attributes as of the day of sale.
 
     Sales that no product version covers drop out.
     """
     versions = history.select("product_id", START, END, "unit_price", *attributes)
-    revenue = F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_pct"))
-    return point_in_time_join(transactions, versions, "product_id", "transaction_date").withColumn("revenue", revenue)
+    sales = point_in_time_join(transactions, versions, "product_id", "transaction_date", ["transaction_id"], volatile)
+    return sales.withColumn("revenue", revenue_at(F.col("unit_price")))
 
 
 def price_transactions(transactions: DataFrame, history: DataFrame) -> DataFrame:
@@ -51,9 +54,9 @@ def price_transactions(transactions: DataFrame, history: DataFrame) -> DataFrame
     )
 
 
-def price_arrivals(transactions: DataFrame, history: DataFrame) -> DataFrame:
+def price_arrivals(transactions: DataFrame, history: DataFrame, volatile: DataFrame) -> DataFrame:
     """Each sale with the version that priced it. No state is kept, so a sale may come any time after its day."""
-    return with_revenue(transactions, history, "category").select(
+    return with_revenue(transactions, history, "category", volatile=volatile).select(
         "transaction_id", "transaction_date", "product_id", START, "category", "unit_price", "revenue"
     )
 
@@ -68,31 +71,40 @@ def price_history_impact(priced: DataFrame, history: DataFrame) -> DataFrame:
     """For products with a closed version: revenue at the price of the sale and at today's price.
 
     Today's price is the same for all sales of a product, so it is applied to their total and no
-    sale is joined a second time. Sums are exact decimals, because the difference of two large
-    totals is what matters.
+    sale is joined a second time. The difference of two large totals is what matters, so quantities
+    are added up per price and discount and then multiplied in exact decimals. Only a product with a
+    figure of over 20 whole digits, or one that is not finite, is computed in floating point.
     """
-    paid_units = (F.col("quantity") * (1 - F.col("discount_pct").cast(_EXACT_UNITS))).cast(_EXACT_UNITS)
-    sold = priced.groupBy("product_id", "product_name").agg(
-        F.count("transaction_id").alias("sales"),
-        F.sum(paid_units).cast(_EXACT_TOTAL_UNITS).alias("units"),
-        F.sum(paid_units * F.col("price_at_time_of_sale").cast(_EXACT_PRICE)).alias("correct"),
+    terms = priced.groupBy("product_id", "product_name", F.col("price_at_time_of_sale").alias("price"), "discount_pct")
+    terms = terms.agg(F.count("transaction_id").alias("sales"), F.sum("quantity").alias("quantity"))
+    terms = terms.withColumn("units", exact_product("quantity", 1 - exact("discount_pct")))
+    rough_units, rough_correct = revenue_at(F.lit(1.0)), revenue_at(F.col("price"))
+    sold = terms.withColumn("correct", exact_product("units", "price")).groupBy("product_id", "product_name")
+    sold = sold.agg(
+        F.sum("sales").alias("sales"),
+        exact_sum("units", rough_units).alias("units"),
+        exact_sum("correct", rough_correct).alias("correct"),
+        F.sum(rough_units).alias("rough_units"),
+        F.sum(rough_correct).alias("rough_correct"),
     )
     products = history.groupBy("product_id").agg(
-        F.max(F.when(F.col(IS_CURRENT), F.col("unit_price"))).cast(_EXACT_PRICE).alias("price_now"),
+        F.max(F.when(F.col(IS_CURRENT), F.col("unit_price"))).alias("price_now"),
         F.bool_or(IS_CURRENT).alias("is_listed"),
         F.bool_or(~F.col(IS_CURRENT)).alias("has_past"),
     )
-    correct, naive = F.col("correct"), F.col("units") * F.col("price_now")
+    correct, rough_correct = F.col("correct"), F.col("rough_correct")
+    naive, rough_naive = exact_product("units", "price_now"), F.col("rough_units") * F.col("price_now")
+    discrepancy = F.when(rough_naive.isNull(), correct).otherwise(correct - naive)
     return sold.join(products.where("has_past"), "product_id").select(
         "product_id",
         "product_name",
         F.col("sales").alias("correct_transaction_count"),
-        _to_cents(correct).alias("correct_point_in_time_revenue"),
+        _to_cents(correct, rough_correct).alias("correct_point_in_time_revenue"),
         F.when(F.col("is_listed"), F.col("sales")).otherwise(0).alias("naive_transaction_count"),
-        _to_cents(naive).alias("naive_current_price_revenue"),
-        _to_cents(correct - F.coalesce(naive, F.lit(0))).alias("revenue_discrepancy"),
+        _to_cents(naive, rough_naive).alias("naive_current_price_revenue"),
+        _to_cents(discrepancy, rough_correct - F.zeroifnull(rough_naive)).alias("revenue_discrepancy"),
     )
 
 
-def _to_cents(amount: Column) -> Column:
-    return F.round(amount, 2).cast("double")
+def _to_cents(amount: Column, rough_amount: Column) -> Column:
+    return F.coalesce(F.round(amount, 2).cast("double"), F.round(rough_amount, 2))

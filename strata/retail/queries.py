@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.dates import REPORTING_DATE
 from strata.operators.history import END, IS_CURRENT, START, rebuild_history, snapshot_on
@@ -12,6 +13,7 @@ from strata.operators.history_checks import audit_history, merge_metrics
 from strata.plans.reuse import materialize
 from strata.retail import gold, job, master_data, pricing, products, reports, tables
 from strata.retail.products import PRODUCTS, PRODUCTS_WITH_EVERY_CHANGE
+from strata.retail.restatement import restate
 from strata.session import new_work_folder
 from strata.sources.datasets import read_dataset, stream_dataset
 from strata.sources.landing import file_inventory
@@ -44,6 +46,22 @@ def product_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(_extracts(spark, data_dir)).read()
 
 
+def product_history_same_day_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dimension when each day's corrected snapshots are merged right after its first one."""
+    history = products.product_history(Warehouse.scratch(spark, "retail"))
+    history.replay_deliveries(_extracts(spark, data_dir), read_dataset(spark, data_dir, "product_corrections"))
+    columns = ["product_sk", "product_id", "version_no", *PRODUCTS.attributes, START, END, IS_CURRENT]
+    return history.numbered().select(*columns, F.col(START).eqNullSafe(F.col(END)).alias("is_zero_length"))
+
+
+def restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose price or category changes when stored history is restated from corrected snapshots."""
+    extracts, transactions = _extracts(spark, data_dir), _transactions(spark, data_dir)
+    history = _rebuilt(extracts)
+    history.warehouse.replace(tables.PRICED_TRANSACTIONS, pricing.price_transactions(transactions, history.read()))
+    return restate(history.warehouse, extracts, read_dataset(spark, data_dir, "product_corrections"), transactions)
+
+
 def product_history_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product history in which renames and changes to or from null start versions too."""
     return rebuild_history(_extracts(spark, data_dir), PRODUCTS_WITH_EVERY_CHANGE)
@@ -52,14 +70,14 @@ def product_history_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product of the stored dimension: open versions, overlaps, gaps, and whether all is in order."""
     extracts = _extracts(spark, data_dir)
-    history = _rebuilt(extracts)
+    history = _merged(extracts)
     return audit_history(history.read(), snapshot_on(extracts, PRODUCTS, history.merged_through()), PRODUCTS.key)
 
 
 def product_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each snapshot did to the dimension, and that merging it again would do nothing."""
     extracts = _extracts(spark, data_dir)
-    return merge_metrics(_rebuilt(extracts).read(), extracts, PRODUCTS)
+    return merge_metrics(_merged(extracts).read(), extracts, PRODUCTS)
 
 
 def product_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:

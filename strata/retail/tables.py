@@ -10,6 +10,7 @@ BRONZE_STORES = Table("bronze_stores", "Stores as delivered")
 BRONZE_TRANSACTIONS = Table("bronze_transactions", "Sales as delivered, one product per row")
 BRONZE_PRODUCTS = Table("bronze_products", "The first product snapshot, from which history starts")
 BRONZE_PRODUCT_CHANGES = Table("bronze_product_changes", "Every later product snapshot as delivered")
+BRONZE_PRODUCT_CORRECTIONS = Table("bronze_product_corrections", "Snapshots of past days that were delivered again")
 BRONZE_PRODUCT_EXPORT = Table("bronze_product_export", "The last export of current products, read back")
 
 SILVER_CUSTOMERS = Table("silver_customers", "Customers with their age and tenure on the day of the run")
@@ -30,6 +31,11 @@ PRICED_TRANSACTIONS = Table(
     {"revenue": "Quantity times price, less the discount"},
 )
 PRICED_ARRIVALS = Table("silver_transactions_priced", "Sales priced as of their own day, appended as they arrive")
+RESTATED_SALES = Table(
+    "silver_restated_sales",
+    "The sales that the last restatement priced or classified differently",
+    {"change_type": "added: priced only afterwards; removed: only before; changed: both times"},
+)
 
 SALES_BY_CATEGORY = Table("gold_sales_by_category", "Transactions, units and revenue per category as of the sale")
 SALES_BY_STORE = Table("gold_sales_by_store", "Transactions and revenue per store name and region")
@@ -64,4 +70,7 @@ FEEDS = {
     ),
     BRONZE_PRODUCTS: CsvFeed("products", _SNAPSHOT_COLUMNS),
     BRONZE_PRODUCT_CHANGES: CsvFeed("product_changes", _SNAPSHOT_COLUMNS),
+    BRONZE_PRODUCT_CORRECTIONS: CsvFeed(
+        "product_corrections", f"line_id bigint, extract_date date, delivery_no int, {PRODUCT_COLUMNS}"
+    ),
 }

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from strata.operators.history import (
+    DELIVERY,
     IS_CURRENT,
+    START,
     Dimension,
     initial_versions,
     merge_snapshot,
     rebuild_history,
-    snapshot_dates,
     snapshot_on,
 )
 from strata.storage.catalog import Table
@@ -54,58 +57,96 @@ class StoredDimension:
         """The day of the last snapshot taken in; None before the first."""
         return max(self.merged_days(), default=None)
 
+    def numbered(self) -> DataFrame:
+        """All versions with ``version_no``, which counts an entity's versions in the order in which they opened.
+
+        Versions that opened on the same day are told apart by the revision that went into their key.
+        """
+        days, dimension = self.merged_days(), self.dimension
+        own_key, most_merges = F.col(dimension.surrogate_key), max(Counter(days).values(), default=1)
+        day_keys = F.array(*(dimension.new_surrogate(F.col(START), revision) for revision in range(most_merges)))
+        is_later = own_key != dimension.new_surrogate(F.lit(min(days, default=None)))
+        in_order = Window.partitionBy(dimension.key).orderBy(is_later, START, F.array_position(day_keys, own_key))
+        return self.read().withColumn("version_no", F.row_number().over(in_order))
+
     def backfill(self, lines: DataFrame) -> None:
         """Start over from the earliest snapshot in ``lines``. All stored history is replaced."""
-        day = lines.agg(F.min(self.dimension.snapshot_date)).first()[0]
+        first = dict(islice(self._line_counts(lines).items(), 1))
+        day = min(map(date.fromisoformat, first), default=None)
         versions = initial_versions(snapshot_on(lines, self.dimension, day), self.dimension, day)
-        self.warehouse.replace(self.table, versions, _part(), merged_days=_as_text([day] if day else []))
+        self.warehouse.replace(self.table, versions, _part(), merged_days=list(first), line_counts=first)
 
     def rebuild(self, lines: DataFrame) -> None:
         """Start over from all snapshots at once, with the result of a backfill and every merge."""
-        days = snapshot_dates(lines, self.dimension)
-        versions = rebuild_history(lines, self.dimension, days)
-        self.warehouse.replace(self.table, versions, _part(), merged_days=_as_text(days))
+        self.replace(rebuild_history(lines, self.dimension), lines)
+
+    def replace(self, versions: DataFrame, lines: DataFrame) -> None:
+        """Make ``versions`` the whole history, in which all of ``lines`` count as merged."""
+        counts = self._line_counts(lines)
+        self.warehouse.replace(self.table, versions, _part(), merged_days=list(counts), line_counts=counts)
+
+    def merge(self, snapshot: DataFrame, day: date, **notes: object) -> None:
+        """Merge one snapshot, entirely or not at all. Merging it again changes no row.
 
-    def merge(self, snapshot: DataFrame, day: date) -> None:
-        """Merge one snapshot, entirely or not at all. Merging it again changes no row."""
+        That no entity is left with two open versions is checked while the rows are written.
+        """
         merged = self.merged_days()
-        if not merged:
-            raise HistoryError(f"{self.table.name} needs its initial load before changes can be merged")
-        if day < merged[-1]:
-            raise HistoryError(f"the snapshot of {day} is older than that of {merged[-1]}, which is already merged")
+        self._check_in_order(day, merged)
         versions = merge_snapshot(self.current(), snapshot, self.dimension, day, revision=merged.count(day))
-        draft = self.warehouse.draft(self.table, versions, _part())
-        self._check_one_open_version(self.warehouse.read_draft(draft))
-        self.warehouse.append(draft, replacing=[_OPEN], merged_days=_as_text([*merged, day]))
-        log.info("%s: merged the snapshot of %s", self.table.name, day)
+        found, key = Observation(), self.dimension.key
+        counted = versions.withColumn("_open", F.count_if(IS_CURRENT).over(Window.partitionBy(key)))
+        measures = [F.max(F.struct("_open", key)).alias("most"), F.count_if(~F.col(IS_CURRENT)).alias("closed")]
+        draft = self.warehouse.draft(self.table, counted.observe(found, *measures).drop("_open"), _part())
+        most_open, offender = found.get["most"] or (0, None)
+        if most_open > 1:
+            raise HistoryError(f"{key} {offender!r} would have {most_open} current versions")
+        self.warehouse.append(draft, [_OPEN], merged_days=[one.isoformat() for one in (*merged, day)], **notes)
+        log.info("%s: the snapshot of %s closed %d versions", self.table.name, day, found.get["closed"])
 
     def merge_new_snapshots(self, lines: DataFrame) -> list[date]:
-        """Merge, oldest first, every snapshot after the last one merged, and return their days.
+        """Merge, oldest first, every snapshot that has more lines than were merged, and return their days.
 
-        A snapshot that came too late would have to change closed versions. It is only reported.
+        So a snapshot that was merged while its files were still arriving is merged again. If lines
+        come for a day before the last one merged, closed versions would have to change. That takes a
+        restatement, and nothing is merged.
         """
-        merged = self.merged_days()
-        waiting = sorted(set(snapshot_dates(lines, self.dimension)) - set(merged))
-        due = [day for day in waiting if not merged or day > merged[-1]]
-        for day in waiting:
-            if day in due:
-                self.merge(snapshot_on(lines, self.dimension, day), day)
+        counts, merged = self.warehouse.notes(self.table).get("line_counts", {}), self.merged_days()
+        grown = {day: count for day, count in self._line_counts(lines).items() if count > counts.get(day, 0)}
+        due = list(map(date.fromisoformat, grown))
+        for day, count in zip(due, grown.values()):
+            counts[day.isoformat()] = count
+            if merged == [day]:
+                self.backfill(lines)
             else:
-                log.warning("%s: the snapshot of %s came after a later one and needs a backfill", self.table.name, day)
+                self.merge(snapshot_on(lines, self.dimension, day), day, line_counts=counts)
         if not due:
             self.warehouse.ensure(self.table, self.read().schema)
         return due
 
-    def _check_one_open_version(self, versions: DataFrame) -> None:
-        counts = versions.where(IS_CURRENT).groupBy(self.dimension.key).count()
-        offender = counts.where(F.col("count") > 1).first()
-        if offender:
-            raise HistoryError(f"{self.dimension.key} {offender[0]!r} would have {offender[1]} current versions")
+    def replay_deliveries(self, lines: DataFrame, corrections: DataFrame) -> None:
+        """Start over, and merge each day's snapshot and then its ``corrections`` in order of ``delivery_no``.
+
+        A version that a correction supersedes on its first day stays in the history, with no length.
+        """
+        day_of, delivery_of = F.col(self.dimension.snapshot_date), F.col(DELIVERY)
+        delivered = lines.unionByName(corrections, allowMissingColumns=True)
+        deliveries = delivered.select(day_of, delivery_of).distinct().orderBy(day_of, delivery_of).collect()
+        snapshots = [delivered.where((day_of == day) & delivery_of.eqNullSafe(number)) for day, number in deliveries]
+        self.backfill(snapshots[0] if snapshots else lines)
+        for (day, _), own_lines in zip(deliveries[1:], snapshots[1:]):
+            self.merge(snapshot_on(own_lines, self.dimension, day), day)
+
+    def _line_counts(self, lines: DataFrame) -> dict[str, int]:
+        """The lines of each snapshot day, in order. The calendar bounds their number."""
+        days = lines.groupBy(self.dimension.snapshot_date).count().dropna().collect()
+        return {day.isoformat(): count for day, count in sorted(days)}
+
+    def _check_in_order(self, day: date, merged: list[date]) -> None:
+        if not merged:
+            raise HistoryError(f"{self.table.name} needs its initial load before changes can be merged")
+        if day < merged[-1]:
+            raise HistoryError(f"lines of {day} are older than the merged snapshot of {merged[-1]}; restate history")
 
 
 def _part() -> Column:
     return F.when(F.col(IS_CURRENT), _OPEN).otherwise(_CLOSED)
-
-
-def _as_text(days: list[date]) -> list[str]:
-    return [day.isoformat() for day in days]

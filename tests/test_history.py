@@ -8,8 +8,9 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.operators.history import END, IS_CURRENT, START, Dimension, rebuild_history
+from strata.operators.history import END, IS_CURRENT, START, Dimension, merge_snapshot, rebuild_history
 from strata.operators.history_checks import audit_history, merge_metrics
 from strata.operators.point_in_time import current_only_join, point_in_time_join, uncovered_facts
 from strata.storage.catalog import Table
@@ -104,13 +105,25 @@ def test_a_merge_that_would_damage_history_changes_nothing(stored, table):
     assert stored.merged_through() == JAN
 
 
-def test_a_snapshot_that_comes_after_a_later_one_is_reported(stored, table, caplog):
+def test_a_snapshot_that_comes_after_a_later_one_fails_the_merge(stored, table):
     stored.merge(table([("a", "A", "red", 3)], SNAPSHOT), MAR)
-    assert stored.merge_new_snapshots(table([(3, FEB, "a", "A", "red", 2), (4, MAR, "a", "A", "red", 3)], LINES)) == []
-    assert "the snapshot of 2025-02-01 came after a later one" in caplog.text
+    with pytest.raises(HistoryError, match="lines of 2025-02-01 are older"):
+        stored.merge_new_snapshots(table([(3, FEB, "a", "A", "red", 2), (4, APR, "a", "A", "red", 4)], LINES))
     assert stored.merged_days() == [JAN, MAR]
 
 
+def test_lines_that_come_for_a_past_merged_day_fail_the_merge(stored, table):
+    lines = [(3, FEB, "a", "A", "red", 2), (4, MAR, "a", "A", "red", 3)]
+    stored.merge_new_snapshots(table(lines, LINES))
+    with pytest.raises(HistoryError, match="lines of 2025-02-01 are older"):
+        stored.merge_new_snapshots(table([*lines, (5, FEB, "b", "B", "red", 1)], LINES))
+
+
+def test_a_merge_and_its_check_share_one_shuffle(stored, table):
+    versions = merge_snapshot(stored.current(), table([("a", "A", "red", 3)], SNAPSHOT), ITEMS, FEB)
+    assert plan(versions.selectExpr("*", f"count_if({IS_CURRENT}) OVER (PARTITION BY item)")).count("Exchange") == 1
+
+
 def test_changes_cannot_be_merged_before_the_initial_load(warehouse, table):
     items = StoredDimension(warehouse, Table("items", "Items"), ITEMS)
     with pytest.raises(HistoryError, match="initial load"):
@@ -177,3 +190,20 @@ def test_an_entity_that_changes_almost_daily_is_joined_like_any_other(table, set
     assert "_period" in plan(joined)
     assert_rows(joined.select("item", "sold", "price"), [(*sale, price) for sale, price in priced.items()])
     assert_rows(uncovered_facts(facts, history, "item", "sold", "unknown").drop("reason"), set(sales) - set(priced))
+
+
+def test_facts_are_scanned_once_and_spread_evenly_without_broadcasts(spark, table, set_conf, no_broadcast):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "24")
+    days = [JAN + timedelta(3 * number) for number in range(33)]
+    versions = [("busy", price, *span, span[1] is None) for price, span in enumerate(pairwise([*days, None]))]
+    versions += [(item, 1, JAN, None, True) for item in ["hot", *map(str, range(500))]]
+    item = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 30 = 1 THEN 'busy' ELSE string(id % 500) END AS item"
+    facts = spark.range(90_000).selectExpr("id", item, f"date_add(DATE '{JAN}', int(id % 101)) AS sold")
+
+    joined = point_in_time_join(facts, table(versions, VERSIONS), "item", "sold", ["id"])
+    by_task = joined.groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count("*").alias("rows"), F.sum("price").alias("paid")).collect()
+    assert plan(joined).count("Range (0, 90000") == 1
+    assert max(task.rows for task in tasks) < 90_000 / 8 and sum(task.rows for task in tasks) == 90_000
+    assert sum(task.paid for task in tasks) == sum(min(n % 101 // 3, 32) if n % 30 == 1 else 1 for n in range(90_000))

@@ -4,10 +4,37 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
+from strata.operators.history import merge_snapshot
 from strata.retail import expected_sql as expected
 from strata.retail import job, products, queries, reports, tables
 from strata.sources.datasets import read_dataset
-from tests.support import Feed, assert_matches_sql, forget_last_commit, raw_rows, with_sql, write_csv, write_text
+from strata.storage.dimension import HistoryError
+from tests.support import (
+    Feed,
+    assert_matches_sql,
+    assert_rows,
+    forget_last_commit,
+    raw_rows,
+    with_sql,
+    write_csv,
+    write_text,
+)
+
+
+@pytest.fixture
+def deliver(landing):
+    """Lands one more CSV file in a folder. A sale of the products a and b in each of three months is there already."""
+
+    def land(folder, *lines):
+        write_text(landing / folder / f"{len(list(landing.rglob('*.csv')))}.csv", "\n".join(["header", *lines]))
+
+    land("master_data")
+    months = ("2024-12", "2025-02", "2025-03")
+    land("transactions", *(f"t,{month}-15,c,{item},s,1,0," for item in "ab" for month in months))
+    return land
 
 
 @with_sql(
@@ -16,6 +43,8 @@ from tests.support import Feed, assert_matches_sql, forget_last_commit, raw_rows
     (queries.silver_customers, expected.SILVER_CUSTOMERS),
     (queries.product_history_backfill, expected.PRODUCT_HISTORY_BACKFILL),
     (queries.product_history_merge, expected.PRODUCT_HISTORY),
+    (queries.product_history_same_day_correction, expected.CORRECTED_PRODUCT_HISTORY),
+    (queries.restated_sales, expected.RESTATED_SALES),
     (queries.product_history_null_safe, expected.PRODUCT_HISTORY_NULL_SAFE),
     (queries.product_history_audit, expected.PRODUCT_HISTORY_AUDIT),
     (queries.product_merge_metrics, expected.PRODUCT_MERGE_METRICS),
@@ -85,3 +114,45 @@ def test_exporting_twice_gives_the_same_products(spark, warehouse, tmp_path, dat
     products.export_current_products(warehouse, history.read(), str(tmp_path / "outbox"))
     again = products.export_current_products(warehouse, history.read(), str(tmp_path / "outbox"))
     assert_matches_sql(again, data_dir, expected.EXPORTED_PRODUCTS)
+
+
+def test_snapshots_that_are_split_over_runs_lose_no_product_and_no_sale(warehouse, landing, deliver):
+    for folder, line in [
+        ("products", "1,2025-01-01,a,A,Home,,1,1"),
+        ("products", "2,2025-01-01,b,B,Home,,10,1"),
+        ("product_changes", "3,2025-03-01,a,A,Home,,2,1"),
+        ("product_changes", "4,2025-03-01,b,B,Home,,10,1"),
+    ]:
+        deliver(folder, line)
+        job.run_job(warehouse, str(landing), date(2026, 1, 1))
+    assert_rows(products.product_history(warehouse).current().select("product_id"), [("a",), ("b",)])
+    assert_rows(warehouse.read(tables.SALES_BY_CATEGORY), [("Home", 6, 6, 34.0, 5.67)])
+
+
+def test_a_late_snapshot_fails_the_job_until_it_is_restated(warehouse, restarted, landing, deliver, monkeypatch):
+    deliver("products", "1,2025-01-01,a,A,Home,,1,1", "2,2025-01-01,b,B,Home,,10,1")
+    deliver("product_changes", "3,2025-03-01,a,A,Home,,1,1", "4,2025-03-01,b,B,Home,,10,1")
+    job.run_job(warehouse, str(landing), date(2026, 1, 1))
+    deliver("product_changes", "5,2025-02-01,a,A,Home,,3,1", "6,2025-02-01,b,B,Home,,10,1")
+    with pytest.raises(HistoryError, match="restate"):
+        job.run_job(warehouse, str(landing), date(2026, 1, 1))
+
+    deliver("product_corrections", "1,2025-03-01,2,a,A,Home,,1,1")
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr("strata.retail.pricing.price_transactions", lambda *_: 1 / 0)
+        job.run_restatement(warehouse, str(landing))
+    affected = job.run_restatement(restarted, str(landing)).select("product_id", "change_type", "revenue_after")
+    assert_rows(affected, [("a", "changed", 3.0), ("b", "removed", None)])
+    assert_rows(restarted.read(tables.SALES_BY_CATEGORY), [("Home", 5, 5, 25.0, 5.0)])
+    job.run_job(restarted, str(landing), date(2026, 1, 1))
+    assert_rows(restarted.read(tables.SALES_BY_CATEGORY), [("Home", 5, 5, 25.0, 5.0)])
+
+
+def test_audit_and_metrics_expose_a_merge_that_closes_nothing_it_should(spark, data_dir, monkeypatch):
+    def keep_omitted_products(current, snapshot, dimension, day, revision):
+        omitted = current.join(snapshot, dimension.key, "left_anti").select(*snapshot.columns)
+        return merge_snapshot(current, snapshot.unionByName(omitted), dimension, day, revision)
+
+    monkeypatch.setattr("strata.storage.dimension.merge_snapshot", keep_omitted_products)
+    assert not queries.product_history_audit(spark, data_dir).where("NOT is_valid").isEmpty()
+    assert queries.product_merge_metrics(spark, data_dir).agg(F.sum("rows_touched_on_repeat")).first()[0] > 0
