@@ -11,11 +11,14 @@ from pyspark.sql.types import StructType
 from strata.crm.silver import NEWEST_BY, RECORD, is_live, latest_versions, live_records
 from strata.crm.tables import OPPORTUNITY
 from strata.functions.aggregates import row_count, sum_where
+from strata.functions.columns import named
 from strata.functions.dates import iso_timestamp, month_start, utc_date
 from strata.operators.conform import to_schema, union_all
 from strata.operators.joins import lookup_join
 from strata.sources.inline import inline_table
-from strata.streaming.ingest import LOAD_COLUMNS
+from strata.sources.json_lines import Field
+from strata.sources.landing import SOURCE_FILE, folder_value
+from strata.streaming.ingest import LOAD_COLUMNS, SOURCE_OBJECT
 
 
 def orphans(versions: DataFrame) -> DataFrame:
@@ -37,16 +40,29 @@ def orphans(versions: DataFrame) -> DataFrame:
 
 def missing_fields(versions: DataFrame) -> DataFrame:
     """Opportunity rows without a lead source or an amount, by deleted flag and description."""
-    lacks_source, lacks_amount = F.col("lead_source").isNull(), F.col("amount").isNull()
-    incomplete = versions.where((F.col("object_name") == OPPORTUNITY) & (lacks_source | lacks_amount))
-    return incomplete.groupBy("is_deleted", "description").agg(
+    return _incomplete(versions).groupBy("is_deleted", "description").agg(
         row_count().alias("row_count"),
-        F.count_if(lacks_source).alias("missing_source"),
-        F.count_if(lacks_amount).alias("missing_amount"),
+        F.count_if(F.col("lead_source").isNull()).alias("missing_source"),
+        F.count_if(F.col("amount").isNull()).alias("missing_amount"),
         F.count_distinct("record_id").alias("distinct_records"),
     )
 
 
+def incomplete_opportunities(versions: DataFrame) -> DataFrame:
+    """The rows that ``missing_fields`` counts. One ``needs_repair`` if it is live and its record's latest version."""
+    deals, version = versions.where(F.col("object_name") == OPPORTUNITY), F.struct(*NEWEST_BY)
+    latest = deals.groupBy("record_id").agg(F.max(version).alias("latest"))
+    return lookup_join(_incomplete(versions), latest, ["record_id"], spread_by=NEWEST_BY).select(
+        F.col("record_id").alias("opportunity_id"),
+        "run_no",
+        "is_deleted",
+        "lead_source",
+        "amount",
+        "description",
+        (is_live() & (version == F.col("latest"))).alias("needs_repair"),
+    )
+
+
 def version_audit(versions: DataFrame) -> DataFrame:
     """Per object, where every raw row went: repeated, superseded, dropped as deleted, or live."""
     distinct_versions = versions.groupBy(*RECORD, *NEWEST_BY, "is_deleted").agg(row_count().alias("copies"))
@@ -132,3 +148,40 @@ def bronze_growth(spark: SparkSession, loads: Mapping[tuple[str, int], DataFrame
         "fields_known",
         F.col("filled").alias(f"{field}_rows"),
     )
+
+
+def field_values(
+    spark: SparkSession, stored: Mapping[str, DataFrame], loads: Mapping[tuple[str, int], Sequence[Field]]
+) -> DataFrame:
+    """Every stored value as it was delivered, with its field's type after its own run and after the last.
+
+    ``stored`` holds each object's bronze rows as text, and ``loads`` its fields after each run, in order.
+    """
+    final = {name: {field.name: field for field in fields} for (name, _), fields in loads.items()}
+    types = [
+        (name, run_no, field.name, field.kind(), final[name][field.name].kind())
+        for (name, run_no), fields in loads.items()
+        for field in fields
+    ]
+    layout = "object_name string, run_no int, field_name string, type_after_run string, final_type string"
+
+    def as_maps(name: str) -> DataFrame:
+        entries = [part for field in final[name].values() for part in (F.lit(field.name), named(field.column))]
+        run_no = folder_value(SOURCE_FILE, "run").cast("int").alias("run_no")
+        return stored[name].select(SOURCE_OBJECT, run_no, F.create_map(*entries).alias("fields"))
+
+    no_lines = inline_table(spark, [], f"{SOURCE_OBJECT} string, run_no int, fields map<string, string>")
+    values = union_all([no_lines, *map(as_maps, stored)]).select(
+        F.col(SOURCE_OBJECT).alias("object_name"),
+        "run_no",
+        F.col("fields")["record_id"].alias("record_id"),
+        F.explode("fields").alias("field_name", "value_text"),
+    )
+    keys = ["object_name", "run_no", "field_name"]
+    typed = lookup_join(values.dropna(subset="value_text"), inline_table(spark, types, layout), keys)
+    return typed.select(*keys[:2], "record_id", "field_name", "type_after_run", "final_type", "value_text")
+
+
+def _incomplete(versions: DataFrame) -> DataFrame:
+    lacks_field = F.col("lead_source").isNull() | F.col("amount").isNull()
+    return versions.where((F.col("object_name") == OPPORTUNITY) & lacks_field)

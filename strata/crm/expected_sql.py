@@ -120,3 +120,31 @@ BOOKINGS_TREND = f"""
 SELECT {month("close_date")} AS booking_month, count(*) AS deals_won, sum(amount) AS bookings_amount,
     {rounded("avg(amount)", 2)} AS avg_deal_size
 FROM ({SILVER_OPPORTUNITIES}) WHERE is_won GROUP BY booking_month"""
+
+INCOMPLETE_OPPORTUNITIES = """
+SELECT record_id AS opportunity_id, run_no, is_deleted, lead_source, amount, description,
+    is_deleted IS false AND rank() OVER (PARTITION BY record_id ORDER BY system_modstamp DESC, run_no DESC) = 1
+        AS needs_repair
+FROM crm_records WHERE object_name = 'Opportunity' QUALIFY lead_source IS NULL OR amount IS NULL"""
+
+OPEN_DEAL_WATERFALL = """
+WITH runs AS (SELECT DISTINCT run_no AS run FROM crm_records), states AS (
+    SELECT run, record_id, coalesce(amount, 0)::DECIMAL(36, 8) AS value,
+        CASE WHEN is_deleted IS NOT false THEN 'deleted' WHEN stage_name = 'Closed Won' THEN 'won'
+            WHEN stage_name = 'Closed Lost' THEN 'lost' ELSE 'open' END AS status
+    FROM crm_records JOIN runs ON run_no <= run WHERE object_name = 'Opportunity'
+    QUALIFY row_number() OVER (PARTITION BY run, record_id ORDER BY system_modstamp DESC, run_no DESC) = 1
+), steps AS (
+    SELECT *, lag(status) OVER deal IS NOT DISTINCT FROM 'open' AS was_open, lag(value) OVER deal AS earlier
+    FROM states WINDOW deal AS (PARTITION BY record_id ORDER BY run)
+), moves AS (
+    SELECT run, 'opening' AS movement, earlier AS amount FROM steps WHERE was_open
+    UNION ALL SELECT run, 'entered', value FROM steps WHERE status = 'open' AND NOT was_open
+    UNION ALL SELECT run, 'revalued', value - earlier FROM steps WHERE status = 'open' AND was_open AND value <> earlier
+    UNION ALL SELECT run, status, -earlier FROM steps WHERE status <> 'open' AND was_open
+    UNION ALL SELECT run, 'closing', value FROM steps WHERE status = 'open'
+), lines AS (
+    SELECT run, unnest(['opening', 'entered', 'revalued', 'won', 'lost', 'deleted', 'closing']) AS movement FROM runs
+)
+SELECT run AS run_no, movement, count(amount) AS deal_count, coalesce(sum(amount), 0)::DOUBLE AS total_amount
+FROM lines LEFT JOIN moves USING (run, movement) GROUP BY run, movement"""

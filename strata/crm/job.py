@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.crm import gold, silver, tables
+from strata.functions.aggregates import sum_or_zero
 from strata.operators.conform import to_schema
 from strata.operators.integrity import row_counts
-from strata.operators.joins import lookup_join
 from strata.sources.extraction import Extractor, Landing, ObjectCounts, landing_number
 from strata.sources.landing import SOURCE_FILE
 from strata.storage.warehouse import Warehouse
@@ -54,7 +54,8 @@ def run_job(
     warehouse.replace_all({table: build(opportunities) for table, build in _GOLD.items()})
 
     account_ids = current["Account"].select(F.col("record_id").alias("account_id"))
-    orphaned = lookup_join(opportunities.select("account_id"), account_ids, ["account_id"], "left_anti").count()
+    without_account = opportunities.groupBy("account_id").count().join(account_ids, "account_id", "left_anti")
+    orphaned = without_account.agg(sum_or_zero("count")).first()[0]
     log.info("run %s: %d live opportunities have no live account", run_id, orphaned)
     return RunReport(landed.objects, orphaned)
 
@@ -78,10 +79,14 @@ def ingest_landings(warehouse: Warehouse, landing: str) -> list[str]:
     return ingest_json_objects(warehouse, "bronze_crm", landing, tables.bronze_table)
 
 
+def current_records(warehouse: Warehouse) -> KeyedTable:
+    """The latest version of every record, deleted or not."""
+    return KeyedTable(warehouse, tables.CURRENT_RECORDS, silver.RECORD, silver.NEWEST_BY)
+
+
 def update_current_records(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
     """Merge a stream of versions and soft deletes into the current-state table; return its live rows."""
-    current = KeyedTable(warehouse, tables.CURRENT_RECORDS, silver.RECORD, silver.NEWEST_BY)
-    return current.merge_available(versions).where(silver.is_live())
+    return current_records(warehouse).merge_available(versions).where(silver.is_live())
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.crm import audits, gold, silver, tables
+from strata.crm import audits, gold, silver, tables, waterfall
 from strata.operators.conform import union_all
 from strata.sources.datasets import read_dataset
 from strata.storage.warehouse import Warehouse, store_result
@@ -36,6 +36,11 @@ def missing_field_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missing_fields(_versions(spark, data_dir))
 
 
+def incomplete_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw opportunity rows that lack a lead source or an amount, marking those that need repair."""
+    return audits.incomplete_opportunities(_versions(spark, data_dir))
+
+
 def version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows reconciled with silver per object: repeats, old versions, deletes and live records."""
     return audits.version_audit(_versions(spark, data_dir))
@@ -56,6 +61,11 @@ def deal_stage_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.stage_moves(_versions(spark, data_dir))
 
 
+def open_deal_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the value of open deals moved from run to run: entered, revalued, won, lost and deleted."""
+    return waterfall.open_deal_waterfall(_versions(spark, data_dir))
+
+
 def win_rate_by_lead_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate and won amount per lead source, with the number of closed deals behind the rate."""
     return store_result(tables.WIN_RATE_BY_SOURCE, gold.win_rate_by_lead_source(_opportunities(spark, data_dir)))

@@ -11,6 +11,7 @@ numbered by that saved state, so whichever run follows a stopped one replaces it
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
@@ -18,6 +19,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,10 +27,11 @@ from pyspark.sql.types import AtomicType, BinaryType, StructType
 
 from strata.functions.aggregates import row_count, sum_or_zero
 from strata.functions.columns import ColumnOrName, quoted
+from strata.plans.reuse import materialize
 from strata.plans.sizing import fits_broadcast
 from strata.sources.inline import inline_table
 from strata.sources.json_lines import read_records, write_records
-from strata.sources.landing import folder_value
+from strata.sources.landing import folder_sizes, folder_value
 from strata.storage.catalog import Table
 from strata.storage.files import Files
 from strata.storage.warehouse import Draft, Warehouse
@@ -39,7 +42,7 @@ _IS_NEW = "_is_new"
 
 
 class LandingError(RuntimeError):
-    """The landed files do not hold the records that were fetched. No watermark has moved."""
+    """The landed files do not hold what was fetched. If a run finds this, no watermark has moved."""
 
 
 @dataclass(frozen=True)
@@ -64,13 +67,15 @@ class SourceLayout:
 
 @dataclass(frozen=True)
 class ObjectCounts:
-    """What one run found for one object, and the object's watermark after it."""
+    """What one run found for one object, the object's watermark after it, and what it landed where."""
 
     object_name: str
     fetched: int
     landed: int
     deleted_flagged: int
     watermark: str | None
+    landing_path: str | None = None
+    landed_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -78,13 +83,14 @@ class Landing:
     """A verified landing, and the boundary ids to remember once it is committed."""
 
     number: int
+    run_id: str
     objects: list[ObjectCounts]
     boundary: Draft
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """Lands the changes of ``objects`` below ``folder`` as ``landing=<number>/run=<id>/object=<name>/*.json``.
+    """Lands the changes of ``objects`` as JSON Lines, in one folder each below ``folder/landing=<number>/run=<id>``.
 
     ``source`` shows each record once, in its present state. Each object has its own watermark, but
     all share a run's two Spark jobs: one lands and counts the records, and one reads them back.
@@ -110,50 +116,79 @@ class Extractor:
         """The first half of a run. It leaves the saved state as it is."""
         files, saved = Files(self.warehouse.spark, self.folder), self.watermarks()
         draft = f"{files.root}/_drafts/{uuid.uuid4().hex}"
-        run_folder = f"{draft}/run={re.sub(r'[^A-Za-z0-9_.-]', '_', run_id)}"
+        number, run_id = self._next_number(), re.sub(r"[^A-Za-z0-9_.-]", "_", run_id)
+        run_folder, target = f"{draft}/run={run_id}", f"{files.root}/landing={number}"
         fields = self.layout.landed_fields(source.schema)
         counted, sent, found = Observation(), Observation(), Observation()
 
         fetched = self._fetch(source.select(*map(quoted, fields.names)), {} if full_refresh else saved)
         new = fetched.observe(counted, self._counters(saved)).where(_IS_NEW).drop(_IS_NEW)
         write_records(_with_checksum(new, sent), run_folder, self.layout.object_name)
-        objects = [ObjectCounts(name, *counts) for name, counts in zip(self.objects, counted.get["objects"])]
+        places = _object_folders(files, run_folder, f"{target}/run={run_id}")
+        counts = zip(self.objects, counted.get["objects"])
+        objects = [ObjectCounts(name, *own, *places.get(name, ())) for name, own in counts]
 
         landed = _with_checksum(read_records(self.warehouse.spark, run_folder, fields), found)
         boundary = self.warehouse.draft(self.state, self._boundary(source, landed, _advanced(objects), full_refresh))
         if found.get != sent.get:
             raise LandingError(f"{run_folder} should hold {sent.get} but holds {found.get}")
 
-        number = self.warehouse.notes(self.state).get("landings", 0) + 1
-        target = f"{files.root}/landing={number}"
         files.set_aside(target)
         if _advanced(objects):
             files.move(draft, target)
-        return Landing(number, objects, boundary)
+        return Landing(number, run_id, objects, boundary)
 
     def commit(self, landing: Landing) -> None:
-        """The second half of a run: save watermark and boundary ids of each object that landed."""
+        """The second half of a run: record it, then save watermark and boundary ids of each object that landed."""
         log.info("landing %d: %s", landing.number, landing.objects)
-        advanced = _advanced(landing.objects)
+        advanced, files = _advanced(landing.objects), self._manifest_files()
+        record = f"{files.root}/{landing.number if advanced else f'idle-{landing.run_id}'}.json"
+        files.set_aside(record)
+        files.create_text(record, json.dumps([vars(own) | {"run_id": landing.run_id} for own in landing.objects]))
         if advanced:
             self.warehouse.publish(landing.boundary, landings=landing.number, watermarks=self.watermarks() | advanced)
 
     def summary(self, landing: Landing) -> DataFrame:
-        """Per object, the counts of a run, its watermark and the number of ids remembered with it."""
+        """Per object, the ``ObjectCounts`` of a run and the number of ids remembered with its watermark."""
         counts = inline_table(
             self.warehouse.spark,
             map(astuple, landing.objects),
-            "object_name string, fetched bigint, landed bigint, deleted_flagged bigint, watermark string",
+            "object_name string, fetched bigint, landed bigint, deleted_flagged bigint, watermark string, "
+            "landing_path string, landed_bytes bigint",
         )
         ids = self.warehouse.read_draft(landing.boundary).groupBy(F.col(self.layout.object_name).alias("object_name"))
         return counts.join(ids.agg(row_count().alias("boundary_ids")), "object_name", "left").fillna(0)
 
+    def verified_manifest(self) -> DataFrame:
+        """Where every run landed each object and how many bytes, beside the rows and bytes found there now.
+
+        Raises ``LandingError`` if a landing is missing or has another size.
+        """
+        spark = self.warehouse.spark
+        layout = "object_name string, run_id string, landing_path string, landed_bytes bigint"
+        recorded = spark.read.schema(layout).json(self._manifest_files().root)
+        found = folder_sizes(spark, self.folder).toDF("landing_path", "landed_rows", "found_bytes")
+        compared = recorded.join(found, "landing_path", "left").fillna(0)
+        manifest = materialize(compared.withColumn("is_verified", F.expr("landed_bytes = found_bytes")), "manifest")
+        damaged = manifest.where("NOT is_verified").first()
+        if damaged:
+            sizes = f"{damaged.landed_bytes} bytes were landed and {damaged.found_bytes} are there"
+            raise LandingError(f"{damaged.object_name} in {damaged.landing_path}: {sizes}")
+        return manifest
+
     def landed_records(self, source_schema: StructType) -> DataFrame:
         """Every landed record, with the ``landing_no`` and ``run_id`` that landed it."""
         records = read_records(self.warehouse.spark, self.folder, self.layout.landed_fields(source_schema))
         path = F.col("_metadata.file_path")
         return records.withColumns({"landing_no": landing_number(path), "run_id": folder_value(path, "run")})
 
+    def _next_number(self) -> int:
+        return self.warehouse.notes(self.state).get("landings", 0) + 1
+
+    def _manifest_files(self) -> Files:
+        """One small file per run, kept in the warehouse and so apart from what it describes."""
+        return Files(self.warehouse.spark, f"{self.warehouse.root}/{self.state.name}/manifest")
+
     def _fetch(self, source: DataFrame, watermarks: Mapping[str, str]) -> DataFrame:
         """The records from the watermarks on, which reach the source as a plain filter."""
         name, stamp = F.col(self.layout.object_name), F.col(self.layout.stamp)
@@ -205,6 +240,16 @@ def landing_number(file_uri: ColumnOrName) -> Column:
     return folder_value(file_uri, "landing").try_cast("int")
 
 
+def _object_folders(files: Files, written: str, target: str) -> dict[str, tuple[str, int]]:
+    """For each object in the folder ``written``, its path once that has become ``target``, and its bytes."""
+    folders = [f"{table}/{name}" for table in files.names_in(written) for name in files.names_in(f"{written}/{table}")]
+    return {
+        unquote(folder.rpartition("=")[2]): (f"{target}/{folder}", files.size_of(f"{written}/{folder}"))
+        for folder in folders
+        if "=" in folder
+    }
+
+
 def _advanced(objects: Sequence[ObjectCounts]) -> dict[str, str]:
     """The new watermark of every object that landed a record."""
     return {counts.object_name: counts.watermark for counts in objects if counts.landed}

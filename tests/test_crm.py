@@ -39,6 +39,8 @@ def source(table):
     (queries.silver_other_objects, expected.SILVER_OTHER_OBJECTS),
     (queries.orphan_records, expected.ORPHAN_RECORDS),
     (queries.missing_field_breakdown, expected.MISSING_FIELD_BREAKDOWN),
+    (queries.incomplete_opportunities, expected.INCOMPLETE_OPPORTUNITIES),
+    (queries.open_deal_waterfall, expected.OPEN_DEAL_WATERFALL),
     (queries.version_audit, expected.VERSION_AUDIT),
     (queries.load_recap, expected.LOAD_RECAP),
     (queries.deal_funnel, expected.DEAL_FUNNEL),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.sources import extraction, json_lines
 from strata.sources.extraction import Extractor, LandingError, SourceLayout
 from strata.storage.catalog import Table
-from tests.support import assert_rows
+from tests.support import assert_rows, local_path
 
 LAYOUT = SourceLayout("kind", "id", "stamp", "deleted", metadata=("api_url",))
 COLUMNS = "kind string, id string, stamp string, deleted boolean"
@@ -28,6 +28,10 @@ def leads(table):
     return lambda **stamps: table([("Lead", name, stamp, False) for name, stamp in stamps.items()], COLUMNS)
 
 
+def counts(extractor, landing):
+    return extractor.summary(landing).drop("landing_path", "landed_bytes")
+
+
 def landed(extractor, source):
     return extractor.landed_records(source.schema).select("run_id", "id")
 
@@ -36,7 +40,7 @@ def test_records_at_the_boundary_are_neither_missed_nor_repeated(extractor, lead
     extractor.run(leads(a="1", b="2"), "first")
     second = extractor.run(leads(a="1", b="2", c="2"), "second")
     extractor.run(leads(a="3", b="2", c="2"), "third")
-    assert_rows(extractor.summary(second), [("Lead", 2, 1, 0, "2", 2), ("Account", 0, 0, 0, None, 0)])
+    assert_rows(counts(extractor, second), [("Lead", 2, 1, 0, "2", 2), ("Account", 0, 0, 0, None, 0)])
     assert_rows(landed(extractor, leads()), [("first", "a"), ("first", "b"), ("second", "c"), ("third", "a")])
 
 
@@ -50,7 +54,7 @@ def test_nothing_lands_when_nothing_is_new(extractor, leads, landing):
     extractor.run(leads(a="1"), "first")
     for source in (leads(a="1"), leads(a="0"), leads()):
         idle = extractor.run(source, "idle")
-        assert extractor.summary(idle).where("object_name = 'Lead'").first()[2:] == (0, 0, "1", 1)
+        assert counts(extractor, idle).where("object_name = 'Lead'").first()[2:] == (0, 0, "1", 1)
     assert [folder.name for folder in landing.glob("landing=*")] == ["landing=1"]
 
 
@@ -58,7 +62,7 @@ def test_objects_have_their_own_watermarks_and_deletes_are_landed(extractor, tab
     first = [("Lead", "a", "5", False), ("Account", "b", "1", False), ("Task", "not extracted", "9", None)]
     extractor.run(table(first, COLUMNS), "1")
     second = extractor.run(table([("Lead", "a", "5", False), ("Account", "b", "2", True)], COLUMNS), "2")
-    assert_rows(extractor.summary(second), [("Lead", 1, 0, 0, "5", 1), ("Account", 1, 1, 1, "2", 1)])
+    assert_rows(counts(extractor, second), [("Lead", 1, 0, 0, "5", 1), ("Account", 1, 1, 1, "2", 1)])
 
 
 def test_the_run_after_a_stopped_one_replaces_its_landing(extractor, restarted, leads):
@@ -85,7 +89,7 @@ def test_a_damaged_landing_fails_the_run_and_moves_no_watermark(extractor, leads
 def test_a_full_refresh_lands_everything_and_resets_the_watermark(extractor, leads):
     extractor.run(leads(a="1", b="5"), "first")
     refresh = extractor.run(leads(a="1", b="3", late="2"), "refresh", full_refresh=True)
-    assert extractor.summary(refresh).where("object_name = 'Lead'").first()[1:] == (3, 3, 0, "3", 1)
+    assert counts(extractor, refresh).where("object_name = 'Lead'").first()[1:] == (3, 3, 0, "3", 1)
 
 
 def test_plain_fields_land_unchanged_and_others_are_left_out(extractor, table, landing):
@@ -108,3 +112,17 @@ def test_plain_fields_land_unchanged_and_others_are_left_out(extractor, table, l
 def test_a_source_without_a_required_column_is_refused(extractor, leads):
     with pytest.raises(ValueError, match="deleted"):
         extractor.run(leads(a="1").drop("deleted"), "first")
+
+
+def test_the_manifest_records_each_run_once_and_notices_a_changed_landing(extractor, leads):
+    extractor.land(leads(a="1"), "stopped")
+    lead, _ = extractor.run(leads(a="1", b="2"), "first").objects
+    extractor.run(leads(a="1", b="2"), "idle")
+    files = list(local_path(lead.landing_path).glob("*.json"))
+    size = sum(path.stat().st_size for path in files)
+    nothing = [(None, *idle, 0, 0, 0, True) for idle in [("Account", "first"), ("Account", "idle"), ("Lead", "idle")]]
+    assert_rows(extractor.verified_manifest(), [(lead.landing_path, "Lead", "first", size, 2, size, True), *nothing])
+
+    files[0].with_name("stray.json").write_text("{}")
+    with pytest.raises(LandingError, match=f"Lead in .*table=lead.*: {size} bytes were landed and {size + 2} are"):
+        extractor.verified_manifest()
