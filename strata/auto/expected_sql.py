@@ -64,3 +64,5 @@ VEHICLE_MODELS_UNCLASSIFIED = f"""
 SELECT auto_make, auto_model, count(*) AS claim_count, sum(total_claim_amount)::BIGINT AS total_claim_amount
 FROM ({CLAIMS_VEHICLE_ENRICHED}) WHERE vehicle_class IS NULL AND {_MAKE_MODEL} IS NOT NULL
 GROUP BY auto_make, auto_model"""
+
+CLAIMS_WITH_KNOWN_VEHICLE = f"SELECT * FROM ({CLAIMS_VEHICLE_ENRICHED}) WHERE vehicle_class IS NOT NULL"

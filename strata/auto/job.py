@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from strata.operators.integrity import control_totals
 from strata.plans.concurrency import run_together
 from strata.sources.landing import INGESTED_AT
 from strata.storage.warehouse import Warehouse
-from strata.streaming.ingest import ingest_csv
+from strata.streaming.ingest import ingest_csv_feeds
 from strata.telematics import gold as driving
 from strata.telematics import tables as event_tables
 from strata.telematics.events import EVENT_FIELDS
@@ -31,20 +33,26 @@ _COUNT_COLUMNS = {
 }
 
 
-def run_job(warehouse: Warehouse, landing: str, messages: DataFrame | None, vehicle_table: DataFrame) -> None:
+def run_job(
+    warehouse: Warehouse,
+    landing: str,
+    messages: DataFrame | None,
+    vehicle_table: DataFrame,
+    splittable: Collection[str] = (),
+) -> None:
     """Append unseen claim files and messages to bronze, then replace silver and gold.
 
     ``messages`` is a stream of broker messages, or None while the live feed keeps the bronze events
     current. ``vehicle_table`` is the external vehicle table.
     """
-    raw_claims, raw_events = run_together(
+    bronze, raw_events = run_together(
         warehouse.spark,
-        lambda: ingest_csv(warehouse, tables.BRONZE_CLAIMS, tables.CLAIM_FEED, landing),
+        lambda: ingest_csv_feeds(warehouse, {tables.BRONZE_CLAIMS: tables.CLAIM_FEED}, landing, splittable),
         lambda: warehouse.read(event_tables.BRONZE_EVENTS) if messages is None else ingest_events(warehouse, messages),
     )
     cleaned, events = warehouse.replace_all(
         {
-            tables.SILVER_CLAIMS: claims.clean_claims(raw_claims),
+            tables.SILVER_CLAIMS: claims.clean_claims(bronze[tables.BRONZE_CLAIMS]),
             event_tables.SILVER_EVENTS: raw_events.select(*EVENT_FIELDS, INGESTED_AT),
         }
     )

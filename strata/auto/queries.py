@@ -70,6 +70,11 @@ def claims_vehicle_enriched(spark: SparkSession, data_dir: str, vehicle_table: D
     return store_result(tables.ENRICHED_CLAIMS, _enriched(spark, data_dir, vehicle_table))
 
 
+def claims_with_known_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All claims for which the vehicle table gives a class."""
+    return vehicles.matched_claims(_enriched(spark, data_dir))
+
+
 def vehicle_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the claims, and of their makes and models, the vehicle table covers."""
     return vehicles.match_coverage(_enriched(spark, data_dir))

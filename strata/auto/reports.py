@@ -19,4 +19,5 @@ def dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
         "Driving events": warehouse.read(EVENT_SUMMARY).orderBy(F.desc("event_count")),
         "Claims by vehicle class": vehicles.cost_by_class(enriched).orderBy(F.desc("avg_claim_amount")),
         "Vehicle coverage": vehicles.match_coverage(enriched),
+        "Matched claims": vehicles.matched_claims(enriched).orderBy(F.desc("total_claim_amount")),
     }

@@ -21,7 +21,12 @@ def enrich_claims(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
         "policy_number", *VEHICLE, "auto_year", "incident_severity", "total_claim_amount", "fraud_reported"
     )
     details = vehicles.select(*VEHICLE, "vehicle_class", F.col("typical_msrp_usd").cast("double"))
-    return lookup_join(facts, details, VEHICLE)
+    return lookup_join(facts, details, VEHICLE, spread_by=["policy_number"])
+
+
+def matched_claims(enriched: DataFrame) -> DataFrame:
+    """The enriched claims whose vehicle class is known."""
+    return enriched.where(F.col("vehicle_class").isNotNull())
 
 
 def match_coverage(enriched: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def match_coverage(enriched: DataFrame) -> DataFrame:
 
 def cost_by_class(enriched: DataFrame) -> DataFrame:
     """Count and mean amount of the claims in each known vehicle class."""
-    classes = enriched.where(F.col("vehicle_class").isNotNull()).groupBy("vehicle_class")
+    classes = matched_claims(enriched).groupBy("vehicle_class")
     return classes.agg(row_count().alias("claim_count"), F.avg("total_claim_amount").alias("avg_claim_amount"))
 
 

@@ -31,6 +31,7 @@ from strata.sources.datasets import stream_parquet
 from strata.sources.landing import list_files
 from strata.sources.messages import KafkaTopic
 from strata.storage.warehouse import Warehouse
+from strata.telematics import repairs
 from strata.telematics import streams as telematics
 from strata.underwriting import job as underwriting
 
@@ -45,6 +46,13 @@ _OPTIONS = {
     "--snapshot": {"required": True, "help": "a folder of CSV files that together list all products"},
     "--versions": {"required": True, "help": "a Parquet folder in which record versions arrive"},
     "--landing": {"required": True, "help": "the folder in which files arrive"},
+    "--splittable": {
+        "nargs": "+",
+        "default": (),
+        "metavar": "FOLDER",
+        "help": "feeds without line breaks in their fields, whose large files several tasks may then share",
+    },
+    "--repairs": {"help": "a Parquet table of repaired values for quarantined messages"},
     "--data": {"required": True, "help": "a folder of raw tables, each named <table>.parquet"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of the run, for ages and snapshots (default: today)"},
     "--score-from": {"type": date.fromisoformat, "required": True, "help": "score from this day, learn before it"},
@@ -81,23 +89,28 @@ def _parser() -> ArgumentParser:
             own.add_argument(option, **_OPTIONS[option])
 
     stored = ["--warehouse", "--namespace"]
+    feeds = ["--landing", "--splittable"]
     broker = ["--messages", "--brokers"]
     database = ["--jdbc-url", "--split-column"]
-    command("health", _health, *stored, "--landing", "--as-of")
-    command("health-costs", _health_costs, *stored, "--landing")
+    command("health", _health, *stored, *feeds, "--as-of")
+    command("health-costs", _health_costs, *stored, *feeds)
     command("health-scores", _health_scores, *stored)
     command("underwriting", _underwriting, *stored, "--landing")
-    command("auto", _auto, *stored, "--landing", *broker, "--vehicles", *database)
+    command("auto", _auto, *stored, *feeds, *broker, "--vehicles", *database)
     command("auto-scores", _auto_scores, *stored, "--score-from")
     command("telematics", _telematics, *stored, *broker)
     command("telematics-feed", _telematics_feed, *stored, *broker, "--interval")
-    command("retail", _retail, *stored, "--landing", "--as-of")
-    command("retail-sales", _retail_sales, *stored, "--landing")
+    command("telematics-repair", _telematics_repair, *stored, *broker, "--repairs")
+    command("retail", _retail, *stored, *feeds, "--as-of")
+    command("retail-sales", _retail_sales, *stored, *feeds)
     command("retail-export", _retail_export, *stored, "--outbox")
     command("retail-merge", _retail_merge, *stored, "--snapshot", "--as-of")
+    command("retail-restate", _retail_restate, *stored, "--landing")
     command("retail-backfill", _retail_backfill, *stored, "--landing")
     command("crm", _crm, *stored, "--landing", "--source", *database, "--run-id", "--full-refresh")
     command("crm-current", _crm_current, *stored, "--versions")
+    command("crm-fold", _crm_fold, *stored)
+    command("crm-verify", _crm_verify, *stored, "--landing", "--rows")
     command("report", _report, "domain", *stored, "--rows")
     command("unused", _unused, "domain", *stored)
     command("files", _files, "--landing", "--rows")
@@ -109,13 +122,13 @@ def _parser() -> ArgumentParser:
 def _health(options: Namespace) -> None:
     """Load new health files and rebuild silver, the provider features and gold."""
     warehouse = _warehouse(options, "health")
-    health.run_job(warehouse, options.landing, options.as_of or date.today())
+    health.run_job(warehouse, options.landing, options.as_of or date.today(), options.splittable)
     health.reconcile(warehouse).show(truncate=False)
 
 
 def _health_costs(options: Namespace) -> None:
     """Add new claims to the running monthly costs."""
-    health.run_cost_update(_warehouse(options, "health"), options.landing)
+    health.run_cost_update(_warehouse(options, "health"), options.landing, options.splittable)
 
 
 def _health_scores(options: Namespace) -> None:
@@ -134,7 +147,8 @@ def _auto(options: Namespace) -> None:
     """Load new claim files and messages and rebuild silver and gold. Omit --messages while the feed runs."""
     warehouse = _warehouse(options, "auto")
     messages = _messages(warehouse.spark, options) if options.messages else None
-    auto.run_job(warehouse, options.landing, messages, _table(warehouse.spark, options.vehicles, options))
+    vehicles = _table(warehouse.spark, options.vehicles, options)
+    auto.run_job(warehouse, options.landing, messages, vehicles, options.splittable)
     auto.reconcile(warehouse).show(truncate=False)
 
 
@@ -157,16 +171,25 @@ def _telematics_feed(options: Namespace) -> None:
     telematics.start_live_feed(warehouse, _messages(warehouse.spark, options), options.interval).awaitTermination()
 
 
+def _telematics_repair(options: Namespace) -> None:
+    """Sort new --messages into sound events and a quarantine, and move those with --repairs out of it."""
+    warehouse = _warehouse(options, "auto")
+    if options.messages:
+        repairs.sort_messages(warehouse, _messages(warehouse.spark, options))
+    if options.repairs:
+        repairs.replay_in_order(warehouse, warehouse.spark.read.parquet(options.repairs))
+
+
 def _retail(options: Namespace) -> None:
     """Load new retail files, merge product history, price the sales and rebuild gold."""
     warehouse = _warehouse(options, "retail")
-    retail.run_job(warehouse, options.landing, options.as_of or date.today())
+    retail.run_job(warehouse, options.landing, options.as_of or date.today(), options.splittable)
     retail.reconcile(warehouse).show(truncate=False)
 
 
 def _retail_sales(options: Namespace) -> None:
     """Price new sales against the stored product history."""
-    retail.run_sales_update(_warehouse(options, "retail"), options.landing)
+    retail.run_sales_update(_warehouse(options, "retail"), options.landing, options.splittable)
 
 
 def _retail_export(options: Namespace) -> None:
@@ -182,6 +205,11 @@ def _retail_merge(options: Namespace) -> None:
     products.merge_undated_snapshot(warehouse, snapshot, options.as_of or date.today())
 
 
+def _retail_restate(options: Namespace) -> None:
+    """Take in corrected or late product snapshots of past days, and restate history, sales and gold."""
+    retail.run_restatement(_warehouse(options, "retail"), options.landing).groupBy("change_type").count().show()
+
+
 def _retail_backfill(options: Namespace) -> None:
     """Start product history over from the initial load. Never schedule this."""
     retail.backfill_history(_warehouse(options, "retail"), options.landing)
@@ -201,6 +229,16 @@ def _crm_current(options: Namespace) -> None:
     crm.update_current_records(warehouse, stream_parquet(warehouse.spark, options.versions))
 
 
+def _crm_fold(options: Namespace) -> None:
+    """Write the changed records into the base of the current-state table, which keeps merges and reads cheap."""
+    crm.current_records(_warehouse(options, "crm")).fold()
+
+
+def _crm_verify(options: Namespace) -> None:
+    """Check every landing against its recorded size, and print the manifest."""
+    crm.extractor(_warehouse(options, "crm"), options.landing).verified_manifest().show(options.rows, truncate=False)
+
+
 def _report(options: Namespace) -> None:
     """Print the data of a domain's dashboard."""
     reports = importlib.import_module(f"strata.{options.domain}.reports")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,9 +32,9 @@ _AMOUNT_COLUMNS = {
 }
 
 
-def run_job(warehouse: Warehouse, landing: str, as_of: date) -> None:
+def run_job(warehouse: Warehouse, landing: str, as_of: date, splittable: Collection[str] = ()) -> None:
     """Append unseen files to bronze, then replace silver, the provider features and gold."""
-    bronze = ingest_csv_feeds(warehouse, tables.FEEDS, landing)
+    bronze = ingest_csv_feeds(warehouse, tables.FEEDS, landing, splittable)
 
     verdicts = silver.provider_verdicts(bronze[tables.BRONZE_FRAUD_LABELS])
     united = silver.unite_claims(bronze[tables.BRONZE_INPATIENT], bronze[tables.BRONZE_OUTPATIENT])
@@ -67,10 +68,10 @@ def ingest_beneficiaries_as_text(warehouse: Warehouse, landing: str) -> DataFram
     return ingest_csv(warehouse, tables.BRONZE_BENEFICIARY_TEXT, tables.UNTYPED_BENEFICIARY_FEED, landing)
 
 
-def run_cost_update(warehouse: Warehouse, landing: str) -> DataFrame:
+def run_cost_update(warehouse: Warehouse, landing: str, splittable: Collection[str] = ()) -> DataFrame:
     """Load unseen claim files and add only the new claims to the running costs; for use between daily runs."""
     claims = (tables.BRONZE_INPATIENT, tables.BRONZE_OUTPATIENT)
-    ingest_csv_feeds(warehouse, {table: tables.FEEDS[table] for table in claims}, landing)
+    ingest_csv_feeds(warehouse, {table: tables.FEEDS[table] for table in claims}, landing, splittable)
     return update_cost_trends(warehouse, *(stream_table(warehouse, table) for table in claims))
 
 

@@ -50,7 +50,8 @@ def provider_verdicts(labels: DataFrame) -> DataFrame:
 
 def label_claims(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add the verdict on each claim's provider."""
-    return lookup_join(claims, verdicts.withColumnRenamed("verdict", "provider_potential_fraud_flag"), ["provider_id"])
+    flags = verdicts.withColumnRenamed("verdict", "provider_potential_fraud_flag")
+    return lookup_join(claims, flags, ["provider_id"], spread_by=["claim_id"])
 
 
 def _conform_claims(raw: DataFrame, claim_type: str, length_of_stay: Column) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql, assert_rows, raw_rows, with_sql, w
     (queries.fraud_by_state_occupation, expected.FRAUD_BY_STATE_OCCUPATION),
     (queries.fraud_by_state, expected.FRAUD_BY_STATE),
     (queries.claims_vehicle_enriched, expected.CLAIMS_VEHICLE_ENRICHED),
+    (queries.claims_with_known_vehicle, expected.CLAIMS_WITH_KNOWN_VEHICLE),
     (queries.vehicle_match_coverage, expected.VEHICLE_MATCH_COVERAGE),
     (queries.claim_cost_by_vehicle_class, expected.CLAIM_COST_BY_VEHICLE_CLASS),
     (queries.vehicle_models_unclassified, expected.VEHICLE_MODELS_UNCLASSIFIED),
