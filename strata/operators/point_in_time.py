@@ -54,7 +54,8 @@ def volatile_entities(history: DataFrame, key: str) -> DataFrame:
     entities = history.groupBy(key).agg(
         row_count().alias("versions"), F.min(END).alias("_first_change"), F.max(START).alias("_last_change")
     )
-    return materialize(entities.where(F.col("versions") > MAX_COMPARISONS).drop("versions"), "volatile")
+    volatile = entities.where(F.col("versions") > MAX_COMPARISONS).drop("versions")
+    return volatile.limit(0) if volatile.isEmpty() else materialize(volatile, "volatile")
 
 
 def differences(before: DataFrame, after: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
