@@ -21,6 +21,9 @@ MAX_REPEATED_PERCENT = 50
 # Scores are calibrated in this many steps, which bounds the histogram that is collected.
 SCORE_STEPS = 1000
 
+# Training ratios are blurred by this much, so that a trace of what most texts lack altogether is still ordinary.
+_RESOLUTION = 0.01
+
 # The bytes that each count takes in. In UTF-8, every code point has one byte outside 0x80 to 0xBF.
 _BYTE_CLASSES = {
     "word_chars": bytes({*range(0x80), *range(0xC0, 0x100)} - set(string.whitespace.encode())),
@@ -66,7 +69,7 @@ def fit_quality_model(
         labelled = store(passed.join(verdicts, "doc_id"))
         good = labelled.where("is_good").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "features").limit(max_fit_rows)
         points = _as_points(good.select("features").toArrow()["features"].combine_chunks())
-        forest = IsolationForest(points, seed=seed)
+        forest = IsolationForest(points + np.random.default_rng(seed).normal(0, _RESOLUTION, points.shape), seed=seed)
         scored = labelled.select("is_good", F.floor(_scores(forest, F.col("features")) * SCORE_STEPS).alias("step"))
         histogram = scored.groupBy("step").agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).collect()
     return QualityModel(forest, _best_threshold(histogram))
