@@ -7,6 +7,8 @@ fail the quality rules; the later stages, run alone, treat both as the empty tex
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from strata.llm import bpe, mixing, quality, queries
 from strata.llm.exact_dedup import DigestIndex
 from strata.llm.jaccard_join import drop_near_copies
 from strata.plans.reuse import materialize, scratch_tables
+from strata.session import build_session
 from strata.sources.datasets import read_dataset
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
