@@ -37,7 +37,7 @@ def run_job(warehouse: Warehouse, landing: str, as_of: date, splittable: Collect
     """Bring silver and the product history up to date, side by side, then price sales and replace gold."""
     transactions, history = run_together(
         warehouse.spark,
-        lambda: _update_silver(warehouse, landing, as_of, splittable)[-1],
+        lambda: _update_silver(warehouse, landing, as_of, splittable),
         lambda: _update_history(warehouse, landing),
     )
     priced = warehouse.replace(tables.PRICED_TRANSACTIONS, pricing.price_transactions(transactions, history))
@@ -90,16 +90,18 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return control_totals(revenues, "total_revenue")
 
 
-def _update_silver(warehouse: Warehouse, landing: str, as_of: date, splittable: Collection[str]) -> list[DataFrame]:
+def _update_silver(warehouse: Warehouse, landing: str, as_of: date, splittable: Collection[str]) -> DataFrame:
+    """Replace customers, stores and sales, and return the sales."""
     sources = (tables.BRONZE_CUSTOMERS, tables.BRONZE_STORES, tables.BRONZE_TRANSACTIONS)
     bronze = ingest_csv_feeds(warehouse, {table: tables.FEEDS[table] for table in sources}, landing, splittable)
-    return warehouse.replace_all(
+    *_, transactions = warehouse.replace_all(
         {
             tables.SILVER_CUSTOMERS: master_data.conform_customers(bronze[tables.BRONZE_CUSTOMERS], as_of),
             tables.SILVER_STORES: master_data.conform_stores(bronze[tables.BRONZE_STORES]),
             tables.SILVER_TRANSACTIONS: pricing.conform_transactions(bronze[tables.BRONZE_TRANSACTIONS]),
         }
     )
+    return transactions
 
 
 def _update_history(warehouse: Warehouse, landing: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count
-from strata.operators.history import latest_deliveries, rebuild_history
+from strata.operators.history import latest_deliveries, rebuild_history, snapshot_dates
 from strata.operators.point_in_time import differences, point_in_time_join
 from strata.plans.reuse import scratch_tables
 from strata.retail import gold, pricing, tables
@@ -21,14 +21,15 @@ def restate(warehouse: Warehouse, snapshots: DataFrame, corrections: DataFrame,
     list of affected sales can only be made while the old history is still stored. It is therefore written
     first, with a checksum of the new history, and a run that finds this checksum leaves it as it is.
     """
-    history = product_history(warehouse)
+    history, corrected = product_history(warehouse), latest_deliveries(snapshots, corrections, PRODUCTS)
+    days = snapshot_dates(corrected, PRODUCTS)
     with scratch_tables(warehouse.spark, "restatement") as store:
-        restated = store(rebuild_history(latest_deliveries(snapshots, corrections, PRODUCTS), PRODUCTS))
+        restated = store(rebuild_history(corrected, PRODUCTS, days))
         checksum = list(restated.agg(row_count(), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first())
         if warehouse.notes(tables.RESTATED_SALES).get("checksum") != checksum:
             affected = affected_sales(transactions, history.read(), restated)
             warehouse.replace(tables.RESTATED_SALES, affected, checksum=checksum)
-        history.replace(restated, snapshots)
+        history.replace(restated, days, snapshots)
     priced = warehouse.replace(tables.PRICED_TRANSACTIONS, pricing.price_transactions(transactions, history.read()))
     warehouse.replace(tables.SALES_BY_CATEGORY, gold.by_category(priced))
     return warehouse.read(tables.RESTATED_SALES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import islice
@@ -78,13 +79,15 @@ class StoredDimension:
 
     def rebuild(self, lines: DataFrame) -> None:
         """Start over from all snapshots at once, with the result of a backfill and every merge."""
-        self.replace(rebuild_history(lines, self.dimension), lines)
-
-    def replace(self, versions: DataFrame, lines: DataFrame) -> None:
-        """Make ``versions`` the whole history, in which all of ``lines`` count as merged."""
         counts = self._line_counts(lines)
+        versions = rebuild_history(lines, self.dimension, list(map(date.fromisoformat, counts)))
         self.warehouse.replace(self.table, versions, _part(), merged_days=list(counts), line_counts=counts)
 
+    def replace(self, versions: DataFrame, days: Sequence[date], delivered: DataFrame) -> None:
+        """Make ``versions``, from snapshots of ``days``, the whole history. All ``delivered`` lines count as merged."""
+        notes = {"merged_days": [day.isoformat() for day in days], "line_counts": self._line_counts(delivered)}
+        self.warehouse.replace(self.table, versions, _part(), **notes)
+
     def merge(self, snapshot: DataFrame, day: date, **notes: object) -> None:
         """Merge one snapshot, entirely or not at all. Merging it again changes no row.
 

@@ -129,7 +129,7 @@ class Warehouse:
     def append(self, draft: Draft, replacing: Collection[str] = (), **notes: Any) -> None:
         """Add the draft to its table, in place of the parts named in ``replacing``."""
         last = self._version(draft.table)
-        if last.batches if draft.stored is None else last.folders:
+        if (last.batches and draft.stored is None) or (last.folders and draft.stored is not None):
             raise ValueError(f"{draft.table.name} cannot hold both batches and other drafts")
         kept = [folder for folder in last.folders if _part_of(folder) not in replacing]
         self._save(draft, last, notes, kept, last.batches.start or last.number + 1)

@@ -19,7 +19,7 @@ def append_distinct(warehouse: Warehouse, table: Table, rows: DataFrame, part: C
     """Append the stream's rows that the table does not hold yet, and return the table.
 
     Spark's streaming ``dropDuplicates`` either forgets rows behind a watermark or keeps every row
-    in its state forever. Here the table is its own memory. ``part`` is a non-null number or date
+    in its state forever. Here the table is its own memory. ``part`` is a non-null label
     that follows from a row's values, such as its day, so a repeat can only be in the same part
     and a batch reads only the parts that it has rows for.
     """

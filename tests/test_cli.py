@@ -10,7 +10,7 @@ import pytest
 from strata.cli import main
 from strata.health.expected_sql import CLAIMS_COST_TRENDS
 from strata.storage.dimension import HistoryError
-from strata.telematics.expected_sql import DISTINCT_EVENTS
+from strata.telematics.expected_sql import DISTINCT_EVENTS, MESSAGES_AFTER_REPAIRS
 from strata.underwriting.expected_sql import LOSS_RATIO_BY_ENTITY
 from tests.support import assert_matches_sql, assert_rows, raw_rows, write_csv, write_text
 
@@ -62,7 +62,7 @@ def test_sales_are_priced_and_products_exported_after_a_backfill(spark, run, lan
     write_text(landing / "transactions" / "sales.csv", "header\nt1,2024-06-01,c1,p1,s1,2,0.25,Card\n")
     run("retail-backfill", "--landing", landing)
     run("retail-export", "--outbox", tmp_path / "outbox")
-    namespace = run("retail-sales", "--landing", landing)
+    namespace = run("retail-sales", "--landing", landing, "--splittable", "transactions")
     assert spark.table(f"{namespace}.silver_transactions_priced").first().revenue == 30.0
     (export,) = (tmp_path / "outbox" / "product_export").glob("*.csv")
     assert export.read_text().splitlines()[1] == "p1,Kettle,Home,Kitchen,20.0,8.0"
@@ -83,7 +83,22 @@ def test_undated_product_lists_become_history_unless_they_are_empty(spark, run,
 
 def test_message_tables_and_current_records_are_filled_from_parquet(spark, run, data_dir):
     run("telematics", "--messages", f"{data_dir}/telematics_messages.parquet")
-    namespace = run("crm-current", "--versions", f"{data_dir}/crm_records.parquet")
+    run("crm-current", "--versions", f"{data_dir}/crm_records.parquet")
+    namespace = run("crm-fold")
     for name in ("quarantine_telematics_messages", "gold_driving_hourly", "silver_current_records"):
         assert not spark.table(f"{namespace}.{name}").isEmpty()
     assert_matches_sql(spark.table(f"{namespace}.silver_telematics_distinct_events"), data_dir, DISTINCT_EVENTS)
+
+
+def test_repairs_are_replayed_apart_from_the_messages(spark, run, data_dir):
+    run("telematics-repair", "--messages", f"{data_dir}/telematics_messages.parquet")
+    namespace = run("telematics-repair", "--repairs", f"{data_dir}/telematics_repairs.parquet")
+    waiting = spark.table(f"{namespace}.quarantine_telematics_unrepaired").select("kafka_partition", "kafka_offset")
+    unrepaired = f"SELECT kafka_partition, kafka_offset FROM ({MESSAGES_AFTER_REPAIRS}) WHERE stored_in = 'quarantine'"
+    assert_matches_sql(waiting, data_dir, unrepaired)
+
+
+def test_crm_landings_are_verified_after_the_job(run, landing, data_dir, capsys):
+    run("crm", "--landing", landing, "--source", f"{data_dir}/crm_records.parquet", "--run-id", "first")
+    run("crm-verify", "--landing", landing)
+    assert "run=first/table=lead/object=Lead" in capsys.readouterr().out
