@@ -30,7 +30,11 @@ MAX_GROUP = 1024
 # Groups are worked on in blocks of about this much text, which stay within a processor's cache.
 _BLOCK_BYTES = 2**17
 
-_PLACE = ["doc", "position", "offset", "size"]
+PLACE = ["doc", "offset"]
+_PIECE = (
+    f"doc {DOC_KEY}, copies bigint, position int, offset int, size int, anchor bigint, variant bigint, "
+    "is_periodic boolean"
+)
 
 
 class Units(NamedTuple):
@@ -58,62 +62,63 @@ def word_units(texts: pa.Array) -> Units:
     return Units(words.hashes(), words.offsets, starts, starts + np.diff(flat_bytes(words.distinct)[1])[words.ids])
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The documents as ``doc``, the bytes of their ``text``, and the ``copies`` that each row stands for."""
+    return docs.select(doc_key(), F.lit(1).cast("bigint").alias("copies"), utf8().alias("text"))
+
+
 def shared_pieces(
-    docs: DataFrame, units: Callable[[pa.Array], Units], window: int, max_group: int, store: Store
-) -> DataFrame:
-    """The pieces that may hold a repeated window. Every window that does repeat lies in one of them.
+    texts: DataFrame, units: Callable[[pa.Array], Units], window: int, max_group: int, store: Store, runs: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """The places of the pieces that may hold a repeated window, and one example of all that are equal.
 
-    A piece is ``size`` bytes from ``offset`` in ``doc``, begins with the unit at ``position``, and stands
-    for ``copies`` rows. Pieces with equal ``anchor`` and ``variant``, a hash of their units, count as equal.
-    ``anchor_pieces`` counts all of the anchor.
+    Every window that does repeat lies in such a piece. Pieces count as equal by ``anchor`` and ``variant``,
+    a hash of their units, and ``anchor_pieces`` counts all of an anchor. A place is ``size`` bytes from
+    ``offset`` in ``doc`` and begins with the unit at ``position``. An example has its ``text`` and ``copies``.
 
-    Where an anchor has over ``max_group`` variants, as a common line in many contexts does, its pieces
-    are cut again with longer runs for anchors. In the end an anchor is the hash of a whole window.
+    Where an anchor has over ``max_group`` variants, as a common line in many contexts does, its examples are
+    cut again as if they were documents, with fewer and longer ``runs`` to choose an anchor from. In the end
+    an anchor is the hash of a whole window.
     """
     if window < 1:
         raise ValueError("a window needs at least one unit")
-    start = [F.lit(0).alias("position"), F.lit(0).alias("offset"), F.lit(1).cast("bigint").alias("copies")]
-    texts = docs.select(doc_key(), *start, utf8().alias("text"))
-    schema = f"""doc {DOC_KEY}, copies bigint, position int, offset int, size int,
-        anchor bigint, variant bigint, is_periodic boolean"""
-    settled, runs = [], max(window * 3 // 4, 1)
-    while True:
-        with scratch_tables(docs.sparkSession, "anchors") as store_briefly:
-            pieces = store_briefly(texts.mapInArrow(partial(_cut, units, window, runs), schema))
-            anchors = pieces.groupBy("anchor").agg(
-                F.sum("copies").alias("anchor_pieces"), F.bool_or("is_periodic").alias("is_periodic")
-            )
-            anchors = store_briefly(anchors.where("anchor_pieces > 1 OR is_periodic").drop("is_periodic"))
-            shared = store(lookup_join(pieces.drop("is_periodic"), anchors, ["anchor"], "inner", spread_by=_PLACE))
-
-        large = shared.where(F.col("anchor_pieces") > max_group).select("anchor", "variant").distinct()
-        crowded = large.groupBy("anchor").count().where(F.col("count") > max_group).select("anchor")
-        if runs == 1 or crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled, shared)
-        with_crowded = partial(lookup_join, shared, store(crowded), ["anchor"], spread_by=_PLACE)
-        settled.append(store(with_crowded("left_anti")))
-        texts = with_text(with_crowded("left_semi").groupBy(*_PLACE).agg(F.sum("copies").alias("copies")), docs)
-        runs = max(runs // 8, 1)
-
-
-def variants(pieces: DataFrame) -> DataFrame:
-    """One piece for all that are equal, with their ``copies`` added up."""
-    folded = pieces.groupBy("anchor", "variant", "anchor_pieces").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("doc", "offset", "size")).alias("example")
-    )
-    return folded.select("*", "example.*").drop("example")
-
-
-def with_text(pieces: DataFrame, docs: DataFrame) -> DataFrame:
-    """The distinct rows of ``pieces`` with their bytes as ``text``. A document is fetched once for all its pieces."""
-    fields = [name for name in pieces.columns if name != "doc"]
-    wanted = pieces.repartition("doc").groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("pieces"))
-    texts = docs.select(doc_key(), utf8().alias("text")).dropDuplicates(["doc"])
+    runs = runs or max(window * 3 // 4, 1)
+    with scratch_tables(texts.sparkSession, "anchors") as store_briefly:
+        pieces = store_briefly(texts.mapInArrow(partial(_cut, units, window, runs), _PIECE))
+        anchors = pieces.groupBy("anchor").agg(
+            F.sum("copies").alias("anchor_pieces"), F.bool_or("is_periodic").alias("is_periodic")
+        )
+        anchors = store_briefly(anchors.where("anchor_pieces > 1 OR is_periodic").drop("is_periodic"))
+        shared = store(lookup_join(pieces.drop("is_periodic"), anchors, ["anchor"], "inner", spread_by=PLACE))
+    places, examples = shared.drop("copies"), store(with_text(_one_of_each(shared), texts).drop(*PLACE, "size"))
+
+    large = examples.where(F.col("anchor_pieces") > max_group).groupBy("anchor").count()
+    crowded = large.where(F.col("count") > max_group).select("anchor")
+    if runs == 1 or crowded.isEmpty():
+        return places, examples
+
+    crowded, parent = store(crowded), F.struct("anchor", "variant").cast(DOC_KEY)
+    parents = lookup_join(examples, crowded, ["anchor"], "left_semi", spread_by=["variant"])
+    parents = store(parents.select(parent.alias("doc"), "copies", "text"))
+    inner_places, inner_examples = shared_pieces(parents, units, window, max_group, store, max(runs // 8, 1))
+    outer = places.select("doc", parent.alias("parent"), F.struct("position", "offset").alias("outer"))
+    nested = lookup_join(outer, inner_places.withColumnRenamed("doc", "parent"), ["parent"], "inner")
+    moved = nested.withColumns({name: F.col(name) + F.col("outer")[name] for name in ("position", "offset")})
+    places = lookup_join(places, crowded, ["anchor"], "left_anti", spread_by=PLACE)
+    examples = lookup_join(examples, crowded, ["anchor"], "left_anti", spread_by=["variant"])
+    return store(places.unionByName(moved.drop("parent", "outer"))), examples.unionByName(inner_examples)
+
+
+def with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct rows of ``places`` with their bytes as ``text``. A document is fetched once for all its pieces."""
+    fields = [name for name in places.columns if name != "doc"]
+    wanted = places.repartition("doc").groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("places"))
+    fetched = wanted.join(texts.select("doc", "text").dropDuplicates(["doc"]).hint("merge"), "doc")
 
     def cut_out(text: Column) -> Column:
-        return F.transform("pieces", lambda piece: piece.withField("text", text.substr(piece.offset + 1, piece.size)))
+        return F.transform("places", lambda place: place.withField("text", text.substr(place.offset + 1, place.size)))
 
-    return wanted.join(texts.hint("merge"), "doc").select("doc", F.inline(let(F.col("text"), cut_out)))
+    return fetched.select("doc", F.inline(let(F.col("text"), cut_out)))
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -125,6 +130,13 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.Re
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
+def _one_of_each(pieces: DataFrame) -> DataFrame:
+    folded = pieces.groupBy("anchor", "variant", "anchor_pieces").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct(*PLACE, "size")).alias("first")
+    )
+    return folded.select("*", "first.*").drop("first")
+
+
 def _cut(
     units_of: Callable[[pa.Array], Units], window: int, runs: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -154,8 +166,8 @@ def _cut(
             {
                 "doc": rows["doc"].take(owners),
                 "copies": rows["copies"].take(owners),
-                "position": (rows["position"].to_numpy()[owners] + starts - units.offsets[owners]).astype(np.int32),
-                "offset": (rows["offset"].to_numpy()[owners] + byte_starts - text_starts).astype(np.int32),
+                "position": (starts - units.offsets[owners]).astype(np.int32),
+                "offset": (byte_starts - text_starts).astype(np.int32),
                 "size": (units.byte_ends[ends - 1] - byte_starts).astype(np.int32),
                 "anchor": anchors[starts],
                 "variant": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),

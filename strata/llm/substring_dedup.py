@@ -30,12 +30,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, max_group: int =
     They are compiled into automata, sharded by anchor, and the documents stream past them: each stretch
     goes only to the shard that can match it. No task holds many more than ``max_group`` pieces at once.
     """
+    texts = pieces.keyed_texts(docs)
     with scratch_tables(docs.sparkSession, "passages") as store:
-        shared = pieces.shared_pieces(docs, pieces.word_units, window, max_group, store)
-        examples = pieces.with_text(pieces.variants(shared), docs).select("anchor", "anchor_pieces", "copies", "text")
-        schema = "anchor bigint, anchor_pieces bigint, text binary"
-        phrases = store(pieces.map_groups(examples, "anchor", partial(_recurring_phrases, window), schema))
-        stretches = pieces.with_text(shared.drop("variant", "copies"), docs)
+        with scratch_tables(docs.sparkSession, "examples") as store_briefly:
+            places, examples = pieces.shared_pieces(texts, pieces.word_units, window, max_group, store_briefly)
+            schema = "anchor bigint, anchor_pieces bigint, text binary"
+            phrases = store(pieces.map_groups(examples, "anchor", partial(_recurring_phrases, window), schema))
+            stretches = pieces.with_text(store(places.drop("variant")), texts)
         merged = materialize(spans.merge(_occurrences(phrases, stretches, max_group)), "passages")
 
     rows = spans.beside_documents(merged, docs).withColumn("words", computed_once(words("row.text")))

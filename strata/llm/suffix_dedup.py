@@ -31,11 +31,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, max_group: int = p
     itself. No anchor has more than ``max_group`` pieces in a block.
     """
     with scratch_tables(docs.sparkSession, "suffixes") as store:
-        shared = pieces.shared_pieces(docs, pieces.byte_units, window, max_group, store)
-        examples = pieces.with_text(pieces.variants(shared), docs).select("anchor", "variant", "copies", "text")
+        places, examples = pieces.shared_pieces(pieces.keyed_texts(docs), pieces.byte_units, window, max_group, store)
         schema = "anchor bigint, variant bigint, start int, end int"
         repeats = store(pieces.map_groups(examples, "anchor", partial(_repeated_spans, window), schema))
-        placed = lookup_join(shared, repeats, ["anchor", "variant"], "inner", spread_by=["doc", "offset"])
+        placed = lookup_join(places, repeats, ["anchor", "variant"], "inner", spread_by=pieces.PLACE)
         found = placed.select("doc", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
         merged = materialize(spans.merge(found), "suffixes")
 

@@ -82,8 +82,9 @@ def test_crowded_anchors_lose_no_repeat(documents):
 
 def test_no_anchor_keeps_more_variants_than_allowed(spark, documents):
     with scratch_tables(spark, "test") as store:
-        shared = pieces.shared_pieces(documents(common_line_rows()), pieces.word_units, 12, 3, store)
-        assert shared.groupBy("anchor").agg(F.count_distinct("variant").alias("n")).agg(F.max("n")).first()[0] <= 3
+        texts = pieces.keyed_texts(documents(common_line_rows()))
+        _, examples = pieces.shared_pieces(texts, pieces.word_units, 12, 3, store)
+        assert examples.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 3
 
 
 @settings(max_examples=400, deadline=None, database=None)
