@@ -39,9 +39,9 @@ def chunkwise(prepare: Callable[[], ChunkFunction], result_type: str, values: Co
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of about ``CHUNK_BYTES``."""
-    starts = run_starts(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // CHUNK_BYTES)
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive slices of about ``size`` bytes."""
+    starts = run_starts(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // size)
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 

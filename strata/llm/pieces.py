@@ -28,7 +28,10 @@ from strata.plans.reuse import Store, scratch_tables
 MAX_GROUP = 1024
 
 # Groups are worked on in blocks of about this much text, which stay within a processor's cache.
-_BLOCK_BYTES = 2**17
+BLOCK_BYTES = 2**17
+
+# Hashing takes some fifty bytes of memory for each window.
+WINDOWS_AT_ONCE = 2**21
 
 PLACE = ["doc", "offset"]
 _PIECE = (
@@ -48,7 +51,7 @@ class Units(NamedTuple):
 
 def byte_units(texts: pa.Array) -> Units:
     data, offsets = flat_bytes(texts)
-    edges = np.arange(len(data) + 1)
+    edges = np.arange(len(data) + 1, dtype=np.int32)
     return Units(data, offsets, edges[:-1], edges[1:])
 
 
@@ -125,7 +128,7 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.Re
     """Bring rows together by ``key`` and call ``work`` on blocks of whole groups, since most groups are tiny."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(work, whole_groups(batches, key, _BLOCK_BYTES))
+        return map(work, whole_groups(batches, key, BLOCK_BYTES))
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
@@ -140,40 +143,46 @@ def _one_of_each(pieces: DataFrame) -> DataFrame:
 def _cut(
     units_of: Callable[[pa.Array], Units], window: int, runs: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut texts into pieces of at most ``runs`` windows, each of which chooses its anchor among as many runs."""
+    """Cut texts into pieces. The windows of a very long text are hashed a part at a time."""
     for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
-        units = units_of(rows["text"])
-        if len(units.values) < window:
-            continue
-        run_length = window - runs + 1
-        hashes = range_hashes(units.values, slice(None, -run_length), slice(run_length, None)).view(np.int64)
-        anchors = _sliding_minimum(hashes, runs)
-
-        # Stretches of windows with one anchor, without the windows that reach into the next text.
-        starts = np.union1d(run_starts(anchors), units.offsets[units.offsets < len(anchors)])
-        owners = np.searchsorted(units.offsets, starts, "right") - 1
-        stops = np.minimum(np.append(starts[1:], len(anchors)), units.offsets[owners + 1] - window + 1)
-        parts = np.maximum(-((starts - stops) // runs), 0)
-        starts = np.repeat(starts, parts) + runs * ranges(np.zeros_like(parts), parts)
-        stops, owners = np.minimum(starts + runs, np.repeat(stops, parts)), np.repeat(owners, parts)
-
-        # A window can recur within its own piece only if the anchor comes in anew at the end of a later one.
-        arrivals = np.flatnonzero(hashes[runs - 1 :] == anchors)
-        ends, values = stops + window - 1, memoryview(units.values)
-        contents = (values[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-        byte_starts, text_starts = units.byte_starts[starts], flat_bytes(rows["text"])[1][owners]
-        yield pa.record_batch(
-            {
-                "doc": rows["doc"].take(owners),
-                "copies": rows["copies"].take(owners),
-                "position": (starts - units.offsets[owners]).astype(np.int32),
-                "offset": (byte_starts - text_starts).astype(np.int32),
-                "size": (units.byte_ends[ends - 1] - byte_starts).astype(np.int32),
-                "anchor": anchors[starts],
-                "variant": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
-                "is_periodic": np.searchsorted(arrivals, stops) > np.searchsorted(arrivals, starts, "right"),
-            }
-        )
+        units, text_starts = units_of(rows["text"]), flat_bytes(rows["text"])[1]
+        for first in range(0, len(units.values) - window + 1, WINDOWS_AT_ONCE):
+            values, offsets = units.values[first : first + WINDOWS_AT_ONCE + window - 1], units.offsets - first
+            starts, ends, owners, anchors, is_periodic = _stretches(values, offsets, window, runs)
+            contents = map(memoryview(values).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+            byte_starts = units.byte_starts[first + starts]
+            yield pa.record_batch(
+                {
+                    "doc": rows["doc"].take(owners),
+                    "copies": rows["copies"].take(owners),
+                    "position": (starts - offsets[owners]).astype(np.int32),
+                    "offset": (byte_starts - text_starts[owners]).astype(np.int32),
+                    "size": (units.byte_ends[first + ends - 1] - byte_starts).astype(np.int32),
+                    "anchor": anchors,
+                    "variant": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
+                    "is_periodic": is_periodic,
+                }
+            )
+
+
+def _stretches(values: np.ndarray, offsets: np.ndarray, window: int, runs: int) -> tuple[np.ndarray, ...]:
+    """For each stretch of at most ``runs`` windows with one anchor: its start, end, text, anchor and periodicity."""
+    run_length = window - runs + 1
+    hashes = range_hashes(values, slice(None, -run_length), slice(run_length, None)).view(np.int64)
+    anchors = _sliding_minimum(hashes, runs)
+
+    # Windows that reach into the next text are left out.
+    starts = np.union1d(run_starts(anchors), offsets[(offsets > 0) & (offsets < len(anchors))])
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    stops = np.minimum(np.append(starts[1:], len(anchors)), offsets[owners + 1] - window + 1)
+    parts = np.maximum(-((starts - stops) // runs), 0)
+    starts = np.repeat(starts, parts) + runs * ranges(np.zeros_like(parts), parts)
+    stops = np.minimum(starts + runs, np.repeat(stops, parts))
+
+    # A window can recur within its own piece only if the anchor comes in anew at the end of a later one.
+    arrivals = np.flatnonzero(hashes[runs - 1 :] == anchors)
+    is_periodic = np.searchsorted(arrivals, stops) > np.searchsorted(arrivals, starts, "right")
+    return starts, stops + window - 1, np.repeat(owners, parts), anchors[starts], is_periodic
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, groupby
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import computed_once
 from strata.llm import pieces, spans
-from strata.llm.batches import as_list
+from strata.llm.batches import as_list, chunks
 from strata.llm.documents import DOC_KEY, unpacked, words
 from strata.plans.reuse import materialize, scratch_tables
+from strata.plans.sizing import shuffle_partitions
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, max_group: int = pieces.MAX_GROUP) -> DataFrame:
@@ -73,22 +75,33 @@ def _recurring_phrases(window: int, block: pa.RecordBatch) -> pa.RecordBatch:
 
 def _occurrences(phrases: DataFrame, stretches: DataFrame, max_group: int) -> DataFrame:
     """The ``doc``, ``start`` and ``end`` of every match. A frequent anchor has several shards with the same phrases."""
-    lanes = F.ceil(F.col("anchor_pieces") / max_group)
+    lanes = F.least(F.ceil(F.col("anchor_pieces") / max_group), F.lit(shuffle_partitions(phrases.sparkSession)))
     phrases = phrases.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     stretches = stretches.withColumn("lane", F.pmod(F.xxhash64("doc", "position"), lanes))
     rows = stretches.unionByName(phrases, allowMissingColumns=True)
     rows = rows.select(F.xxhash64("anchor", "lane").alias("shard"), "doc", "position", "text")
-    return pieces.map_groups(rows, "shard", _match, f"doc {DOC_KEY}, start int, end int")
-
-
-def _match(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Compile the block's phrases, the rows without a position, and run its stretches through the automaton."""
-    automaton = ahocorasick.Automaton()
-    for phrase in as_list(block["text"].filter(block["position"].is_null())):
-        automaton.add_word(phrase.decode("latin-1"), phrase.count(b" ") - 1)
-    automaton.make_automaton()
-
-    stretches = block.filter(block["position"].is_valid()) if len(automaton) else block[:0]
+    phrases_first = rows.repartition("shard").sortWithinPartitions("shard", F.col("position").isNotNull())
+    return phrases_first.mapInArrow(_stream_shards, f"doc {DOC_KEY}, start int, end int")
+
+
+def _stream_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compile the phrases, the rows without a position, of a few shards at a time, and match what follows them."""
+    phrases, automaton = [], None
+    for block in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], pieces.BLOCK_BYTES)):
+        arrived, first_shard = block.filter(block["position"].is_null()), block["shard"][0].as_py()
+        if len(arrived):
+            phrases = [(shard, phrase) for shard, phrase in phrases if shard == first_shard]
+            phrases += zip(as_list(arrived["shard"]), as_list(arrived["text"]))
+            automaton = ahocorasick.Automaton()
+            for _, phrase in phrases:
+                automaton.add_word(phrase.decode("latin-1"), phrase.count(b" ") - 1)
+            automaton.make_automaton()
+        if phrases:
+            yield _matches(automaton, block.filter(block["position"].is_valid()))
+
+
+def _matches(automaton: ahocorasick.Automaton, stretches: pa.RecordBatch) -> pa.RecordBatch:
+    """The spans of words that the automaton's phrases cover, with those that overlap in a stretch joined."""
     rows, starts, ends = [], [], []
     for row, (text, position) in enumerate(zip(as_list(stretches["text"]), as_list(stretches["position"]))):
         text = _spaced(text).decode("latin-1")

@@ -75,7 +75,9 @@ def test_chance_repeats_overlaps_and_borders(documents, words, size):
     assert_bytes_removed(documents, rows, size)
 
 
-def test_crowded_anchors_lose_no_repeat(documents):
+def test_crowded_anchors_and_tiny_blocks_lose_no_repeat(documents, monkeypatch):
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(pieces, "WINDOWS_AT_ONCE", 50)
     assert_words_removed(documents, common_line_rows(), 12, max_group=3)
     assert_bytes_removed(documents, common_line_rows(), 96, max_group=3)
 
