@@ -98,11 +98,13 @@ class Parts:
         return cls._unless_blank(pc.split_pattern(texts, "\n"))
 
     @classmethod
-    def cut_between(cls, texts: pa.Array, is_boundary: np.ndarray) -> Parts:
-        """Cut wherever a byte ``a`` is followed by a byte ``b`` with ``is_boundary[a, b]``; nothing is dropped."""
+    def cut(cls, texts: pa.Array, cuts_between: np.ndarray, cuts_before: np.ndarray | None = None) -> Parts:
+        """Cut between or before two neighbouring bytes wherever these 256 by 256 tables say so. Nothing is dropped."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_boundary.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        pairs, is_cut = data[:-1].astype(np.intp) << 8 | data[1:], np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = cuts_between.take(pairs)
+        if cuts_before is not None:
+            is_cut[:-2] |= cuts_before.take(pairs)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return cls(binary_array(data, cuts), np.searchsorted(cuts, offsets))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +24,7 @@ from strata.llm.documents import utf8
 ID_BYTES = 4
 
 # Each of a task's two memos starts over once it takes this much memory, with what Python adds to an entry.
-MAX_MEMO_BYTES = 48 * 2**20
+MAX_MEMO_BYTES = 64 * 2**20
 _ENTRY_BYTES = 110
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -72,7 +74,7 @@ def _shared_definition(rows: DataFrame, tokenizer_file: str) -> Broadcast:
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    split, segments = _word_splitter(definition), ["It's", " 12", "  (or", " 3)", " \nWords."]
+    split, segments = _word_splitter(definition), ["It's", " 12 ", " (or", " 3)\n", " Words."]
     return split("".join(segments)) == [word for segment in segments for word in split(segment)]
 
 
@@ -84,6 +86,22 @@ def _word_splitter(definition: dict) -> Callable[[str], list[str]]:
     return lambda text: [word for word, _ in pre_tokenize(normalize(text))]
 
 
+def _segment_cuts(split: Callable[[str], list[str]], added_tokens: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The tables for ``Parts.cut``. Short segments recur more often, so fewer have to be encoded.
+
+    A segment starts with the last space before a word, or with a mark that the tokenizer never joins to a letter.
+    """
+    between, before = np.zeros((2, 256, 256), bool)
+    before[ord(" ")] = True
+    before[:, [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()]] = False
+    for mark in f"{string.punctuation}\n":
+        if split(f"it{mark}s") == split("it") + split(f"{mark}s"):
+            between[list(string.ascii_letters.encode()), ord(mark)] = True
+    for pair in {pair for token in added_tokens for pair in pairwise(token.encode())}:
+        between[pair] = False
+    return between, before
+
+
 class _Memo(dict):
     """The results of a function, in bounded memory."""
 
@@ -112,18 +130,15 @@ class _TextEncoder:
         added_token = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
 
         def encode_segment(segment: bytes) -> bytes:
-            parts = added_token.split(segment.decode(errors="replace"))
-            return b"".join([added.get(part) or b"".join(map(words.__getitem__, split(part))) for part in parts])
-
-        self._segments = _Memo(encode_segment)
+            text = segment.decode(errors="replace")
+            if added_token.search(text):
+                return b"".join(added.get(part) or encode_segment(part.encode()) for part in added_token.split(text))
+            return b"".join(map(words.__getitem__, split(text)))
 
-        # A segment ends before a space, unless the byte before that may be the last of other white space.
-        self._is_boundary = np.zeros((256, 256), bool)
-        self._is_boundary[:, ord(" ")] = True
-        self._is_boundary[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+        self._segments, self._cuts = _Memo(encode_segment), _segment_cuts(split, added)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        segments = Parts.cut_between(texts, self._is_boundary)
+        segments = Parts.cut(texts, *self._cuts)
         distinct_ids = pa.array(list(map(self._segments.__getitem__, as_list(segments.distinct))), pa.large_binary())
         return _joined(distinct_ids, segments.ids, segments.offsets).cast(pa.binary())
 

@@ -74,7 +74,7 @@ class _TokenCounter:
 
     def count(self, texts: pa.Array) -> pa.Array:
         normalized = pa.array([self._model.normalize(text) for text in as_list(texts)], pa.large_binary())
-        pre_tokens = Parts.cut_between(normalized, self._is_boundary)
+        pre_tokens = Parts.cut(normalized, self._is_boundary)
         distinct = as_list(pre_tokens.distinct)
         if self._remembered_bytes > MAX_REMEMBERED_BYTES:
             self._counts, self._remembered_bytes = {}, 0

@@ -20,7 +20,7 @@ from tests.support import assert_rows, plan
 
 def awkward_rows():
     """Made-up strings of what tokenizers trip over, and of code points from all planes."""
-    bits = [*" \n\t 　'sStd1٣.!éΣİ́한😀<|", "'ll", "  ", "the", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    bits = [*" \n\t 　'sStd1٣.!éΣİ́한😀<|", "'ll", " a", "the", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
     chooser, code_points = random.Random(0), [*range(0xD800), *range(0xE000, 0x20000)]
     texts = ["".join(chooser.choices(bits, k=40)) for _ in range(300)]
     texts += [" ".join("".join(map(chr, chooser.choices(code_points, k=3))) for _ in range(30)) for _ in range(50)]
