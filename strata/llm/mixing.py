@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count
 from strata.functions.columns import computed_once
-from strata.llm.documents import or_empty, packed, tie_break, unpacked, words
+from strata.llm.documents import doc_key, packed, tie_break, unpacked, words
 from strata.operators.joins import lookup_join
 from strata.operators.ranking import with_running_totals
 from strata.plans.reuse import materialize, scratch_tables
@@ -29,7 +29,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, scale: float, max_repeats: int, seed: int = 0) -> DataFrame:
-    """Add ``size`` in words, the source's ``source_size`` and ``target``, and the ``copies`` that the mix takes.
+    """Replace the text by its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
     The sources share ``scale`` times the corpus's words by the ``weight`` that ``weights`` gives each
     ``source`` in one row. None gets more than ``max_repeats`` times its own words; the excess goes to
@@ -40,21 +40,25 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float, max_repeats: int
     crosses. As the sum runs in order of size, a source misses its target by less than its largest
     document. Ties are ordered by a seeded hash, so the result does not depend on partitioning.
     """
+    rows = materialize(_measured(docs).withColumn("row", F.col("row").dropFields("text")), "sizes")
     results = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
-    return unpacked(_sample(docs, weights, scale, max_repeats, seed), results)
+    return unpacked(_sample(rows, weights, scale, max_repeats, seed), results)
 
 
 def mix(docs: DataFrame, weights: DataFrame, scale: float, max_repeats: int, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` takes it."""
-    sampled = _sample(docs, weights, scale, max_repeats, seed)
+    sampled = _sample(_measured(docs), weights, scale, max_repeats, seed)
     return unpacked(sampled.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
-def _sample(docs: DataFrame, weights: DataFrame, scale: float, max_repeats: int, seed: int) -> DataFrame:
-    draw = F.xxhash64(F.lit(seed), "doc_id", or_empty())
+def _measured(docs: DataFrame) -> DataFrame:
     size = computed_once(F.size(words()).cast("bigint")).alias("size")
-    rows = packed(docs, _origin(), size, F.pmod(draw, LANES).alias("lane"), draw.alias("draw"), tie_break(docs))
-    with scratch_tables(docs.sparkSession, "mix") as store:
+    return packed(docs, _origin(), size, doc_key(), tie_break(docs))
+
+
+def _sample(rows: DataFrame, weights: DataFrame, scale: float, max_repeats: int, seed: int) -> DataFrame:
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc")).withColumn("lane", F.pmod("draw", LANES))
+    with scratch_tables(rows.sparkSession, "mix") as store:
         cells = store(rows.groupBy(*_CELL).agg(row_count().alias("documents")))
         sources = cells.groupBy("origin").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
         weighted = store(sources.join(weights.select(_origin(), "weight"), "origin", "left"))

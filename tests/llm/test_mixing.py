@@ -55,8 +55,10 @@ def test_odd_rows_get_targets_and_the_mix_repeats_them_unchanged(odd_docs, no_br
     planned, mixed = plan_mix(odd_docs, weights, 1.5, 2).collect(), mix(odd_docs, weights, 1.5, 2)
     assert_meets_targets(planned, odd_rows())
     assert mixed.dtypes == odd_docs.dtypes
-    expected = [(row.doc_id, row.text, "size") for row in planned for _ in range(row.copies)]
-    assert_rows(mixed.select("doc_id", "text", "size"), expected)
+    taken = mixed.select("doc_id", "text", "source", "size").collect()
+    assert set(taken) <= {(*row, "size") for row in odd_rows()}
+    expected = Counter((row.doc_id, row.source, row.size) for row in planned for _ in range(row.copies))
+    assert Counter((row.doc_id, row.source, len(words_of(row.text))) for row in taken) == expected
 
 
 def test_the_excess_of_full_sources_is_shared_again(documents, table):
