@@ -40,17 +40,26 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         starts = starts.select("bucket", (F.col("running_rows") - F.col("rows")).alias("start"))
         buckets = materialize(starts.join(fisher_yates_places(sizes, seed), "bucket"), "buckets")
 
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw", "tie_break"))
-    rows = packed(docs, bucket, draw.alias("draw"), tie_break(docs)).withColumn("arrival", arrival)
+    def dealt(table: DataFrame) -> DataFrame:
+        # Each task gets the same number of consecutive buckets, and so one stretch of the order.
+        tasks = min(bucket_count, shuffle_partitions(docs.sparkSession))
+        task = F.expr(f"bucket * {tasks} div {bucket_count}").cast("int")
+        return table.withColumn("task", task).repartitionById(tasks, "task")
+
+    arrival = F.row_number().over(Window.partitionBy("task", "bucket").orderBy("draw", "tie_break"))
+    rows = dealt(packed(docs, bucket, draw.alias("draw"), tie_break(docs))).withColumn("arrival", arrival)
     position = F.col("start") + F.element_at("places", F.col("arrival"))
-    rows = rows.join(buckets.hint("merge"), "bucket").select("row", position.alias("position"))
+    rows = rows.join(dealt(buckets).hint("merge"), ["task", "bucket"]).select("row", position.alias("position"))
     rows = rows.withColumn("shard", F.expr(f"position * {shards} div {max(total_rows, 1)}"))
     slot = F.expr(f"position - (shard * {total_rows} + {shards - 1}) div {shards}")
     return unpacked(rows, {"shard": F.col("shard").cast("int"), "slot": slot})
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0) -> DataFrame:
-    """Write the shuffled rows to ``shard=<n>`` in a new ``folder``, each file in slot order, and read them back."""
+    """Write the shuffled rows to ``shard=<n>`` in a new ``folder``, and read them back.
+
+    A shard's files, taken in the order of their names, hold its rows in the order of their slots.
+    """
     shuffled = shuffle_into_shards(docs, shards, seed)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(shuffled.schema).parquet(folder)

@@ -33,8 +33,9 @@ def test_odd_rows_are_written_unchanged_and_in_order(odd_docs, tmp_path):
     written = write_shards(odd_docs, str(tmp_path / "shards"), 4)
     assert_rows(written.select("doc_id", "text", "source"), odd_rows())
     assert_even_and_gapless(written, 4)
-    for path in tmp_path.glob("shards/*/*.parquet"):
-        assert (np.diff(pq.ParquetFile(path).read(["slot"])["slot"]) > 0).all()
+    for shard in tmp_path.glob("shards/shard=*"):
+        slots = np.concatenate([pq.ParquetFile(path).read()["slot"] for path in sorted(shard.glob("*.parquet"))])
+        assert slots.tolist() == list(range(len(slots)))
 
 
 def test_more_shards_than_rows(documents):
