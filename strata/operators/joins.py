@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import named
 from strata.plans.sizing import fits_broadcast, shuffle_partitions
 
 # Hot keys are looked for in a sample. It only decides where rows are joined, never whether.
@@ -35,8 +34,8 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
     broadcast limit is broadcast, and the facts are not shuffled. With a larger one, the facts of
     each hot key are dealt into as many lanes as their share calls for, and the key's lookup rows
-    are copied to every lane. A fact's lane follows from its ``spread_by`` columns, by default all
-    of them, so a task that is run again deals alike.
+    are copied to every lane. A fact's lane follows from its ``spread_by`` columns and the partition that
+    it was read in, so even identical facts spread, and a task that is run again deals alike.
 
     Finding the hot keys reads the facts' keys once more. If they are costly to compute, pass the
     stored rows that they come from as ``key_source``. A stream cannot be sampled, so join its batches.
@@ -49,8 +48,7 @@ def lookup_join(
     sampled = facts if key_source is None else key_source
     hot = {} if sampled.isStreaming else hot_key_lanes(sampled, keys)
     if hot:
-        values = spread_by or [name for name, kind in facts.dtypes if "map<" not in kind]
-        fact_lane = F.pmod(F.hash(*map(named, values)), _lane_count(hot, facts, sampled, keys))
+        fact_lane = F.pmod(F.hash(F.spark_partition_id(), *spread_by), _lane_count(hot, facts, sampled, keys))
         lookup_lanes = F.sequence(F.lit(0), _lane_count(hot, lookup, sampled, keys) - 1)
         facts, lookup = facts.withColumn("_lane", fact_lane), lookup.withColumn("_lane", F.explode(lookup_lanes))
         return _join(facts, lookup.hint("merge"), [*keys, "_lane"], how, where).drop("_lane")
@@ -65,7 +63,7 @@ def hot_key_lanes(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     partitions, whatever the size of the data.
     """
     most = int(shuffle_partitions(facts.sparkSession) / _HOT_SHARE)
-    sample = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    sample = facts.select(*keys).sample(False, _SAMPLE_FRACTION, 0).select(F.xxhash64(*keys).alias("key_hash"))
     largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(most + 1).collect())
     lane_rows = max(largest.pop(None, 0) / most, _FEWEST_SAMPLED)
     return {key_hash: math.ceil(count / lane_rows) for key_hash, count in largest.items() if count > lane_rows}

@@ -9,6 +9,7 @@ from strata.crm import gold as revenue
 from strata.crm import silver as records
 from strata.health import gold as costs
 from strata.health.silver import unite_claims
+from strata.operators.joins import lookup_join
 from strata.operators.rules import keep_valid
 from strata.sources.datasets import read_dataset
 from strata.telematics import queries as telematics
@@ -47,3 +48,9 @@ def test_three_grains_of_velocity_come_from_one_scan_of_opportunities(spark, dat
 def test_all_columns_are_profiled_in_one_scan(spark, data_dir):
     assert len(scanned_columns(auto.column_profile(spark, data_dir))) == 1
     assert len(scanned_columns(auto.sentinel_scan(spark, data_dir))) == 1
+
+
+def test_lanes_for_a_hot_key_make_no_scan_read_more_columns(spark, tmp_path, no_broadcast):
+    spark.range(5000).selectExpr("0L AS key", "id AS amount", "id AS unused").write.parquet(str(tmp_path / "facts"))
+    joined = lookup_join(spark.read.parquet(str(tmp_path / "facts")), spark.range(9).toDF("key"), ["key"], "inner")
+    assert "_lane" in plan(joined) and scanned_columns(joined.groupBy().sum("amount")) == [{"key", "amount"}]
