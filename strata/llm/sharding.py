@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from strata.functions.aggregates import row_count, sum_or_zero
 from strata.functions.columns import let
 from strata.llm.documents import or_empty, packed, tie_break, unpacked
+from strata.operators.joins import lookup_join
 from strata.operators.ranking import with_running_totals
-from strata.plans.reuse import materialize, scratch_tables
+from strata.plans.reuse import Store, materialize, scratch_tables
 from strata.plans.sizing import shuffle_partitions
 
 # What a row takes besides its text. It also bounds the rows of a bucket of short texts.
@@ -25,17 +26,18 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     gives each bucket a Fisher-Yates shuffle. Laid end to end, the buckets are a uniform random order
     of the corpus, which is cut into equal stretches. The texts cross the network once.
 
-    The hash covers id and text, so copies and rows without an id scatter like any others; only
-    rows that are equal in both share a bucket. The result does not depend on partitioning.
+    The hash covers id and text, so copies and rows without an id scatter like any others, and the result
+    does not depend on partitioning. Only rows that are repeated until they overfill their bucket are
+    scattered again, by row number. Null and empty texts are rows too, other columns stay unless a result
+    has their name, and no rows give no shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     total_rows, text_bytes = docs.agg(row_count(), sum_or_zero(F.octet_length("text"))).first()
     bucket_count = max(shards, math.ceil((text_bytes + total_rows * _ROW_BYTES) / bucket_bytes))
-    draw = F.xxhash64(F.lit(seed), "doc_id", or_empty())
-    bucket = F.pmod(draw, bucket_count).alias("bucket")
+    rows = packed(docs, F.xxhash64(F.lit(seed), "doc_id", or_empty()).alias("draw"), tie_break(docs))
     with scratch_tables(docs.sparkSession, "buckets") as store:
-        sizes = store(docs.groupBy(bucket).agg(row_count().alias("rows")))
+        rows, sizes = _scatter(rows, bucket_count, total_rows, store)
         starts = with_running_totals(sizes, F.col("bucket"), ["rows"])
         starts = starts.select("bucket", (F.col("running_rows") - F.col("rows")).alias("start"))
         buckets = materialize(starts.join(fisher_yates_places(sizes, seed), "bucket"), "buckets")
@@ -47,7 +49,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         return table.withColumn("task", task).repartitionById(tasks, "task")
 
     arrival = F.row_number().over(Window.partitionBy("task", "bucket").orderBy("draw", "tie_break"))
-    rows = dealt(packed(docs, bucket, draw.alias("draw"), tie_break(docs))).withColumn("arrival", arrival)
+    rows = dealt(rows).withColumn("arrival", arrival)
     position = F.col("start") + F.element_at("places", F.col("arrival"))
     rows = rows.join(dealt(buckets).hint("merge"), ["task", "bucket"]).select("row", position.alias("position"))
     rows = rows.withColumn("shard", F.expr(f"position * {shards} div {max(total_rows, 1)}"))
@@ -98,3 +100,22 @@ def fisher_yates_places(buckets: DataFrame, seed: int) -> DataFrame:
         return F.transform("first", lambda place, step: F.when(place > step, ends[place]).otherwise(place))
 
     return chains.select("bucket", let(chain_ends, places).alias("places"))
+
+
+def _scatter(rows: DataFrame, bucket_count: int, total_rows: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``bucket`` of their ``draw``, and the number of ``rows`` in each bucket."""
+
+    def filled(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+        drawn = drawn.withColumn("bucket", F.pmod("draw", bucket_count))
+        return drawn, store(drawn.groupBy("bucket").agg(row_count().alias("rows")))
+
+    rows, sizes = filled(rows)
+    # Chance alone never fills a bucket this far.
+    overfull = sizes.where(F.col("rows") > 2 * total_rows / bucket_count + 100)
+    if overfull.isEmpty():
+        return rows, sizes
+    draws = lookup_join(rows, overfull, ["bucket"], "left_semi").groupBy("draw").count()
+    repeated = materialize(draws.where(F.col("count") > 1), "repeated")
+    crowd, others = (lookup_join(rows, repeated, ["draw"], how) for how in ("left_semi", "left_anti"))
+    redrawn = crowd.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
+    return filled(others.unionByName(materialize(redrawn, "redrawn")))

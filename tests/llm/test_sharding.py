@@ -42,6 +42,13 @@ def test_more_shards_than_rows(documents):
     assert_even_and_gapless(shuffle_into_shards(documents([(1, "a", None), (2, "b", None)]), 16), 16)
 
 
+def test_a_row_that_is_repeated_very_often_reaches_all_shards(documents):
+    sharded = shuffle_into_shards(documents([(n, "", None) for n in range(2000)] + [(None, "spam", None)] * 1000), 8)
+    assert_even_and_gapless(sharded, 8)
+    spam = dict(sharded.where("text = 'spam'").groupBy("shard").count().collect())
+    assert len(spam) == 8 and max(spam.values()) < 200
+
+
 def test_places_are_those_of_the_textbook_loop(table):
     buckets = table([(0, 1), (1, 2), (2, 3), (3, 64), (4, 2000)], "bucket bigint, rows bigint")
     steps = buckets.selectExpr("bucket", "explode(sequence(0, int(rows) - 1)) AS step")
