@@ -9,7 +9,7 @@ repeat, so most of a corpus is cleared by counting anchors.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -95,8 +95,8 @@ def shared_pieces(
         shared = store(lookup_join(pieces.drop("is_periodic"), anchors, ["anchor"], "inner", spread_by=PLACE))
     places, examples = shared.drop("copies"), store(with_text(_one_of_each(shared), texts).drop(*PLACE, "size"))
 
-    large = examples.where(F.col("anchor_pieces") > max_group).groupBy("anchor").count()
-    crowded = large.where(F.col("count") > max_group).select("anchor")
+    is_frequent = F.col("anchor_pieces") > max_group
+    crowded = examples.where(is_frequent).groupBy("anchor").count().where(F.col("count") > max_group).select("anchor")
     if runs == 1 or crowded.isEmpty():
         return places, examples
 
@@ -104,12 +104,12 @@ def shared_pieces(
     parents = lookup_join(examples, crowded, ["anchor"], "left_semi", spread_by=["variant"])
     parents = store(parents.select(parent.alias("doc"), "copies", "text"))
     inner_places, inner_examples = shared_pieces(parents, units, window, max_group, store, max(runs // 8, 1))
-    outer = places.select("doc", parent.alias("parent"), F.struct("position", "offset").alias("outer"))
+    outer = places.where(is_frequent).select("doc", parent, F.struct("position", "offset")).toDF("doc", "parent", "at")
     nested = lookup_join(outer, inner_places.withColumnRenamed("doc", "parent"), ["parent"], "inner")
-    moved = nested.withColumns({name: F.col(name) + F.col("outer")[name] for name in ("position", "offset")})
+    moved = nested.withColumns({name: F.col(name) + F.col("at")[name] for name in ("position", "offset")})
     places = lookup_join(places, crowded, ["anchor"], "left_anti", spread_by=PLACE)
     examples = lookup_join(examples, crowded, ["anchor"], "left_anti", spread_by=["variant"])
-    return store(places.unionByName(moved.drop("parent", "outer"))), examples.unionByName(inner_examples)
+    return store(places.unionByName(moved.drop("parent", "at"))), examples.unionByName(inner_examples)
 
 
 def with_text(places: DataFrame, texts: DataFrame) -> DataFrame:

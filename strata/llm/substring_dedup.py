@@ -26,11 +26,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, max_group: int =
     Adds ``n_words``, ``removed`` (the maximal spans of word numbers, from ``start`` up to ``end``),
     ``n_removed`` and ``kept_text``, the other words joined by single spaces. No occurrence is spared, so
     copies and repeated rows lose all their words. Null texts have none, and texts shorter than the
-    window keep theirs.
+    window keep theirs. Ids may be null, other columns stay unless a result has their name, and an
+    empty table stays empty.
 
     Recurring phrases are confirmed word by word on one example of each piece that shares an anchor.
     They are compiled into automata, sharded by anchor, and the documents stream past them: each stretch
-    goes only to the shard that can match it. No task holds many more than ``max_group`` pieces at once.
+    goes only to the shard that can match it. No anchor has phrases from more than ``max_group`` pieces.
     """
     texts = pieces.keyed_texts(docs)
     with scratch_tables(docs.sparkSession, "passages") as store:
@@ -81,13 +82,13 @@ def _occurrences(phrases: DataFrame, stretches: DataFrame, max_group: int) -> Da
     rows = stretches.unionByName(phrases, allowMissingColumns=True)
     rows = rows.select(F.xxhash64("anchor", "lane").alias("shard"), "doc", "position", "text")
     phrases_first = rows.repartition("shard").sortWithinPartitions("shard", F.col("position").isNotNull())
-    return phrases_first.mapInArrow(_stream_shards, f"doc {DOC_KEY}, start int, end int")
+    return phrases_first.mapInArrow(partial(_stream_shards, pieces.BLOCK_BYTES), f"doc {DOC_KEY}, start int, end int")
 
 
-def _stream_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stream_shards(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compile the phrases, the rows without a position, of a few shards at a time, and match what follows them."""
     phrases, automaton = [], None
-    for block in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], pieces.BLOCK_BYTES)):
+    for block in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], block_bytes)):
         arrived, first_shard = block.filter(block["position"].is_null()), block["shard"][0].as_py()
         if len(arrived):
             phrases = [(shard, phrase) for shard, phrase in phrases if shard == first_shard]

@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, SCHEMA, odd_rows
 from tests.support import raw_rows
 
 
+class _WithoutLibrary(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("strata"), f"executors would have to import {module} for {name}"
+        # Broadcast values can be looked up only on an executor.
+        return str if name == "_from_id" else super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_code(monkeypatch):
+    """Fails a test whose task functions could not be loaded on an executor that lacks the library."""
+    serialize = CloudPickleSerializer.dumps
+
+    def checked(serializer, function):
+        payload = serialize(serializer, function)
+        _WithoutLibrary(io.BytesIO(payload)).load()
+        return payload
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture
 def documents(table):
     """Builds documents from rows, with extra columns whose names clash with the operators' own."""
