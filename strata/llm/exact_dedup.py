@@ -46,6 +46,7 @@ class DigestIndex:
         ``digest`` and the key ``doc``. A text stays in the first delivery that has it, in the row with
         the largest id; a null id ranks lowest, and of repeated rows exactly one is kept. Null equals the
         empty text. Adding a delivery again under its name, as after a failure, gives the same verdicts.
+        Texts of any length are hashed whole, other columns are ignored, and an empty delivery adds nothing.
         """
         with scratch_tables(self._spark, "copies") as store, self.as_table() as table:
             digest = F.unhex(F.sha2(utf8(), 256)).alias("digest")

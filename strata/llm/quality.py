@@ -49,6 +49,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     ``n_lines`` counts the lines with a word and ``n_dup_lines`` those equal to an earlier one.
     ``n_repeat_words`` counts the words in 3-word windows that the text has twice or more. A text
     fails the base rules if it has under ``MIN_WORDS`` words or over ``MAX_REPEATED_PERCENT`` of such words.
+
+    Each row is measured by itself, whatever its id and however often it occurs. Other columns stay
+    unless a result has their name, and an empty table stays empty.
     """
     return unpacked(packed(docs, _statistics().alias("counts")), _statistic_columns(F.col("counts")))
 

@@ -74,6 +74,8 @@ def find_secrets(
 
     ``owner`` and ``repository`` name columns; null is one owner or repository. A text without
     findings, or a null one, gets an empty list. Only hashes of candidates are stored or shuffled.
+    Rows with a null or repeated id each get their result, but add no owner or repository twice. Other
+    columns are ignored, and an empty table gives no rows.
     """
     with scratch_tables(docs.sparkSession, "secrets") as store:
         scanned = docs.select(

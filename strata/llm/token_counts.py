@@ -32,7 +32,9 @@ def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     ``model_file`` is a SentencePiece model on the machine that starts the job; ``piece_scores`` says how
     it is read. A character that is no piece counts as its UTF-8 bytes if the model falls back to bytes,
     and as one token otherwise. Of equally likely segmentations, that with the longest last piece wins.
-    Nothing is shuffled.
+
+    Nothing is shuffled: each row is counted by itself, whatever its id and however often it occurs. Other
+    columns stay, but for an earlier ``n_tokens``, and an empty table stays empty.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
     return docs.withColumn("n_tokens", chunkwise(lambda: _TokenCounter(model.value).count, "bigint", utf8()))

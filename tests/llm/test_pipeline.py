@@ -52,6 +52,12 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, odd_docs, corpus_dir)
     assert encoded.where("n_tokens > 0 AND size = 'size'").count() == filtered[-1].count() > 0
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_copes_with_rows_of_nulls(spark, documents, corpus_dir, name, stage):
+    left = {"quality_rules": 0, "exact_dedup": 1, "near_dedup": 2, "source_mix": 0, "bpe_encoding": 3}
+    assert stage(spark, documents([(None, None, None)] * 2 + [(1, "", None)]), corpus_dir).count() == left[name]
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_an_empty_table_gives_an_empty_result(spark, corpus_dir, tmp_path, query):
     for name in ("documents.parquet", "labels.parquet"):

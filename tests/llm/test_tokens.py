@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 import struct
 from pathlib import Path
@@ -17,6 +18,8 @@ from strata.llm.token_counts import piece_scores, with_token_counts
 from tests.llm.corpus import numbered, odd_rows, sha256
 from tests.support import assert_rows, plan
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder")
+
 
 def awkward_rows():
     """Made-up strings of what tokenizers trip over, and of code points from all planes."""
