@@ -98,8 +98,8 @@ def _append_json(warehouse: Warehouse, table: Table, lines: DataFrame, found: li
     if is_applied(warehouse, table, batch_id):
         return
     fields = json_lines.widen(json_fields(warehouse, table), found, reserved=[*LOAD_COLUMNS, BATCH])
-    texts = [value_text(F.col("fields")[field.name]).alias(field.column) for field in fields]
-    types = {field.column: field.data_type() for field in fields}
-    draft = warehouse.draft_batch(table, lines.select(*texts, *LOAD_COLUMNS), types)
+    lines = lines.withColumn("texts", F.transform_values("fields", lambda _, value: value_text(value)))
+    rows = lines.select(*(F.col("texts")[field.name].alias(field.column) for field in fields), *LOAD_COLUMNS)
+    draft = warehouse.draft_batch(table, rows, {field.column: field.data_type() for field in fields})
     warehouse.append(draft, batch_id=batch_id, fields=list(map(astuple, fields)))
     log.info("%s: loaded batch %d and now has %d fields", table.name, batch_id, len(fields))
