@@ -26,8 +26,11 @@ from strata.llm.set_index import SetIndex
 from strata.operators.joins import lookup_join
 from strata.plans.reuse import Store, materialize, scratch_tables
 
-# A group is dealt into hands of about this many shingles, and a tile holds two hands.
-HAND_SHINGLES = 2**17
+# A group is dealt into hands of about this many shingles. A tile's work grows with the square of its size.
+HAND_SHINGLES = 2**15
+
+# In a grid every set is copied to a whole row or column of tiles, so there each side takes this many hands.
+_GRID_HANDS = 4
 
 # A set counts as no smaller than this, which bounds the sets of a hand too.
 _LIGHTEST_SET = 256
@@ -41,7 +44,8 @@ def near_duplicate_classes(
     """For every row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
 
     ``is_first`` marks the document of that id, and ``doc`` is the row's key. A null id counts as the
-    largest; a class with no other has a null ``component_id``.
+    largest; a class with no other has a null ``component_id``. A null or blank text is a class of its own.
+    Repeated rows each get their result, other columns are ignored, and an empty table gives no rows.
 
     A huge group of near copies is not compared pair by pair. Its sets first meet only their leader and
     two random hands, which connects nearly all. Whatever stays outside the group's main class is then
@@ -161,7 +165,8 @@ def _with_strays(members: DataFrame, components: DataFrame, store: Store) -> Dat
 
 
 def _grid_tiles(members: DataFrame) -> DataFrame:
-    """One tile for each hand of probes and each hand of the whole group, the targets."""
+    """Deal the probes into rows and the whole group, the targets, into columns. Each crossing is a tile."""
+    members = members.withColumns({name: F.ceil(F.col(name) / _GRID_HANDS) for name in ("probe_hands", "hands")})
     row, column, hands = _hand(3, "probe_hands"), _hand(4, "hands"), F.col("hands")
     as_target = F.sequence(column, column + (F.col("probe_hands") - 1) * hands, hands)
     as_probe = F.when(F.col("is_probe"), F.sequence(row * hands, (row + 1) * hands - 1)).otherwise(F.array())

@@ -45,12 +45,12 @@ def test_large_groups_with_strays_and_chains_lose_no_link(documents):
         chain.append(edited(chain[-1], 2000 + step, 2))
     texts = [edited(article, seed, 1 + seed % 4) for seed in range(120)] + chain + chain[:5]
     random.Random(0).shuffle(texts)
-    assert_joined(documents, numbered(texts), hand_shingles=2000)
+    assert_joined(documents, numbered(texts), hand_shingles=1000)
 
 
 def test_dense_small_sets_at_another_threshold(documents):
     rows = numbered(prose(seed, 3 + seed % 9, vocabulary=25) for seed in range(150))
-    assert_joined(documents, rows, width=1, percent=50, hand_shingles=1000)
+    assert_joined(documents, rows, width=1, percent=50, hand_shingles=500)
 
 
 def test_one_unchanged_row_of_each_class_stays(odd_docs):
