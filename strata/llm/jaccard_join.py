@@ -53,20 +53,8 @@ def near_duplicate_classes(
     """
     with scratch_tables(docs.sparkSession, "near_copies") as store:
         signed, sets, members = _prepare(docs, width, percent, hand_shingles, store)
-        links = store(_spanning_links(_random_tiles(members), percent))
-        split = members.where("hands > 1")
-        if not split.isEmpty():
-            unsettled = _with_strays(split, connected_components(links, store), store)
-            links = links.unionByName(store(_spanning_links(_grid_tiles(unsettled), percent)))
-
-        classed = sets.join(connected_components(links, store).toDF("set_id", "component"), "set_id", "left")
-        classed = store(classed.select("digest", "doc", F.coalesce("component", "set_id").alias("component")))
-        firsts = store(classed.groupBy("component").agg(shingles.first_document().alias("first")))
-        by_digest = store(lookup_join(classed.drop("doc"), firsts, ["component"]).drop("component"))
-        rows = lookup_join(signed.drop("prefix"), by_digest, ["digest"], spread_by=["doc"])
-        first = F.coalesce("first", "doc")
-        results = [first["doc_id"].alias("component_id"), (first == F.col("doc")).alias("is_first"), "doc"]
-        return materialize(rows.select("doc.doc_id", F.col("size").alias("n_shingles"), *results), "near_copies")
+        rows = _for_every_row(signed, _first_documents(sets, members, percent, store))
+        return materialize(rows, "near_copies")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -74,30 +62,18 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     return keep_documents(docs, near_duplicate_classes(docs, width, percent).where("is_first"))
 
 
-def link_counts(docs: DataFrame, width: int = 5, percent: int = 80, hand_shingles: int = HAND_SHINGLES) -> DataFrame:
-    """For every row ``doc_id`` and ``n_links``, the number of other rows that it links with.
+def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, hand_shingles: int = HAND_SHINGLES) -> DataFrame:
+    """The whole join: ``near_duplicate_classes`` with ``n_links``, the number of other rows that a row links with.
 
     Every link between different sets has to be seen for this, so the work within a group of near copies
     grows with its square. It is spread over tiles, and no pair is ever written out.
     """
-
-    def count(tile: pa.Table) -> pa.Table:
-        is_target, copies = tile["is_target"].to_numpy(), tile["copies"].to_numpy()
-        listed = np.unique(tile["listed"].combine_chunks().flatten().to_numpy())
-        partners = np.zeros(len(tile), np.int64)
-        for probe, similar, first_common in _answers(tile, percent):
-            # Two sets may meet in several groups. They count in that of their first common shingle.
-            partners[probe] = copies[similar[is_target[similar] & np.isin(first_common, listed)]].sum()
-        return pa.table({"set_id": tile["set_id"], "partners": partners}).filter(partners > 0)
-
     with scratch_tables(docs.sparkSession, "links") as store:
         signed, sets, members = _prepare(docs, width, percent, hand_shingles, store)
-        tiles = _grid_tiles(members.withColumns({"is_probe": F.lit(True), "probe_hands": F.col("hands")}))
-        counted = tiles.groupBy("leader", "tile").applyInArrow(count, "set_id bigint, partners bigint")
-        totals = sets.join(counted.groupBy("set_id").agg(F.sum("partners").alias("partners")), "set_id", "left")
-        by_digest = store(totals.select("digest", (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links")))
-        rows = lookup_join(signed.select("doc", "digest"), by_digest, ["digest"])
-        return materialize(rows.select("doc.doc_id", F.zeroifnull("n_links").alias("n_links")), "links")
+        counted = sets.join(_partner_counts(members, percent), "set_id", "left")
+        counted = counted.select("digest", (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"))
+        by_digest = store(_first_documents(sets, members, percent, store).join(counted, "digest"))
+        return materialize(_for_every_row(signed, by_digest, F.zeroifnull("n_links").alias("n_links")), "links")
 
 
 def _prepare(
@@ -117,6 +93,45 @@ def _prepare(
     return signed, sets, store(members.drop("size").join(ordered, "set_id").select(*_MEMBER, "hands"))
 
 
+def _first_documents(sets: DataFrame, members: DataFrame, percent: int, store: Store) -> DataFrame:
+    """For the ``digest`` of each set, the ``first`` document of its class."""
+    links = store(_spanning_links(_random_tiles(members), percent))
+    split = members.where("hands > 1")
+    if not split.isEmpty():
+        unsettled = _with_strays(split, connected_components(links, store), store)
+        links = links.unionByName(store(_spanning_links(_grid_tiles(unsettled), percent)))
+
+    classed = sets.join(connected_components(links, store).toDF("set_id", "component"), "set_id", "left")
+    classed = store(classed.select("digest", "doc", F.coalesce("component", "set_id").alias("component")))
+    firsts = store(classed.groupBy("component").agg(shingles.first_document().alias("first")))
+    return store(lookup_join(classed.drop("doc"), firsts, ["component"], spread_by=["digest"]).drop("component"))
+
+
+def _partner_counts(members: DataFrame, percent: int) -> DataFrame:
+    """For each ``set_id`` with links, its ``partners``: the documents of the other sets that it links with."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        is_target, copies = tile["is_target"].to_numpy(), tile["copies"].to_numpy()
+        listed = np.unique(tile["listed"].combine_chunks().flatten().to_numpy())
+        partners = np.zeros(len(tile), np.int64)
+        for probe, similar, first_common in _answers(tile, percent):
+            # Two sets may meet in several groups. They count in that of their first common shingle.
+            partners[probe] = copies[similar[is_target[similar] & np.isin(first_common, listed)]].sum()
+        return pa.table({"set_id": tile["set_id"], "partners": partners}).filter(partners > 0)
+
+    tiles = _grid_tiles(members.withColumns({"is_probe": F.lit(True), "probe_hands": F.col("hands")}))
+    counted = tiles.groupBy("leader", "tile").applyInArrow(count, "set_id bigint, partners bigint")
+    return counted.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+
+
+def _for_every_row(signed: DataFrame, by_digest: DataFrame, *more: Column) -> DataFrame:
+    """Hand the results of the sets to their documents. One without a set is the first of its own class."""
+    rows = lookup_join(signed.drop("prefix"), by_digest, ["digest"], spread_by=["doc"])
+    first = F.coalesce("first", "doc")
+    results = [first["doc_id"].alias("component_id"), *more, (first == F.col("doc")).alias("is_first"), "doc"]
+    return rows.select("doc.doc_id", F.col("size").alias("n_shingles"), *results)
+
+
 def _followers(ordered: DataFrame, percent: int, store: Store) -> DataFrame:
     """Each set with each ``leader`` of a list that it is on, and the shingles of those lists as ``listed``."""
     unshared = F.col("size") - F.size("shingles")

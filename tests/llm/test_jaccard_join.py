@@ -10,7 +10,7 @@ import pytest
 
 from strata.llm import expected_sql, queries
 from strata.llm.components import connected_components
-from strata.llm.jaccard_join import drop_near_copies, link_counts, near_duplicate_classes
+from strata.llm.jaccard_join import drop_near_copies, jaccard_join
 from strata.llm.set_index import SetIndex
 from strata.plans.reuse import scratch_tables
 from tests.llm import brute_force
@@ -22,11 +22,9 @@ def assert_joined(documents, rows, width=5, percent=80, **options):
     sets = [brute_force.shingle_set(text, width) for _, text, _ in rows]
     ids, links = [row[0] for row in rows], brute_force.links(sets, percent)
     smallest = [min({ids[at] for at in own} - {None}, default=None) for own in brute_force.classes(len(rows), links)]
-    classes = near_duplicate_classes(documents(rows), width, percent, **options)
-    assert_rows(classes.select("doc_id", "n_shingles", "component_id"), zip(ids, map(len, sets), smallest))
     degrees = Counter(at for link in links for at in link)
-    counted = link_counts(documents(rows), width, percent, **options)
-    assert_rows(counted, [(id, degrees[at]) for at, id in enumerate(ids)])
+    joined = jaccard_join(documents(rows), width, percent, **options).drop("is_first", "doc")
+    assert_rows(joined, zip(ids, map(len, sets), smallest, (degrees[at] for at in range(len(rows)))))
 
 
 def test_sample_classes_match_their_sql(spark, corpus_dir):
