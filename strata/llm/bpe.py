@@ -37,6 +37,9 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     The ids are those that the library gives for the whole text without adding special tokens, truncating
     or padding; a null or empty text has none. Only its normalizer and pre-tokenizer are used, so that
     characters are classed alike. ``tokenizer_file`` is read on the machine that starts the job.
+
+    Each row is encoded by itself, whatever its id and however often it occurs. Other columns stay
+    unless a result has their name, and an empty table stays empty.
     """
     definition = _shared_definition(docs, tokenizer_file)
     encoded = docs.withColumn("token_ids", chunkwise(lambda: _TextEncoder(definition.value).encode, "binary", utf8()))
@@ -129,11 +132,14 @@ class _TextEncoder:
         added = {token["content"]: _packed([token["id"]]) for token in definition["added_tokens"]}
         added_token = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
 
+        def encode_words(text: str) -> bytes:
+            return b"".join(map(words.__getitem__, split(text)))
+
         def encode_segment(segment: bytes) -> bytes:
             text = segment.decode(errors="replace")
             if added_token.search(text):
-                return b"".join(added.get(part) or encode_segment(part.encode()) for part in added_token.split(text))
-            return b"".join(map(words.__getitem__, split(text)))
+                return b"".join(added.get(part) or encode_words(part) for part in added_token.split(text))
+            return encode_words(text)
 
         self._segments, self._cuts = _Memo(encode_segment), _segment_cuts(split, added)
 
