@@ -39,6 +39,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float, max_repeats: int
     source, from one random offset, and a document is taken once for each whole number that its step
     crosses. As the sum runs in order of size, a source misses its target by less than its largest
     document. Ties are ordered by a seeded hash, so the result does not depend on partitioning.
+
+    A null or empty text has size 0. Rows with a null or repeated id are sampled one by one like any
+    others. Other columns stay unless a result has their name, and an empty table gives an empty plan.
     """
     rows = materialize(_measured(docs).withColumn("row", F.col("row").dropFields("text")), "sizes")
     results = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
@@ -60,13 +63,14 @@ def _sample(rows: DataFrame, weights: DataFrame, scale: float, max_repeats: int,
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc")).withColumn("lane", F.pmod("draw", LANES))
     with scratch_tables(rows.sparkSession, "mix") as store:
         cells = store(rows.groupBy(*_CELL).agg(row_count().alias("documents")))
-        sources = cells.groupBy("origin").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
+        cells = with_running_totals(cells, F.struct(*_CELL), ["documents"])
+        cells = store(cells.selectExpr(*_CELL, "size * documents AS words", "running_documents - documents AS earlier"))
+        sources = cells.groupBy("origin").agg(F.sum("words").alias("source_size"), F.min("earlier").alias("first"))
         weighted = store(sources.join(weights.select(_origin(), "weight"), "origin", "left"))
-        targets = _with_targets(weighted, scale, max_repeats)
-        cells = materialize(lookup_join(_with_earlier(cells), targets, ["origin"], key_source=cells), "mix")
+        cells = materialize(lookup_join(cells, _with_targets(weighted, scale, max_repeats), ["origin"]), "mix")
 
-    in_cell = Window.partitionBy(*_CELL).orderBy("draw", "tie_break")
-    rows = rows.join(cells.hint("merge"), _CELL).withColumn("rank", F.col("earlier") + F.row_number().over(in_cell))
+    in_cell = F.row_number().over(Window.partitionBy(*_CELL).orderBy("draw", "tie_break"))
+    rows = rows.join(cells.hint("merge"), _CELL).withColumn("rank", F.col("earlier") - F.col("first") + in_cell)
     expected = F.zeroifnull(F.try_divide("target", "source_size"))
     offset = F.pmod(F.xxhash64(F.lit(seed), "origin"), 2**30) / 2**30
     crossed = F.floor(offset + F.col("rank") * expected) - F.floor(offset + (F.col("rank") - 1) * expected)
@@ -87,17 +91,5 @@ def _with_targets(sources: DataFrame, scale: float, max_repeats: int) -> DataFra
         left = F.sum("source_size") * scale - F.sum(F.when(is_full, most).otherwise(0))
         raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
         if raised is None or raised <= level:
-            return sources.select("origin", "source_size", F.least(weight * level, most).alias("target"))
+            return sources.withColumn("target", F.least(weight * level, most))
         level = raised
-
-
-def _with_earlier(cells: DataFrame) -> DataFrame:
-    """Count the source's documents before each cell. No window holds more than its lanes or its distinct sizes."""
-
-    def before(order: str, *group: str) -> Column:
-        return F.sum("documents").over(Window.partitionBy(*group).orderBy(order)) - F.col("documents")
-
-    sizes = cells.groupBy("origin", "size").agg(F.sum("documents").alias("documents"))
-    smaller = sizes.select("origin", "size", before("size", "origin").alias("smaller"))
-    earlier = F.col("smaller") + before("lane", "origin", "size")
-    return cells.join(smaller, ["origin", "size"]).select(*_CELL, earlier.alias("earlier"))
