@@ -12,6 +12,9 @@ from strata.auto import vehicles
 from strata.crm import audits, silver
 from strata.crm import gold as deals
 from strata.crm.waterfall import open_deal_waterfall
+from strata.health import gold as costs
+from strata.health.silver import provider_verdicts
+from strata.health.states import state_lookup
 from strata.retail import gold as sales
 from strata.retail import pricing, reports
 from strata.retail.restatement import affected_sales
@@ -231,3 +234,46 @@ def test_a_claim_matches_once_for_each_classed_vehicle_row(table):
     matched = vehicles.matched_claims(vehicles.enrich_claims(claims, known))
     assert_rows(matched.select("policy_number", "vehicle_class"), [(1, "Sedan"), (1, "Coupe")])
     assert_rows(auto.by_severity(claims).select("claim_count", "pct_fraud_reported"), [(3, 33.3)])
+
+
+def test_a_fraud_rate_is_reliable_from_twenty_claims_on(table):
+    rows = [("OH", "?", "Y", 1)] + [("OH", "?", "y", 2)] * 7 + [("OH", "?", None, None)] * 12
+    rows += [(None, None, "Y", None)] * 19
+    groups = "policy_state string, insured_occupation string"
+    claims = table(rows, f"{groups}, fraud_reported string, total_claim_amount int")
+    expected = [("OH", "?", 20, 5.0, 1.88, True), (None, None, 19, 100.0, None, False)]
+    assert_rows(auto.fraud_by_state_occupation(claims), expected)
+
+
+def test_severity_needs_claims(table):
+    rows = [("City", 2019, 10.0, 3, 100.0), ("City", 2019, None, None, None), ("City", 2020, -1.0, 0, 5.0)]
+    years = table(rows, "entity_type string, policy_year int, premium double, claim_count int, claim_amount double")
+    expected = [("City", 2019, 2, 10.0, 3, 100.0, 33.33), ("City", 2020, 1, -1.0, 0, 5.0, None)]
+    assert_rows(losses.by_entity_year(years), expected)
+
+
+def test_health_costs_count_repeats_and_skip_nulls(table):
+    rows = [
+        *[("p1", "Inpatient", "c1", "ann", date(2025, 1, 31), 1.005, 3)] * 2,
+        ("p1", "Inpatient", None, None, JAN, None, -2),
+        ("p2", "Outpatient", "c2", "ann", FEB, -2.5, None),
+        (None, "Outpatient", "c3", "bob", None, None, None),
+    ]
+    ids = "provider_id string, claim_type string, claim_id string, bene_id string"
+    claims = table(rows, f"{ids}, claim_start_dt date, claim_amount_reimbursed double, length_of_stay_days int")
+    visits = [("p2", "Outpatient", 1, 1, -2.5, -2.5, None), (None, "Outpatient", 1, 1, None, None, None)]
+    assert_rows(costs.utilization(claims), [("p1", "Inpatient", 2, 1, 2.01, 1.01, 1.3), *visits])
+    assert_rows(costs.cost_trends(claims), [(JAN, "Inpatient", 2, 2.01, 1.01), (FEB, "Outpatient", 1, -2.5, -2.5)])
+    labels = [("p1", "No"), ("p1", "Yes"), ("p1", "Yes"), ("p2", "yes"), ("p2", None), (None, "No"), ("idle", "No")]
+    verdicts = provider_verdicts(table(labels, "provider_id string, potential_fraud string"))
+    by_verdict = [("Yes", 1, 2, 2.01, 1.01), ("yes", 1, 1, -2.5, -2.5), (None, 0, 1, None, None)]
+    assert_rows(costs.fraud_summary(claims, verdicts), by_verdict)
+
+
+def test_state_codes_stay_apart_as_text_and_are_named_as_numbers(spark, table):
+    rows = [("05", True, 70), ("05", None, 71), ("05", False, None), ("5", True, None), ("XX", False, 1), (None,) * 3]
+    people = table(rows, "state_code string, is_ill boolean, age int")
+    people = people.withColumns({f"has_{name}": people.is_ill for name in costs.REPORTED_CONDITIONS})
+    named = [("05", "California", 3, *[33.3] * 4, 70.5), ("5", "California", 1, *[100.0] * 4, None)]
+    unnamed = [("XX", None, 1, *[0.0] * 4, 1.0), (None, None, 1, *[0.0] * 4, None)]
+    assert_rows(costs.chronic_prevalence(people, state_lookup(spark)), named + unnamed)
