@@ -104,9 +104,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes of each document and its tokens under a unigram model of 32,000 pieces."""
+    """Each document's bytes, its tokens under a model of 32,000 pieces, and those of its likeliest segmentation."""
     counted = with_token_counts(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL))
-    return counted.select("doc_id", F.octet_length(utf8()).cast("bigint").alias("n_bytes"), "n_tokens")
+    n_bytes = F.octet_length(utf8()).cast("bigint").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", "n_unigram_tokens")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

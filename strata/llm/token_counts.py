@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from strata.llm.batches import Parts, as_list, chunkwise
-from strata.llm.documents import utf8
+from strata.llm.documents import packed, unpacked, utf8
 
 # A task forgets its counts once their pre-tokens, with what Python adds to each, take this much memory.
-MAX_REMEMBERED_BYTES = 64 * 2**20
-_ENTRY_BYTES = 100
+MAX_REMEMBERED_BYTES = 96 * 2**20
+_ENTRY_BYTES = 150
 
 # How much less likely than the rarest piece an unknown character is, as a logarithm.
 _UNKNOWN_PENALTY = 10.0
@@ -25,47 +26,75 @@ _UNKNOWN_PENALTY = 10.0
 # The key under which a trie node holds what ends there; no character is empty.
 _END = ""
 
+_COUNTS = ("n_tokens", "n_unigram_tokens")
+
 
 def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
-    """Add ``n_tokens``: the pieces in the likeliest segmentation of each whole text; 0 for a null or empty one.
+    """Add ``n_unigram_tokens``, the pieces of each whole text's likeliest segmentation, and the model's ``n_tokens``.
 
-    ``model_file`` is a SentencePiece model on the machine that starts the job; ``piece_scores`` says how
-    it is read. A character that is no piece counts as its UTF-8 bytes if the model falls back to bytes,
-    and as one token otherwise. Of equally likely segmentations, that with the longest last piece wins.
+    ``model_file`` is a SentencePiece model on the machine that starts the job. For a unigram model the two
+    counts are one. A BPE model takes another path through the same pieces, which is followed in the same pass.
+    A character that is no piece counts as its UTF-8 bytes if the model falls back to bytes, and as one token
+    otherwise. Of equally likely segmentations, that with the longest last piece wins.
 
-    Nothing is shuffled: each row is counted by itself, whatever its id and however often it occurs. Other
-    columns stay, but for an earlier ``n_tokens``, and an empty table stays empty.
+    Nothing is shuffled: each row is counted by itself, whatever its id and however often it occurs. A null or
+    empty text has no tokens. Other columns stay unless a result has their name, and an empty table stays empty.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    return docs.withColumn("n_tokens", chunkwise(lambda: _TokenCounter(model.value).count, "bigint", utf8()))
+    schema = ", ".join(f"{name} bigint" for name in _COUNTS)
+    counts = chunkwise(lambda: _TokenCounter(model.value).count, schema, utf8())
+    return unpacked(packed(docs, counts.alias("counts")), {name: F.col("counts")[name] for name in _COUNTS})
 
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
-    """The log probability of each ordinary piece.
-
-    A unigram model states them, and counts then equal its own. A BPE model only ranks its pieces, with
-    whole numbers. Zipf's law turns the ranks into probabilities, and counts come close to the model's own.
-    """
-    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    ordinary = [piece for piece in range(len(model)) if not any(is_kind(piece) for is_kind in special)]
-    scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
-    if not all(score.is_integer() for score in scores.values()):
+    """The log probability of each ordinary piece. A BPE model only ranks its pieces, so Zipf's law supplies them."""
+    scores = _stated_scores(model)
+    if not _are_ranks(scores):
         return scores
     harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
     ranked = sorted(scores, key=scores.get, reverse=True)
     return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}
 
 
+def _stated_scores(model: SentencePieceProcessor) -> dict[str, float]:
+    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+    ordinary = [piece for piece in range(len(model)) if not any(is_kind(piece) for is_kind in special)]
+    return {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
+
+
+def _are_ranks(scores: dict[str, float]) -> bool:
+    return all(score.is_integer() for score in scores.values())
+
+
+class _Neighbours(dict):
+    """For two pieces of a BPE model, whether it leaves them side by side. Only its segmentation has no other pairs."""
+
+    def __init__(self, priorities: dict[str, float]):
+        self._priorities = priorities
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        parts = list("".join(pair))
+        while len(parts) > 1:
+            priorities = [self._priorities.get(left + right, -math.inf) for left, right in pairwise(parts)]
+            first = priorities.index(max(priorities))
+            if priorities[first] == -math.inf:
+                break
+            parts[first] += parts.pop(first + 1)
+        self[pair] = parts == [piece for piece in pair if piece]
+        return self[pair]
+
+
 class _TokenCounter:
     """Counts for one task, which scores a pre-token only the first time that it meets it."""
 
     def __init__(self, serialized_model: bytes):
         self._model = SentencePieceProcessor(model_proto=serialized_model)
-        scores = piece_scores(self._model)
-        self._pieces = _trie(scores.items())
+        stated, scores = _stated_scores(self._model), piece_scores(self._model)
+        self._pieces = _trie((piece, (piece, score)) for piece, score in scores.items())
+        self._neighbours = _Neighbours(stated) if _are_ranks(stated) else None
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._has_bytes = self._model.is_byte(self._model.piece_to_id("<0x00>"))
-        self._counts: dict[bytes, int] = {}
+        self._counts: dict[bytes, tuple[int, int]] = {}
         self._remembered_bytes = 0
 
         # Every segmentation has a boundary between characters that stand together in no piece.
@@ -80,38 +109,47 @@ class _TokenCounter:
         distinct = as_list(pre_tokens.distinct)
         if self._remembered_bytes > MAX_REMEMBERED_BYTES:
             self._counts, self._remembered_bytes = {}, 0
+            if self._neighbours:
+                self._neighbours.clear()
         unseen = [pre_token for pre_token in distinct if pre_token not in self._counts]
         self._score(_trie((pre_token.decode(errors="replace"), pre_token) for pre_token in unseen))
         self._remembered_bytes += sum(map(len, unseen)) + _ENTRY_BYTES * len(unseen)
-        counts = np.fromiter(map(self._counts.__getitem__, distinct), np.int64)
-        return pa.array(pre_tokens.totals(counts[pre_tokens.ids]))
+        counts = np.fromiter(chain.from_iterable(map(self._counts.__getitem__, distinct)), np.int64).reshape(-1, 2)
+        return pa.StructArray.from_arrays([pre_tokens.totals(own[pre_tokens.ids]) for own in counts.T], _COUNTS)
 
     def _score(self, pre_tokens: dict) -> None:
-        """Compute the forward score of every trie node once, and store the count where a pre-token ends.
+        """Compute the forward score of every trie node once, and store the counts where a pre-token ends.
 
-        A node hands its children the pieces that are still being spelled: their place in the trie of
-        pieces, and the score and token count of the prefix before them.
+        A node hands its children the pieces that are still being spelled: their place in the trie of pieces,
+        the best score of the prefix before them with its count, and the model's count with its last piece.
         """
-        pieces, counts = self._pieces, self._counts
-        waiting = [(pre_tokens, [(pieces, 0.0, 0)])]
+        pieces, neighbours = self._pieces, self._neighbours
+        waiting = [(pre_tokens, [(pieces, 0.0, 0, 0, "")])]
         while waiting:
             node, begun = waiting.pop()
             for character, child in node.items():
                 if character == _END:
-                    counts[child] = begun[-1][2]
+                    _, _, count, merged, _ = begun[-1]
+                    self._counts[child] = (count if neighbours is None else merged, count)
                     continue
-                continued, best_score, best_count = [], -math.inf, 0
-                for spelled, score, count in begun:
+                continued, best_score, best_count, merged_count, last_piece = [], -math.inf, 0, 0, ""
+                for spelled, score, count, merged, before in begun:
                     longer = spelled.get(character)
                     if longer is not None:
-                        continued.append((longer, score, count))
-                        if _END in longer and score + longer[_END] > best_score:
-                            best_score, best_count = score + longer[_END], count + 1
+                        continued.append((longer, score, count, merged, before))
+                        if _END in longer:
+                            piece, piece_score = longer[_END]
+                            if score + piece_score > best_score:
+                                best_score, best_count = score + piece_score, count + 1
+                            if not last_piece and neighbours is not None and neighbours[before, piece]:
+                                merged_count, last_piece = merged + 1, piece
                 # The last piece tried began at this very character.
-                if (longer is None or _END not in longer) and score + self._unknown_score > best_score:
-                    best_score = score + self._unknown_score
-                    best_count = count + (len(character.encode()) if self._has_bytes else 1)
-                continued.append((pieces, best_score, best_count))
+                if longer is None or _END not in longer:
+                    size = len(character.encode()) if self._has_bytes else 1
+                    merged_count = merged_count or merged + size
+                    if score + self._unknown_score > best_score:
+                        best_score, best_count = score + self._unknown_score, count + size
+                continued.append((pieces, best_score, best_count, merged_count, last_piece))
                 waiting.append((child, continued))
 
 

@@ -63,10 +63,17 @@ def test_sample_counts_match_viterbi_over_whole_texts(spark, corpus_dir, sample_
     model = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
     scores = piece_scores(model)
     unknown = min(scores.values()) - 10
-    expected = [(id, viterbi_count(model.normalize(text), scores, unknown)) for id, text, _ in sample_rows]
+    counts = [(id, model.encode(text), model.normalize(text)) for id, text, _ in sample_rows]
+    expected = [(id, len(tokens), viterbi_count(text, scores, unknown)) for id, tokens, text in counts]
     assert_rows(queries.token_counts(spark, corpus_dir).drop("n_bytes"), expected)
-    by_merges = sum(len(model.encode(text)) for _, text, _ in sample_rows)
-    assert sum(count for _, count in expected) == pytest.approx(by_merges, rel=0.05)
+
+
+def test_counts_of_a_bpe_model_are_those_of_its_library(documents, monkeypatch):
+    monkeypatch.setattr("strata.llm.token_counts.MAX_REMEMBERED_BYTES", 1000)
+    path = queries.tokenizer_file(queries.PIECE_MODEL)
+    rows = awkward_rows() + numbered(" " * spaces + "a" for spaces in range(70))
+    model, counted = SentencePieceProcessor(model_file=path), with_token_counts(documents(rows), path)
+    assert_rows(counted.select("doc_id", "n_tokens"), [(id, len(model.encode(text or ""))) for id, text, _ in rows])
 
 
 def test_counts_of_a_unigram_model_are_those_of_its_library(documents, tmp_path):
