@@ -44,9 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids`` and ``n_tokens``, with a digest of what the ids decode to."""
-    tokenizer = queries.tokenizer_file(queries.BPE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    decoded = bpe.round_trip(docs, queries.tokenizer_file(queries.BPE_TOKENIZER))
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
 
 
 STAGES = [

@@ -13,13 +13,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm.backtracking import BacktrackingEncoder
-from strata.llm.batches import Parts, as_list, binary_array, chunkwise, flat_bytes
-from strata.llm.documents import utf8
+from strata.llm.batches import ChunkFunction, Parts, as_list, binary_array, chunkwise, flat_bytes
+from strata.llm.documents import packed, unpacked, utf8
 
 ID_BYTES = 4
 
@@ -43,7 +43,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     definition = _shared_definition(docs, tokenizer_file)
     encoded = docs.withColumn("token_ids", chunkwise(lambda: _TextEncoder(definition.value).encode, "binary", utf8()))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_BYTES).cast("bigint"))
+    return encoded.withColumn("n_tokens", _count(F.col("token_ids")))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -57,6 +57,27 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("decoded", chunkwise(lambda: _OffsetTable(definition.value).decode, "string", ids))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``decode`` of ``encode`` in one step, which takes one Python worker per task instead of two."""
+    definition = _shared_definition(docs, tokenizer_file)
+
+    def prepare() -> ChunkFunction:
+        encoder, table = _TextEncoder(definition.value), _OffsetTable(definition.value)
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            return pa.StructArray.from_arrays([ids, table.decode(ids)], ["ids", "decoded"])
+
+        return both_ways
+
+    rows, ids = packed(docs, chunkwise(prepare, "ids binary, decoded string", utf8()).alias("trip")), F.col("trip.ids")
+    return unpacked(rows, {"token_ids": ids, "n_tokens": _count(ids), "decoded": F.col("trip.decoded")})
+
+
+def _count(ids: Column) -> Column:
+    return (F.octet_length(ids) / ID_BYTES).cast("bigint")
+
+
 def _shared_definition(rows: DataFrame, tokenizer_file: str) -> Broadcast:
     """The tokenizer's file for the executors, once it is clear that it asks for nothing that is not built here."""
     text = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -128,8 +149,8 @@ class _TextEncoder:
         model = definition["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         encoder = BacktrackingEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        split, words = _word_splitter(definition), _Memo(lambda word: _packed(encoder.encode(word)))
-        added = {token["content"]: _packed([token["id"]]) for token in definition["added_tokens"]}
+        split, words = _word_splitter(definition), _Memo(lambda word: _as_bytes(encoder.encode(word)))
+        added = {token["content"]: _as_bytes([token["id"]]) for token in definition["added_tokens"]}
         added_token = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
 
         def encode_words(text: str) -> bytes:
@@ -177,7 +198,7 @@ def _joined(entries: pa.Array, chosen: np.ndarray, offsets: np.ndarray) -> pa.Ar
     return binary_array(data, entry_offsets[offsets])
 
 
-def _packed(ids: list[int]) -> bytes:
+def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 

@@ -6,6 +6,9 @@ import math
 
 import numpy as np
 
+# So many points go down all trees together.
+_POINTS_AT_ONCE = 64
+
 
 class IsolationForest:
     """``trees`` trees of random splits, each grown on its own ``sample_size`` of the points.
@@ -31,19 +34,22 @@ class IsolationForest:
         A point may lie outside the range that a node has seen. Had it been in the sample, the split
         could have fallen in between and set it apart, so its path goes on only with the remaining chance.
         """
-        rows, total = np.arange(len(points)), np.zeros(len(points))
-        for features, splits, lows, highs, lengths in zip(
-            self._features, self._splits, self._lows, self._highs, self._lengths
-        ):
-            nodes, chance = np.ones(len(points), np.int64), np.ones(len(points))
-            for _ in range(self._depth):
-                total += chance * lengths[nodes]
-                values, low, high = points[rows, features[nodes]], lows[nodes], highs[nodes]
-                outside = np.maximum(np.maximum(low - values, values - high), 0)
-                chance *= 1 - outside / (outside + high - low)
-                nodes = 2 * nodes + (values > splits[nodes])
-            total += chance * lengths[nodes]
-        return 2 ** (-total / len(self._splits) / max(_average_path(self._sample_size), 1))
+        blocks = np.split(points, range(_POINTS_AT_ONCE, len(points), _POINTS_AT_ONCE))
+        lengths = np.concatenate([self._path_lengths(block).mean(axis=1) for block in blocks])
+        return 2 ** (-lengths / max(_average_path(self._sample_size), 1))
+
+    def _path_lengths(self, points: np.ndarray) -> np.ndarray:
+        """The expected length of each point's path in each tree."""
+        trees, shape = np.arange(len(self._splits)), (len(points), len(self._splits))
+        nodes, chance, total = np.ones(shape, np.int64), np.ones(shape), np.zeros(shape)
+        for _ in range(self._depth):
+            at = trees, nodes
+            total += chance * self._lengths[at]
+            values, low, high = np.take_along_axis(points, self._features[at], 1), self._lows[at], self._highs[at]
+            outside = np.maximum(np.maximum(low - values, values - high), 0)
+            chance *= 1 - outside / (outside + high - low)
+            nodes = 2 * nodes + (values > self._splits[at])
+        return total + chance * self._lengths[trees, nodes]
 
     def _grow(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
         varying = np.flatnonzero((points != points[:1]).any(axis=0))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,20 @@ _BYTE_CLASSES = {
 }
 STATISTICS = ("n_words", *_BYTE_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words")
 
+# The forest sees ratios only, so that no document is anomalous for its length.
+_RATIOS = (
+    ("word_chars", "n_words"),
+    ("n_symbols", "word_chars"),
+    ("n_punctuation", "word_chars"),
+    ("n_punctuation", "n_words"),
+    ("n_digits", "word_chars"),
+    ("n_capitals", "word_chars"),
+    ("n_dup_lines", "n_lines"),
+    ("n_repeat_words", "n_words"),
+)
+
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -53,7 +68,10 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     Each row is measured by itself, whatever its id and however often it occurs. Other columns stay
     unless a result has their name, and an empty table stays empty.
     """
-    return unpacked(packed(docs, _statistics().alias("counts")), _statistic_columns(F.col("counts")))
+    counts = chunkwise(lambda: _measure, ", ".join(f"{name} bigint" for name in STATISTICS), or_empty())
+    results = {name: F.col("counts")[name] for name in STATISTICS}
+    failed = _fails_base_rules(results["n_words"], results["n_repeat_words"])
+    return unpacked(packed(docs, counts.alias("counts")), {**results, "base_failed": failed})
 
 
 def fit_quality_model(
@@ -67,62 +85,48 @@ def fit_quality_model(
     there are both good and bad rows the model rejects nothing.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
-    passed = measured.where(~F.col("base_failed")).select("doc_id", _features().alias("features"))
+    passed = measured.where(~F.col("base_failed")).select("doc_id", *STATISTICS)
     with scratch_tables(measured.sparkSession, "quality") as store:
         labelled = store(passed.join(verdicts, "doc_id"))
-        good = labelled.where("is_good").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "features").limit(max_fit_rows)
-        points = _as_points(good.select("features").toArrow()["features"].combine_chunks())
+        good = labelled.where("is_good").orderBy(F.xxhash64(F.lit(seed), "doc_id"), *STATISTICS).limit(max_fit_rows)
+        points = _as_points(good.select(F.struct(*STATISTICS)).toArrow()[0].combine_chunks())
         forest = IsolationForest(points + np.random.default_rng(seed).normal(0, _RESOLUTION, points.shape), seed=seed)
-        scored = labelled.select("is_good", F.floor(_scores(forest, F.col("features")) * SCORE_STEPS).alias("step"))
+        scored = labelled.select("is_good", F.floor(_scores(forest) * SCORE_STEPS).alias("step"))
         histogram = scored.groupBy("step").agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).collect()
     return QualityModel(forest, _best_threshold(histogram))
 
 
 def with_verdicts(measured: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``anomaly_score`` and ``kept`` to rows from ``with_statistics``. Equal texts get equal verdicts."""
-    scored = measured.withColumn("anomaly_score", _scores(model.forest, _features()))
+    scored = measured.withColumn("anomaly_score", _scores(model.forest))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that the rules and the model keep, unchanged. Nothing is shuffled."""
-    measured = packed(docs, _statistics().alias("counts")).withColumns(_statistic_columns(F.col("counts")))
-    return unpacked(with_verdicts(measured, model).where("kept"))
-
-
-def _statistics() -> Column:
-    return chunkwise(lambda: _measure, ", ".join(f"{name} bigint" for name in STATISTICS), or_empty())
 
+    def keeps(texts: pa.Array) -> pa.Array:
+        counts = _measure(texts)
+        failed = _fails_base_rules(*(counts.field(name).to_numpy() for name in ("n_words", "n_repeat_words")))
+        return pa.array(~failed & (model.forest.scores(_as_points(counts)) < model.threshold))
 
-def _statistic_columns(counts: Column) -> dict[str, Column]:
-    failed = (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEATED_PERCENT * counts.n_words)
-    return {**{name: counts[name] for name in STATISTICS}, "base_failed": failed}
+    return docs.where(chunkwise(lambda: keeps, "boolean", or_empty()))
 
 
-def _features() -> Column:
-    """Ratios only, so that no document is anomalous for its length."""
-    ratios = [
-        ("word_chars", "n_words"),
-        ("n_symbols", "word_chars"),
-        ("n_punctuation", "word_chars"),
-        ("n_punctuation", "n_words"),
-        ("n_digits", "word_chars"),
-        ("n_capitals", "word_chars"),
-        ("n_dup_lines", "n_lines"),
-        ("n_repeat_words", "n_words"),
-    ]
-    return F.struct(*(F.zeroifnull(F.try_divide(part, whole)).alias(f"{part}_per_{whole}") for part, whole in ratios))
+def _fails_base_rules(n_words: Counts, n_repeat_words: Counts) -> Counts:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
 
 
-def _as_points(features: pa.StructArray) -> np.ndarray:
-    return np.column_stack([values.to_numpy() for values in features.flatten()])
+def _as_points(counts: pa.StructArray) -> np.ndarray:
+    by_name = {name: counts.field(name).to_numpy() for name in STATISTICS}
+    return np.column_stack([by_name[part] / np.maximum(by_name[whole], 1) for part, whole in _RATIOS])
 
 
-def _scores(forest: IsolationForest, features: Column) -> Column:
-    def score(batch: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(_as_points(batch)))
+def _scores(forest: IsolationForest) -> Column:
+    def score(counts: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(_as_points(counts)))
 
-    return F.arrow_udf(score, "double")(features)
+    return F.arrow_udf(score, "double")(F.struct(*STATISTICS))
 
 
 def _best_threshold(histogram: list[tuple[int, int, int]]) -> float:

@@ -112,8 +112,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's BPE token ids and the text that they decode to."""
-    tokenizer = tokenizer_file(BPE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer)
+    decoded = bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(BPE_TOKENIZER))
     digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
     return decoded.select("doc_id", "n_tokens", *digests)
 
