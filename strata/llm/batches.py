@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, or on one text if that is longer.
 CHUNK_BYTES = 2**20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # An odd number has an inverse modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
@@ -25,8 +27,12 @@ ChunkFunction = Callable[[pa.Array], pa.Array]
 def chunkwise(prepare: Callable[[], ChunkFunction], result_type: str, values: Column) -> Column:
     """Apply a function to a non-null text or binary column, a chunk at a time.
 
-    ``prepare`` makes the function, once in each task that has rows.
+    ``prepare`` makes the function, once in each task that has rows. Unless the session has its own limit
+    for Arrow batches, it gets one of a few chunks: a batch is buffered several times, outside the heap.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, 4 * CHUNK_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
