@@ -65,8 +65,9 @@ def find_secrets(
 ) -> DataFrame:
     """For every row its ``doc_id`` and ``findings``, ordered by start and then as the rules are.
 
-    A finding has a ``kind``, its ``start`` and exclusive ``end`` in code points, the number of
-    ``owners`` and ``repositories`` in the whole corpus that hold the same value, and a ``verdict``:
+    A finding has a ``kind`` and the ``start`` and exclusive ``end`` of its whole match in code points. The
+    value itself, without a name that it is assigned to, runs from ``value_start`` to that end. Then come the
+    number of ``owners`` and ``repositories`` in the whole corpus that hold the same value, and a ``verdict``:
 
     - ``example``: it has spread beyond ``max_owners`` or ``max_repositories``, so it was copied;
     - ``placeholder``: it has not, but reads like a stand-in;
@@ -113,7 +114,8 @@ def _matches(rule: Rule, order: int) -> Column:
             F.lit(rule.kind).alias("kind"),
             F.lit(rule.certain).alias("is_certain"),
             (F.length(match.gap) + F.length(match.whole)).alias("advance"),
-            F.length(match.value).alias("length"),
+            F.length(match.whole).alias("length"),
+            F.length(match.value).alias("value_length"),
             F.when(F.length(match.value) >= rule.min_length, F.unhex(F.sha2(match.value, 256))).alias("value_hash"),
             match.value.rlike(_PLACEHOLDER).alias("is_placeholder"),
         )
@@ -126,8 +128,8 @@ def _with_positions(scanned: DataFrame) -> DataFrame:
     """One row per candidate. Matches that are too short count towards positions and are then dropped."""
     matches = scanned.select("row_no", "owner", "repository", F.posexplode("matches")).select("*", "col.*").drop("col")
     end = F.sum("advance").over(Window.partitionBy("row_no", "rule").orderBy("pos"))
-    placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
-    return placed.where(F.col("value_hash").isNotNull())
+    starts = {"start": F.col("end") - F.col("length"), "value_start": F.col("end") - F.col("value_length")}
+    return matches.withColumn("end", end).withColumns(starts).where(F.col("value_hash").isNotNull())
 
 
 def _ownership(candidates: DataFrame) -> DataFrame:
@@ -138,10 +140,10 @@ def _ownership(candidates: DataFrame) -> DataFrame:
 
 
 def _findings_by_row(candidates: DataFrame) -> DataFrame:
-    """The certain candidates, and the live ones at a place that no earlier rule has found."""
-    first_rule = F.min("rule").over(Window.partitionBy("row_no", "start", "end"))
+    """The certain candidates, and the live ones whose value no earlier rule has found in the same place."""
+    first_rule = F.min("rule").over(Window.partitionBy("row_no", "value_start", "end"))
     is_added = (F.col("verdict") == "live") & (F.col("rule") == first_rule)
     reported = candidates.repartition("row_no").withColumn("is_added", is_added).where("is_certain OR is_added")
-    finding = F.struct("kind", "start", "end", "owners", "repositories", "verdict").alias("finding")
+    finding = F.struct("kind", "start", "end", "value_start", "owners", "repositories", "verdict").alias("finding")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", finding)))
     return reported.groupBy("row_no").agg(in_order["finding"].alias("findings"))

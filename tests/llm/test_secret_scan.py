@@ -19,7 +19,7 @@ DEFINITIONS = [
 
 def base_spans(text):
     found = [
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, shortest) in enumerate(DEFINITIONS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -54,11 +54,11 @@ def test_ownership_separates_examples_from_live_values(documents):
     ]
     findings = find_secrets(documents(rows), "source", "doc_id").selectExpr("doc_id", "inline(findings)")
     expected = [
-        (1, "assign", 37, 60, 2, 2, "example"),
-        (3, "opaque", 4, 27, 1, 2, "live"),
-        (4, "assign", 9, 32, 1, 2, "live"),
-        (5, "assign", 11, 19, 1, 1, "placeholder"),
-        (5, "url", 28, 36, 1, 1, "live"),
+        (1, "assign", 31, 60, 37, 2, 2, "example"),
+        (3, "opaque", 4, 27, 4, 1, 2, "live"),
+        (4, "assign", 0, 32, 9, 1, 2, "live"),
+        (5, "assign", 0, 19, 11, 1, 1, "placeholder"),
+        (5, "url", 22, 36, 28, 1, 1, "live"),
     ]
     assert_rows(findings, expected)
 
