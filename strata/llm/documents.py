@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import ColumnOrName, named
+from strata.operators.joins import lookup_join
 from strata.operators.ranking import top_per_group
+from strata.plans.reuse import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOC_KEY = "struct<doc_id: bigint, text_hash: bigint>"
@@ -62,3 +64,15 @@ def keep_documents(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key in the column ``doc`` of ``keepers``. The texts are shuffled once."""
     rows = top_per_group(packed(docs, doc_key(), tie_break(docs)), ["doc"], [F.col("tie_break")], 1, "rank")
     return unpacked(rows.join(keepers.select("doc").hint("merge"), "doc", "left_semi"))
+
+
+def split_off_repeats(
+    rows: DataFrame, overfull: DataFrame, keys: Sequence[str], most: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``draw`` the ``overfull`` groups hold more than ``most`` times, and all the others.
+
+    A draw is a hash of id and text, so only a row number can deal out the first kind.
+    """
+    draws = lookup_join(rows, overfull, keys, "left_semi").groupBy("draw").count()
+    repeated = materialize(draws.where(F.col("count") > most), "repeated")
+    return lookup_join(rows, repeated, ["draw"], "left_semi"), lookup_join(rows, repeated, ["draw"], "left_anti")

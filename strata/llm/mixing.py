@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count
 from strata.functions.columns import computed_once
-from strata.llm.documents import doc_key, packed, tie_break, unpacked, words
+from strata.llm.documents import doc_key, packed, split_off_repeats, tie_break, unpacked, words
 from strata.operators.joins import lookup_join
 from strata.operators.ranking import with_running_totals
-from strata.plans.reuse import materialize, scratch_tables
+from strata.plans.reuse import Store, materialize, scratch_tables
 
 # Documents of one source and size, such as copies, are numbered in this many separate lanes.
 LANES = 4096
 
+# More rows than this with the same id and text are dealt over lanes of their own.
+MAX_REPEATS_IN_LANE = 100_000
+
 _CELL = ["origin", "size", "lane"]
 
 
@@ -32,8 +36,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float, max_repeats: int
     """Replace the text by its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
     The sources share ``scale`` times the corpus's words by the ``weight`` that ``weights`` gives each
-    ``source`` in one row. None gets more than ``max_repeats`` times its own words; the excess goes to
-    the others. Null is a source like any other, and a source without a weight or without words gets nothing.
+    ``source``. None gets more than ``max_repeats`` times its own words; the excess goes to the others.
+    Null is a source like any other, and a source without a weight or without words gets nothing. A weight
+    that is repeated counts once. Weights that conflict, are negative or are not finite fail the job.
 
     Every document of a source expects ``target / source_size`` copies. These are summed along the
     source, from one random offset, and a document is taken once for each whole number that its step
@@ -41,7 +46,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float, max_repeats: int
     document. Ties are ordered by a seeded hash, so the result does not depend on partitioning.
 
     A null or empty text has size 0. Rows with a null or repeated id are sampled one by one like any
-    others. Other columns stay unless a result has their name, and an empty table gives an empty plan.
+    others; only among over ``MAX_REPEATS_IN_LANE`` with the same id and text does the row number decide.
+    Other columns stay unless a result has their name, and an empty table gives an empty plan.
     """
     rows = materialize(_measured(docs).withColumn("row", F.col("row").dropFields("text")), "sizes")
     results = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
@@ -54,19 +60,37 @@ def mix(docs: DataFrame, weights: DataFrame, scale: float, max_repeats: int, see
     return unpacked(sampled.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
+def dealt_into_cells(rows: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``lane`` of their ``draw``, and the ``documents`` of each ``origin``, ``size`` and lane.
+
+    A crowd of repeated rows takes the lane numbers right after its own. It stays one stretch of the order,
+    so how it is dealt out changes nothing for the other rows.
+    """
+
+    def counted(dealt: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return dealt, store(dealt.groupBy(*_CELL).agg(row_count().alias("documents")))
+
+    rows, cells = counted(rows.withColumn("lane", F.pmod("draw", LANES) * LANES))
+    overfull = cells.where(F.col("documents") > MAX_REPEATS_IN_LANE)
+    if overfull.isEmpty():
+        return rows, cells
+    crowd, others = split_off_repeats(rows, overfull, _CELL, MAX_REPEATS_IN_LANE)
+    lane = F.col("lane") + 1 + F.pmod(F.xxhash64(F.monotonically_increasing_id()), LANES - 1)
+    return counted(others.unionByName(materialize(crowd.withColumn("lane", lane), "crowd")))
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     size = computed_once(F.size(words()).cast("bigint")).alias("size")
     return packed(docs, _origin(), size, doc_key(), tie_break(docs))
 
 
 def _sample(rows: DataFrame, weights: DataFrame, scale: float, max_repeats: int, seed: int) -> DataFrame:
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc")).withColumn("lane", F.pmod("draw", LANES))
     with scratch_tables(rows.sparkSession, "mix") as store:
-        cells = store(rows.groupBy(*_CELL).agg(row_count().alias("documents")))
+        rows, cells = dealt_into_cells(rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc")), store)
         cells = with_running_totals(cells, F.struct(*_CELL), ["documents"])
         cells = store(cells.selectExpr(*_CELL, "size * documents AS words", "running_documents - documents AS earlier"))
         sources = cells.groupBy("origin").agg(F.sum("words").alias("source_size"), F.min("earlier").alias("first"))
-        weighted = store(sources.join(weights.select(_origin(), "weight"), "origin", "left"))
+        weighted = store(sources.join(_one_weight_each(weights), "origin", "left"))
         cells = materialize(lookup_join(cells, _with_targets(weighted, scale, max_repeats), ["origin"]), "mix")
 
     in_cell = F.row_number().over(Window.partitionBy(*_CELL).orderBy("draw", "tie_break"))
@@ -82,6 +106,13 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
+def _one_weight_each(weights: DataFrame) -> DataFrame:
+    lowest, highest = F.min("weight"), F.max("weight")
+    is_wrong = (lowest != highest) | (lowest < 0) | (highest >= math.inf)
+    weight = F.when(is_wrong, F.raise_error("a source needs one finite weight of at least 0")).otherwise(highest)
+    return weights.groupBy(_origin()).agg(weight.alias("weight"))
+
+
 def _with_targets(sources: DataFrame, scale: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take all that is left."""
     weight, most = F.zeroifnull("weight").cast("double"), F.col("source_size") * float(max_repeats)

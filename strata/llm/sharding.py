@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.aggregates import row_count, sum_or_zero
 from strata.functions.columns import let
-from strata.llm.documents import or_empty, packed, tie_break, unpacked
-from strata.operators.joins import lookup_join
+from strata.llm.documents import or_empty, packed, split_off_repeats, tie_break, unpacked
 from strata.operators.ranking import with_running_totals
 from strata.plans.reuse import Store, materialize, scratch_tables
 from strata.plans.sizing import shuffle_partitions
@@ -114,8 +113,6 @@ def _scatter(rows: DataFrame, bucket_count: int, total_rows: int, store: Store)
     overfull = sizes.where(F.col("rows") > 2 * total_rows / bucket_count + 100)
     if overfull.isEmpty():
         return rows, sizes
-    draws = lookup_join(rows, overfull, ["bucket"], "left_semi").groupBy("draw").count()
-    repeated = materialize(draws.where(F.col("count") > 1), "repeated")
-    crowd, others = (lookup_join(rows, repeated, ["draw"], how) for how in ("left_semi", "left_anti"))
+    crowd, others = split_off_repeats(rows, overfull, ["bucket"])
     redrawn = crowd.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
     return filled(others.unionByName(materialize(redrawn, "redrawn")))

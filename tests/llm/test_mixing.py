@@ -6,10 +6,12 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from strata.llm import queries
-from strata.llm.mixing import mix, plan_mix, repeating_weights
+from strata.llm import mixing, queries
+from strata.llm.mixing import dealt_into_cells, mix, plan_mix, repeating_weights
+from strata.plans.reuse import scratch_tables
 from tests.llm.corpus import odd_rows, words_of
 from tests.support import assert_rows
 
@@ -76,3 +78,34 @@ def test_the_seed_decides_and_partitioning_does_not(documents, table):
 
     assert len(first := taken(docs, 0)) == 100
     assert first == taken(docs.repartition(7), 0) != taken(docs, 1)
+
+
+def test_a_repeated_weight_counts_once(documents, table):
+    docs = documents([(n, "w", source) for n, source in enumerate("aaaabbbb")])
+    planned = plan_mix(docs, table([("a", 3.0), ("a", 3.0), ("a", None), ("b", 1.0)], WEIGHTS), 1.0, 2)
+    assert_rows(planned.groupBy("source").agg(F.count("doc_id"), F.sum("copies")), [("a", 4, 6), ("b", 4, 2)])
+
+
+@pytest.mark.parametrize("weights", [(1.0, 2.0), (-1.0,), (math.nan,)])
+def test_weights_that_make_no_sense_are_refused(documents, table, weights):
+    with pytest.raises(PySparkException, match="one finite weight"):
+        mix(documents([(1, "w", "a")]), table([("a", weight) for weight in weights], WEIGHTS), 1.0, 2)
+
+
+def test_a_crowd_of_repeated_rows_is_dealt_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_REPEATS_IN_LANE", 20)
+    rows = spark.range(3000).selectExpr("'a' AS origin", "1 AS size", "if(id < 1000, 7, xxhash64(id)) AS draw")
+    with scratch_tables(spark, "test") as store:
+        largest, total = dealt_into_cells(rows, store)[1].agg(F.max("documents"), F.sum("documents")).first()
+    assert largest <= 20 and total == 3000
+
+
+def test_a_dealt_crowd_meets_the_targets_under_any_partitioning(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_REPEATS_IN_LANE", 20)
+    rows = [(None, "one text", "b")] * 101 + [(n, "one text", "ab"[n % 2]) for n in range(200)]
+    docs = documents(rows)
+    weights = repeating_weights(docs, (5, 2, 1))
+    plans = [plan_mix(own, weights, 1.5, 2).collect() for own in (docs, docs.repartition(7))]
+    assert_meets_targets(plans[0], rows)
+    first, second = (Counter((row.doc_id, row.copies) for row in plan) for plan in plans)
+    assert first == second
