@@ -95,7 +95,9 @@ def shared_pieces(
         shared = store(lookup_join(pieces.drop("is_periodic"), anchors, ["anchor"], "inner", spread_by=PLACE))
     places, examples = shared.drop("copies"), store(with_text(_one_of_each(shared), texts).drop(*PLACE, "size"))
 
+    # The repeats of a row share their places. If they are many, they would all meet in their document's task.
     is_frequent = F.col("anchor_pieces") > max_group
+    places = places.where(~is_frequent).unionByName(places.where(is_frequent).distinct())
     crowded = examples.where(is_frequent).groupBy("anchor").count().where(F.col("count") > max_group).select("anchor")
     if runs == 1 or crowded.isEmpty():
         return places, examples

@@ -46,9 +46,9 @@ def assert_bytes_removed(documents, rows, window, **options):
 
 
 def common_line_rows():
-    """A line just short of a window, in contexts that agree only now and then, and a repeated row."""
+    """A line just short of a window, in contexts that agree only now and then, and repeated rows."""
     rows = numbered(f"{prose(n, 12, 30)} {prose(-1, 10)} {prose(n + 500, 12, 30)}" for n in range(2, 80))
-    return rows + rows[:1]
+    return rows + rows[:1] + rows[1:2] * 40
 
 
 def test_sample_passages_match_their_sql(spark, corpus_dir):
@@ -82,11 +82,12 @@ def test_crowded_anchors_and_tiny_blocks_lose_no_repeat(documents, monkeypatch):
     assert_bytes_removed(documents, common_line_rows(), 96, max_group=3)
 
 
-def test_no_anchor_keeps_more_variants_than_allowed(spark, documents):
+def test_no_anchor_keeps_more_variants_and_no_place_more_repeats_than_allowed(spark, documents):
     with scratch_tables(spark, "test") as store:
         texts = pieces.keyed_texts(documents(common_line_rows()))
-        _, examples = pieces.shared_pieces(texts, pieces.word_units, 12, 3, store)
+        places, examples = pieces.shared_pieces(texts, pieces.word_units, 12, 3, store)
         assert examples.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 3
+        assert places.groupBy(*pieces.PLACE).count().agg(F.max("count")).first()[0] <= 3
 
 
 @settings(max_examples=400, deadline=None, database=None)
