@@ -23,7 +23,7 @@ class DigestIndex:
 
     New data is merged against the buckets where they lie, so the index is never shuffled or
     rewritten. A new index gets ``buckets`` buckets, by default as many as the session has shuffle
-    partitions, and keeps that number. It has one writer at a time.
+    partitions, and keeps that number until it is ``compacted``. It has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -67,6 +67,17 @@ class DigestIndex:
         """The rows that ``add`` keeps, with all their columns."""
         return keep_documents(docs, self.add(docs, delivery).where("kept"))
 
+    def compacted(self, folder: str, buckets: int | None = None) -> DigestIndex:
+        """The same entries as a new index in ``folder``, with one sorted file for each of its ``buckets``.
+
+        Every delivery adds a file to each bucket, and a bucket is one task's work, so a growing index needs
+        this now and then. This index stays as it is, and a call that failed can be repeated.
+        """
+        successor = DigestIndex(self._spark, folder, buckets or self.buckets)
+        with self.as_table() as old, successor.as_table() as new:
+            successor.merge(self._spark.table(old), new, "left_anti").write.insertInto(new)
+        return successor
+
     def merge(self, rows: DataFrame, table: str, how: str) -> DataFrame:
         """Sort-merge ``rows`` with the index by ``digest``, one task per bucket, so an append adds one file to each."""
         return rows.repartition(self.buckets, "digest").join(self._spark.table(table).hint("merge"), "digest", how)

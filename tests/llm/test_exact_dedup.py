@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from strata.llm import expected_sql, queries
@@ -51,3 +52,16 @@ def test_the_index_is_merged_without_being_shuffled(spark, documents, folder):
         steps = plan(index.merge(digests, table, "left_anti"))
     assert "SortMergeJoin" in steps and "Bucketed: true" in steps and steps.count("Exchange") == 1
     assert len(list(folder.glob("*.parquet"))) == 4
+
+
+@pytest.mark.parametrize(("buckets", "files"), [(None, 2), (5, 5)])
+def test_a_compacted_index_has_one_file_per_bucket_and_judges_alike(spark, documents, tmp_path, buckets, files):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for first in (0, 50):
+        index.add(documents([(n, str(n), None) for n in range(first, first + 50)]), f"from {first}")
+    for _ in range(2):
+        successor = index.compacted(str(tmp_path / "new"), buckets)
+    sizes = [pq.read_metadata(path).num_rows for path in (tmp_path / "new").glob("*.parquet")]
+    assert (len(sizes), sum(sizes)) == (files, 100)
+    judged = successor.add(documents([(100, "7", None), (101, "77", None), (102, "new", None)]), "later")
+    assert_rows(judged.select(VERDICT), [(100, 7, 1, False), (101, 77, 1, False), (102, 102, 1, True)])
