@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +29,13 @@ def sum_where(condition: Column, value: ColumnOrName) -> Column:
 def money_sum(amount: ColumnOrName) -> Column:
     """The sum of the non-null amounts, whatever the order of addition.
 
-    Amounts are added as whole millionths, which doubles hold exactly up to a total of nine billion.
+    Amounts are added as whole millionths in a decimal, and the result is the double nearest to that total.
+    Only single amounts that are over nine trillion or not finite are added in floating point.
     """
-    return F.sum(F.rint(as_column(amount) * 1e6)) / 1e6
+    millionths = F.rint(as_column(amount) * 1e6).try_cast("bigint")
+    exact = (F.sum(millionths.cast("decimal(20,0)")) * F.lit(Decimal("0.000001"))).cast("double")
+    rest = F.sum(F.when(millionths.isNull(), as_column(amount)))
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def rounded_money_sum(amount: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime
 
 import pytest
@@ -74,6 +75,18 @@ def test_a_long_sum_of_money_collects_no_error(spark):
     assert plain != exact == 123_457_734.565
 
 
+def test_small_amounts_are_not_lost_in_a_total_of_trillions(spark):
+    amounts = spark.range(0, 101_000, numPartitions=1).selectExpr("if(id < 1000, 1e9, 1e-5) AS x")
+    assert amounts.agg(money_sum("x")).first()[0] == 1_000_000_000_001
+
+
+def test_amounts_beyond_the_exact_range_still_count(table):
+    groups = {"huge": [1e15, 2.0, None], "alone": [1e300], "endless": [math.inf, 1.0], "none": [None]}
+    amounts = table([(name, x) for name, own in groups.items() for x in own], "name string, x double")
+    totals = dict(amounts.groupBy("name").agg(money_sum("x")).collect())
+    assert totals == {"huge": 1e15 + 2, "alone": 1e300, "endless": math.inf, "none": None}
+
+
 def test_approximate_median_is_within_a_thousandth_of_the_middle(spark):
     sizes = spark.range(1).select(F.explode(F.lit([1, 2, 999, *range(1000, 6000, 125), 60_000, 300_001])).alias("n"))
     positions = sizes.select("n", F.explode(F.sequence(F.lit(1), "n")).alias("position")).repartition(7)
