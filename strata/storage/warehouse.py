@@ -8,6 +8,7 @@ file of a table is ever deleted, and a table has one writer at a time.
 
 from __future__ import annotations
 
+import atexit
 import json
 import logging
 import uuid
@@ -18,6 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+from strata.functions.columns import quoted
 from strata.plans.concurrency import map_together
 from strata.session import new_work_folder
 from strata.storage.catalog import BATCH, Namespace, Table, cast_columns, is_among
@@ -46,9 +48,16 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder, for a single run."""
+        """An empty warehouse in the shared folder. Its files and its database go when the application ends."""
         root = new_work_folder(spark, label)
-        return cls(spark, root, root.rpartition("/")[2], f"Tables of one {label} run")
+        name = root.rpartition("/")[2]
+
+        @atexit.register
+        def drop_database() -> None:
+            if running := SparkSession.getActiveSession():
+                running.sql(f"DROP DATABASE IF EXISTS {quoted(name)} CASCADE")
+
+        return cls(spark, root, name, f"Tables of one {label} run")
 
     def qualified_name(self, table: Table) -> str:
         """The table's name in SQL."""

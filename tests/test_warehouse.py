@@ -117,3 +117,15 @@ def test_concurrent_steps_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_only_a_scratch_database_is_dropped_when_the_application_ends(spark, tmp_path, table, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr("strata.storage.warehouse.atexit", SimpleNamespace(register=at_exit.append))
+    lasting, scratch = Warehouse(spark, str(tmp_path), "lasting_shops"), Warehouse.scratch(spark, "shops")
+    for warehouse in (lasting, scratch):
+        warehouse.replace(SHOPS, table([(1,)], "id int"))
+    for step in at_exit:
+        step()
+    assert not spark.catalog.databaseExists(scratch.namespace.name)
+    assert_rows(by_name(lasting), [(1,)])
