@@ -16,7 +16,7 @@ from strata.llm.suffix_array import common_prefixes, suffix_array
 from strata.llm.suffix_dedup import remove_repeated_bytes
 from strata.plans.reuse import scratch_tables
 from tests.llm import brute_force
-from tests.llm.corpus import numbered, odd_rows, prose, sha256, words_of
+from tests.llm.corpus import SCHEMA, numbered, odd_rows, prose, sha256, words_of
 from tests.support import assert_matches_sql, assert_rows
 
 SPANS = "transform(removed, span -> array(span.start, span.end))"
@@ -62,6 +62,21 @@ def test_sample_bytes_match_counting_every_window(spark, sample_data):
     assert_rows(queries.repeated_bytes(spark, folder), expected)
 
 
+def test_bytes_not_words_decide_whether_a_shared_passage_goes(spark, table, tmp_path):
+    # Made up for the test: both passages have 80 words and 399 characters, and the accent is a 400th byte.
+    stays = " ".join(f"a{number:03}" for number in range(80))
+    goes = stays.replace("a", "e").replace("e", "é", 1)
+    rows = numbered([f"<{stays}>", f"[{stays}]", f"<{goes}>", f"[{goes}]"])
+    table(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 401, 0, 0, sha256(f"<{stays}>")),
+        (1, 401, 0, 0, sha256(f"[{stays}]")),
+        (2, 402, 400, 1, sha256("<>")),
+        (3, 402, 400, 1, sha256("[]")),
+    ]
+    assert_rows(queries.repeated_bytes(spark, str(tmp_path)), expected)
+
+
 def test_odd_rows(documents, no_broadcast):
     assert_words_removed(documents, odd_rows(), 35)
     assert_bytes_removed(documents, odd_rows(), 400)
